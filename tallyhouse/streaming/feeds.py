@@ -1,0 +1,140 @@
+"""Follow change feeds: keep source tables, and tables derived from them, current.
+
+A delivery can replace any earlier one, and a minimum or a latest status cannot be taken back from a running
+total. So the current rows are stored, each with the `load_seq` that it came from, and every micro-batch
+recomputes just the groups that it touches. No delivery is ever too late, and their order does not matter.
+"""
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from tallyhouse.incremental.order_facts import FACT_SOURCES, ORDER_FACTS, narrowed_to, order_facts_of, orders_touched_by
+from tallyhouse.loading.delta import quarantine
+from tallyhouse.loading.screening import Screening, accepted
+from tallyhouse.models import core, marts, staging
+from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.merge import both_versions
+from tallyhouse.session import run_for_each, run_together
+from tallyhouse.sources.changes import last_delivered
+from tallyhouse.sources.readers import Export, Feeds
+from tallyhouse.sources.schema import LOAD_SEQ, ORDER_ITEMS, ORDERS, PAYMENTS, SourceTable
+from tallyhouse.storage.scratch import materialized
+from tallyhouse.storage.store import TableStore, Transaction
+from tallyhouse.streaming.runner import start_stream
+
+
+class Summary(NamedTuple):
+    """A stored table equal to `summarize(source)`, which has at most one row per `group`."""
+
+    name: str
+    source: SourceTable
+    group: str
+    summarize: Callable[[DataFrame], DataFrame]
+
+
+PAYMENTS_BY_ORDER = Summary(
+    "live.payments_by_order", PAYMENTS, "order_id", lambda rows: core.payments_by_order(staging.payments(rows))
+)
+CUSTOMER_ACTIVITY = Summary(
+    "live.customer_activity", ORDERS, "customer_id", lambda rows: marts.customer_activity(staging.orders(rows))
+)
+
+
+def current_name(table: SourceTable) -> str:
+    """A source table that a stream keeps current. Its `load_seq` is null in rows that came from the export."""
+    return f"current.{table.name}"
+
+
+def _start_from(transaction: Transaction, export: Export, tables: Sequence[SourceTable], job: str) -> bool:
+    """Base the current tables on the export if this is the job's first start, and say whether it is."""
+    owner = transaction.marks.get("follows feeds")
+    if owner is None:
+        transaction.marks["follows feeds"] = job
+        for table in tables:
+            transaction.attach(current_name(table), export.path(table), StructType([*table.schema, LOAD_SEQ]))
+    elif owner != job:
+        # A second job would find the deliveries already merged, and leave its own derived table behind.
+        raise ValueError(f"{transaction.root} is kept current for {owner}; give {job} a store of its own.")
+    return owner is None
+
+
+def _merge(transaction: Transaction, table: SourceTable, batch: DataFrame) -> DataFrame:
+    """Upsert the deliveries that are later than the stored row; give the old and new versions of those rows."""
+    stored = transaction.read(current_name(table))
+    positions = stored.where("load_seq is not null").select(table.key, F.col("load_seq").alias("stored_seq"))
+    later = (
+        last_delivered(batch, table)
+        .join(positions, table.key, "left")
+        .where("stored_seq is null or load_seq > stored_seq")
+        .drop("stored_seq")
+    )
+    return both_versions(stored, transaction.upsert(current_name(table), later, [table.key]), [table.key])
+
+
+def follow_table(
+    store: TableStore, export: Export, feeds: Feeds, table: SourceTable, interval: str | None = None
+) -> StreamingQuery:
+    """Upsert one feed's valid deliveries and quarantine the others. Parents may come later, so go unchecked."""
+    with store.transaction() as transaction:
+        _start_from(transaction, export, [table], table.name)
+
+    def apply(transaction: Transaction, batch: DataFrame) -> None:
+        with materialized(Screening.of_feed(table, batch).check_values().verdicts()) as verdicts:
+            run_together(
+                store.spark,
+                lambda: _merge(transaction, table, accepted(verdicts)),
+                lambda: quarantine(transaction, table, verdicts),
+            )
+
+    return start_stream(store, table.name, feeds.stream(table), apply, interval)
+
+
+def follow_summary(
+    store: TableStore, export: Export, feeds: Feeds, summary: Summary, interval: str | None = None
+) -> StreamingQuery:
+    """Keep a summary of one table current. A group that has nothing left to count loses its row."""
+    name, table, group, summarize = summary
+    with store.transaction() as transaction:
+        if _start_from(transaction, export, [table], name):
+            transaction.replace(name, summarize(export[table]))
+
+    def apply(transaction: Transaction, batch: DataFrame) -> None:
+        with materialized(_merge(transaction, table, batch).select(group).distinct()) as groups:
+            current = transaction.read(current_name(table))
+            members = lookup(current, groups, group, spread_by=table.key, how="left_semi")
+            transaction.upsert(name, summarize(members), [group], scope=groups)
+
+    return start_stream(store, name, feeds.stream(table), apply, interval)
+
+
+def follow_order_facts(store: TableStore, export: Export, feeds: Feeds, interval: str | None = None) -> StreamingQuery:
+    """Keep the order fact equal to a full refresh, from five feeds.
+
+    A child that arrives before its parent simply waits in its table: the parent's arrival touches its order.
+    """
+    with store.transaction() as transaction:
+        if _start_from(transaction, export, FACT_SOURCES, ORDER_FACTS):
+            transaction.replace(ORDER_FACTS, order_facts_of(export))
+
+    def apply(transaction: Transaction, batch: DataFrame) -> None:
+        with materialized(batch) as arrivals:
+
+            def merge(table: SourceTable) -> DataFrame:
+                own = arrivals.where(F.col(table.name).isNotNull()).select(f"{table.name}.*")
+                return _merge(transaction, table, own)
+
+            versions = run_for_each(store.spark, FACT_SOURCES, merge)
+        sources = {table: transaction.read(current_name(table)) for table in FACT_SOURCES}
+        with materialized(orders_touched_by(versions, sources[ORDER_ITEMS])) as order_ids:
+            facts = order_facts_of(narrowed_to(sources, order_ids))
+            transaction.upsert(ORDER_FACTS, facts, ["order_id"], scope=order_ids)
+
+    # One stream for all feeds gives them one checkpoint and one transaction. Each feed fills its own column.
+    stream = union_all(feeds.stream(table).select(F.struct("*").alias(table.name)) for table in FACT_SOURCES)
+    return start_stream(store, ORDER_FACTS, stream, apply, interval)
