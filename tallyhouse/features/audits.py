@@ -1,56 +1,50 @@
 """How much hindsight and late data would change, or did change, the training data."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tallyhouse.features.cutoffs import CUTOFF, Schedule, each_cutoff
+from tallyhouse.features.cutoffs import CUTOFF, Schedule, at_each_cutoff
 from tallyhouse.features.history import combined
 from tallyhouse.features.labels import LABEL
 from tallyhouse.features.snapshots import FEATURES
-from tallyhouse.functions.money import REPORT_AMOUNT, from_cents
-from tallyhouse.operators.frames import named
+from tallyhouse.functions.money import REPORT_AMOUNT, from_cents, or_zero
+from tallyhouse.operators.frames import named, with_columns
 
 
 def refund_leakage(schedule: Schedule, order_entries: DataFrame) -> DataFrame:
     """Per cutoff, the refunds that current-state facts would deduct although they were not yet known."""
     # An order is still exposed at a cutoff exactly if its last entry is unknown there.
-    newest_first = Window.partitionBy("order_id").orderBy(F.desc("since"))
+    is_last = "row_number() over (partition by order_id order by since desc) = 1"
     spans = (
-        order_entries.withColumn("last_entries", (F.row_number().over(newest_first) == 1).cast("int"))
+        with_columns(order_entries, last_entries=f"int({is_last})")
         .groupBy("qualifies_at", "since")
         .agg(*named(**combined(("orders", "net_cents", "refund_cents", "last_entries"))))
     )
-    known = (F.col("since") <= F.col("cutoff")).cast("int")
-    refunds = F.col("refund_cents")
-    return (
-        spans.withColumn("cutoff", each_cutoff(F.col("qualifies_at"), F.lit(schedule.count)))
-        .groupBy(schedule.date_of("cutoff").alias(CUTOFF))
-        .agg(
-            *named(
-                order_count=F.sum("orders"),
-                known_revenue=from_cents(F.sum(F.col("net_cents") - known * refunds), REPORT_AMOUNT),
-                later_refunds=from_cents(F.sum((1 - known) * refunds), REPORT_AMOUNT),
-                affected_orders=F.sum((1 - known) * F.col("last_entries")),
-            )
-        )
+    known_refunds = or_zero("sum(refund_cents) filter (where since <= cutoff)")
+    figures = named(
+        order_count="sum(orders)",
+        known_revenue=from_cents(f"sum(net_cents) - {known_refunds}", REPORT_AMOUNT),
+        later_refunds=from_cents(or_zero("sum(refund_cents) filter (where since > cutoff)"), REPORT_AMOUNT),
+        affected_orders=or_zero("sum(last_entries) filter (where since > cutoff)"),
     )
+    by_cutoff = named(**{CUTOFF: schedule.date_of("cutoff")})
+    return at_each_cutoff(spans, "qualifies_at", str(schedule.count)).groupBy(*by_cutoff).agg(*figures)
 
 
 def training_dataset_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per cutoff, the rows that a rebuild added or removed, and those whose features or label it changed."""
 
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        values = F.struct(F.struct(*FEATURES).alias("features"), F.col(LABEL).alias("label"))
-        return rows.select("customer_id", CUTOFF, values.alias(name))
+    def side(rows: DataFrame, age: str) -> DataFrame:
+        features = f"struct({', '.join(FEATURES)}) as {age}_features"
+        return rows.selectExpr("customer_id", CUTOFF, features, f"{LABEL} as {age}_label")
 
     pairs = side(before, "old").join(side(after, "new"), ["customer_id", CUTOFF], "full")
     return pairs.groupBy(CUTOFF).agg(
         *named(
-            rows_before=F.count("old"),
-            rows_after=F.count("new"),
-            rows_added=F.count_if(F.col("old").isNull()),
-            rows_removed=F.count_if(F.col("new").isNull()),
-            features_changed=F.count_if(F.col("old.features") != F.col("new.features")),
-            labels_changed=F.count_if(F.col("old.label") != F.col("new.label")),
+            rows_before="count(old_features)",
+            rows_after="count(new_features)",
+            rows_added="count_if(old_features is null)",
+            rows_removed="count_if(new_features is null)",
+            features_changed="count_if(old_features != new_features)",
+            labels_changed="count_if(old_label != new_label)",
         )
     )

@@ -4,27 +4,27 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tallyhouse.functions.dates import EPOCH, utc_date
+from tallyhouse.functions.dates import EPOCH, date_literal, utc_date
+from tallyhouse.operators.frames import named
 
 CUTOFF = "prediction_cutoff_date"
+RECENT_DAYS = 30
 HISTORY_DAYS = 90
 LABEL_DAYS = 30
 
 
 def prediction_cutoffs(orders: DataFrame) -> DataFrame:
     """Each first of a month with 90 days of orders before it and a fully observed label period after it."""
-    span = orders.agg(
-        utc_date(F.min("ordered_at")).alias("first_order_date"),
-        utc_date(F.max("ordered_at")).alias("dataset_observation_end_date"),
-    )
-    earliest = F.last_day(F.col("first_order_date") + (HISTORY_DAYS - 1)) + 1
-    latest = F.col("dataset_observation_end_date") - LABEL_DAYS
-    month_starts = F.when(earliest <= latest, F.sequence(earliest, latest, F.expr("interval 1 month")))
-    return span.select(F.explode(month_starts).alias(CUTOFF), *span.columns).withColumn(
-        "observation_end_date", F.col(CUTOFF) + LABEL_DAYS
+    span = named(first_order_date=utc_date("min(ordered_at)"), dataset_observation_end_date=utc_date("max(ordered_at)"))
+    earliest = f"last_day(first_order_date + {HISTORY_DAYS - 1}) + 1"
+    latest = f"dataset_observation_end_date - {LABEL_DAYS}"
+    month_starts = f"if({earliest} <= {latest}, sequence({earliest}, {latest}, interval 1 month), null)"
+    return (
+        orders.agg(*span)
+        .selectExpr(f"explode({month_starts}) as {CUTOFF}", "*")
+        .selectExpr("*", f"{CUTOFF} + {LABEL_DAYS} as observation_end_date")
     )
 
 
@@ -43,8 +43,8 @@ class Schedule:
     @classmethod
     def monthly(cls, cutoffs: DataFrame) -> Self:
         """The schedule of the rows of `prediction_cutoffs`."""
-        summary = cutoffs.agg(F.min(CUTOFF), F.count("*"), F.max("dataset_observation_end_date"))
-        first, count, observed_until = summary.first()
+        [summary] = cutoffs.selectExpr(f"min({CUTOFF})", "count(*)", "max(dataset_observation_end_date)").collect()
+        first, count, observed_until = summary
         return cls(first, count, observed_until) if count else cls.single(None)
 
     @classmethod
@@ -52,16 +52,16 @@ class Schedule:
         """One cutoff on any day of a month, or none at all."""
         return cls(day, 1, day) if day else cls(EPOCH.date(), 0, EPOCH.date())
 
-    def reaching(self, day: Column) -> Column:
-        """The number of the first cutoff on or after `day`; `count` if there is none."""
-        eve = day - 1
-        months_on = F.year(eve) * 12 + F.month(eve) - (self.first.year * 12 + self.first.month - 1)
-        return F.when(day <= F.lit(self.first), 0).otherwise(F.least(months_on, F.lit(self.count)))
+    def reaching(self, day: str) -> str:
+        """SQL for the number of the first cutoff on or after `day`; `count` if there is none or `day` is null."""
+        months_on = f"year({day} - 1) * 12 + month({day} - 1) - {self.first.year * 12 + self.first.month - 1}"
+        return f"if({day} <= {date_literal(self.first)}, 0, least({months_on}, {self.count}))"
 
-    def date_of(self, number: Column | str) -> Column:
-        return F.add_months(F.lit(self.first), number)
+    def date_of(self, number: str) -> str:
+        """SQL for the date of a cutoff."""
+        return f"add_months({date_literal(self.first)}, {number})"
 
 
-def each_cutoff(since: Column, until: Column) -> Column:
-    """Generator: the cutoff numbers from `since` up to but excluding `until`; no row if there are none."""
-    return F.explode(F.when(since < until, F.sequence(since, until - 1)))
+def at_each_cutoff(rows: DataFrame, since: str = "since", until: str = "until") -> DataFrame:
+    """Repeat each row with every `cutoff` number from `since` up to but excluding `until`, if there is any."""
+    return rows.selectExpr("*", f"explode(if({since} < {until}, sequence({since}, {until} - 1), null)) as cutoff")

@@ -1,38 +1,41 @@
-"""Orders, returns and payments as they were known at each cutoff.
+"""Sales, returns and payment attempts as they were known at each cutoff.
 
 A row is known once both its event and its last update have happened. Instead of repeating each row for
 every later cutoff, it becomes one *entry* whose `since` is the number of the first cutoff that knows it.
 Entries are summed and accumulated, and only finished rows are repeated over cutoffs, after the last
 shuffle. Shuffles thus grow with the number of events, not with events times cutoffs. Entries hold amounts
-in cents.
+in cents, and nulls in the columns of the other kinds of event.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tallyhouse.features.cutoffs import CUTOFF, HISTORY_DAYS, Schedule, each_cutoff
+from tallyhouse.features.cutoffs import CUTOFF, HISTORY_DAYS, Schedule, at_each_cutoff
 from tallyhouse.functions.dates import utc_date
 from tallyhouse.functions.money import MART_AMOUNT, ORDER_AMOUNT, from_cents, or_zero, rate, to_cents
-from tallyhouse.models.staging import has_succeeded, is_sale
-from tallyhouse.operators.frames import named
+from tallyhouse.models.staging import HAS_SUCCEEDED, IS_SALE
+from tallyhouse.operators.frames import named, union_all, with_columns
 from tallyhouse.operators.joins import lookup
 
+SALE_SUMS = ("orders", "units", "net_cents", "discount_cents")
 RETURN_SUMS = ("returned_quantity", "refund_cents")
 RETURN_DATES = ("latest_return_date", "latest_return_updated_date")
 PAYMENT_SUMS = ("attempt_count", "succeeded_count")
 PAYMENT_DATES = ("latest_payment_attempt_date", "latest_payment_updated_date")
 
+# A paid order qualifies from the first day on which both it and a succeeded payment were known.
+_QUALIFIES_ON = "greatest(order_date, order_updated_date, paid_date)"
 
-def known_at(event_time: str) -> Column:
+
+def known_at(event_time: str) -> str:
     """When a staged row became known in its present form."""
-    return F.greatest(event_time, "updated_at")
+    return f"greatest({event_time}, updated_at)"
 
 
-def combined(sums: Sequence[str], latest: Sequence[str] = ()) -> dict[str, Column]:
+def combined(sums: Sequence[str], latest: Sequence[str] = ()) -> dict[str, str]:
     """The aggregates that merge entries: totals of `sums` and maxima of `latest`, by column name."""
-    return {name: F.sum(name) for name in sums} | {name: F.max(name) for name in latest}
+    return {name: f"sum({name})" for name in sums} | {name: f"max({name})" for name in latest}
 
 
 def accumulate(
@@ -40,155 +43,145 @@ def accumulate(
 ) -> DataFrame:
     """Turn each entry into the state of its key after it, valid from cutoff `since` to before `until`.
 
-    Entries must already be merged per key and cutoff, so that the calendar bounds the size of a window.
+    A key must have at most a few entries per cutoff, so that the calendar bounds the size of its window.
     """
-    timeline = Window.partitionBy(key).orderBy("since")
-    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    states = {name: aggregate.over(so_far) for name, aggregate in combined(sums, latest).items()}
-    return entries.withColumns(states | {"until": F.lead("since", 1, schedule.count).over(timeline)})
-
-
-def at_each_cutoff(states: DataFrame, schedule: Schedule) -> DataFrame:
-    """Repeat each row for the cutoffs at which it is valid."""
-    numbered = states.withColumn("cutoff", each_cutoff(F.col("since"), F.col("until")))
-    return numbered.withColumn(CUTOFF, schedule.date_of("cutoff"))
+    timeline = f"partition by {key} order by since"
+    so_far = f"{timeline} rows unbounded preceding"
+    states = {name: f"{aggregate} over ({so_far})" for name, aggregate in combined(sums, latest).items()}
+    return with_columns(entries, **states, until=f"lead(since, 1, {schedule.count}) over ({timeline})")
+
+
+def dated_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Every order's customer and dates. Sales have a `paid_date`, the first day that knew a succeeded payment."""
+    first_paid = named(paid_date=utc_date(f"min({known_at('attempted_at')})"))
+    dates = named(order_date=utc_date("ordered_at"), order_updated_date=utc_date("updated_at"), is_sale=IS_SALE)
+    with_payment = orders.select("order_id", "customer_id", *dates).join(
+        payments.where(HAS_SUCCEEDED).groupBy("order_id").agg(*first_paid), "order_id", "left"
+    )
+    return with_columns(with_payment, paid_date="if(is_sale, paid_date, null)")
 
 
 def paid_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Paid or completed orders with `paid_date`, the first day on which a succeeded payment was known."""
-    first_paid = (
-        payments.where(has_succeeded())
-        .groupBy("order_id")
-        .agg(F.min(utc_date(known_at("attempted_at"))).alias("paid_date"))
-    )
-    dates = named(order_date=utc_date("ordered_at"), order_updated_date=utc_date("updated_at"))
-    return orders.where(is_sale()).select("order_id", "customer_id", *dates).join(first_paid, "order_id")
+    """The paid or completed orders that have a succeeded payment."""
+    return dated_orders(orders, payments).where("is_sale and paid_date is not null")
 
 
-def return_entries(schedule: Schedule, returns: DataFrame) -> DataFrame:
-    """What each cutoff newly learns about the returns of each line."""
-    since = schedule.reaching(utc_date(known_at("returned_at")))
-    return returns.groupBy("order_item_id", since.alias("since")).agg(
+def _return_entries(schedule: Schedule, returns: DataFrame, key: str) -> DataFrame:
+    """What each cutoff newly learns about the returns of each line or order."""
+    return returns.groupBy(key, *named(since=schedule.reaching(utc_date(known_at("returned_at"))))).agg(
         *named(
-            returned_quantity=F.sum("return_quantity"),
-            refund_cents=F.sum(to_cents("refund_amount")),
-            latest_return_date=F.max(utc_date("returned_at")),
-            latest_return_updated_date=F.max(utc_date("updated_at")),
+            returned_quantity="sum(return_quantity)",
+            refund_cents=f"sum({to_cents('refund_amount')})",
+            latest_return_date=utc_date("max(returned_at)"),
+            latest_return_updated_date=utc_date("max(updated_at)"),
         )
     )
 
 
-def order_entries(
-    schedule: Schedule, orders: DataFrame, line_facts: DataFrame, payments: DataFrame, returns: DataFrame
-) -> DataFrame:
-    """Per qualifying order, one entry for the sale and one for each cutoff that learns of its returns.
+def _sales_and_returns(schedule: Schedule, line_facts: DataFrame, returns: DataFrame) -> DataFrame:
+    """Per order with line facts, one entry for the sale and one for each cutoff that learns of its returns.
 
-    An order qualifies from cutoff `qualifies_at`, the first that knows it and a succeeded payment. Its lines
-    count with their current values, as the sources keep no earlier ones; their refunds are taken from the
-    return events, since those of the line fact would leak the future.
+    Lines count with their current values, as the sources keep no earlier ones. Their refunds are taken from
+    the return events, since those of the line fact would leak the future.
     """
     sales = line_facts.groupBy("order_id").agg(
         *named(
-            units=F.sum("quantity"),
-            net_cents=F.sum(to_cents("net_sales")),
-            discount_cents=F.sum(to_cents("discount_amount")),
+            orders="1",
+            units="sum(quantity)",
+            net_cents=f"sum({to_cents('net_sales')})",
+            discount_cents=f"sum({to_cents('discount_amount')})",
         )
     )
-    # An order's list holds at most one element per cutoff, however many lines and returns it has.
-    setbacks = (
-        return_entries(schedule, returns)
-        .join(line_facts.select("order_item_id", "order_id"), "order_item_id")
-        .groupBy("order_id", "since")
-        .agg(*named(**combined(RETURN_SUMS, RETURN_DATES)))
-        .groupBy("order_id")
-        .agg(F.collect_list(F.struct("since", *RETURN_SUMS, *RETURN_DATES)).alias("setbacks"))
-    )
-    sale_then_setbacks = F.concat(F.array(F.lit(None)), F.coalesce("setbacks", F.array()))
-    entries = (
-        paid_orders(orders, payments)
-        .withColumn("qualifies_at", schedule.reaching(F.greatest("order_date", "order_updated_date", "paid_date")))
-        .where(F.col("qualifies_at") < schedule.count)
-        .join(sales, "order_id")
-        .join(setbacks, "order_id", "left")
-        .withColumn("setback", F.explode(sale_then_setbacks))
-    )
-    sold = F.col("setback").isNull().cast("int")
-    return entries.select(
-        *("order_id", "customer_id", "order_date", "order_updated_date", "qualifies_at"),
-        F.greatest("qualifies_at", "setback.since").alias("since"),
-        sold.alias("orders"),
-        *((sold * F.col(name)).alias(name) for name in ("units", "net_cents", "discount_cents")),
-        *(or_zero(f"setback.{name}").alias(name) for name in RETURN_SUMS),
-        *(f"setback.{name}" for name in RETURN_DATES),
+    of_orders = lookup(returns, line_facts.select("order_item_id", "order_id"), "order_item_id", spread_by="return_id")
+    return union_all([sales, _return_entries(schedule, of_orders, "order_id")])
+
+
+def _attempts(schedule: Schedule, payments: DataFrame) -> DataFrame:
+    entry = named(
+        since=schedule.reaching(utc_date(known_at("attempted_at"))),
+        attempt_count="1",
+        succeeded_count=f"int({HAS_SUCCEEDED})",
+        latest_payment_attempt_date=utc_date("attempted_at"),
+        latest_payment_updated_date=utc_date("updated_at"),
     )
+    return payments.select("order_id", "payment_id", *entry)
 
 
-def payment_entries(schedule: Schedule, orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each customer's attempts, which count from cutoff `since` until their order is 90 days old.
+def _not_before(entries: DataFrame, schedule: Schedule, day: str) -> DataFrame:
+    return with_columns(entries, since=f"greatest(since, {schedule.reaching(day)})")
 
-    Orders of any status take part: failed attempts on a cancelled order say something about the customer.
+
+def order_entries(
+    schedule: Schedule, orders: DataFrame, line_facts: DataFrame, payments: DataFrame, returns: DataFrame
+) -> DataFrame:
+    """The sale and the returns of each paid order. None counts before the cutoff that the order `qualifies_at`."""
+    entries = _sales_and_returns(schedule, line_facts, returns).join(paid_orders(orders, payments), "order_id")
+    dated = with_columns(entries, qualifies_at=schedule.reaching(_QUALIFIES_ON))
+    return with_columns(dated, since="greatest(since, qualifies_at)")
+
+
+def all_entries(
+    schedule: Schedule, orders: DataFrame, line_facts: DataFrame, payments: DataFrame, returns: DataFrame
+) -> DataFrame:
+    """`order_entries` and the payment attempts, which meet their orders in the same join.
+
+    Attempts count on orders of any status: failures on a cancelled order say something about the customer.
     """
-    placed = orders.select("order_id", "customer_id", utc_date("ordered_at").alias("order_date"))
-    attempts = payments.select(
-        "order_id",
-        "payment_id",
-        *named(
-            succeeded_count=has_succeeded().cast("int"),
-            latest_payment_attempt_date=utc_date("attempted_at"),
-            latest_payment_updated_date=utc_date("updated_at"),
-        ),
-    )
-    validity = {
-        "since": schedule.reaching(F.greatest("order_date", *PAYMENT_DATES)),
-        "until": schedule.reaching(F.col("order_date") + HISTORY_DAYS),
-    }
-    return (
-        lookup(attempts, placed, "order_id", spread_by="payment_id")
-        .withColumns(validity | {"attempt_count": F.lit(1)})
-        .where(F.col("since") < F.col("until"))
-        .groupBy("customer_id", *validity)
-        .agg(*named(**combined(PAYMENT_SUMS, PAYMENT_DATES)))
-    )
+    events = union_all([_sales_and_returns(schedule, line_facts, returns), _attempts(schedule, payments)])
+    entries = lookup(events, dated_orders(orders, payments), "order_id", spread_by="payment_id", skewed_like=payments)
+    counted = entries.where("attempt_count is not null or paid_date is not null")
+    return _not_before(counted, schedule, f"if(attempt_count is null, {_QUALIFIES_ON}, order_date)")
 
 
 def returns_by_item_as_of(schedule: Schedule, returns: DataFrame) -> DataFrame:
     """Each line's returns as every cutoff knew them."""
-    states = accumulate(return_entries(schedule, returns), schedule, "order_item_id", RETURN_SUMS, RETURN_DATES)
-    totals = {
-        "returned_quantity": F.col("returned_quantity").cast("int"),
-        "refund_amount": from_cents("refund_cents", ORDER_AMOUNT),
-    }
-    rows = at_each_cutoff(states.withColumns(totals), schedule)
-    return rows.select(CUTOFF, "order_item_id", *totals, *RETURN_DATES)
+    entries = _return_entries(schedule, returns, "order_item_id")
+    return at_each_cutoff(accumulate(entries, schedule, "order_item_id", RETURN_SUMS, RETURN_DATES)).selectExpr(
+        f"{schedule.date_of('cutoff')} as {CUTOFF}",
+        "order_item_id",
+        "int(returned_quantity) as returned_quantity",
+        f"{from_cents('refund_cents', ORDER_AMOUNT)} as refund_amount",
+        *RETURN_DATES,
+    )
 
 
 def qualifying_orders_as_of(schedule: Schedule, entries: DataFrame) -> DataFrame:
     """Each qualifying order's units and revenue as every cutoff knew them, from `order_entries`."""
-    sums = ("units", "net_cents", "discount_cents", *RETURN_SUMS)
-    totals = {
-        "units": F.col("units").cast("int"),
-        "returned_quantity": F.col("returned_quantity").cast("int"),
-        "discount_amount": from_cents("discount_cents", MART_AMOUNT),
-        "net_sales": from_cents("net_cents", MART_AMOUNT),
-        "refund_amount": from_cents("refund_cents", MART_AMOUNT),
-        "post_refund_revenue": from_cents(F.col("net_cents") - F.col("refund_cents"), MART_AMOUNT),
-    }
-    states = accumulate(entries, schedule, "order_id", sums).withColumns(totals)
-    return at_each_cutoff(states, schedule).select(CUTOFF, "order_id", "customer_id", "order_date", *totals)
+    states = accumulate(entries, schedule, "order_id", (*SALE_SUMS, *RETURN_SUMS))
+    refunds = or_zero("refund_cents")
+    return at_each_cutoff(states).select(
+        *named(**{CUTOFF: schedule.date_of("cutoff")}),
+        *("order_id", "customer_id", "order_date"),
+        *named(
+            units="int(units)",
+            returned_quantity=or_zero("int(returned_quantity)"),
+            discount_amount=from_cents("discount_cents", MART_AMOUNT),
+            net_sales=from_cents("net_cents", MART_AMOUNT),
+            refund_amount=from_cents(refunds, MART_AMOUNT),
+            post_refund_revenue=from_cents(f"net_cents - {refunds}", MART_AMOUNT),
+        ),
+    )
 
 
 def payment_success_rates(schedule: Schedule, orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Per customer and cutoff, the share of known attempts that succeeded on the last 90 days' orders."""
-    entries = payment_entries(schedule, orders, payments).repartition("customer_id")
+    placed = orders.selectExpr("order_id", "customer_id", f"{utc_date('ordered_at')} as order_date")
+    attempts = lookup(_attempts(schedule, payments), placed, "order_id", spread_by="payment_id")
+    totals = named(**combined(PAYMENT_SUMS, PAYMENT_DATES))
+    spans = (
+        _not_before(attempts, schedule, "order_date")
+        .groupBy("customer_id", "since", *named(until=schedule.reaching(f"order_date + {HISTORY_DAYS}")))
+        .agg(*totals)
+    )
     return (
-        at_each_cutoff(entries, schedule)
-        .groupBy(CUTOFF, "customer_id")
-        .agg(*named(**combined(PAYMENT_SUMS, PAYMENT_DATES)))
-        .select(
-            CUTOFF,
+        at_each_cutoff(spans.repartition("customer_id"))
+        .groupBy("customer_id", "cutoff")
+        .agg(*totals)
+        .selectExpr(
+            f"{schedule.date_of('cutoff')} as {CUTOFF}",
             "customer_id",
-            *(F.col(name).cast("int") for name in PAYMENT_SUMS),
-            rate("succeeded_count", "attempt_count").alias("successful_payment_rate_90d"),
+            *(f"int({name}) as {name}" for name in PAYMENT_SUMS),
+            f"{rate('succeeded_count', 'attempt_count')} as successful_payment_rate_90d",
             *PAYMENT_DATES,
         )
     )

@@ -1,47 +1,27 @@
-"""Who bought again in the 30 days after a cutoff. This is the only place that looks past a cutoff."""
+"""Who bought again in the 30 days after a cutoff. Only the label may look past a cutoff."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.features.cutoffs import CUTOFF, LABEL_DAYS, Schedule, each_cutoff
+from tallyhouse.features.cutoffs import CUTOFF, LABEL_DAYS, Schedule, at_each_cutoff
 from tallyhouse.features.history import paid_orders
-from tallyhouse.functions.money import or_zero
+from tallyhouse.operators.frames import named
 
 LABEL = "repeat_purchase_30d"
 
 
-def _later_purchases(schedule: Schedule, orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each order with the cutoffs, two at most, in whose label period it was placed and known to be paid."""
-    since = schedule.reaching(F.greatest("order_date", "paid_date") - LABEL_DAYS)
-    until = schedule.reaching(F.col("order_date"))
-    purchases = paid_orders(orders, payments).withColumn("cutoff", each_cutoff(since, until))
-    return purchases.select(schedule.date_of("cutoff").alias(CUTOFF), "customer_id", "order_date")
+def label_span(schedule: Schedule) -> tuple[str, str]:
+    """SQL for `since` and `until` of the cutoffs in whose label period an order was placed and known to be paid.
+
+    There are two such cutoffs at most, and none for an order without a `paid_date`.
+    """
+    settled_on = "if(paid_date < order_date, order_date, paid_date)"
+    return schedule.reaching(f"{settled_on} - {LABEL_DAYS}"), schedule.reaching("order_date")
 
 
 def repeat_purchases(schedule: Schedule, orders: DataFrame, payments: DataFrame) -> DataFrame:
     """The positive labels with their evidence: how many orders followed the cutoff, and the first one's day."""
     return (
-        _later_purchases(schedule, orders, payments)
-        .groupBy(CUTOFF, "customer_id")
-        .agg(F.count("*").cast("int").alias("purchase_count"), F.min("order_date").alias("first_purchase_date"))
-    )
-
-
-def training_dataset(
-    cutoffs: DataFrame, features: DataFrame, orders: DataFrame, payments: DataFrame
-) -> DataFrame:
-    """The feature rows with their label.
-
-    Labels are joined as one set of cutoffs per customer, which the calendar bounds. Freshly computed
-    features are partitioned by customer, so their wide rows need no further shuffle.
-    """
-    positives = (
-        _later_purchases(Schedule.monthly(cutoffs), orders, payments)
-        .groupBy("customer_id")
-        .agg(F.collect_set(CUTOFF).alias("bought_after"))
-    )
-    return features.join(positives, "customer_id", "left").select(
-        *features.columns,
-        (F.col(CUTOFF) + LABEL_DAYS).alias("observation_end_date"),
-        or_zero(F.array_contains("bought_after", F.col(CUTOFF)).cast("int")).alias(LABEL),
+        at_each_cutoff(paid_orders(orders, payments), *label_span(schedule))
+        .groupBy(*named(**{CUTOFF: schedule.date_of("cutoff")}), "customer_id")
+        .agg(*named(purchase_count="int(count(*))", first_purchase_date="min(order_date)"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.features import audits, history, labels, snapshots
 from tallyhouse.features.cutoffs import Schedule
-from tallyhouse.models.graph import MODELS, Warehouse
+from tallyhouse.models.graph import MODELS, ORDER_HISTORY, TRAINING_DATASET, Warehouse
 from tallyhouse.models.queries import write_model
 from tallyhouse.session import run_together
 from tallyhouse.sources.changes import apply_changes, staged_changes
@@ -16,9 +16,6 @@ from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.store import TableStore
 
 SCORING_FEATURES_TABLE = "ml.customer_features_for_scoring"
-TRAINING_DATASET = "ml_customer_training_dataset"
-
-_ORDER_HISTORY = ("stg_orders", "fct_order_items", "stg_payments", "stg_returns")
 
 
 def ml_prediction_cutoffs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -38,7 +35,7 @@ def ml_customer_training_dataset(spark: SparkSession, data_dir: str, output_dir:
 
 def current_features(warehouse: Warehouse, scoring_date: date | None = None) -> DataFrame:
     """Each buyer's features on `scoring_date`, by default the day of the latest order."""
-    return snapshots.scoring_features(*warehouse.get("dim_customers", *_ORDER_HISTORY), scoring_date)
+    return snapshots.scoring_features(*warehouse.get("dim_customers", *ORDER_HISTORY), scoring_date)
 
 
 def customer_features_for_scoring(
@@ -56,7 +53,7 @@ def _monthly(spark: SparkSession, data_dir: str, *models: str) -> tuple[Schedule
 
 def qualifying_orders_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paid order's units and revenue as they were known at every monthly cutoff."""
-    schedule, *inputs = _monthly(spark, data_dir, *_ORDER_HISTORY)
+    schedule, *inputs = _monthly(spark, data_dir, *ORDER_HISTORY)
     return history.qualifying_orders_as_of(schedule, history.order_entries(schedule, *inputs))
 
 
@@ -77,7 +74,7 @@ def repeat_purchase_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refund_leakage_by_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far later refunds would distort each cutoff's revenue if current facts were used as features."""
-    schedule, *inputs = _monthly(spark, data_dir, *_ORDER_HISTORY)
+    schedule, *inputs = _monthly(spark, data_dir, *ORDER_HISTORY)
     return audits.refund_leakage(schedule, history.order_entries(schedule, *inputs))
 
 

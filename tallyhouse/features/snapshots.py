@@ -2,18 +2,16 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallyhouse.features import history
-from tallyhouse.features.cutoffs import CUTOFF, HISTORY_DAYS, Schedule, each_cutoff
+from tallyhouse.features.cutoffs import CUTOFF, HISTORY_DAYS, LABEL_DAYS, RECENT_DAYS, Schedule, at_each_cutoff
 from tallyhouse.features.history import PAYMENT_DATES, PAYMENT_SUMS, RETURN_DATES
-from tallyhouse.functions.dates import utc_date
+from tallyhouse.features.labels import LABEL, label_span
+from tallyhouse.functions.dates import date_literal, utc_date
 from tallyhouse.functions.money import MART_AMOUNT, average_amount, from_cents, or_zero, rate
 from tallyhouse.functions.text import composite_key
-from tallyhouse.operators.frames import named, union_all
-
-RECENT_DAYS = 30
+from tallyhouse.operators.frames import named, with_columns
 
 # The model's inputs, in the order in which they are stored and fitted.
 FEATURES = (
@@ -36,36 +34,62 @@ FEATURES = (
     "successful_payment_rate_90d",
 )
 
-_ORDER_DATES = ("latest_order_date", "latest_order_updated_date")
-_LIFETIME_DATES = (*_ORDER_DATES, *RETURN_DATES)
 _LIFETIME_SUMS = ("orders", "discounted_orders", "revenue_cents")
+_LIFETIME_DATES = ("latest_order_date", "latest_order_updated_date", *RETURN_DATES)
+_LIFETIME_FEATURES = dict(
+    customer_tenure_days=f"datediff({CUTOFF}, signup_date)",
+    days_since_last_order=f"datediff({CUTOFF}, latest_order_date)",
+    orders_lifetime_before_cutoff="int(orders)",
+    lifetime_revenue_before_cutoff=from_cents("revenue_cents", MART_AMOUNT),
+    avg_order_value_lifetime=average_amount("revenue_cents", "orders"),
+    lifetime_discount_usage_rate=rate("discounted_orders", "orders"),
+)
+
 _SUMS_30D = ("orders", "units", "revenue_cents")
 _SUMS_90D = (*_SUMS_30D, "discounted_orders", "returned_quantity", *PAYMENT_SUMS)
+_TRAILING_FEATURES = dict(
+    orders_last_30d="int(orders_30d)",
+    orders_last_90d="int(orders_90d)",
+    units_last_30d="int(units_30d)",
+    units_last_90d="int(units_90d)",
+    revenue_last_30d=from_cents("revenue_cents_30d", MART_AMOUNT),
+    revenue_last_90d=from_cents("revenue_cents_90d", MART_AMOUNT),
+    avg_order_value_90d=average_amount("revenue_cents_90d", "orders_90d"),
+    discount_usage_rate_90d=rate("discounted_orders_90d", "orders_90d"),
+    returned_quantity_90d="int(returned_quantity_90d)",
+    return_rate_90d=rate("returned_quantity_90d", "units_90d"),
+    successful_payment_rate_90d=rate("succeeded_count_90d", "attempt_count_90d"),
+)
 
 # The latest date of each kind that went into a row, kept to prove that none lies after its cutoff.
-AUDIT_DATES = tuple(name.replace("latest", "latest_feature") for name in (*_LIFETIME_DATES, *PAYMENT_DATES))
+_AUDITED = {name.replace("latest", "latest_feature"): name for name in (*_LIFETIME_DATES, *PAYMENT_DATES)}
+AUDIT_DATES = tuple(_AUDITED)
+LABEL_COLUMNS = ("observation_end_date", LABEL)
 
 
-def monthly_features(
-    cutoffs: DataFrame,
-    customers: DataFrame,
-    orders: DataFrame,
-    line_facts: DataFrame,
-    payments: DataFrame,
-    returns: DataFrame,
-) -> DataFrame:
-    """Features and audit dates per customer and monthly cutoff, from their first qualifying order on."""
+def training_dataset(cutoffs: DataFrame, customers: DataFrame, *order_history: DataFrame) -> DataFrame:
+    """Features, audit dates and label per customer and monthly cutoff, from their first qualifying order on.
+
+    `order_history` is the staged orders, the line facts, and the staged payments and returns. The label comes
+    from the same pass as the features; joining it on later would shuffle the widest table of the warehouse.
+    """
     schedule = Schedule.monthly(cutoffs)
-    return _snapshots(schedule, customers, orders, line_facts, payments, returns).select(
-        composite_key("customer_id", CUTOFF).alias("customer_cutoff_key"),
-        "customer_id",
-        CUTOFF,
-        F.lit(schedule.observed_until).alias("dataset_observation_end_date"),
+    return _snapshots(schedule, customers, history.all_entries(schedule, *order_history)).selectExpr(
+        f"{composite_key('customer_id', CUTOFF)} as customer_cutoff_key",
+        *("customer_id", CUTOFF),
+        f"{date_literal(schedule.observed_until)} as dataset_observation_end_date",
         *FEATURES,
         *AUDIT_DATES,
+        f"{CUTOFF} + {LABEL_DAYS} as observation_end_date",
+        LABEL,
     )
 
 
+def monthly_features(cutoffs: DataFrame, customers: DataFrame, *order_history: DataFrame) -> DataFrame:
+    """Features and audit dates per customer and monthly cutoff, from their first qualifying order on."""
+    return training_dataset(cutoffs, customers, *order_history).drop(*LABEL_COLUMNS)
+
+
 def scoring_features(
     customers: DataFrame,
     orders: DataFrame,
@@ -75,104 +99,71 @@ def scoring_features(
     scoring_date: date | None = None,
 ) -> DataFrame:
     """The same features on one day, by default that of the latest order, for which no label exists yet."""
-    schedule = Schedule.single(scoring_date or orders.agg(utc_date(F.max("ordered_at"))).first()[0])
-    rows = _snapshots(schedule, customers, orders, line_facts, payments, returns)
-    return rows.select("customer_id", F.col(CUTOFF).alias("scoring_date"), *FEATURES)
-
-
-def _snapshots(
-    schedule: Schedule,
-    customers: DataFrame,
-    orders: DataFrame,
-    line_facts: DataFrame,
-    payments: DataFrame,
-    returns: DataFrame,
-) -> DataFrame:
-    purchases = _purchases(schedule, history.order_entries(schedule, orders, line_facts, payments, returns))
-    attempts = history.payment_entries(schedule, orders, payments).withColumnRenamed("until", "until_90d")
-    # Both are already summed per customer and span of cutoffs, so even a reseller brings few rows to this
-    # shuffle. It is the last one: everything below groups, orders and joins by customer.
-    entries = union_all([purchases, attempts]).repartition("customer_id")
-
-    states = history.accumulate(_activity(entries), schedule, "customer_id", _LIFETIME_SUMS, _LIFETIME_DATES)
-    signups = customers.select("customer_id", utc_date("created_at").alias("signup_date"))
-    buyers = states.where(F.col("orders") > 0).join(signups, "customer_id")
-
-    # The cutoffs that follow a state's own one are idle: nothing lies in their trailing windows.
-    trailing = [*(f"{name}_30d" for name in _SUMS_30D), *(f"{name}_90d" for name in _SUMS_90D), *PAYMENT_DATES]
-    is_active = F.col("cutoff") == F.col("since")
-    return (
-        history.at_each_cutoff(buyers, schedule)
-        .withColumns({name: F.when(is_active, F.col(name)) for name in trailing})
-        .select(
-            "customer_id",
-            CUTOFF,
-            *_features(),
-            *(F.col(name).alias(audit) for name, audit in zip((*_LIFETIME_DATES, *PAYMENT_DATES), AUDIT_DATES)),
+    schedule = Schedule.single(scoring_date or orders.selectExpr(utc_date("max(ordered_at)")).first()[0])
+    rows = _snapshots(schedule, customers, history.all_entries(schedule, orders, line_facts, payments, returns))
+    return rows.selectExpr("customer_id", f"{CUTOFF} as scoring_date", *FEATURES)
+
+
+def _snapshots(schedule: Schedule, customers: DataFrame, entries: DataFrame) -> DataFrame:
+    # Spans are sums, so even a reseller brings few rows to this shuffle. It is the last one: everything below
+    # groups, orders and joins by customer.
+    activity = _activity(schedule, _spans(schedule, entries).repartition("customer_id"))
+    states = history.accumulate(activity, schedule, "customer_id", _LIFETIME_SUMS, _LIFETIME_DATES)
+    signups = customers.selectExpr("customer_id", f"{utc_date('created_at')} as signup_date")
+    buyers = at_each_cutoff(states.where("orders > 0").join(signups, "customer_id"))
+
+    # At the cutoffs that follow a state's own one, nothing lies in the trailing windows or the label period.
+    idle = dict.fromkeys((*_TRAILING_FEATURES, LABEL), "0Y") | dict.fromkeys(PAYMENT_DATES, "null")
+    current = {name: f"if(cutoff = since, {name}, {nothing})" for name, nothing in idle.items()}
+    dated = with_columns(buyers, **current, **{CUTOFF: schedule.date_of("cutoff")})
+    return with_columns(dated, **_LIFETIME_FEATURES, **_AUDITED)
+
+
+def _spans(schedule: Schedule, entries: DataFrame) -> DataFrame:
+    """Sum each customer's entries that become known, and leave each window, at the same cutoffs."""
+    label_since, label_until = label_span(schedule)
+    ends = named(
+        label_until=label_until,
+        until_30d=schedule.reaching(f"order_date + {RECENT_DAYS}"),
+        until_90d=schedule.reaching(f"order_date + {HISTORY_DAYS}"),
+    )
+    return entries.groupBy("customer_id", "since", *ends).agg(
+        *named(
+            **history.combined(("orders", "units", "returned_quantity", *PAYMENT_SUMS), RETURN_DATES + PAYMENT_DATES),
+            discounted_orders="count_if(discount_cents > 0)",
+            revenue_cents="sum(coalesce(net_cents, -refund_cents))",
+            latest_order_date="max(order_date) filter (where orders = 1)",
+            latest_order_updated_date="max(order_updated_date) filter (where orders = 1)",
+            label_since=f"min({label_since})",
         )
     )
 
 
-def _purchases(schedule: Schedule, order_entries: DataFrame) -> DataFrame:
-    """Sum each customer's order entries that become known, and leave each window, at the same cutoffs."""
-    expiry = named(
-        until_30d=schedule.reaching(F.col("order_date") + RECENT_DAYS),
-        until_90d=schedule.reaching(F.col("order_date") + HISTORY_DAYS),
-    )
-    sums = named(
-        **history.combined(("orders", "units", "returned_quantity"), RETURN_DATES),
-        discounted_orders=F.count_if(F.col("discount_cents") > 0),
-        revenue_cents=F.sum(F.col("net_cents") - F.col("refund_cents")),
-        latest_order_date=F.max("order_date"),
-        latest_order_updated_date=F.max("order_updated_date"),
-    )
-    known = order_entries.where(F.col("since") < schedule.count)
-    return known.groupBy("customer_id", "since", *expiry).agg(*sums)
+def _activity(schedule: Schedule, spans: DataFrame) -> DataFrame:
+    """Per customer and cutoff `since`: what became known there, the trailing features and the label.
 
+    Only cutoffs at which something happens get a row. A span reaches about four, however long the history is.
+    """
+    is_new, is_labelled = "cutoff = since", "cutoff >= label_since and cutoff < label_until"
+    in_30d, in_90d = "cutoff >= since and cutoff < until_30d", "cutoff >= since and cutoff < until_90d"
 
-def _activity(entries: DataFrame) -> DataFrame:
-    """Per customer and cutoff: what became known there, and what lies in the trailing windows.
+    def total(name: str, condition: str) -> str:
+        return or_zero(f"sum({name}) filter (where {condition})")
 
-    An entry reaches at most four cutoffs, as no more first days of a month fit into 90 days.
-    """
-    since, cutoff = F.col("since"), F.col("cutoff")
-    is_new, in_30d, in_90d = cutoff == since, cutoff < F.col("until_30d"), cutoff < F.col("until_90d")
-    return (
-        entries.withColumn("cutoff", each_cutoff(since, F.greatest(since + 1, "until_90d")))
+    end = f"least(greatest(since + 1, until_90d), {schedule.count})"
+    totals = (
+        at_each_cutoff(spans, "least(label_since, since)", end)
+        .where(f"{is_new} or {in_90d} or {is_labelled}")
         .groupBy("customer_id", "cutoff")
         .agg(
-            *(F.sum(F.when(is_new, F.col(name))).alias(name) for name in _LIFETIME_SUMS),
-            *(F.sum(F.when(in_30d, F.col(name))).alias(f"{name}_30d") for name in _SUMS_30D),
-            *(F.sum(F.when(in_90d, F.col(name))).alias(f"{name}_90d") for name in _SUMS_90D),
-            *(F.max(name).alias(name) for name in (*_LIFETIME_DATES, *PAYMENT_DATES)),
+            *named(
+                **{name: total(name, is_new) for name in _LIFETIME_SUMS},
+                **{name: f"max({name}) filter (where {is_new})" for name in _LIFETIME_DATES},
+                **{f"{name}_30d": total(name, in_30d) for name in _SUMS_30D},
+                **{f"{name}_90d": total(name, in_90d) for name in _SUMS_90D},
+                **{name: f"max({name}) filter (where {in_90d})" for name in PAYMENT_DATES},
+                **{LABEL: f"max(int({is_labelled}))"},
+            )
         )
-        .withColumnRenamed("cutoff", "since")
-    )
-
-
-def _features() -> list[Column]:
-    def count(name: str) -> Column:
-        return or_zero(name).cast("int")
-
-    def amount(name: str) -> Column:
-        return from_cents(or_zero(name), MART_AMOUNT)
-
-    return named(
-        customer_tenure_days=F.datediff(CUTOFF, "signup_date"),
-        days_since_last_order=F.datediff(CUTOFF, "latest_order_date"),
-        orders_last_30d=count("orders_30d"),
-        orders_last_90d=count("orders_90d"),
-        orders_lifetime_before_cutoff=count("orders"),
-        units_last_30d=count("units_30d"),
-        units_last_90d=count("units_90d"),
-        revenue_last_30d=amount("revenue_cents_30d"),
-        revenue_last_90d=amount("revenue_cents_90d"),
-        lifetime_revenue_before_cutoff=amount("revenue_cents"),
-        avg_order_value_90d=average_amount("revenue_cents_90d", "orders_90d"),
-        avg_order_value_lifetime=average_amount("revenue_cents", "orders"),
-        discount_usage_rate_90d=rate("discounted_orders_90d", "orders_90d"),
-        lifetime_discount_usage_rate=rate("discounted_orders", "orders"),
-        returned_quantity_90d=count("returned_quantity_90d"),
-        return_rate_90d=rate("returned_quantity_90d", "units_90d"),
-        successful_payment_rate_90d=rate("succeeded_count_90d", "attempt_count_90d"),
     )
+    return with_columns(totals, **_TRAILING_FEATURES).withColumnRenamed("cutoff", "since")

@@ -1 +1,5 @@
-"""Column expressions for dates, money and codes."""
+"""Expressions for dates, money and codes.
+
+They take and give SQL text. Spark parses a whole expression in one call, whereas each operator on a `Column`
+is several round trips to the JVM, which adds up to seconds for the wider models.
+"""

@@ -1,23 +1,29 @@
 """Calendar arithmetic in UTC, whatever time zone the session or the machine is set to."""
 
-from datetime import UTC, datetime, timedelta
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from datetime import UTC, date, datetime, timedelta
 
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
-def utc_date(instant: Column | str) -> Column:
+def utc_date(instant: str) -> str:
     """The UTC date of a timestamp. A plain cast would follow the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / {SECONDS_PER_DAY})))"
 
 
-def utc_month(instant: Column | str) -> Column:
+def utc_month(instant: str) -> str:
     """The first day of a timestamp's UTC month."""
-    return F.trunc(utc_date(instant), "month")
+    return f"trunc({utc_date(instant)}, 'month')"
+
+
+def date_literal(day: date) -> str:
+    return f"date '{day.isoformat()}'"
+
+
+def instant_literal(instant: datetime | None) -> str:
+    """A timestamp constant for a datetime with a time zone; a null timestamp for None."""
+    return f"timestamp_micros({'bigint(null)' if instant is None else micros(instant - EPOCH)})"
 
 
 def micros(duration: timedelta) -> int:

@@ -4,62 +4,49 @@ Spark widens a decimal sum beyond 18 digits, where each value becomes a heap obj
 the room in a shuffle. Sums and quotients are therefore taken over whole cents, which is just as exact.
 """
 
-from decimal import Decimal
+CENT = "0.01"
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-CENT = Decimal("0.01")
-BASIS_POINT = Decimal("0.0001")
-
-# Amounts get two more digits with each level that they are summed over.
-PRICE = "decimal(12,2)"
+# Amounts get more digits with each level that they are summed over.
 ORDER_AMOUNT = "decimal(14,2)"
 MART_AMOUNT = "decimal(16,2)"
 REPORT_AMOUNT = "decimal(20,2)"
 RATE = "decimal(10,4)"
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
-def or_zero(value: Column | str) -> Column:
+def or_zero(value: str) -> str:
     """Zero in place of null. The narrowest zero is used, so that the value keeps its type."""
-    return F.coalesce(value, F.expr("0Y"))
+    return f"coalesce({value}, 0Y)"
 
 
-def to_cents(amount: Column | str) -> Column:
-    return (_column(amount) * 100).cast("bigint")
+def to_cents(amount: str) -> str:
+    return f"bigint(({amount}) * 100)"
 
 
-def from_cents(cents: Column | str, amount_type: str) -> Column:
-    return (_column(cents) * F.expr(f"{CENT}")).cast(amount_type)
+def from_cents(cents: str, amount_type: str) -> str:
+    return f"cast(({cents}) * {CENT} as {amount_type})"
 
 
-def sum_money(amount: Column | str, amount_type: str) -> Column:
+def sum_money(amount: str, amount_type: str) -> str:
     """Aggregate: the exact total, 0 if there is nothing to add up."""
-    return from_cents(or_zero(F.sum(to_cents(amount))), amount_type)
+    return from_cents(or_zero(f"sum({to_cents(amount)})"), amount_type)
 
 
-def _rounded_quotient(dividend: Column, divisor: Column) -> Column:
+def _rounded_quotient(dividend: str, divisor: str) -> str:
     """Divide whole numbers, rounding half away from zero; 0 if either is null or the divisor is 0."""
-    half = F.call_function("div", F.abs(divisor), F.lit(2))
-    nudged = dividend + F.when(dividend < 0, -half).otherwise(half)
-    return or_zero(F.when(divisor != 0, F.call_function("div", nudged, divisor)))
+    nudged = f"({dividend}) + abs({divisor}) div if(({dividend}) < 0, -2, 2)"
+    return or_zero(f"({nudged}) div nullif({divisor}, 0)")
 
 
-def average_amount(total_cents: Column | str, count: Column | str) -> Column:
+def average_amount(total_cents: str, count: str) -> str:
     """An average rounded once to the cent; 0 if the count is 0."""
-    return from_cents(_rounded_quotient(_column(total_cents), _column(count)), MART_AMOUNT)
+    return from_cents(_rounded_quotient(total_cents, count), MART_AMOUNT)
 
 
-def rate(part: Column | str, whole: Column | str) -> Column:
+def rate(part: str, whole: str) -> str:
     """A quotient of whole numbers rounded once to four places; 0 if `whole` is 0. It is not capped."""
-    basis_points = _rounded_quotient(_column(part).cast("bigint") * 10_000, _column(whole))
-    return (basis_points * F.expr(f"{BASIS_POINT}")).cast(RATE)
+    return f"cast({_rounded_quotient(f'({part}) * 10000L', whole)} * 0.0001 as {RATE})"
 
 
-def share(part: Column | str, whole: Column | str) -> Column:
+def share(part: str, whole: str) -> str:
     """An unrounded quotient; 0 if `whole` is 0."""
-    return or_zero(F.try_divide(part, whole))
+    return or_zero(f"try_divide({part}, {whole})")

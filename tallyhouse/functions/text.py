@@ -1,17 +1,30 @@
 """Normal forms of codes. Only spaces are trimmed; tabs and no-break spaces stay visible to the tests."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+def trim(text: str) -> str:
+    return f"trim({text})"
 
-def lower_trim(text: Column | str) -> Column:
-    return F.lower(F.trim(text))
 
+def lower_trim(text: str) -> str:
+    return f"lower(trim({text}))"
 
-def upper_trim(text: Column | str) -> Column:
-    return F.upper(F.trim(text))
 
+def upper_trim(text: str) -> str:
+    return f"upper(trim({text}))"
 
-def composite_key(*parts: str) -> Column:
+
+def composite_key(*parts: str) -> str:
     """A readable key for a grain of several columns, such as `2025-03-01-web`."""
-    return F.concat_ws("-", *(F.col(part).cast("string") for part in parts))
+    return " || '-' || ".join(f"string({part})" for part in parts)
+
+
+def one_of(value: str, codes: tuple[str | int, ...]) -> str:
+    """Whether `value` is among some constants; null if it is null."""
+    return f"{value} in ({', '.join(map(literal, codes))})"
+
+
+def literal(code: str | int) -> str:
+    if isinstance(code, int):
+        return str(code)
+    escaped = code.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"

@@ -3,11 +3,10 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import MART_AMOUNT, sum_money
 from tallyhouse.incremental.order_facts import (
-    LOOKBACK,
+    facts_changed_since,
     narrowed_to,
     order_facts_of,
     orders_changed_since,
@@ -17,11 +16,11 @@ from tallyhouse.incremental.order_facts import (
 from tallyhouse.models.core import orders_with_totals, with_product
 from tallyhouse.models.graph import Warehouse
 from tallyhouse.models.marts import DAY_AND_CHANNEL, dated_sales
-from tallyhouse.models.staging import changed_at
-from tallyhouse.operators.frames import named
+from tallyhouse.models.staging import CHANGED_AT
+from tallyhouse.operators.frames import named, union_all
 from tallyhouse.operators.merge import both_versions
 from tallyhouse.sources.changes import apply_changes
-from tallyhouse.sources.schema import ORDER_ITEMS, PRODUCTS, Sources
+from tallyhouse.sources.schema import LOOKBACK, ORDER_ITEMS, PRODUCTS, Sources
 from tallyhouse.storage.scratch import materialize
 
 
@@ -30,24 +29,23 @@ def change_watermarks(
 ) -> DataFrame:
     """The five change times behind each order fact's `source_updated_at`, to tell why it was reprocessed."""
     through_lines = (
-        with_product(order_items, products, changed_at().alias("product_changed_at"))
+        with_product(order_items, products, f"{CHANGED_AT} as product_changed_at")
         .join(item_returns, "order_item_id", "left")
         .groupBy("order_id")
         .agg(
             *named(
-                lines_changed_at=F.max(changed_at()),
-                products_changed_at=F.max("product_changed_at"),
-                returns_changed_at=F.max("return_updated_at"),
+                lines_changed_at=f"max({CHANGED_AT})",
+                products_changed_at="max(product_changed_at)",
+                returns_changed_at="max(return_updated_at)",
             )
         )
     )
-    payments = order_payments.select("order_id", F.col("payment_updated_at").alias("payments_changed_at"))
     times = (
-        orders.select("order_id", changed_at().alias("header_changed_at"))
+        orders.selectExpr("order_id", f"{CHANGED_AT} as header_changed_at")
         .join(through_lines, "order_id")
-        .join(payments, "order_id", "left")
+        .join(order_payments.selectExpr("order_id", "payment_updated_at as payments_changed_at"), "order_id", "left")
     )
-    return times.withColumn("source_updated_at", F.greatest(*times.drop("order_id").columns))
+    return times.selectExpr("*", f"greatest({', '.join(times.columns[1:])}) as source_updated_at")
 
 
 def candidates(stored_facts: DataFrame, sources: Sources, lookback: timedelta = LOOKBACK) -> DataFrame:
@@ -58,18 +56,17 @@ def candidates(stored_facts: DataFrame, sources: Sources, lookback: timedelta =
         recent = order_facts_of(sources)
     else:
         since = watermark - lookback
-        narrowed = narrowed_to(sources, materialize(orders_changed_since(sources, since)))
-        recent = order_facts_of(narrowed).where(F.col("source_updated_at") >= since)
-    known = stored.select("order_id", F.lit("replace").alias("action"))
+        recent = facts_changed_since(sources, materialize(orders_changed_since(sources, since)), since)
+    known = stored.selectExpr("order_id", "'replace' as action")
     planned = recent.select("order_id", "source_updated_at").join(known, "order_id", "left")
     return planned.fillna({"action": "insert"})
 
 
 def drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The orders on which an incrementally kept fact disagrees with one computed in full."""
-    values = F.struct(*fresh.drop("order_id").columns)
-    pairs = stored.select("order_id", values.alias("stored")).join(
-        fresh.select("order_id", values.alias("fresh")), "order_id", "full"
+    values = f"struct({', '.join(fresh.drop('order_id').columns)})"
+    pairs = stored.selectExpr("order_id", f"{values} as stored").join(
+        fresh.selectExpr("order_id", f"{values} as fresh"), "order_id", "full"
     )
     return pairs.where("stored is distinct from fresh").selectExpr(
         "order_id",
@@ -93,8 +90,8 @@ def late_event_effects(before: Sources, changes: Sources) -> DataFrame:
     order_ids = materialize(orders_touched_by(versions, after[ORDER_ITEMS]))
 
     def measures(sources: Sources, name: str) -> DataFrame:
-        values = F.struct("order_status", "net_sales", "refund_amount", "successful_paid_amount")
-        return order_facts_of(narrowed_to(sources, order_ids)).select("order_id", values.alias(name))
+        values = f"struct(order_status, net_sales, refund_amount, successful_paid_amount) as {name}"
+        return order_facts_of(narrowed_to(sources, order_ids)).selectExpr("order_id", values)
 
     pairs = measures(before, "old").join(measures(after, "new"), "order_id")
     return pairs.where("old != new").selectExpr(
@@ -112,21 +109,18 @@ def daily_sales_restatement(before: Sources, after: Sources) -> DataFrame:
 
     def sales(sources: Sources, state: str) -> DataFrame:
         orders = orders_with_totals(*Warehouse(sources).get("stg_orders", "fct_order_items"))
-        return dated_sales(orders).withColumn("state", F.lit(state))
-
-    states = {state: F.col("state") == state for state in ("before", "after")}
-    amounts = {"revenue": F.col("post_refund_revenue"), "margin": F.col("margin")}
+        return dated_sales(orders).selectExpr("*", f"'{state}' as state")
+
+    states = {"before": before, "after": after}
+    counts = {f"orders_{state}": f"count_if(state = '{state}')" for state in states}
+    amounts = {
+        f"{name}_{state}": sum_money(f"if(state = '{state}', {amount}, null)", MART_AMOUNT)
+        for name, amount in (("revenue", "post_refund_revenue"), ("margin", "margin"))
+        for state in states
+    }
     return (
-        sales(before, "before")
-        .unionByName(sales(after, "after"))
+        union_all(sales(sources, state) for state, sources in states.items())
         .groupBy(*DAY_AND_CHANNEL)
-        .agg(
-            *(F.count_if(in_state).alias(f"orders_{state}") for state, in_state in states.items()),
-            *(
-                sum_money(F.when(in_state, amount), MART_AMOUNT).alias(f"{name}_{state}")
-                for name, amount in amounts.items()
-                for state, in_state in states.items()
-            ),
-        )
+        .agg(*named(**counts, **amounts))
         .where("orders_before != orders_after or revenue_before != revenue_after or margin_before != margin_after")
     )

@@ -4,25 +4,19 @@ from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import instant_from_micros
-from tallyhouse.models.core import with_product
+from tallyhouse.functions.dates import instant_from_micros, instant_literal
 from tallyhouse.models.graph import MODELS, Warehouse
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merge import require_same_columns
-from tallyhouse.sources.schema import ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, RETURNS, Sources
+from tallyhouse.sources.schema import LOOKBACK, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, RETURNS, Sources
 from tallyhouse.storage.scratch import materialized
 from tallyhouse.storage.store import Transaction
 
 ORDER_FACTS = MODELS["fct_orders"].table
 FACT_SOURCES = (PRODUCTS, ORDERS, ORDER_ITEMS, PAYMENTS, RETURNS)
 
-# Changes stamped up to this long before the newest stored one are still picked up. Older ones wait for a
-# full refresh.
-LOOKBACK = timedelta(days=3)
-
 
 class Increment(NamedTuple):
     """The stored fact's latest change time before an update, and the rows that the update wrote."""
@@ -37,18 +31,19 @@ def order_facts_of(sources: Sources) -> DataFrame:
 
 def watermark_of(facts: DataFrame) -> datetime | None:
     """The latest change that the facts reflect; None if there are none."""
-    return instant_from_micros(facts.agg(F.unix_micros(F.max("source_updated_at"))).first()[0])
+    return instant_from_micros(facts.selectExpr("unix_micros(max(source_updated_at))").first()[0])
 
 
 def orders_touched_by(rows: Sources, order_items: DataFrame) -> DataFrame:
     """The ids of the orders that some source rows belong to. A product belongs to every order holding it."""
-    belongings = (
-        rows[ORDERS],
-        rows[ORDER_ITEMS],
-        rows[PAYMENTS],
-        with_product(order_items, rows[PRODUCTS].select("product_id").distinct()),
-        order_items.join(rows[RETURNS].select("order_item_id").distinct(), "order_item_id"),
+    products = rows[PRODUCTS].selectExpr("product_id", "true as by_product")
+    returned = rows[RETURNS].selectExpr("order_item_id", "true as by_return").distinct()
+    through_lines = (
+        lookup(order_items, products, "product_id", "left", spread_by="order_item_id")
+        .join(returned, "order_item_id", "left")
+        .where("by_product or by_return")
     )
+    belongings = (rows[ORDERS], rows[ORDER_ITEMS], rows[PAYMENTS], through_lines)
     return union_all(part.select("order_id") for part in belongings).distinct()
 
 
@@ -57,7 +52,7 @@ def orders_changed_since(sources: Sources, since: datetime) -> DataFrame:
 
     The test is made on the stored columns themselves, so that Parquet can skip older row groups.
     """
-    is_recent = (F.col("updated_at") >= since) | (F.col("_loaded_at") >= since)
+    is_recent = f"updated_at >= {instant_literal(since)} or _loaded_at >= {instant_literal(since)}"
     recent_rows = {table: sources[table].where(is_recent) for table in FACT_SOURCES}
     return orders_touched_by(recent_rows, sources[ORDER_ITEMS])
 
@@ -67,10 +62,15 @@ def narrowed_to(sources: Sources, order_ids: DataFrame) -> Sources:
     narrowed = {table: sources[table] for table in FACT_SOURCES}
     narrowed[ORDERS] = narrowed[ORDERS].join(order_ids, "order_id", "left_semi")
     for table in (ORDER_ITEMS, PAYMENTS):
-        narrowed[table] = lookup(narrowed[table], order_ids, "order_id", spread_by=table.key, how="left_semi")
+        narrowed[table] = lookup(narrowed[table], order_ids, "order_id", "left_semi", spread_by=table.key)
     return narrowed
 
 
+def facts_changed_since(sources: Sources, order_ids: DataFrame, since: datetime) -> DataFrame:
+    """The facts of `orders_changed_since`, less those whose recent rows turn out to be no part of a fact."""
+    return order_facts_of(narrowed_to(sources, order_ids)).where(f"source_updated_at >= {instant_literal(since)}")
+
+
 def merge_order_facts(transaction: Transaction, rows: DataFrame) -> DataFrame:
     """Replace or add facts by order id. Raises SchemaChangeError, writing nothing, if the columns differ."""
     return transaction.upsert(ORDER_FACTS, rows, ["order_id"])
@@ -93,5 +93,4 @@ def update_order_facts(transaction: Transaction, sources: Sources, lookback: tim
 
     since = watermark - lookback
     with materialized(orders_changed_since(sources, since)) as order_ids:
-        recent = order_facts_of(narrowed_to(sources, order_ids)).where(F.col("source_updated_at") >= since)
-        return Increment(watermark, merge_order_facts(transaction, recent))
+        return Increment(watermark, merge_order_facts(transaction, facts_changed_since(sources, order_ids, since)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.incremental import audits
 from tallyhouse.incremental.order_facts import FACT_SOURCES, ORDER_FACTS, order_facts_of, update_order_facts
-from tallyhouse.incremental.replay import replay_batches
+from tallyhouse.incremental.replay import replay_batches, replay_log
 from tallyhouse.models.graph import Warehouse
 from tallyhouse.session import run_together
 from tallyhouse.sources.changes import apply_changes, staged_changes
@@ -43,14 +43,22 @@ def fct_orders_incremental(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def fct_orders_batch_replay(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_after: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches_per_run: int = 4
 ) -> DataFrame:
-    """Update the order fact once per batch and give the log. A later call resumes where this one stops."""
+    """Update the order fact once per batch of the feeds, and give the log.
+
+    The backlog is worked off in runs. Each stops after `batches_per_run` batches, and the next resumes from
+    nothing but the stored state, just as a later call does after an interruption.
+    """
+    if batches_per_run < 1:
+        raise ValueError("A run must take at least one batch.")
     export, store = Export(spark, data_dir), TableStore(spark, output_dir)
     with store.transaction() as transaction:
         start_from(transaction, export, FACT_SOURCES)
     _store_first_facts(store, export)
-    return replay_batches(store, Feeds(spark, data_dir), stop_after)
+    while replay_batches(TableStore(spark, store.root), Feeds(spark, data_dir), batches_per_run):
+        continue
+    return replay_log(store)
 
 
 def incremental_drift_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,44 +1,46 @@
 """One incremental update of the order fact per batch of the feeds."""
 
+from itertools import islice
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import instant_literal
 from tallyhouse.functions.money import REPORT_AMOUNT, sum_money
 from tallyhouse.incremental.order_facts import FACT_SOURCES, ORDER_FACTS, Increment, update_order_facts
 from tallyhouse.loading.batches import apply_batch, pending_batches, read_log
 from tallyhouse.operators.frames import count_each, named
 from tallyhouse.sources.schema import Sources
-from tallyhouse.sources.stored import stored_sources
+from tallyhouse.sources.stored import compacted_sources
 from tallyhouse.storage.store import TableStore
 
 REPLAY_LOG = "reports.order_fact_runs"
-_LOG_COLUMNS = (
-    "batch_no int, watermark timestamp, rows_selected bigint, rows_after bigint, "
-    f"post_refund_revenue {REPORT_AMOUNT}, successful_paid_amount {REPORT_AMOUNT}"
+_LOGGED_AMOUNTS = ("post_refund_revenue", "successful_paid_amount")
+_LOG_COLUMNS = "batch_no int, watermark timestamp, rows_selected bigint, rows_after bigint, " + ", ".join(
+    f"{amount} {REPORT_AMOUNT}" for amount in _LOGGED_AMOUNTS
 )
 
 
-def replay_batches(store: TableStore, feeds: Sources, stop_after: int | None = None) -> DataFrame:
-    """Apply each pending batch to the stored sources, update the stored fact, and give the log of all runs.
+def replay_log(store: TableStore) -> DataFrame:
+    """One row per finished batch: the watermark used, the facts taken, and the table's totals afterwards."""
+    return read_log(store.snapshot(), REPLAY_LOG, _LOG_COLUMNS)
+
 
-    Sources, fact and log row are published together, so no batch is applied twice. With `stop_after`, later
-    batches are left for the next call.
+def replay_batches(store: TableStore, feeds: Sources, at_most: int | None = None) -> int:
+    """Apply pending batches to the stored sources and update the stored fact after each; say how many are left.
+
+    Sources, fact and log row are published together, so no batch is applied twice, wherever a run stops.
     """
-    log = read_log(store.snapshot(), REPLAY_LOG, _LOG_COLUMNS)
-    for batch_no, tables in pending_batches(feeds, FACT_SOURCES, log).items():
-        if stop_after is not None and batch_no > stop_after:
-            break
+    pending = pending_batches(feeds, FACT_SOURCES, replay_log(store))
+    taken = list(islice(pending, at_most))
+    for batch_no in taken:
         with store.transaction() as transaction:
-            apply_batch(transaction, feeds, tables, batch_no)
-            increment = update_order_facts(transaction, stored_sources(transaction, FACT_SOURCES))
+            apply_batch(transaction, feeds, pending[batch_no], batch_no)
+            increment = update_order_facts(transaction, compacted_sources(transaction, FACT_SOURCES))
             transaction.append(REPLAY_LOG, _log_entry(batch_no, increment, transaction.read(ORDER_FACTS)))
-    return read_log(store.snapshot(), REPLAY_LOG, _LOG_COLUMNS)
+    return len(pending) - len(taken)
 
 
 def _log_entry(batch_no: int, increment: Increment, facts: DataFrame) -> DataFrame:
-    totals = (
-        sum_money(F.when(F.col("rows_after"), F.col(amount)), REPORT_AMOUNT).alias(amount)
-        for amount in ("post_refund_revenue", "successful_paid_amount")
-    )
-    run = named(batch_no=F.lit(batch_no), watermark=F.lit(increment.watermark).cast("timestamp"))
-    return count_each(*totals, rows_selected=increment.rows, rows_after=facts).select(*run, "*")
+    totals = named(**{amount: sum_money(amount, REPORT_AMOUNT) for amount in _LOGGED_AMOUNTS})
+    counts = count_each(*totals, rows_selected=increment.rows.select(), rows_after=facts.select(*_LOGGED_AMOUNTS))
+    return counts.selectExpr(f"{batch_no} as batch_no", f"{instant_literal(increment.watermark)} as watermark", "*")

@@ -96,5 +96,5 @@ def _assess(doubts: DataFrame, batch_no: int, committed: list[int]) -> tuple[int
     batch = F.col("batch_no")
     new_ids = doubts.where(F.col("is_new_id") & batch.isin(batch_no, *committed)).select("subject").distinct()
     faults = doubts.where(~F.col("is_new_id") & (batch == batch_no))
-    unresolved = lookup(faults, new_ids, "subject", spread_by="load_seq", how="left_anti")
+    unresolved = lookup(faults, new_ids, "subject", "left_anti", spread_by="load_seq")
     return count_each(bad_rows=unresolved.select("table_name", "load_seq").distinct(), new_ids=new_ids).first()

@@ -1,10 +1,9 @@
 """Upsert change feeds into the stored source tables, setting invalid deliveries aside."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.loading.screening import Screening, accepted, rejected
-from tallyhouse.operators.frames import count_each, union_all
+from tallyhouse.operators.frames import count_each, named, union_all
 from tallyhouse.session import run_for_each, run_together
 from tallyhouse.sources.changes import net_changes
 from tallyhouse.sources.schema import LOAD_ORDER, Sources, SourceTable
@@ -45,12 +44,12 @@ def upsert_feed(
         lambda: quarantine(transaction, table, verdicts),
     )
     counts = count_each(
-        F.expr("max(_loaded_at) filter (where after) as last_loaded_at"),
-        received=verdicts,
-        rejected=set_aside,
-        written=written,
-        before=before,
-        after=transaction.read(name),
+        *named(last_loaded_at="max(_loaded_at)"),
+        received=verdicts.select(),
+        rejected=set_aside.select(),
+        written=written.select(),
+        before=before.select(),
+        after=transaction.read(name).select("_loaded_at"),
     )
     return counts.selectExpr(
         f"'{table.name}' as table_name",

@@ -3,12 +3,10 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import EPOCH, MICROS_PER_SECOND, micros
-from tallyhouse.incremental.order_facts import LOOKBACK
-from tallyhouse.operators.frames import named, union_all
-from tallyhouse.sources.schema import Sources, SourceTable
+from tallyhouse.operators.frames import union_all
+from tallyhouse.sources.schema import LOOKBACK, Sources, SourceTable
 
 FRESHNESS_REPORT = "reports.source_freshness"
 
@@ -24,15 +22,13 @@ def freshness(sources: Sources, as_of: datetime) -> DataFrame:
     """
 
     def assess(table: SourceTable) -> DataFrame:
-        age = F.lit(micros(as_of - EPOCH)) - F.unix_micros(F.max("_loaded_at"))
+        age = f"({micros(as_of - EPOCH)} - unix_micros(max(_loaded_at)))"
         warn_after, fail_after = map(micros, table.freshness)
-        return sources[table].agg(
-            *named(
-                table_name=F.lit(table.name),
-                max_loaded_at=F.max("_loaded_at"),
-                age_seconds=F.floor(age / MICROS_PER_SECOND),
-                status=F.when(age <= warn_after, "pass").when(age <= fail_after, "warn").otherwise("error"),
-            )
+        return sources[table].selectExpr(
+            f"'{table.name}' as table_name",
+            "max(_loaded_at) as max_loaded_at",
+            f"floor({age} / {MICROS_PER_SECOND}) as age_seconds",
+            f"if({age} <= {warn_after}, 'pass', if({age} <= {fail_after}, 'warn', 'error')) as status",
         )
 
     return union_all(map(assess, sources))
@@ -42,15 +38,14 @@ def load_lag(sources: Sources) -> DataFrame:
     """Per table, estimated quantiles of the seconds from update to load, and the rows later than the lookback."""
 
     def measure(table: SourceTable) -> DataFrame:
-        lag = F.unix_micros("_loaded_at") - F.unix_micros("updated_at")
-        return sources[table].agg(
-            *named(
-                table_name=F.lit(table.name),
-                row_count=F.count("*"),
-                rows_over_3_days=F.count_if(lag > micros(LOOKBACK)),
-                quantiles=F.percentile_approx(lag / MICROS_PER_SECOND, [*LAG_QUANTILES.values()], LAG_ACCURACY),
-            )
+        lag = "(unix_micros(_loaded_at) - unix_micros(updated_at))"
+        shares = f"array({', '.join(map(str, LAG_QUANTILES.values()))})"
+        return sources[table].selectExpr(
+            f"'{table.name}' as table_name",
+            "count(*) as row_count",
+            f"count_if({lag} > {micros(LOOKBACK)}) as rows_over_3_days",
+            f"percentile_approx({lag} / {MICROS_PER_SECOND}, {shares}, {LAG_ACCURACY}) as quantiles",
         )
 
-    quantiles = {name: F.col("quantiles")[place] for place, name in enumerate(LAG_QUANTILES)}
-    return union_all(map(measure, sources)).withColumns(quantiles).drop("quantiles")
+    quantiles = (f"quantiles[{place}] as {name}" for place, name in enumerate(LAG_QUANTILES))
+    return union_all(map(measure, sources)).selectExpr("* except (quantiles)", *quantiles)

@@ -4,9 +4,9 @@ from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from tallyhouse.operators.frames import named
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.changes import deliveries
 from tallyhouse.sources.schema import Rule, Sources, SourceTable
@@ -33,7 +33,7 @@ class Screening:
     """
 
     table: SourceTable
-    rows: DataFrame
+    received: DataFrame
     flagged: DataFrame
     row_id: str
     faults: tuple[Fault, ...] = ()
@@ -45,8 +45,7 @@ class Screening:
     @classmethod
     def of_feed(cls, table: SourceTable, feed: DataFrame) -> Self:
         """Screen each delivery once, however often it was repeated."""
-        rows = deliveries(feed)
-        return cls(table, rows, rows, "load_seq")
+        return cls(table, feed, deliveries(feed), "load_seq")
 
     def check_filled(self, columns: Iterable[str], check: str = "missing_value") -> Self:
         return self._adding(self.flagged, *(Fault(check, name, f"{name} is null") for name in columns))
@@ -61,8 +60,7 @@ class Screening:
     def check_listed(self, key: str, known: DataFrame, check: str) -> Self:
         """A non-null `key` must be among the ids of `known`, which has each of them once."""
         flag = f"_knows_{key}"
-        ids = known.select(key, F.lit(True).alias(flag))
-        flagged = lookup(self.flagged, ids, key, spread_by=self.row_id, how="left")
+        flagged = self._looking_up(known.selectExpr(key, f"true as {flag}"), key)
         return self._adding(flagged, Fault(check, key, f"{key} is not null and {flag} is null"))
 
     def check_parents(self, parents: Sources) -> Self:
@@ -76,9 +74,8 @@ class Screening:
         key, value = self.table.key, self.table.unique
         if value is None:
             return self
-        owners = self.rows.groupBy(value).agg(F.min(key).alias("_owner"))
-        flagged = lookup(self.flagged, owners, value, spread_by=self.row_id, how="left")
-        return self._adding(flagged, Fault("taken", value, f"{key} > _owner"))
+        owners = self.received.groupBy(value).agg(*named(_owner=f"min({key})"))
+        return self._adding(self._looking_up(owners, value), Fault("taken", value, f"{key} > _owner"))
 
     def check_unique_against(self, stored: DataFrame) -> Self:
         """No other id may have the delivery's email or sku, stored or in an earlier complete delivery.
@@ -89,28 +86,29 @@ class Screening:
         key, value = self.table.key, self.table.unique
         if value is None:
             return self
-        held = stored.select(value, key, F.lit(_BEFORE_ANY_DELIVERY).alias("load_seq"))
-        claims = held.unionByName(self.rows.dropna().select(value, key, "load_seq"))
+        held = stored.selectExpr(value, key, f"{_BEFORE_ANY_DELIVERY}L as load_seq")
         claimants = (
-            claims.groupBy(value, key)
-            .agg(F.min("load_seq").alias("since"))
-            .withColumn("place", F.row_number().over(Window.partitionBy(value).orderBy("since", key)))
+            held.unionByName(self.received.dropna().select(value, key, "load_seq"))
+            .groupBy(value, key)
+            .agg(*named(since="min(load_seq)"))
+            .selectExpr("*", f"row_number() over (partition by {value} order by since, {key}) as place")
             .where("place <= 2")
             .groupBy(value)
             .agg(
-                F.expr(f"min({key}) filter (where place = 1) as _owner"),
-                F.expr("min(since) as _owned_since"),
-                F.expr("min(since) filter (where place = 2) as _contested_since"),
+                *named(
+                    _owner=f"min({key}) filter (where place = 1)",
+                    _owned_since="min(since)",
+                    _contested_since="min(since) filter (where place = 2)",
+                )
             )
         )
-        flagged = lookup(self.flagged, claimants, value, spread_by=self.row_id, how="left")
         taken = f"{key} is not null and load_seq > if({key} = _owner, _contested_since, _owned_since)"
-        return self._adding(flagged, Fault("taken", value, taken))
+        return self._adding(self._looking_up(claimants, value), Fault("taken", value, taken))
 
     def verdicts(self) -> DataFrame:
         """Every row with its `rejection_reason`, such as `positive(quantity)`; null if it has no fault."""
         labels = ", ".join(f"if({found}, '{check}({column})', null)" for check, column, found in self.faults)
-        return self.flagged.selectExpr(*self.rows.columns, f"nullif(concat_ws(', ', {labels}), '') as {REASON}")
+        return self.flagged.selectExpr(*self.received.columns, f"nullif(concat_ws(', ', {labels}), '') as {REASON}")
 
     def findings(self) -> DataFrame:
         """Each faulty row once per fault, which `check_name` and `column_name` describe."""
@@ -121,9 +119,12 @@ class Screening:
         # Where no join is involved, this filter reaches the Parquet reader, which skips clean row groups.
         faulty = self.flagged.where(" or ".join(f"({fault.found})" for fault in self.faults))
         return faulty.selectExpr(
-            *self.rows.columns, f"{self.table.key} as row_id", f"inline(array_compact(array({labels})))"
+            *self.received.columns, f"{self.table.key} as row_id", f"inline(array_compact(array({labels})))"
         )
 
+    def _looking_up(self, table: DataFrame, key: str) -> DataFrame:
+        return lookup(self.flagged, table, key, "left", spread_by=self.row_id, skewed_like=self.received)
+
     def _adding(self, flagged: DataFrame, *faults: Fault) -> Self:
         return replace(self, flagged=flagged, faults=(*self.faults, *faults))
 
@@ -134,8 +135,8 @@ def faulty_value(columns: Iterable[str]) -> str:
 
 
 def accepted(verdicts: DataFrame) -> DataFrame:
-    return verdicts.where(F.col(REASON).isNull()).drop(REASON)
+    return verdicts.where(f"{REASON} is null").drop(REASON)
 
 
 def rejected(verdicts: DataFrame) -> DataFrame:
-    return verdicts.where(F.col(REASON).isNotNull())
+    return verdicts.where(f"{REASON} is not null")

@@ -80,7 +80,7 @@ def score_by_cutoff(
 
 
 def fit_models(
-    dataset: DataFrame, periods: Sequence[Period], features: Sequence[str] = FEATURES, all_medians: bool = False
+    dataset: DataFrame, periods: Sequence[Period], features: Sequence[str] = FEATURES
 ) -> list[LogisticModel]:
     """One model per train period. Each period starts at the dataset's first cutoff and has both classes.
 
@@ -88,7 +88,7 @@ def fit_models(
     same in total. `dataset` is read several times, so it should be a stored table.
     """
     profile = FeatureProfile(dataset, features)
-    preprocessings = [profile.fit(period, all_medians) for period in periods]
+    preprocessings = [profile.fit(period) for period in periods]
     rows = dataset.selectExpr(*(f"double({name})" for name in (f"unix_date({CUTOFF})", LABEL, *features)))
     solutions = newton.minimize(rows, list(map(_problem, periods, preprocessings)))
     return [

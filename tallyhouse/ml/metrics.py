@@ -6,12 +6,12 @@ the precision-recall curve. Here every different score is a point of the curve,
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.features.labels import LABEL
 from tallyhouse.functions.money import or_zero, share
-from tallyhouse.operators.frames import named
+from tallyhouse.operators.frames import named, with_columns
 from tallyhouse.operators.running import running_totals
 from tallyhouse.storage.scratch import materialize
 
@@ -23,71 +23,61 @@ PR_AUC_TOLERANCE = 0.01
 # Scores within about 0.1 % of each other share a bin, so 16-digit amounts fill at most 70,000 bins.
 _BINS_PER_LOG_UNIT = 1024
 
+_CLASS_COUNTS = dict(positives=f"count_if({LABEL} = 1)", negatives=f"count_if({LABEL} = 0)")
 
-def _class_counts() -> list[Column]:
-    return named(positives=F.count_if(F.col(LABEL) == 1), negatives=F.count_if(F.col(LABEL) == 0))
+# Aggregates over the points of a curve. Tied pairs count half; one class alone gives nulls.
+_HAS_BOTH_CLASSES = "sum(positives) > 0 and sum(negatives) > 0"
+_RANKING = dict(
+    row_count="sum(positives + negatives)",
+    positive_rows="sum(positives)",
+    roc_auc=f"if({_HAS_BOTH_CLASSES}, sum(negatives * (tp - positives / 2)) / sum(positives) / sum(negatives), null)",
+    pr_auc=f"if({_HAS_BOTH_CLASSES}, sum(positives * (tp / (tp + fp))) / sum(positives), null)",
+)
 
 
 def _curve(scored: DataFrame, groups: Sequence[str], score: str) -> DataFrame:
     """Per group and score: its `positives` and `negatives`, and `tp` and `fp` at that score or above."""
-    counts = scored.groupBy(*groups, score).agg(*_class_counts())
-    totals = running_totals(counts, groups, F.desc(score), ["positives", "negatives"])
+    counts = scored.groupBy(*groups, score).agg(*named(**_CLASS_COUNTS))
+    totals = running_totals(counts, groups, score, list(_CLASS_COUNTS), descending=True)
     return totals.withColumnsRenamed({"running_positives": "tp", "running_negatives": "fp"})
 
 
-def _ranking() -> list[Column]:
-    """Aggregates over the points of a curve. Tied pairs count half; one class alone gives nulls."""
-    has_both_classes = F.expr("sum(positives) > 0 and sum(negatives) > 0")
-    ordered_pairs = F.expr("sum(negatives * (tp - positives / 2))")
-    precision_at_positives = F.expr("sum(positives * (tp / (tp + fp)))")
-    return named(
-        row_count=F.expr("sum(positives + negatives)"),
-        positive_rows=F.sum("positives"),
-        roc_auc=F.when(has_both_classes, ordered_pairs / F.sum("positives") / F.sum("negatives")),
-        pr_auc=F.when(has_both_classes, precision_at_positives / F.sum("positives")),
-    )
-
-
-def _confusion(probability: str) -> list[Column]:
+def _confusion(probability: str) -> dict[str, str]:
     """Aggregates over rows that carry `positives` and `negatives`. A zero divisor gives 0."""
-    predicted = F.col(probability) >= THRESHOLD
     tn, fp, fn, tp = (
-        or_zero(F.sum(F.when(prediction, F.col(truth))))
+        or_zero(f"sum({truth}) filter (where {probability} {comparison} {THRESHOLD})")
         for truth in ("negatives", "positives")
-        for prediction in (~predicted, predicted)
+        for comparison in ("<", ">=")
     )
-    scores = named(precision=share(tp, tp + fp), recall=share(tp, tp + fn), f1=share(2 * tp, 2 * tp + fp + fn))
-    return [*named(tn=tn, fp=fp, fn=fn, tp=tp), *scores]
+    precision, recall = share(tp, f"{tp} + {fp}"), share(tp, f"{tp} + {fn}")
+    f1 = share(f"2 * {tp}", f"2 * {tp} + {fp} + {fn}")
+    return dict(tn=tn, fp=fp, fn=fn, tp=tp, precision=precision, recall=recall, f1=f1)
 
 
 def ranking_metrics(scored: DataFrame, groups: Sequence[str], score: str) -> DataFrame:
     """Per group: its size, ROC AUC, and average precision as `pr_auc`."""
-    return _curve(scored, groups, score).groupBy(*groups).agg(*_ranking())
+    return _curve(scored, groups, score).groupBy(*groups).agg(*named(**_RANKING))
 
 
 def threshold_metrics(scored: DataFrame, groups: Sequence[str], probability: str = "probability") -> DataFrame:
     """Per group: the confusion counts, precision, recall and F1."""
-    classes = scored.withColumns({"positives": F.col(LABEL), "negatives": 1 - F.col(LABEL)})
-    return classes.groupBy(*groups).agg(*_confusion(probability))
+    classes = with_columns(scored, positives=LABEL, negatives=f"1 - {LABEL}")
+    return classes.groupBy(*groups).agg(*named(**_confusion(probability)))
 
 
 def evaluate(scored: DataFrame, groups: Sequence[str], probability: str = "probability") -> DataFrame:
     """The ranking metrics and the threshold metrics from one pass over the scores."""
-    return _curve(scored, groups, probability).groupBy(*groups).agg(*_ranking(), *_confusion(probability))
+    return _curve(scored, groups, probability).groupBy(*groups).agg(*named(**_RANKING, **_confusion(probability)))
 
 
 def curve_points(scored: DataFrame, score: str) -> DataFrame:
     """The precision-recall and ROC curves, with one point for each different score as `threshold`."""
-    return _curve(scored, [], score).select(
-        F.col(score).alias("threshold"),
-        "tp",
-        "fp",
-        *named(
-            precision=share("tp", F.col("tp") + F.col("fp")),
-            recall=share("tp", "total_positives"),
-            false_positive_rate=share("fp", "total_negatives"),
-        ),
+    rates = named(
+        precision=share("tp", "tp + fp"),
+        recall=share("tp", "total_positives"),
+        false_positive_rate=share("fp", "total_negatives"),
     )
+    return _curve(scored, [], score).select(*named(threshold=score), "tp", "fp", *rates)
 
 
 def approximate_ranking_metrics(scored: DataFrame, group: str, score: str) -> DataFrame:
@@ -97,19 +87,18 @@ def approximate_ranking_metrics(scored: DataFrame, group: str, score: str) -> Da
     case are not; a group whose estimate could be off by more than the tolerance is computed exactly instead.
     `group` should have few values, as those that need this are collected.
     """
-    value = F.col(score).cast("double")
-    bins = scored.groupBy(group, F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_LOG_UNIT).alias("bin"))
-    histogram = bins.agg(*_class_counts(), (F.min(score) < F.max(score)).cast("int").alias("is_mixed"))
-    from_top = Window.partitionBy(group).orderBy(F.desc("bin"))
-    points = histogram.withColumns({"tp": F.sum("positives").over(from_top), "fp": F.sum("negatives").over(from_top)})
+    bins = scored.groupBy(group, *named(bin=f"floor(signum({score}) * log1p(abs({score})) * {_BINS_PER_LOG_UNIT})"))
+    histogram = bins.agg(*named(**_CLASS_COUNTS, is_mixed=f"int(min({score}) < max({score}))"))
+    from_top = f"over (partition by {group} order by bin desc)"
+    points = with_columns(histogram, tp=f"sum(positives) {from_top}", fp=f"sum(negatives) {from_top}")
 
     # The precision at any positive of a bin lies between these two.
     best, worst = "try_divide(tp, tp + fp - negatives)", "(tp - positives + 1) / (tp - positives + 1 + fp)"
-    is_doubtful = F.expr(
+    is_doubtful = (
         f"sum(is_mixed * positives / 2 * negatives) > {ROC_AUC_TOLERANCE}d * sum(positives) * sum(negatives)"
         f" or sum(is_mixed * positives * ({best} - {worst})) > {PR_AUC_TOLERANCE}d * sum(positives)"
     )
-    estimates = materialize(points.groupBy(group).agg(*_ranking(), is_doubtful.alias("is_doubtful")))
+    estimates = materialize(points.groupBy(group).agg(*named(**_RANKING, is_doubtful=is_doubtful)))
     doubtful = [row[group] for row in estimates.where("is_doubtful").collect()]
     estimates = estimates.drop("is_doubtful")
     if not doubtful:

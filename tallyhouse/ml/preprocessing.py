@@ -9,13 +9,13 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.features.cutoffs import CUTOFF
 from tallyhouse.features.snapshots import FEATURES
 from tallyhouse.ml.split import Period
-from tallyhouse.operators.frames import small_table
-from tallyhouse.operators.running import exact_medians
+from tallyhouse.operators.frames import named, small_table, with_columns
+from tallyhouse.operators.running import exact_medians, stacked
+from tallyhouse.session import run_together
 
 PREPROCESSING_TABLE = "ml.preprocessing"
 
@@ -53,24 +53,21 @@ class FeatureProfile:
     def __init__(self, dataset: DataFrame, features: Sequence[str] = FEATURES):
         self._dataset = dataset
         self._features = features
-        values = F.posexplode(F.array(*(F.col(name).cast("double") for name in features)))
-        moments = F.struct(*(aggregate("value") for aggregate in (F.count, F.avg, F.var_pop, F.min, F.max)))
-        self._cells: list[Row] = (
-            dataset.select(F.col(CUTOFF).alias("cutoff"), values.alias("place", "value"))
-            .groupBy("cutoff", "place")
-            .agg(moments.alias("moments"), F.count_if(F.col("value").isNull()).alias("gaps"))
-            .collect()
+        cell = named(
+            moments="struct(count(value), avg(value), var_pop(value), min(value), max(value))",
+            gaps="count_if(value is null)",
         )
+        values = stacked(dataset, features, f"{CUTOFF} as cutoff")
+        self._cells: list[Row] = values.groupBy("cutoff", "place").agg(*cell).collect()
 
-    def fit(self, train: Period, all_medians: bool = False) -> Preprocessing:
+    def fit(self, train: Period) -> Preprocessing:
         """The parameters learned from the rows of `train`.
 
         Exact medians cost a shuffle, so they are taken only for features with gaps somewhere in the dataset.
-        Ask for `all_medians` if the parameters will be applied to other data.
+        Parameters that will be applied to other data need the rest too; see `with_medians`.
         """
-        with_gaps = {self._features[cell.place] for cell in self._cells if cell.gaps}
-        wanted = [name for name in self._features if all_medians or name in with_gaps]
-        medians = exact_medians(train.rows_of(self._dataset), wanted)
+        with_gaps = sorted({self._features[cell.place] for cell in self._cells if cell.gaps})
+        medians = exact_medians(train.rows_of(self._dataset), with_gaps) if with_gaps else {}
         cutoffs = set(train.cutoffs)
         cells = [cell for cell in self._cells if cell.cutoff in cutoffs]
         return {
@@ -79,6 +76,20 @@ class FeatureProfile:
         }
 
 
+def with_medians(preprocessing: Preprocessing, medians: Mapping[str, float | None]) -> Preprocessing:
+    return {name: scaling._replace(median=medians[name]) for name, scaling in preprocessing.items()}
+
+
+def fit_preprocessing(dataset: DataFrame, train: Period, features: Sequence[str] = FEATURES) -> Preprocessing:
+    """Every feature's median, mean and scale over the rows of `train`."""
+    fitted, medians = run_together(
+        dataset.sparkSession,
+        lambda: FeatureProfile(dataset, features).fit(train),
+        lambda: exact_medians(train.rows_of(dataset), features),
+    )
+    return with_medians(fitted, medians)
+
+
 def _pooled(cells: Sequence[Row], median: float | None) -> Scaling:
     parts = [part for cell in cells if (part := _Moments(*cell.moments)).size]
     if not parts:
@@ -100,19 +111,19 @@ def impute_medians(dataset: DataFrame, train: Period, features: Sequence[str]) -
     A feature without any train value keeps its gaps.
     """
     medians = exact_medians(train.rows_of(dataset), features)
-    had_gap = F.array_contains(F.array(*map(F.isnull, features)), True)
-    filled = {name: F.coalesce(F.col(name).cast("double"), F.lit(median)) for name, median in medians.items()}
-    return dataset.withColumns(filled | {"was_imputed": had_gap})
+    fillers = {name: median for name, median in medians.items() if median is not None}
+    had_gap = " or ".join(f"{name} is null" for name in features)
+    flagged = with_columns(dataset, **{name: f"double({name})" for name in features}, was_imputed=had_gap)
+    return flagged.fillna(fillers) if fillers else flagged
 
 
 def standardize(rows: DataFrame, preprocessing: Preprocessing) -> DataFrame:
     """Replace each feature by its filled and scaled value."""
-    return rows.withColumns(
-        {
-            name: (F.coalesce(F.col(name).cast("double"), F.lit(scaling.filler)) - scaling.mean) / scaling.scale
-            for name, scaling in preprocessing.items()
-        }
-    )
+    scaled = {
+        name: f"(coalesce(double({name}), {scaling.filler}d) - {scaling.mean}d) / {scaling.scale}d"
+        for name, scaling in preprocessing.items()
+    }
+    return with_columns(rows, **scaled)
 
 
 def approximate_medians(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -123,7 +134,7 @@ def approximate_medians(rows: DataFrame, features: Sequence[str] = FEATURES) ->
         f" percentile_approx(double({name}), 0.5, {MEDIAN_ACCURACY}) as approx_median)"
         for name in features
     )
-    return rows.selectExpr(f"array({summaries}) as summaries").select(F.inline("summaries"))
+    return rows.selectExpr(f"array({summaries}) as summaries").selectExpr("inline(summaries)")
 
 
 def parameter_table(spark: SparkSession, preprocessing: Preprocessing) -> DataFrame:

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.features.cutoffs import CUTOFF
 from tallyhouse.features.labels import LABEL
-from tallyhouse.features.queries import TRAINING_DATASET, current_features
+from tallyhouse.features.queries import current_features
 from tallyhouse.features.snapshots import FEATURES
 from tallyhouse.ml import metrics, preprocessing, training
 from tallyhouse.ml.logistic import MODEL_TABLE, fit_models
 from tallyhouse.ml.preprocessing import PREPROCESSING_TABLE, FeatureProfile
 from tallyhouse.ml.split import Period, summarize
-from tallyhouse.models.graph import Warehouse
+from tallyhouse.models.graph import TRAINING_DATASET, Warehouse
 from tallyhouse.session import run_together
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.store import TableStore
@@ -43,7 +43,7 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocessing_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and give each feature's train median, mean and scale."""
     dataset = training_rows(spark, data_dir)
-    fitted = FeatureProfile(dataset).fit(Period.of(dataset).require_train_rows().train, all_medians=True)
+    fitted = preprocessing.fit_preprocessing(dataset, Period.of(dataset).require_train_rows().train)
     return TableStore(spark, output_dir).replace(PREPROCESSING_TABLE, preprocessing.parameter_table(spark, fitted))
 
 

@@ -6,13 +6,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyhouse.features.cutoffs import CUTOFF
+from tallyhouse.features.cutoffs import CUTOFF, RECENT_DAYS
 from tallyhouse.features.labels import LABEL
-from tallyhouse.features.snapshots import FEATURES, RECENT_DAYS
+from tallyhouse.features.snapshots import FEATURES
 from tallyhouse.ml import metrics
 from tallyhouse.ml.logistic import MODEL_TABLE, LogisticModel, fit_models, score_by_cutoff
+from tallyhouse.ml.preprocessing import with_medians
 from tallyhouse.ml.split import Period, summarize
 from tallyhouse.operators.frames import small_table, union_all
+from tallyhouse.operators.running import exact_medians, stacked
 from tallyhouse.session import run_together
 from tallyhouse.storage.files import Location, join_path
 from tallyhouse.storage.store import Transaction
@@ -30,7 +32,11 @@ _REPORTED_DIGITS = 10
 
 def train_model(transaction: Transaction, dataset: DataFrame, period: Period) -> LogisticModel:
     """Fit the model on the train split and save it with everything that is needed to score new rows."""
-    [model] = fit_models(dataset, [period.require_trainable().train], all_medians=True)
+    train = period.require_trainable().train
+    [fitted], medians = run_together(
+        transaction.spark, lambda: fit_models(dataset, [train]), lambda: exact_medians(train.rows_of(dataset), FEATURES)
+    )
+    model = LogisticModel(with_medians(fitted.preprocessing, medians), fitted.coefficients)
     transaction.replace(MODEL_TABLE, model.to_table(transaction.spark))
     return model
 
@@ -119,8 +125,7 @@ def _document(period: Period, customers: int, results: Sequence[Row]) -> dict:
 
 def feature_rankings(dataset: DataFrame, period: Period) -> DataFrame:
     """Per split, how well each feature's own value ranks repeat buyers. Below 0.5, low values mark them."""
-    values = F.posexplode(F.array(*(F.col(name).cast("double") for name in FEATURES)))
-    scored = period.with_split(dataset).select("split", LABEL, values.alias("place", "value"))
+    scored = stacked(period.with_split(dataset), FEATURES, "split", LABEL)
     return metrics.ranking_metrics(scored, ["split", "place"], "value").select(
         "split", F.lit(list(FEATURES))[F.col("place")].alias("feature"), "roc_auc", "pr_auc"
     )

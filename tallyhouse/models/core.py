@@ -4,100 +4,85 @@ Events are always reduced to the grain of their parent before they are joined to
 returns or payments from multiplying sales, and leaves one row per key on both sides of the join.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallyhouse.functions.money import ORDER_AMOUNT, or_zero, sum_money
-from tallyhouse.models.staging import changed_at, has_succeeded
+from tallyhouse.models.staging import CHANGED_AT, HAS_SUCCEEDED
 from tallyhouse.operators.frames import named
 from tallyhouse.operators.joins import lookup
 
 # The amounts of a line or an order. Three of them follow from the four that are summed.
-AMOUNTS = (
-    "gross_amount",
-    "discount_amount",
-    "net_sales",
-    "refund_amount",
-    "post_refund_revenue",
-    "cost",
-    "margin",
-)
+AMOUNTS = ("gross_amount", "discount_amount", "net_sales", "refund_amount", "post_refund_revenue", "cost", "margin")
 _SUMMED_AMOUNTS = ("gross_amount", "discount_amount", "refund_amount", "cost")
 
 
-def _amounts(gross: Column, discount: Column, refund: Column, cost: Column) -> list[Column]:
+def _amounts(gross: str, discount: str, refund: str, cost: str) -> list[str]:
     """All of `AMOUNTS`. Returns take back revenue but not cost, so a margin can be negative."""
-    net_sales = gross - discount
-    revenue = net_sales - refund
-    values = (gross, discount, net_sales, refund, revenue, cost, revenue - cost)
-    return [value.cast(ORDER_AMOUNT).alias(name) for name, value in zip(AMOUNTS, values)]
+    net_sales = f"{gross} - {discount}"
+    revenue = f"{net_sales} - {refund}"
+    values = (gross, discount, net_sales, refund, revenue, cost, f"{revenue} - {cost}")
+    return [f"cast({value} as {ORDER_AMOUNT}) as {name}" for name, value in zip(AMOUNTS, values, strict=True)]
 
 
 def dimension(staged: DataFrame) -> DataFrame:
-    """The current customers or products, without load metadata."""
+    """The current rows, without load metadata."""
     return staged.drop("source_loaded_at")
 
 
 def returns_by_order_item(returns: DataFrame) -> DataFrame:
-    """One row per returned line, over all its return events. It works on a stream as well."""
+    """Each returned line with the totals of all its return events."""
     return returns.groupBy("order_item_id").agg(
         *named(
-            returned_quantity=F.sum("return_quantity").cast("int"),
+            returned_quantity="int(sum(return_quantity))",
             refund_amount=sum_money("refund_amount", ORDER_AMOUNT),
-            return_event_count=F.count("*").cast("int"),
-            return_updated_at=F.max(changed_at()),
+            return_event_count="int(count(*))",
+            return_updated_at=f"max({CHANGED_AT})",
         )
     )
 
 
 def payments_by_order(payments: DataFrame) -> DataFrame:
-    """One row per order with payment attempts. Only succeeded attempts count as paid."""
+    """Each order with payment attempts. Only succeeded attempts count as paid."""
     return payments.groupBy("order_id").agg(
         *named(
-            payment_attempt_count=F.count("*").cast("int"),
-            successful_payment_count=F.count_if(has_succeeded()).cast("int"),
-            successful_paid_amount=sum_money(F.when(has_succeeded(), F.col("amount")), ORDER_AMOUNT),
-            latest_payment_status=F.max_by("payment_status", F.struct(changed_at(), "payment_id")),
-            payment_updated_at=F.max(changed_at()),
+            payment_attempt_count="int(count(*))",
+            successful_payment_count=f"int(count_if({HAS_SUCCEEDED}))",
+            successful_paid_amount=sum_money(f"if({HAS_SUCCEEDED}, amount, null)", ORDER_AMOUNT),
+            latest_payment_status=f"max_by(payment_status, struct({CHANGED_AT}, payment_id))",
+            payment_updated_at=f"max({CHANGED_AT})",
         )
     )
 
 
-def with_product(lines: DataFrame, products: DataFrame, *columns: Column | str) -> DataFrame:
+def with_product(lines: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
     """The lines whose product exists, with the given columns of that product."""
-    return lookup(lines, products.select("product_id", *columns), "product_id", spread_by="order_item_id")
+    return lookup(lines, products.selectExpr("product_id", *columns), "product_id", spread_by="order_item_id")
 
 
-def with_order(lines: DataFrame, orders: DataFrame, *columns: Column | str) -> DataFrame:
+def with_order(lines: DataFrame, orders: DataFrame, *columns: str) -> DataFrame:
     """The lines that belong to one of `orders`, with the given columns of that order."""
-    return lookup(lines, orders.select("order_id", *columns), "order_id", spread_by="order_item_id")
+    return lookup(lines, orders.selectExpr("order_id", *columns), "order_id", spread_by="order_item_id")
 
 
 def order_item_financials(order_items: DataFrame, products: DataFrame, item_returns: DataFrame) -> DataFrame:
     """Sales, returns, cost and margin of each line whose product exists, at the product's current cost."""
-    lines = with_product(order_items, products, "unit_cost", changed_at().alias("product_changed_at"))
-    quantity = F.col("quantity")
-    return lines.join(item_returns, "order_item_id", "left").select(
-        "order_item_id",
-        "order_id",
-        "product_id",
-        "quantity",
-        or_zero("returned_quantity").alias("returned_quantity"),
-        or_zero("return_event_count").alias("return_event_count"),
-        "unit_price",
-        "unit_cost",
+    lines = with_product(order_items, products, "unit_cost", f"{CHANGED_AT} as product_changed_at")
+    return lines.join(item_returns, "order_item_id", "left").selectExpr(
+        *("order_item_id", "order_id", "product_id", "quantity"),
+        *(f"{or_zero(count)} as {count}" for count in ("returned_quantity", "return_event_count")),
+        *("unit_price", "unit_cost"),
         *_amounts(
-            gross=quantity * F.col("unit_price"),
-            discount=F.col("discount_amount"),
+            gross=f"cast(quantity * unit_price as {ORDER_AMOUNT})",
+            discount="discount_amount",
             refund=or_zero("refund_amount"),
-            cost=quantity * F.col("unit_cost"),
+            cost=f"cast(quantity * unit_cost as {ORDER_AMOUNT})",
         ),
-        F.greatest(changed_at(), "product_changed_at", "return_updated_at").alias("source_updated_at"),
+        f"greatest({CHANGED_AT}, product_changed_at, return_updated_at) as source_updated_at",
     )
 
 
 def line_facts(financials: DataFrame) -> DataFrame:
-    """The line fact is the stored form of the line financials."""
+    """The stored form of the line financials."""
     return financials
 
 
@@ -105,19 +90,19 @@ def orders_with_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Each order that has line facts, with their totals. Orders without any are left out."""
     totals = lines.groupBy("order_id").agg(
         *named(
-            order_line_count=F.count("*").cast("int"),
-            units=F.sum("quantity").cast("int"),
-            returned_quantity=F.sum("returned_quantity").cast("int"),
-            lines_changed_at=F.max("source_updated_at"),
-        ),
-        *(sum_money(amount, ORDER_AMOUNT).alias(amount) for amount in _SUMMED_AMOUNTS),
+            order_line_count="int(count(*))",
+            units="int(sum(quantity))",
+            returned_quantity="int(sum(returned_quantity))",
+            lines_changed_at="max(source_updated_at)",
+            **{amount: sum_money(amount, ORDER_AMOUNT) for amount in _SUMMED_AMOUNTS},
+        )
     )
-    return orders.join(totals, "order_id").select(
+    return orders.join(totals, "order_id").selectExpr(
         *("order_id", "customer_id", "order_status", "sales_channel", "currency", "ordered_at"),
-        F.col("updated_at").alias("order_updated_at"),
+        "updated_at as order_updated_at",
         *("order_line_count", "units", "returned_quantity"),
-        *_amounts(*map(F.col, _SUMMED_AMOUNTS)),
-        F.greatest(changed_at(), "lines_changed_at").alias("source_updated_at"),
+        *_amounts(*_SUMMED_AMOUNTS),
+        f"greatest({CHANGED_AT}, lines_changed_at) as source_updated_at",
     )
 
 
@@ -128,14 +113,14 @@ def orders_enriched(orders: DataFrame, lines: DataFrame, order_payments: DataFra
     """
     totals = orders_with_totals(orders, lines)
     zero_if_unpaid = ("payment_attempt_count", "successful_payment_count", "successful_paid_amount")
-    return totals.join(order_payments, "order_id", "left").select(
+    return totals.join(order_payments, "order_id", "left").selectExpr(
         *(column for column in totals.columns if column != "source_updated_at"),
-        *(or_zero(column).alias(column) for column in zero_if_unpaid),
+        *(f"{or_zero(column)} as {column}" for column in zero_if_unpaid),
         "latest_payment_status",
-        F.greatest("source_updated_at", "payment_updated_at").alias("source_updated_at"),
+        "greatest(source_updated_at, payment_updated_at) as source_updated_at",
     )
 
 
 def order_facts(enriched: DataFrame) -> DataFrame:
-    """The order fact keeps the combined change time only."""
+    """The enriched orders, with their combined change time only."""
     return enriched.drop("order_updated_at")

@@ -8,17 +8,24 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.features import cutoffs, labels, snapshots
+from tallyhouse.features import cutoffs, snapshots
 from tallyhouse.models import core, marts, staging
 from tallyhouse.sources.readers import Export
 from tallyhouse.sources.schema import TABLES, Sources
 
 STORED_LAYERS = ("core", "marts", "ml")
+TRAINING_DATASET = "ml_customer_training_dataset"
+# What the point-in-time jobs read about orders, in the order of their arguments.
+ORDER_HISTORY = ("stg_orders", "fct_order_items", "stg_payments", "stg_returns")
 
 
 @dataclass(frozen=True)
 class Model:
-    """A relation with one row per `key`. `build` takes the `inputs` in order, and `as_of` if `dated`."""
+    """A relation with one row per `key`. `build` takes the `inputs` in order, and `as_of` if `dated`.
+
+    `twin` is an earlier model with the same rows, less the columns that this one `adds`. Once this model's table
+    is written, the twin's tests and later models read that table instead of computing the twin again.
+    """
 
     name: str
     layer: str
@@ -26,6 +33,8 @@ class Model:
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     dated: bool = False
+    twin: str | None = None
+    adds: tuple[str, ...] = ()
 
     @property
     def is_stored(self) -> bool:
@@ -37,6 +46,7 @@ class Model:
         return f"{self.layer}.{self.name}"
 
 
+_SNAPSHOT_INPUTS = ("ml_prediction_cutoffs", "dim_customers", *ORDER_HISTORY)
 _MODELS = (
     Model("stg_customers", "staging", "customer_id", staging.customers, ("raw_customers",)),
     Model("stg_products", "staging", "product_id", staging.products, ("raw_products",)),
@@ -45,13 +55,7 @@ _MODELS = (
     Model("stg_payments", "staging", "payment_id", staging.payments, ("raw_payments",)),
     Model("stg_returns", "staging", "return_id", staging.returns, ("raw_returns",)),
     Model("int_payments_by_order", "intermediate", "order_id", core.payments_by_order, ("stg_payments",)),
-    Model(
-        "int_returns_by_order_item",
-        "intermediate",
-        "order_item_id",
-        core.returns_by_order_item,
-        ("stg_returns",),
-    ),
+    Model("int_returns_by_order_item", "intermediate", "order_item_id", core.returns_by_order_item, ("stg_returns",)),
     Model(
         "int_order_item_financials",
         "intermediate",
@@ -68,8 +72,15 @@ _MODELS = (
     ),
     Model("dim_customers", "core", "customer_id", core.dimension, ("stg_customers",)),
     Model("dim_products", "core", "product_id", core.dimension, ("stg_products",)),
-    Model("fct_order_items", "core", "order_item_id", core.line_facts, ("int_order_item_financials",)),
-    Model("fct_orders", "core", "order_id", core.order_facts, ("int_orders_enriched",)),
+    Model(
+        "fct_order_items",
+        "core",
+        "order_item_id",
+        core.line_facts,
+        ("int_order_item_financials",),
+        twin="int_order_item_financials",
+    ),
+    Model("fct_orders", "core", "order_id", core.order_facts, ("int_orders_enriched",), twin="int_orders_enriched"),
     Model("mart_daily_sales", "marts", "daily_sales_key", marts.daily_sales, ("fct_orders",)),
     Model(
         "mart_customer_360",
@@ -80,26 +91,15 @@ _MODELS = (
         dated=True,
     ),
     Model("ml_prediction_cutoffs", "ml", cutoffs.CUTOFF, cutoffs.prediction_cutoffs, ("stg_orders",)),
+    Model("ml_customer_features", "ml", "customer_cutoff_key", snapshots.monthly_features, _SNAPSHOT_INPUTS),
     Model(
-        "ml_customer_features",
+        TRAINING_DATASET,
         "ml",
         "customer_cutoff_key",
-        snapshots.monthly_features,
-        (
-            "ml_prediction_cutoffs",
-            "dim_customers",
-            "stg_orders",
-            "fct_order_items",
-            "stg_payments",
-            "stg_returns",
-        ),
-    ),
-    Model(
-        "ml_customer_training_dataset",
-        "ml",
-        "customer_cutoff_key",
-        labels.training_dataset,
-        ("ml_prediction_cutoffs", "ml_customer_features", "stg_orders", "stg_payments"),
+        snapshots.training_dataset,
+        _SNAPSHOT_INPUTS,
+        twin="ml_customer_features",
+        adds=snapshots.LABEL_COLUMNS,
     ),
 )
 MODELS = {model.name: model for model in _MODELS}
@@ -109,9 +109,11 @@ SOURCE_TABLES = {table.raw_name: table for table in TABLES}
 
 @cache
 def upstream(name: str) -> frozenset[str]:
-    """Every source table and model that `name` is computed from, directly or not."""
-    inputs = MODELS[name].inputs if name in MODELS else ()
-    return frozenset(inputs).union(*map(upstream, inputs))
+    """Every source table and model whose rows go into `name`, directly or not."""
+    if name in SOURCE_TABLES:
+        return frozenset()
+    direct = frozenset((*MODELS[name].inputs, MODELS[name].twin)) - {None}
+    return direct.union(*map(upstream, direct))
 
 
 def in_waves(models: Iterable[Model]) -> list[list[Model]]:
@@ -141,17 +143,21 @@ class Warehouse:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = self._compose(name)
+            self._frames.setdefault(name, self._compose(name))
         return self._frames[name]
 
     def get(self, *names: str) -> list[DataFrame]:
         return [self[name] for name in names]
 
-    def use_stored(self, name: str, rows: DataFrame) -> None:
-        """Have later models and tests read `name` from its written table instead of computing it again."""
+    def use_stored(self, name: str, rows: DataFrame, is_current: bool = True) -> None:
+        """Have later models and tests read `name` from its written table instead of computing it again.
+
+        A table that was updated incrementally may not be current, and so cannot stand in for its twin.
+        """
+        model = MODELS[name]
         self._frames[name] = rows
-        if name == "fct_order_items":
-            self._frames["int_order_item_financials"] = rows
+        if model.twin and is_current:
+            self._frames[model.twin] = rows.drop(*model.adds)
 
     def _compose(self, name: str) -> DataFrame:
         if name in SOURCE_TABLES:

@@ -2,14 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tallyhouse.functions.dates import utc_date
+from tallyhouse.functions.dates import date_literal, utc_date
 from tallyhouse.functions.money import MART_AMOUNT, average_amount, or_zero, rate, sum_money, to_cents
 from tallyhouse.functions.text import composite_key
 from tallyhouse.models.core import with_order
-from tallyhouse.models.staging import is_sale
+from tallyhouse.models.staging import IS_SALE
 from tallyhouse.operators.frames import named
 
 DAY_AND_CHANNEL = ("order_date", "sales_channel")
@@ -18,86 +17,78 @@ CUSTOMER_AMOUNTS = ("gross_sales", "discounts", "net_sales", "refunds", "post_re
 
 # The order fact's names for the amounts that the marts call differently.
 _FACT_COLUMN = {"gross_sales": "gross_amount", "discounts": "discount_amount", "refunds": "refund_amount"}
+_ACTIVITY = dict(total_orders="int(count(*))", first_order_date="min(order_date)", latest_order_date="max(order_date)")
 
 
-def _totals(amounts: tuple[str, ...]) -> list[Column]:
-    return [sum_money(_FACT_COLUMN.get(name, name), MART_AMOUNT).alias(name) for name in amounts]
+def _totals(amounts: tuple[str, ...]) -> dict[str, str]:
+    return {name: sum_money(_FACT_COLUMN.get(name, name), MART_AMOUNT) for name in amounts}
 
 
-def dated_sales(orders: DataFrame) -> DataFrame:
-    """The orders that count as revenue, with the day on which they are booked."""
-    return orders.where(is_sale()).withColumn("order_date", utc_date("ordered_at"))
+def _zero_filled(*columns: str) -> list[str]:
+    return [f"{or_zero(column)} as {column}" for column in columns]
 
 
-def with_daily_key(days: DataFrame) -> DataFrame:
-    return days.select(composite_key(*DAY_AND_CHANNEL).alias("daily_sales_key"), "*")
+def dated_sales(orders: DataFrame) -> DataFrame:
+    """The orders that count as revenue, with the day on which they are booked."""
+    return orders.where(IS_SALE).selectExpr("*", f"{utc_date('ordered_at')} as order_date")
 
 
 def daily_sales(order_facts: DataFrame) -> DataFrame:
     """Sales per day and channel. Refunds are booked on the day of their order, so past days can change."""
-    counts = named(
-        order_count=F.count("*").cast("int"),
-        unique_customers=F.count_distinct("customer_id").cast("int"),
-        units=F.sum("units").cast("int"),
-    )
-    days = dated_sales(order_facts).groupBy(*DAY_AND_CHANNEL).agg(*counts, *_totals(DAILY_AMOUNTS))
-    return with_daily_key(days)
-
-
-def _activity() -> list[Column]:
-    return named(
-        total_orders=F.count("*").cast("int"),
-        first_order_date=F.min("order_date"),
-        latest_order_date=F.max("order_date"),
+    figures = named(
+        order_count="int(count(*))",
+        unique_customers="int(count(distinct customer_id))",
+        units="int(sum(units))",
+        **_totals(DAILY_AMOUNTS),
     )
+    days = dated_sales(order_facts).groupBy(*DAY_AND_CHANNEL).agg(*figures)
+    return days.selectExpr(f"{composite_key(*DAY_AND_CHANNEL)} as daily_sales_key", "*")
 
 
 def customer_activity(orders: DataFrame) -> DataFrame:
     """How often and over which span each buyer has bought, from the order headers alone."""
-    return dated_sales(orders).groupBy("customer_id").agg(*_activity())
+    return dated_sales(orders).groupBy("customer_id").agg(*named(**_ACTIVITY))
 
 
 def customer_360(
-    customers: DataFrame, order_facts: DataFrame, line_facts: DataFrame, as_of: date | None = None
+    customers: DataFrame,
+    order_facts: DataFrame,
+    line_facts: DataFrame,
+    as_of: date | None = None,
+    headers: DataFrame | None = None,
 ) -> DataFrame:
     """One profile per customer, with zeros for those who never bought.
 
     Recency is counted up to `as_of`, by default today's UTC date. Orders and lines are reduced to one row
     per customer before they meet the customer table, so a reseller weighs no more there than anyone else.
+    Where `order_facts` is not stored, pass the staged orders as `headers`, and it is computed only once.
     """
-    sales = dated_sales(order_facts)
-    over_orders = sales.groupBy("customer_id").agg(
-        *_activity(),
-        *_totals(CUSTOMER_AMOUNTS),
-        *named(
-            total_units=F.sum("units").cast("int"),
-            returned_quantity=F.sum("returned_quantity").cast("int"),
-            discounted_order_count=F.count_if(F.col("discount_amount") > 0).cast("int"),
-            returned_order_count=F.count_if(F.col("refund_amount") > 0).cast("int"),
-        ),
+    over_orders = named(
+        **_ACTIVITY,
+        **_totals(CUSTOMER_AMOUNTS),
+        total_units="int(sum(units))",
+        returned_quantity="int(sum(returned_quantity))",
+        discounted_order_count="int(count_if(discount_amount > 0))",
+        returned_order_count="int(count_if(refund_amount > 0))",
     )
-    over_lines = (
-        with_order(line_facts, sales, "customer_id")
-        .groupBy("customer_id")
-        .agg(
-            F.count_distinct("product_id").cast("int").alias("distinct_products_purchased"),
-            F.sum("return_event_count").cast("int").alias("return_event_count"),
-        )
+    over_lines = named(
+        distinct_products_purchased="int(count(distinct product_id))",
+        return_event_count="int(sum(return_event_count))",
     )
-
-    def zero_filled(*columns: str) -> list[Column]:
-        return [or_zero(column).alias(column) for column in columns]
-
-    today = utc_date(F.current_timestamp()) if as_of is None else F.lit(as_of)
-    profiles = customers.join(over_orders, "customer_id", "left").join(over_lines, "customer_id", "left")
-    return profiles.select(
-        *("customer_id", "email", "country_code", "acquisition_channel"),
-        *zero_filled("total_orders", "total_units", "returned_quantity", *CUSTOMER_AMOUNTS),
-        average_amount(to_cents("post_refund_revenue"), "total_orders").alias("average_order_value"),
-        *("first_order_date", "latest_order_date"),
-        F.datediff(today, "latest_order_date").alias("recency_days"),
-        or_zero("total_orders").alias("frequency"),
-        *zero_filled("discounted_order_count", "returned_order_count"),
-        *zero_filled("distinct_products_purchased", "return_event_count"),
-        rate("returned_quantity", "total_units").alias("unit_return_rate"),
+    sold_lines = with_order(line_facts, (order_facts if headers is None else headers).where(IS_SALE), "customer_id")
+    today = utc_date("current_timestamp()") if as_of is None else date_literal(as_of)
+    return (
+        customers.join(dated_sales(order_facts).groupBy("customer_id").agg(*over_orders), "customer_id", "left")
+        .join(sold_lines.groupBy("customer_id").agg(*over_lines), "customer_id", "left")
+        .selectExpr(
+            *("customer_id", "email", "country_code", "acquisition_channel"),
+            *_zero_filled("total_orders", "total_units", "returned_quantity", *CUSTOMER_AMOUNTS),
+            f"{average_amount(to_cents('post_refund_revenue'), 'total_orders')} as average_order_value",
+            *("first_order_date", "latest_order_date"),
+            f"datediff({today}, latest_order_date) as recency_days",
+            f"{or_zero('total_orders')} as frequency",
+            *_zero_filled("discounted_order_count", "returned_order_count"),
+            *_zero_filled("distinct_products_purchased", "return_event_count"),
+            f"{rate('returned_quantity', 'total_units')} as unit_return_rate",
+        )
     )

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models import core, marts, reports
 from tallyhouse.models.graph import MODELS, Warehouse
-from tallyhouse.quality.checks import run_checks
 from tallyhouse.quality.suite import checks_of
+from tallyhouse.quality.tally import run_checks
 from tallyhouse.storage.store import TableStore
 
 # A fixed default for the day that recency is counted to, so that results can be reproduced. The command
@@ -111,8 +111,8 @@ def mart_customer_360(
 ) -> DataFrame:
     """One current profile per customer, with recency counted up to `as_of`."""
     warehouse = Warehouse.of_export(spark, data_dir)
-    customers, lines = warehouse.get("dim_customers", "fct_order_items")
-    rows = marts.customer_360(customers, _order_totals(warehouse), lines, as_of)
+    customers, lines, headers = warehouse.get("dim_customers", "fct_order_items", "stg_orders")
+    rows = marts.customer_360(customers, _order_totals(warehouse), lines, as_of, headers)
     return TableStore(spark, output_dir).replace(MODELS["mart_customer_360"].table, rows)
 
 

@@ -1,13 +1,12 @@
 """Analyst reports over the dimensions and facts."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_month
-from tallyhouse.functions.money import REPORT_AMOUNT, average_amount, or_zero, rate, sum_money, to_cents
+from tallyhouse.functions.money import REPORT_AMOUNT, average_amount, from_cents, or_zero, rate, sum_money, to_cents
 from tallyhouse.models.core import with_order, with_product
-from tallyhouse.models.staging import has_succeeded, is_sale
-from tallyhouse.operators.frames import named
+from tallyhouse.models.staging import HAS_SUCCEEDED, IS_SALE
+from tallyhouse.operators.frames import named, with_columns
 from tallyhouse.operators.joins import lookup
 
 ALL_CHANNELS = "ALL"
@@ -18,83 +17,78 @@ SKETCH_PRECISION = 14
 def category_monthly_margin(orders: DataFrame, line_facts: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue and margin per month and category. An order counts once in each of its categories."""
     amounts = ("net_sales", "refunds", "post_refund_revenue", "margin")
-    sums = [F.sum("units").alias("units"), *(sum_money(name, REPORT_AMOUNT).alias(name) for name in amounts)]
-    lines = line_facts.withColumnsRenamed({"quantity": "units", "refund_amount": "refunds"})
-    per_order = with_product(lines, products, "category").groupBy("order_id", "category").agg(*sums)
-    months = orders.where(is_sale()).select("order_id", utc_month("ordered_at").alias("order_month"))
+    per_order = (
+        with_product(line_facts.withColumnRenamed("refund_amount", "refunds"), products, "category")
+        .groupBy("order_id", "category")
+        .agg(*named(units="sum(quantity)", **{name: f"sum({to_cents(name)})" for name in amounts}))
+    )
+    months = orders.where(IS_SALE).selectExpr("order_id", f"{utc_month('ordered_at')} as order_month")
+    totals = {name: from_cents(f"sum({name})", REPORT_AMOUNT) for name in amounts}
     return (
         per_order.join(months, "order_id")
         .groupBy("order_month", "category")
-        .agg(F.count("*").alias("order_count"), *sums)
+        .agg(*named(order_count="count(*)", units="sum(units)", **totals))
     )
 
 
 def acquisition_channel_value(customers: DataFrame, order_facts: DataFrame) -> DataFrame:
     """Customers, buyers, repeat buyers and revenue per country and acquisition channel."""
-    revenue = sum_money("post_refund_revenue", REPORT_AMOUNT).alias("post_refund_revenue")
-    buyers = order_facts.where(is_sale()).groupBy("customer_id").agg(F.count("*").alias("orders"), revenue)
-    counts = named(
-        customers=F.count("*"),
-        buyers=F.count("orders"),
-        repeat_buyers=F.count_if(F.col("orders") > 1),
-        total_orders=or_zero(F.sum("orders")),
-    )
-    return (
-        customers.join(buyers, "customer_id", "left")
-        .groupBy("country_code", "acquisition_channel")
-        .agg(*counts, revenue)
-        .withColumn("average_order_value", average_amount(to_cents("post_refund_revenue"), "total_orders"))
+    spending = named(orders="count(*)", cents=f"sum({to_cents('post_refund_revenue')})")
+    buyers = order_facts.where(IS_SALE).groupBy("customer_id").agg(*spending)
+    figures = named(
+        customers="count(*)",
+        buyers="count(orders)",
+        repeat_buyers="count_if(orders > 1)",
+        total_orders=or_zero("sum(orders)"),
+        post_refund_revenue=from_cents(or_zero("sum(cents)"), REPORT_AMOUNT),
+        average_order_value=average_amount("sum(cents)", "sum(orders)"),
     )
+    return customers.join(buyers, "customer_id", "left").groupBy("country_code", "acquisition_channel").agg(*figures)
 
 
 def product_return_rates(
     products: DataFrame, orders: DataFrame, order_items: DataFrame, returns: DataFrame
 ) -> DataFrame:
     """Units sold and returned per product, and the reason given for most of the returned units."""
-    sold = with_order(order_items, orders.where(is_sale())).select("order_item_id", "product_id", "quantity")
-    units = sold.groupBy("product_id").agg(F.sum("quantity").alias("units_sold"))
+    sold = with_order(order_items, orders.where(IS_SALE)).select("order_item_id", "product_id", "quantity")
+    units = sold.groupBy("product_id").agg(*named(units_sold="sum(quantity)"))
 
-    sums = named(returned_quantity=F.sum("returned_quantity"), refunds=sum_money("refunds", REPORT_AMOUNT))
-    events = returns.withColumnsRenamed({"return_quantity": "returned_quantity", "refund_amount": "refunds"})
-    most_units_first = F.struct(-F.col("returned_quantity"), "return_reason")
+    sums = named(return_quantity="sum(return_quantity)", refund_amount=sum_money("refund_amount", REPORT_AMOUNT))
     returned = (
-        lookup(events, sold.drop("quantity"), "order_item_id", spread_by="return_id")
+        lookup(returns, sold.drop("quantity"), "order_item_id", spread_by="return_id")
         .groupBy("product_id", "return_reason")
         .agg(*sums)
         .groupBy("product_id")
-        .agg(*sums, F.min_by("return_reason", most_units_first).alias("top_return_reason"))
+        .agg(*sums, *named(top_return_reason="min_by(return_reason, struct(-return_quantity, return_reason))"))
     )
-    return (
-        products.join(units, "product_id", "left")
-        .join(returned, "product_id", "left")
-        .select(
-            "product_id",
-            *(or_zero(column).alias(column) for column in ("units_sold", "returned_quantity", "refunds")),
-            rate("returned_quantity", "units_sold").alias("unit_return_rate"),
-            "top_return_reason",
-        )
+    figures = named(
+        units_sold=or_zero("units_sold"),
+        returned_quantity=or_zero("return_quantity"),
+        refunds=or_zero("refund_amount"),
+        unit_return_rate=rate("return_quantity", "units_sold"),
     )
+    catalogue = products.join(units, "product_id", "left").join(returned, "product_id", "left")
+    return catalogue.select("product_id", *figures, "top_return_reason")
 
 
 def payment_retry_outcomes(payments: DataFrame) -> DataFrame:
     """By the method of an order's first attempt: how often it failed, and how often a retry made up for it."""
     orders = payments.groupBy("order_id").agg(
         *named(
-            opening=F.min(F.struct("attempted_at", "payment_id", "payment_method", "payment_status")),
-            attempts=F.count("*"),
-            was_paid=F.bool_or(has_succeeded()),
+            opening="min(struct(attempted_at, payment_id, payment_method, payment_status))",
+            attempts="count(*)",
+            was_paid=f"bool_or({HAS_SUCCEEDED})",
         )
     )
-    began_badly = F.col("opening.payment_status") == "failed"
-    outcomes = orders.groupBy(F.col("opening.payment_method").alias("payment_method")).agg(
+    outcomes = orders.groupBy("opening.payment_method").agg(
         *named(
-            order_count=F.count("*"),
-            attempt_count=F.sum("attempts"),
-            first_failed=F.count_if(began_badly),
-            recovered=F.count_if(began_badly & F.col("was_paid")),
+            order_count="count(*)",
+            attempt_count="sum(attempts)",
+            first_failed="count_if(opening.payment_status = 'failed')",
+            recovered="count_if(opening.payment_status = 'failed' and was_paid)",
         )
     )
-    return outcomes.withColumn("recovery_rate", rate("recovered", "first_failed"))
+    return with_columns(outcomes, recovery_rate=rate("recovered", "first_failed"))
 
 
 def approximate_monthly_buyers(orders: DataFrame, order_items: DataFrame, products: DataFrame) -> DataFrame:
@@ -105,16 +99,13 @@ def approximate_monthly_buyers(orders: DataFrame, order_items: DataFrame, produc
     """
     with_lines = with_product(order_items, products).select("order_id").distinct()
     channels = (
-        orders.where(is_sale())
+        orders.where(IS_SALE)
         .join(with_lines, "order_id")
-        .groupBy(utc_month("ordered_at").alias("order_month"), "sales_channel")
-        .agg(F.count("*").alias("orders"), F.hll_sketch_agg("customer_id", SKETCH_PRECISION).alias("buyers"))
+        .groupBy(*named(order_month=utc_month("ordered_at")), "sales_channel")
+        .agg(*named(orders="count(*)", buyers=f"hll_sketch_agg(customer_id, {SKETCH_PRECISION})"))
     )
     return (
-        channels.withColumn("sales_channel", F.explode(F.array("sales_channel", F.lit(ALL_CHANNELS))))
+        with_columns(channels, sales_channel=f"explode(array(sales_channel, '{ALL_CHANNELS}'))")
         .groupBy("order_month", "sales_channel")
-        .agg(
-            F.sum("orders").alias("order_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_customers"),
-        )
+        .agg(*named(order_count="sum(orders)", approx_customers="hll_sketch_estimate(hll_union_agg(buyers))"))
     )

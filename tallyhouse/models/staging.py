@@ -2,56 +2,51 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tallyhouse.functions.text import lower_trim, upper_trim
+from tallyhouse.functions.text import lower_trim, trim, upper_trim
 from tallyhouse.sources.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, RETURNS, SourceTable
 
-SALE_STATUSES = ("paid", "completed")
+# Whether an order counts as revenue. Pending and cancelled orders stay in the facts only.
+IS_SALE = "order_status in ('paid', 'completed')"
+# Whether a payment attempt brought in its amount.
+HAS_SUCCEEDED = "payment_status = 'succeeded'"
+# When a row last changed. Loading counts, or a row that arrives late would look old.
+CHANGED_AT = "greatest(updated_at, source_loaded_at)"
 
 
-def is_sale() -> Column:
-    """Whether an order counts as revenue. Pending and cancelled orders stay in the facts only."""
-    return F.col("order_status").isin(*SALE_STATUSES)
-
-
-def has_succeeded() -> Column:
-    """Whether a payment attempt brought in its amount."""
-    return F.col("payment_status") == "succeeded"
-
-
-def changed_at() -> Column:
-    """When a staged row last changed. Loading counts, or a row that arrives late would look old."""
-    return F.greatest("updated_at", "source_loaded_at")
-
-
-def _staged(raw: DataFrame, table: SourceTable, **normal_forms: Callable[[Column], Column]) -> DataFrame:
-    columns = {field.name: F.col(field.name).cast(field.dataType.simpleString()) for field in table.schema}
+def _staged(raw: DataFrame, table: SourceTable, **normal_forms: Callable[[str], str]) -> DataFrame:
+    columns = {field.name: f"cast({field.name} as {field.dataType.simpleString()})" for field in table.schema}
     columns |= {name: normalize(columns[name]) for name, normalize in normal_forms.items()}
     columns["source_loaded_at"] = columns.pop("_loaded_at")
-    return raw.select(*(column.alias(name) for name, column in columns.items()))
+    return raw.selectExpr(*(f"{sql} as {name}" for name, sql in columns.items()))
 
 
 def customers(raw: DataFrame) -> DataFrame:
+    """Customers with trimmed, case-normalized emails and codes."""
     return _staged(raw, CUSTOMERS, email=lower_trim, country_code=upper_trim, acquisition_channel=lower_trim)
 
 
 def products(raw: DataFrame) -> DataFrame:
-    return _staged(raw, PRODUCTS, sku=upper_trim, product_name=F.trim, category=lower_trim)
+    """The catalogue with trimmed names and normalized skus and categories."""
+    return _staged(raw, PRODUCTS, sku=upper_trim, product_name=trim, category=lower_trim)
 
 
 def orders(raw: DataFrame) -> DataFrame:
+    """Order headers with normalized codes."""
     return _staged(raw, ORDERS, order_status=lower_trim, sales_channel=lower_trim, currency=upper_trim)
 
 
 def order_items(raw: DataFrame) -> DataFrame:
+    """Order lines with their declared types."""
     return _staged(raw, ORDER_ITEMS)
 
 
 def payments(raw: DataFrame) -> DataFrame:
+    """Payment attempts with normalized methods and statuses."""
     return _staged(raw, PAYMENTS, payment_method=lower_trim, payment_status=lower_trim)
 
 
 def returns(raw: DataFrame) -> DataFrame:
+    """Return events with normalized reasons."""
     return _staged(raw, RETURNS, return_reason=lower_trim)

@@ -10,19 +10,25 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def named(**expressions: str) -> list[Column]:
+    """SQL expressions as columns named by keyword, so that a long projection reads name first."""
+    return [F.expr(f"{sql} as `{name}`") for name, sql in expressions.items()]
+
+
+def with_columns(rows: DataFrame, **expressions: str) -> DataFrame:
+    """`withColumns` for SQL expressions: a column of the same name is replaced in place, others are added."""
+    columns = {name: f"`{name}`" for name in rows.columns} | expressions
+    return rows.selectExpr(*(f"{sql} as `{name}`" for name, sql in columns.items()))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def named(**columns: Column) -> list[Column]:
-    """Columns named by keyword, so that a long projection reads name first."""
-    return [column.alias(name) for name, column in columns.items()]
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows of parameters or counts. Sent as Arrow, they need no Python workers to be read."""
-    schema = StructType.fromDDL(ddl)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
@@ -30,7 +36,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
 def count_each(*aggregates: Column, **frames: DataFrame) -> DataFrame:
     """One row with the row count of each frame under its keyword, found in a single job.
 
-    Further `aggregates` see all frames' rows, with each keyword as a column that is true in its frame's rows.
+    Further `aggregates` see all frames' rows, with the keyword of each row's frame in the column `frame`.
     """
-    marked = union_all(rows.withColumn(name, F.lit(True)) for name, rows in frames.items())
-    return marked.agg(*(F.count(name).alias(name) for name in frames), *aggregates)
+    marked = union_all(rows.selectExpr("*", f"'{name}' as frame") for name, rows in frames.items())
+    return marked.agg(*named(**{name: f"count_if(frame = '{name}')" for name in frames}), *aggregates)

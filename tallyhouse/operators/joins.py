@@ -1,44 +1,49 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
-import math
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-HOT_KEY_SETTING = "spark.tallyhouse.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 500_000
+from tallyhouse.operators.estimates import fits_broadcast, scanned_bytes
 
-# A key at the hot-key limit shows up about this often in the sample that looks for such keys.
-_SIGHTINGS = 100
+# The sample that looks for hot keys takes about this many rows per task. Half as many make a key hot.
+_SAMPLED_PER_TASK = 200
+_STORED_BYTES_PER_ROW = 16
 # Only the heaviest keys are salted. Any others join unsalted, which gives the same rows.
 _SALTED_KEYS = 256
-_STORED_BYTES_PER_ROW = 32
+# More pieces than tasks, so that hashing spreads them evenly.
+_PIECES_PER_TASK = 8
 
 
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     key: str,
+    how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
     *,
     spread_by: str,
-    how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """`rows.join(table, key, how)` for a `table` with one row per key, safe against hot keys in `rows`.
 
-    A table under the session's broadcast limit is left to Spark to broadcast. Beyond the limit both sides
-    are shuffled, and the rows of each hot key are dealt over several tasks, each with a copy of the key's
-    table row. They are dealt by a hash of `spread_by`, a column that varies within a key, so that a
-    retried task deals them alike. Adaptive execution alone cannot be relied on for this: it does not split
-    a join that shares its shuffle with an aggregate before or after it.
+    A side under the session's broadcast limit is left to Spark. Beyond the limit both sides are shuffled,
+    and the rows of each hot key are dealt over all tasks, each with a copy of the key's table row. They are
+    dealt by a hash of `spread_by`, a column that varies within a key, so that a retried task deals them
+    alike. Adaptive execution alone cannot be relied on for this: it does not split a join that shares its
+    shuffle with an aggregate before or after it.
+
+    Hot keys are found by sampling `rows` or, where those are costly to compute, the input that they have
+    their skew from, given as `skewed_like`.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    harmless = _scanned_bytes(rows) <= limit * _STORED_BYTES_PER_ROW or _will_be_broadcast(table)
-    hot = {} if harmless else _hot_keys(rows, key, limit)
+    origin = rows if skewed_like is None else skewed_like
+    if fits_broadcast(table) or fits_broadcast(origin):
+        return rows.join(table, key, how)
+    hot = hot_keys(origin, key)
     if not hot:
         return rows.join(table, key, how)
 
-    pieces = max(math.ceil(max(hot.values()) / limit), 4 * rows.sparkSession.sparkContext.defaultParallelism)
+    pieces = _PIECES_PER_TASK * _task_count(rows.sparkSession)
     is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
     own_piece = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(pieces))).otherwise(0)
     every_piece = F.explode(F.sequence(F.lit(0), F.when(is_hot, pieces - 1).otherwise(0)))
@@ -46,19 +51,14 @@ def lookup(
     return salted.join(table.withColumn("_piece", every_piece), [key, "_piece"], how).drop("_piece")
 
 
-def _hot_keys(rows: DataFrame, key: str, limit: int) -> dict[object, float]:
-    """Estimated row counts of the keys with `limit` rows or more. A wrong estimate only costs balance."""
-    fraction = min(1.0, _SIGHTINGS / limit)
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The keys that seem to hold half a task's share of the rows or more. A wrong guess only costs balance."""
+    wanted = _SAMPLED_PER_TASK * _task_count(rows.sparkSession)
+    fraction = wanted / max(wanted, scanned_bytes(rows) / _STORED_BYTES_PER_ROW)
     seen = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-    heaviest = seen.where(F.col("count") >= limit * fraction).orderBy(F.desc("count")).limit(_SALTED_KEYS)
-    return {value: count / fraction for value, count in heaviest.collect()}
-
-
-def _scanned_bytes(frame: DataFrame) -> int:
-    scans = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
+    heaviest = seen.where(f"count * 2 >= {_SAMPLED_PER_TASK}").orderBy(F.desc("count")).limit(_SALTED_KEYS)
+    return [row[key] for row in heaviest.collect()]
 
 
-def _will_be_broadcast(frame: DataFrame) -> bool:
-    plan = frame._jdf.queryExecution().optimizedPlan()
-    return int(plan.stats().sizeInBytes()) <= plan.conf().autoBroadcastJoinThreshold()
+def _task_count(spark: SparkSession) -> int:
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -33,14 +33,15 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFra
 
     As an aggregate it leaves one row per key and task before the shuffle, however often a key was sent.
     """
-    values = [column for column in rows.columns if column not in key]
-    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*values), version).alias("_latest"))
-    return latest.select(*(column if column in key else f"_latest.{column}" for column in rows.columns))
+    values = ", ".join(column for column in rows.columns if column not in key)
+    latest = rows.groupBy(*key).agg(F.expr(f"max_by(struct({values}), {version}) as _latest"))
+    return latest.selectExpr(*(column if column in key else f"_latest.{column}" for column in rows.columns))
 
 
 def overlay(base: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """`base` with each row of `changes` in place of the row with its key, or added if there is none."""
-    return base.join(changes.select(*key), list(key), "left_anti").unionByName(changes).select(*base.columns)
+    untouched = base.join(changes.select(*key), list(key), "left_anti")
+    return untouched.unionByName(changes).selectExpr(*base.columns)
 
 
 def both_versions(base: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

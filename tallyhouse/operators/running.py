@@ -2,54 +2,58 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import named
 from tallyhouse.storage.scratch import materialize
 
 
 def running_totals(
-    rows: DataFrame, groups: Sequence[str], order: Column, measures: Sequence[str]
+    rows: DataFrame, groups: Sequence[str], order: str, measures: Sequence[str], descending: bool = False
 ) -> DataFrame:
     """Add `running_<measure>`, up to and including the row, and `total_<measure>` within each group.
 
-    `order` must not repeat within a group. A window over the group would sort it in one task, so the rows
-    are cut into consecutive slices instead; each slice is summed on its own and offset by the slices before
-    it. The slices are written down first: their bounds come from a sample, and both uses must see the same.
+    Column `order` must not repeat within a group. A window over the group would sort it in one task, so the
+    rows are cut into consecutive slices instead; each slice is summed on its own and offset by the slices
+    before it. The slices are written down first: their bounds come from a sample, and both uses must see the
+    same.
     """
-    ranged = rows.repartitionByRange(*groups, order).withColumn("_slice", F.spark_partition_id())
-    sliced = materialize(ranged).withColumn("_part", F.struct(*groups, "_slice"))
-
-    # These two windows see one row per slice, so at most one per shuffle partition.
-    all_slices = Window.partitionBy(*(f"_part.{group}" for group in groups))
-    slices_so_far = all_slices.orderBy("_part._slice")
-    slice_sums = sliced.groupBy("_part").agg(*(F.sum(measure).alias(measure) for measure in measures))
-    offsets = slice_sums.select(
+    ranged = rows.repartitionByRange(*groups, F.desc(order) if descending else F.asc(order))
+    sliced = materialize(ranged.selectExpr("*", "spark_partition_id() as _slice"))
+    sliced = sliced.selectExpr("*", f"struct({', '.join([*groups, '_slice'])}) as _part")
+
+    # These windows see one row per slice, so at most one per shuffle partition.
+    all_slices = f"partition by {', '.join(f'_part.{group}' for group in groups)}" if groups else ""
+    slice_sums = sliced.groupBy("_part").agg(*named(**{name: f"sum({name})" for name in measures}))
+    offsets = slice_sums.selectExpr(
         "_part",
-        *((F.sum(name).over(slices_so_far) - F.col(name)).alias(f"_before_{name}") for name in measures),
-        *(F.sum(name).over(all_slices).alias(f"total_{name}") for name in measures),
+        *(f"sum({name}) over ({all_slices} order by _part._slice) - {name} as _before_{name}" for name in measures),
+        *(f"sum({name}) over ({all_slices}) as total_{name}" for name in measures),
     )
 
-    in_slice = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return sliced.join(offsets, "_part").select(
+    in_slice = f"partition by _part order by {order} {'desc' if descending else 'asc'} rows unbounded preceding"
+    return sliced.join(offsets, "_part").selectExpr(
         *rows.columns,
-        *((F.col(f"_before_{name}") + F.sum(name).over(in_slice)).alias(f"running_{name}") for name in measures),
+        *(f"_before_{name} + sum({name}) over ({in_slice}) as running_{name}" for name in measures),
         *(f"total_{name}" for name in measures),
     )
 
 
+def stacked(rows: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
+    """One row per input row and column, with the column's `place` in the list and its `value` as a double."""
+    values = ", ".join(f"double({column})" for column in columns)
+    return rows.selectExpr(*kept, f"posexplode(array({values})) as (place, value)")
+
+
 def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The median of each column's non-null values: the mean of the two middle ones for an even count.
 
     Spark's own `median` gathers all different values of a column in one task's memory.
     """
-    if not columns:
-        return {}
-    values = F.array(*(F.col(column).cast("double") for column in columns))
-    counts = rows.select(F.posexplode(values).alias("place", "value")).dropna().groupBy("place", "value").count()
-    ranked = running_totals(counts, ["place"], F.col("value"), ["count"])
-
-    through, total = F.col("running_count"), F.col("total_count")
-    touches_middle = ((through - F.col("count")) * 2 <= total) & (through * 2 >= total)
-    medians = dict(ranked.where(touches_middle).groupBy("place").agg(F.avg("value")).collect())
+    counts = stacked(rows, columns).where("value is not null").groupBy("place", "value").count()
+    middle = running_totals(counts, ["place"], "value", ["count"]).where(
+        "(running_count - count) * 2 <= total_count and running_count * 2 >= total_count"
+    )
+    medians = dict(middle.groupBy("place").agg(F.avg("value")).collect())
     return {column: medians.get(place) for place, column in enumerate(columns)}

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from tallyhouse.models.graph import MODELS, SOURCE_TABLES, Model, Warehouse, in_waves, upstream
 from tallyhouse.operators.frames import small_table
 from tallyhouse.plans.warehouse import store_model
-from tallyhouse.quality.checks import Check, run_checks
+from tallyhouse.quality.checks import Check
 from tallyhouse.quality.suite import CHECKS
+from tallyhouse.quality.tally import run_checks
 from tallyhouse.session import run_for_each
 from tallyhouse.sources.schema import Sources
 from tallyhouse.storage.store import Transaction

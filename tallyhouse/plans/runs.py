@@ -9,18 +9,18 @@ from tallyhouse.loading.baseline import BASELINE_REPORT, load_baseline
 from tallyhouse.loading.delta import load_deltas
 from tallyhouse.loading.freshness import FRESHNESS_REPORT, freshness
 from tallyhouse.ml.training import DATASET_REPORT, LOGISTIC, METRICS_REPORT, train_and_report
-from tallyhouse.models.graph import MODELS, STORED_MODELS
+from tallyhouse.models.graph import MODELS, STORED_MODELS, TRAINING_DATASET
 from tallyhouse.operators.frames import count_each, union_all
 from tallyhouse.plans.steps import run_steps
 from tallyhouse.plans.warehouse import build_warehouse
 from tallyhouse.sources.readers import Export, Feeds
-from tallyhouse.sources.stored import settled_sources, stored_sources
+from tallyhouse.sources.stored import compacted_sources, stored_sources
 from tallyhouse.storage.store import Snapshot, TableStore
 
 
 def run_from_export(store: TableStore, export: Export, as_of: date, checked_at: datetime) -> None:
     """From a full export to model metrics. Stale sources and failed tests are recorded and stop nothing."""
-    training_table = MODELS["ml_customer_training_dataset"].table
+    training_table = MODELS[TRAINING_DATASET].table
     stages = {
         "load": lambda tables: load_baseline(tables, export),
         "freshness": lambda tables: tables.replace(FRESHNESS_REPORT, freshness(stored_sources(tables), checked_at)),
@@ -34,7 +34,7 @@ def run_routine_build(store: TableStore, feeds: Feeds, as_of: date) -> None:
     """Load the feeds into the stored sources, update the order fact and rebuild the other tables."""
     stages = {
         "load": lambda tables: load_deltas(tables, feeds),
-        "build": lambda tables: build_warehouse(tables, settled_sources(tables), as_of, incremental=True),
+        "build": lambda tables: build_warehouse(tables, compacted_sources(tables), as_of, incremental=True),
     }
     run_steps(store, f"feeds {feeds.folder}", stages)
 

@@ -1,18 +1,19 @@
 """Build the nine warehouse tables and test them."""
 
+from collections.abc import Callable, Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.money import REPORT_AMOUNT, sum_money
 from tallyhouse.incremental.order_facts import ORDER_FACTS, update_order_facts
-from tallyhouse.models.graph import STORED_MODELS, Model, Warehouse, in_waves
+from tallyhouse.models.graph import MODELS, STORED_MODELS, Model, Warehouse, upstream
 from tallyhouse.operators.frames import named, union_all
-from tallyhouse.quality.checks import run_checks
 from tallyhouse.quality.suite import CHECKS, TEST_REPORT
-from tallyhouse.session import run_for_each
+from tallyhouse.quality.tally import run_checks
+from tallyhouse.session import run_for_each, run_together
 from tallyhouse.sources.schema import Sources
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.store import Snapshot, Transaction
 
 
@@ -20,10 +21,10 @@ def store_model(transaction: Transaction, warehouse: Warehouse, model: Model, in
     """Write one model, from which later models then read. Only the order fact can be incremental."""
     if incremental and model.table == ORDER_FACTS and ORDER_FACTS in transaction:
         update_order_facts(transaction, warehouse.sources)
-        rows = transaction.settle(ORDER_FACTS)
+        transaction.compact(ORDER_FACTS)
+        warehouse.use_stored(model.name, transaction.read(ORDER_FACTS), is_current=False)
     else:
-        rows = transaction.replace(model.table, warehouse[model.name])
-    warehouse.use_stored(model.name, rows)
+        warehouse.use_stored(model.name, transaction.replace(model.table, warehouse[model.name]))
 
 
 def build_warehouse(
@@ -35,9 +36,56 @@ def build_warehouse(
     from it, while features and labels are always computed from the sources.
     """
     warehouse = Warehouse(sources, as_of)
-    for wave in in_waves(STORED_MODELS):
-        run_for_each(transaction.spark, wave, lambda model: store_model(transaction, warehouse, model, incremental))
-    return transaction.replace(TEST_REPORT, run_checks(CHECKS, warehouse))
+    report = _build_and_test(
+        transaction.spark, warehouse, lambda model: store_model(transaction, warehouse, model, incremental)
+    )
+    return transaction.replace(TEST_REPORT, report)
+
+
+def dry_run(spark: SparkSession, sources: Sources) -> DataFrame:
+    """The test report that a full build would give. No table is published; costly ones go to scratch space."""
+    warehouse = Warehouse(sources)
+
+    def keep(model: Model) -> None:
+        if model.twin or model.name == "ml_prediction_cutoffs":
+            warehouse.use_stored(model.name, materialize(warehouse[model.name]))
+
+    return _build_and_test(spark, warehouse, keep)
+
+
+def stored_warehouse(snapshot: Snapshot, sources: Sources) -> Warehouse:
+    """The published tables, with the views computed afresh from `sources`."""
+    warehouse = Warehouse(sources)
+    for model in STORED_MODELS:
+        warehouse.use_stored(model.name, snapshot.read(model.table), is_current=False)
+    return warehouse
+
+
+def _build_and_test(spark: SparkSession, warehouse: Warehouse, store: Callable[[Model], None]) -> DataFrame:
+    """Call `store` on each table once those that it reads are stored, and give the report of all tests."""
+
+    def in_turn(*groups: Iterable[str]) -> None:
+        for group in groups:
+            run_for_each(spark, (MODELS[name] for name in group), store)
+
+    def build() -> None:
+        in_turn(["dim_customers", "dim_products", "fct_order_items", "ml_prediction_cutoffs"])
+        run_together(
+            spark,
+            lambda: in_turn(["fct_orders"], ["mart_daily_sales", "mart_customer_360"]),
+            # The feature table is the training table without its label, so it is copied from that.
+            lambda: in_turn(["ml_customer_training_dataset"], ["ml_customer_features"]),
+        )
+
+    # Tests of the sources and of the views over a single source need no table, and run during the build.
+    early = [check for check in CHECKS if all(map(_needs_no_table, check.inputs))]
+    _, early_report = run_together(spark, build, lambda: materialize(run_checks(early, warehouse)))
+    return early_report.unionByName(run_checks([check for check in CHECKS if check not in early], warehouse))
+
+
+def _needs_no_table(name: str) -> bool:
+    models = [MODELS[step] for step in {name, *upstream(name)} if step in MODELS]
+    return all(not model.is_stored and len(model.inputs) == 1 for model in models)
 
 
 def table_summary(snapshot: Snapshot) -> DataFrame:
@@ -46,14 +94,14 @@ def table_summary(snapshot: Snapshot) -> DataFrame:
     def measure(model: Model) -> DataFrame:
         rows = snapshot.read(model.table)
         has_revenue = "post_refund_revenue" in rows.columns
-        revenue = sum_money("post_refund_revenue", REPORT_AMOUNT) if has_revenue else F.lit(None)
+        revenue = sum_money("post_refund_revenue", REPORT_AMOUNT) if has_revenue else f"cast(null as {REPORT_AMOUNT})"
         return rows.agg(
             *named(
-                model=F.lit(model.name),
-                layer=F.lit(model.layer),
-                row_count=F.count("*"),
-                distinct_keys=F.count_distinct(model.key),
-                revenue=revenue.cast(REPORT_AMOUNT),
+                model=f"'{model.name}'",
+                layer=f"'{model.layer}'",
+                row_count="count(*)",
+                distinct_keys=f"count(distinct {model.key})",
+                revenue=revenue,
             )
         )
 

@@ -1,18 +1,20 @@
 """Rules that span columns or tables, as queries for the rows that break them."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallyhouse.features.cutoffs import CUTOFF
 from tallyhouse.features.snapshots import AUDIT_DATES, FEATURES
 from tallyhouse.functions.money import CENT, MART_AMOUNT, ORDER_AMOUNT, or_zero, sum_money
 from tallyhouse.models.core import AMOUNTS, with_product
-from tallyhouse.models.staging import is_sale
-from tallyhouse.operators.frames import named
+from tallyhouse.models.staging import IS_SALE
+from tallyhouse.operators.frames import named, with_columns
 
 RATE_FEATURES = tuple(name for name in FEATURES if "rate" in name.split("_"))
 END_DATES = ("observation_end_date", "dataset_observation_end_date")
 
+_USES_THE_FUTURE = f"greatest({', '.join(AUDIT_DATES)}) > {CUTOFF}"
+_SPARE_DAYS = "datediff(dataset_observation_end_date, observation_end_date)"
+
 
 def _more_than_a_cent_apart(left: str, right: str) -> str:
     return f"abs({left} - {right}) > {CENT}"
@@ -22,34 +24,30 @@ def order_balances(
     orders: DataFrame, order_items: DataFrame, products: DataFrame, order_payments: DataFrame
 ) -> DataFrame:
     """What each order fact charged and collected, without the returns and costs of the full fact."""
-    charged = sum_money(F.expr("quantity * unit_price - discount_amount"), ORDER_AMOUNT).alias("net_sales")
-    return (
-        orders.join(with_product(order_items, products).groupBy("order_id").agg(charged), "order_id")
-        .join(order_payments, "order_id", "left")
-        .withColumn("successful_paid_amount", or_zero("successful_paid_amount"))
-    )
+    charged = named(net_sales=sum_money("quantity * unit_price - discount_amount", ORDER_AMOUNT))
+    charges = with_product(order_items, products).groupBy("order_id").agg(*charged)
+    balances = orders.join(charges, "order_id").join(order_payments, "order_id", "left")
+    return with_columns(balances, successful_paid_amount=or_zero("successful_paid_amount"))
 
 
 def unreconciled_payments(orders: DataFrame) -> DataFrame:
     """Sales that did not collect their net amount. Refunds come later and play no part."""
-    differs = F.expr(_more_than_a_cent_apart("net_sales", "successful_paid_amount"))
-    return orders.where(is_sale() & differs).select("order_id", "order_status", "net_sales", "successful_paid_amount")
+    differing = orders.where(IS_SALE).where(_more_than_a_cent_apart("net_sales", "successful_paid_amount"))
+    return differing.select("order_id", "order_status", "net_sales", "successful_paid_amount")
 
 
 def excess_returns(item_returns: DataFrame, order_items: DataFrame) -> DataFrame:
     """Lines of which more units came back, over all their return events, than were bought."""
-    bought = order_items.select("order_item_id", F.col("quantity").alias("purchased_quantity"))
+    bought = order_items.selectExpr("order_item_id", "quantity as purchased_quantity")
     returned = item_returns.select("order_item_id", "returned_quantity")
     return bought.join(returned, "order_item_id").where("returned_quantity > purchased_quantity")
 
 
 def unreconciled_orders(order_facts: DataFrame, line_facts: DataFrame) -> DataFrame:
     """Order facts with an amount that is not the sum of their line facts, which is given as `line_<amount>`."""
-    line_totals = line_facts.groupBy("order_id").agg(
-        *(sum_money(amount, MART_AMOUNT).alias(f"line_{amount}") for amount in AMOUNTS)
-    )
-    differs = " or ".join(_more_than_a_cent_apart(amount, f"line_{amount}") for amount in AMOUNTS)
-    return order_facts.select("order_id", *AMOUNTS).join(line_totals, "order_id").where(differs)
+    sums = named(**{f"line_{amount}": sum_money(amount, MART_AMOUNT) for amount in AMOUNTS})
+    both = order_facts.select("order_id", *AMOUNTS).join(line_facts.groupBy("order_id").agg(*sums), "order_id")
+    return both.where(" or ".join(_more_than_a_cent_apart(amount, f"line_{amount}") for amount in AMOUNTS))
 
 
 def unreconciled_amounts(order_facts: DataFrame, line_facts: DataFrame) -> DataFrame:
@@ -64,39 +62,28 @@ def unreconciled_amounts(order_facts: DataFrame, line_facts: DataFrame) -> DataF
 
 def impossible_rates(features: DataFrame) -> DataFrame:
     """Feature rows with a rate below 0 or above 1."""
-    is_outside = (F.least(*RATE_FEATURES) < 0) | (F.greatest(*RATE_FEATURES) > 1)
-    return features.where(is_outside).select("customer_id", CUTOFF, *RATE_FEATURES)
-
-
-def _uses_the_future() -> Column:
-    return F.greatest(*AUDIT_DATES) > F.col(CUTOFF)
-
-
-def _has_open_label_period() -> Column:
-    return F.col("observation_end_date") > F.col("dataset_observation_end_date")
-
-
-def _outcome(fails: Column) -> list[Column]:
-    return named(rows_checked=F.count("*"), rows_failing=F.count_if(fails))
+    rates = ", ".join(RATE_FEATURES)
+    return features.where(f"least({rates}) < 0 or greatest({rates}) > 1").select("customer_id", CUTOFF, *RATE_FEATURES)
 
 
 def future_events(features: DataFrame) -> DataFrame:
     """Feature rows that used an order, return or payment known only after their cutoff."""
-    return features.where(_uses_the_future()).select("customer_id", CUTOFF, *AUDIT_DATES)
+    return features.where(_USES_THE_FUTURE).select("customer_id", CUTOFF, *AUDIT_DATES)
 
 
 def future_events_by_cutoff(features: DataFrame) -> DataFrame:
     """Per cutoff, how many rows `future_events` finds, with the latest dates that any row used."""
-    latest = (F.max(name).alias(name) for name in AUDIT_DATES)
-    return features.groupBy(CUTOFF).agg(*_outcome(_uses_the_future()), *latest)
+    latest = {name: f"max({name})" for name in AUDIT_DATES}
+    evidence = named(rows_checked="count(*)", rows_failing=f"count_if({_USES_THE_FUTURE})", **latest)
+    return features.groupBy(CUTOFF).agg(*evidence)
 
 
 def open_label_periods(dataset: DataFrame) -> DataFrame:
     """Training rows whose label period reaches past the data, so that a 0 may only mean "not yet"."""
-    return dataset.where(_has_open_label_period()).select("customer_id", CUTOFF, *END_DATES)
+    return dataset.where(f"{_SPARE_DAYS} < 0").select("customer_id", CUTOFF, *END_DATES)
 
 
 def label_periods_by_cutoff(dataset: DataFrame) -> DataFrame:
     """Per cutoff, how many rows `open_label_periods` finds, with the days that the data has to spare."""
-    spare_days = F.datediff("dataset_observation_end_date", "observation_end_date").alias("spare_days")
-    return dataset.groupBy(CUTOFF, *END_DATES, spare_days).agg(*_outcome(_has_open_label_period()))
+    evidence = named(spare_days=_SPARE_DAYS, rows_checked="count(*)", rows_failing=f"count_if({_SPARE_DAYS} < 0)")
+    return dataset.groupBy(CUTOFF, *END_DATES).agg(*evidence)

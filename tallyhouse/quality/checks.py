@@ -1,21 +1,12 @@
-"""Kinds of data tests, and a way to run any number of them with one scan per table.
+"""The kinds of data tests. Each says what is to be counted as a failure; `tally` does the counting."""
 
-Run on its own, each test would read its table again. Here a test only says which values it wants to have
-counted. All tests share one tally by test and value, from which their failures follow: values seen twice,
-values outside a list, keys that no parent row vouches for. The tally is summed before it is shuffled and
-involves no join, so a hot key costs nothing.
-"""
-
-from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Literal, NamedTuple
+from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql import DataFrame
 
-from tallyhouse.operators.frames import small_table, union_all
+from tallyhouse.functions.text import one_of
 
 
 @dataclass(frozen=True)
@@ -25,8 +16,8 @@ class Check:
     model: str
     column: str | None
     test: str
-    suspect: str = "true"
-    counts: Literal["rows", "values", "repeats"] = "rows"
+    counts: Literal["rows", "values", "repeats", "orphans"] = "rows"
+    suspect: str | None = None
     parent: tuple[str, str] | None = None
     query: Callable[..., DataFrame] | None = None
     other_inputs: tuple[str, ...] = ()
@@ -42,120 +33,30 @@ class Check:
 
 def not_null(model: str, column: str) -> Check:
     """Counts the rows without a value. Every other kind of test lets nulls pass."""
-    return Check(model, column, "not_null", f"{column} is null")
+    return Check(model, column, "not_null", suspect=f"{column} is null")
 
 
 def non_negative(model: str, column: str) -> Check:
     """Counts the rows below zero."""
-    return Check(model, column, "non_negative", f"{column} < 0")
+    return Check(model, column, "non_negative", suspect=f"{column} < 0")
 
 
 def unique(model: str, column: str) -> Check:
     """Counts the values that occur more than once."""
-    return Check(model, column, "unique", f"{column} is not null", counts="repeats")
+    return Check(model, column, "unique", "repeats")
 
 
-def accepted_values(model: str, column: str, values: Sequence[str | int]) -> Check:
+def accepted_values(model: str, column: str, values: tuple[str | int, ...]) -> Check:
     """Counts the different values outside the list."""
-    listed = ", ".join(map(repr, values))
-    return Check(model, column, "accepted_values", f"{column} not in ({listed})", counts="values")
+    return Check(model, column, "accepted_values", "values", suspect=f"not {one_of(column, values)}")
 
 
 def relationships(model: str, column: str, parent: str, parent_column: str | None = None) -> Check:
     """Counts the rows whose value is in no row of `parent`."""
     target = (parent, parent_column or column)
-    return Check(model, column, "relationships", f"{column} is not null", parent=target, other_inputs=(parent,))
+    return Check(model, column, "relationships", "orphans", parent=target, other_inputs=(parent,))
 
 
 def business_rule(test: str, query: Callable[..., DataFrame], model: str, *other_inputs: str) -> Check:
     """Counts the rows that `query` finds in the given relations."""
     return Check(model, None, test, query=query, other_inputs=other_inputs)
-
-
-def run_checks(checks: Sequence[Check], relations: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per check, passing ones too, with its number of `failures` and its `status`."""
-    one_per_check = (
-        _tally(checks, relations)
-        .groupBy("check_no")
-        .agg(
-            F.expr("sum(occurrences) filter (where not has_parent) as bad_rows"),
-            F.expr("count(*) as bad_values"),
-            F.expr("count_if(occurrences > 1) as repeats"),
-        )
-    )
-    failures = "case counts when 'rows' then bad_rows when 'values' then bad_values else repeats end"
-    return (
-        _descriptions(one_per_check.sparkSession, checks)
-        .join(F.broadcast(one_per_check), "check_no", "left")
-        .selectExpr("model", "column_name", "test_name", f"coalesce({failures}, 0) as failures")
-        .withColumn("status", F.expr("if(failures = 0, 'pass', 'fail')"))
-    )
-
-
-def failing_values(checks: Sequence[Check], relations: Mapping[str, DataFrame]) -> DataFrame:
-    """The values behind the failures of `unique`, `accepted_values` and `relationships` checks."""
-    values = _tally(checks, relations)
-    return (
-        values.join(F.broadcast(_descriptions(values.sparkSession, checks)), "check_no")
-        .where("not has_parent and (counts != 'repeats' or occurrences > 1)")
-        .select("model", "column_name", "test_name", "value", "occurrences")
-    )
-
-
-def _descriptions(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
-    rows = [(number, check.model, check.column, check.test, check.counts) for number, check in enumerate(checks)]
-    return small_table(spark, rows, "check_no int, model string, column_name string, test_name string, counts string")
-
-
-class _Probe(NamedTuple):
-    """What one relation contributes to the tally of one check."""
-
-    check_no: int
-    suspect: str
-    column: str | None = None
-    is_parent: bool = False
-
-
-def _tally(checks: Sequence[Check], relations: Mapping[str, DataFrame]) -> DataFrame:
-    """Per check, by its position `check_no`, and per suspect `value`: its `occurrences` and `has_parent`."""
-    probes, sightings = defaultdict(list), []
-    for number, check in enumerate(checks):
-        if check.query:
-            found = check.query(*(relations[name] for name in check.inputs))
-            sightings.append(_sightings(found, [_Probe(number, "true")]))
-            continue
-        by_value = check.parent or check.counts != "rows"
-        probes[check.model].append(_Probe(number, check.suspect, check.column if by_value else None))
-        if check.parent:
-            parent, parent_column = check.parent
-            probes[parent].append(_Probe(number, "true", parent_column, is_parent=True))
-    sightings += [_sightings(relations[name], wanted) for name, wanted in probes.items()]
-    return (
-        union_all(sightings)
-        .groupBy("check_no", "number", "text")
-        .agg(F.expr("count_if(not is_parent) as occurrences"), F.expr("bool_or(is_parent) as has_parent"))
-        .selectExpr("check_no", "coalesce(text, string(number)) as value", "occurrences", "has_parent")
-    )
-
-
-def _sightings(rows: DataFrame, probes: Sequence[_Probe]) -> DataFrame:
-    """One row per input row and probe that suspects it. Ids stay numbers, which are cheaper to group by."""
-    numeric = {field.name for field in rows.schema if isinstance(field.dataType, IntegralType)}
-
-    def per_probe(name: str, sql_type: str, values: Sequence[object]) -> str:
-        cases = " ".join(
-            f"when {place} then {sql_type}({value})" for place, value in enumerate(values) if value is not None
-        )
-        return f"case _probe {cases} end as {name}" if cases else f"{sql_type}(null) as {name}"
-
-    hits = ", ".join(f"if({probe.suspect}, {place}, null)" for place, probe in enumerate(probes))
-    return (
-        rows.selectExpr("*", f"explode(array({hits})) as _probe")
-        .where("_probe is not null")
-        .selectExpr(
-            per_probe("check_no", "int", [probe.check_no for probe in probes]),
-            per_probe("number", "bigint", [probe.column if probe.column in numeric else None for probe in probes]),
-            per_probe("text", "string", [None if probe.column in numeric else probe.column for probe in probes]),
-            per_probe("is_parent", "boolean", [probe.is_parent for probe in probes]),
-        )
-    )

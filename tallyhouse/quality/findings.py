@@ -9,6 +9,7 @@ from tallyhouse.loading.screening import Screening, faulty_value
 from tallyhouse.models import staging
 from tallyhouse.operators.frames import union_all
 from tallyhouse.quality import checks
+from tallyhouse.quality.tally import failing_values
 from tallyhouse.sources.schema import COUNT, CUSTOMERS, MONEY, PRODUCTS, TABLES, Sources, SourceTable, non_negative
 
 
@@ -19,7 +20,7 @@ def repeated_values(export: Sources, feeds: Sources) -> DataFrame:
     relations[PRODUCTS.raw_name] = staging.products(export[PRODUCTS])
     tests = [checks.unique(table.feed_name, table.key) for table in TABLES]
     tests += [checks.unique(table.raw_name, table.unique) for table in TABLES if table.unique]
-    return checks.failing_values(tests, relations).selectExpr(
+    return failing_values(tests, relations).selectExpr(
         "model as table_name", "column_name", "value as repeated_value", "occurrences"
     )
 
@@ -28,7 +29,7 @@ def unknown_codes(export: Sources) -> DataFrame:
     """The values outside their column's code list, exactly as they are stored."""
     coded = [table for table in TABLES if table.codes]
     tests = [checks.accepted_values(table.raw_name, *listed) for table in coded for listed in table.codes.items()]
-    return checks.failing_values(tests, {table.raw_name: export[table] for table in coded}).selectExpr(
+    return failing_values(tests, {table.raw_name: export[table] for table in coded}).selectExpr(
         "model as table_name", "column_name", "value as bad_value", "occurrences"
     )
 

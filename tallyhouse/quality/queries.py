@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.features.cutoffs import CUTOFF
 from tallyhouse.features.snapshots import AUDIT_DATES
 from tallyhouse.incremental.queries import run_increment
-from tallyhouse.models.graph import MODELS, SOURCE_TABLES, STORED_MODELS, Model, Warehouse, in_waves
+from tallyhouse.models.graph import SOURCE_TABLES, STORED_MODELS, Warehouse
+from tallyhouse.plans.warehouse import dry_run
 from tallyhouse.quality import business, findings
-from tallyhouse.quality.checks import run_checks
-from tallyhouse.quality.suite import CHECKS, TEST_REPORT, checks_of
-from tallyhouse.session import run_for_each
+from tallyhouse.quality.suite import TEST_REPORT, checks_of
+from tallyhouse.quality.tally import run_checks
 from tallyhouse.sources.readers import Export, Feeds
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.store import TableStore
@@ -66,15 +66,7 @@ def dq_core_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def dq_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Failures and status of all 173 tests. Only the report is published, not the models."""
-    warehouse = Warehouse.of_export(spark, data_dir)
-    often_read = ("fct_order_items", "fct_orders", "ml_prediction_cutoffs", "ml_customer_features")
-
-    def keep(model: Model) -> None:
-        warehouse.use_stored(model.name, materialize(warehouse[model.name]))
-
-    for wave in in_waves(MODELS[name] for name in often_read):
-        run_for_each(spark, wave, keep)
-    return TableStore(spark, output_dir).replace(TEST_REPORT, run_checks(CHECKS, warehouse))
+    return TableStore(spark, output_dir).replace(TEST_REPORT, dry_run(spark, Export(spark, data_dir)))
 
 
 def dq_paid_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

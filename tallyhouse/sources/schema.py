@@ -23,6 +23,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from tallyhouse.functions.text import one_of
+
 ID, COUNT, TEXT, MONEY, INSTANT = LongType(), IntegerType(), StringType(), DecimalType(12, 2), TimestampType()
 
 # The codes that the shop's systems may send.
@@ -50,7 +52,7 @@ class Rule(NamedTuple):
 
 
 def code_list(column: str, codes: tuple[str, ...]) -> Rule:
-    return Rule("code_list", column, f"{column} in ({', '.join(map(repr, codes))})")
+    return Rule("code_list", column, one_of(column, codes))
 
 
 def positive(column: str) -> Rule:
@@ -75,6 +77,10 @@ class Freshness(NamedTuple):
 MASTER_DATA = Freshness(warn_after=timedelta(days=7), fail_after=timedelta(days=14))
 TRANSACTIONS = Freshness(warn_after=timedelta(hours=12), fail_after=timedelta(hours=24))
 
+# How far out of order changes are expected to arrive. Incremental runs look back this far; older changes wait
+# for a full refresh.
+LOOKBACK = timedelta(days=3)
+
 
 @dataclass(frozen=True, eq=False, repr=False)
 class SourceTable:
@@ -146,9 +152,7 @@ PRODUCTS = SourceTable(
 )
 ORDERS = SourceTable(
     "orders",
-    dict(
-        order_id=ID, customer_id=ID, order_status=TEXT, sales_channel=TEXT, currency=TEXT, ordered_at=INSTANT
-    ),
+    dict(order_id=ID, customer_id=ID, order_status=TEXT, sales_channel=TEXT, currency=TEXT, ordered_at=INSTANT),
     TRANSACTIONS,
     codes=dict(order_status=ORDER_STATUSES, sales_channel=SALES_CHANNELS, currency=CURRENCIES),
     parents=(CUSTOMERS,),

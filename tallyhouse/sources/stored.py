@@ -1,6 +1,6 @@
 """The source tables as a store holds them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from tallyhouse.session import run_for_each
 from tallyhouse.sources.readers import Export
@@ -16,9 +16,10 @@ def stored_sources(snapshot: Snapshot, tables: Iterable[SourceTable] = TABLES) -
     return {table: snapshot.read(stored_name(table)) for table in tables}
 
 
-def settled_sources(transaction: Transaction) -> Sources:
-    """All stored source tables, made ready to be read many times."""
-    return run_for_each(transaction.spark, TABLES, lambda table: transaction.settle(stored_name(table)))
+def compacted_sources(transaction: Transaction, tables: Sequence[SourceTable] = TABLES) -> Sources:
+    """The stored source tables, made ready to be read many times."""
+    run_for_each(transaction.spark, map(stored_name, tables), transaction.compact)
+    return stored_sources(transaction, tables)
 
 
 def start_from(transaction: Transaction, export: Export, tables: Iterable[SourceTable] = TABLES) -> None:

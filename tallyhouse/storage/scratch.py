@@ -13,11 +13,11 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The library's place under `spark.checkpoint.dir`. Only a local session may leave that unset."""
+    """The library's place under `spark.checkpoint.dir`. Only a one-machine session may leave that unset."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
         root = context.getCheckpointDir()

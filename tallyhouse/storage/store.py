@@ -1,9 +1,10 @@
 """Parquet tables that are published together or not at all.
 
-Plain Parquet has no transactions, so every write goes to a new folder, and a small numbered manifest says
-which folders make up each table. Adding the next manifest is the one step that readers can see: a job that
-stops before it has changed nothing, and no published file is ever overwritten or removed. The manifest also
-holds the jobs' progress marks, so that data and progress cannot disagree. A store has one writer at a time.
+Spark's overwrite removes a table before its replacement is complete, and covers one table only. So every
+write here goes to a new folder, and a small numbered manifest says which folders make up each table. Adding
+the next manifest is the one step that readers can see: a job that stops before it has changed nothing, and
+no published file is ever overwritten or removed. The manifest also holds the jobs' progress marks, so that
+data and progress cannot disagree. A store has one writer at a time.
 """
 
 import json
@@ -13,20 +14,22 @@ from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
+from tallyhouse.operators.frames import small_table, with_columns
 from tallyhouse.operators.merge import latest_per_key, require_same_columns
 from tallyhouse.storage.files import Location, join_path
 from tallyhouse.storage.scratch import new_output_folder
 
-# An upsert writes only its own rows, as a patch that reads lay over the table. The table is rewritten once
-# its patches are this many, or once they hold this share of its bytes and more than a trivial amount.
-MAX_PATCHES = 16
-MAX_PATCH_SHARE = 0.5
-TRIVIAL_PATCH_BYTES = 32 * 1024**2
+# Upserted rows are kept beside a table, so that a small batch does not rewrite a large table. They are merged
+# into it once they pass this share of its bytes, unless they are so few that reading them costs nothing.
+MAX_CHANGED_SHARE = 0.2
+NEGLIGIBLE_BYTES = 32 * 1024**2
+# A table that is appended to is rewritten as one folder when it has this many.
+MAX_FOLDERS = 256
 
-_PATCH_FIELDS = (StructField("_version", LongType()), StructField("_present", BooleanType()))
+# Changed rows say whether they came with the latest upsert, and whether they exist or stand for a deletion.
+_CHANGE_FLAGS = (StructField("_is_new", BooleanType()), StructField("_exists", BooleanType()))
 
 
 @dataclass
@@ -34,7 +37,7 @@ class _Table:
     schema: dict
     folders: list[str]
     key: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
+    changes: str | None = None
 
 
 class Snapshot:
@@ -54,42 +57,57 @@ class Snapshot:
         return iter(sorted(self._tables))
 
     def schema(self, name: str) -> StructType:
-        if name not in self:
-            raise LookupError(f"{self.root} holds no table {name}.")
-        return StructType.fromJson(self._tables[name].schema)
+        return StructType.fromJson(self._table(name).schema)
 
     def folders(self, name: str) -> list[str]:
         """The folders that the table needs; a retention policy must spare them."""
-        return [*self._tables[name].folders, *self._tables[name].patches]
+        table = self._table(name)
+        return [*table.folders, table.changes] if table.changes else list(table.folders)
 
     def read(self, name: str) -> DataFrame:
-        schema = self.schema(name)
-        table = self._tables[name]
-        rows = self.spark.read.schema(schema).parquet(*table.folders)
-        if not table.patches:
+        table, schema = self._table(name), self.schema(name)
+        rows = self._read(schema, *table.folders)
+        if not table.changes:
             return rows
-        patched = self._read_patches(schema, table.patches)
-        untouched = rows.join(patched.select(*table.key), table.key, "left_anti")
-        if len(table.patches) > 1:
-            patched = latest_per_key(patched, table.key, "_version")
-        return patched.where("_present").select(*schema.names).unionByName(untouched)
+        changes = self._read_changes(name)
+        untouched = rows.join(changes.select(*table.key), table.key, "left_anti")
+        return changes.where("_exists").selectExpr(*schema.names).unionByName(untouched)
+
+    def _table(self, name: str) -> _Table:
+        if name not in self:
+            raise LookupError(f"{self.root} holds no table {name}.")
+        return self._tables[name]
 
-    def _read_patches(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(StructType([*schema, *_PATCH_FIELDS])).parquet(*folders)
+    def _read(self, schema: StructType, *folders: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders) if folders else small_table(self.spark, [], schema)
+
+    def _read_changes(self, name: str) -> DataFrame:
+        return self._read(StructType([*self.schema(name), *_CHANGE_FLAGS]), self._table(name).changes)
 
 
 class Transaction(Snapshot):
     """The next version of a store. It reads its own writes; different tables may be written at once."""
 
+    def create(self, name: str, schema: StructType) -> None:
+        """Start an empty table, unless there is one of that name."""
+        self._tables.setdefault(name, _Table(schema.jsonValue(), []))
+
+    def attach(self, name: str, path: str, schema: StructType) -> None:
+        """Make existing Parquet the whole table without copying it. Its files must stay as they are."""
+        self._tables[name] = _Table(schema.jsonValue(), [Location(self.spark, path).absolute()])
+
+    def forget(self, name: str) -> None:
+        """Leave a table out of this version, if it is there. Its files stay for readers of earlier ones."""
+        self._tables.pop(name, None)
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and give them as written."""
-        self.attach(name, self._write(name, rows), rows.schema)
+        self._tables[name] = _Table(rows.schema.jsonValue(), [self._write(name, rows)])
         return self.read(name)
 
     def replace_split(self, name: str, aside_name: str, rows: DataFrame, reason: str) -> DataFrame:
         """Replace two tables in one pass: rows with a value in column `reason` go to the second."""
-        folder = self._new_folder(name)
-        rows.withColumn("aside", F.col(reason).isNotNull()).write.partitionBy("aside").parquet(folder)
+        folder = self._write(name, rows.selectExpr("*", f"{reason} is not null as aside"), partition_by="aside")
         kept, aside = join_path(folder, "aside=false"), join_path(folder, "aside=true")
         for part in (kept, aside):
             Location(self.spark, part).make_folder()
@@ -97,83 +115,71 @@ class Transaction(Snapshot):
         self.attach(aside_name, aside, rows.schema)
         return self.read(name)
 
-    def attach(self, name: str, path: str, schema: StructType) -> None:
-        """Make existing Parquet the whole table without copying it. Its files must stay as they are."""
-        self._tables[name] = _Table(schema.jsonValue(), [path])
-
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to the table, which is created if need be, and give them as written."""
-        if name not in self:
-            return self.replace(name, rows)
-        require_same_columns(name, self.schema(name), rows.schema)
+        table = self._accepting(name, rows)
         folder = self._write(name, rows)
-        self._tables[name].folders.append(folder)
-        return self.spark.read.schema(self.schema(name)).parquet(folder)
+        table.folders.append(folder)
+        if len(table.folders) >= MAX_FOLDERS:
+            self.replace(name, self.read(name))
+        return self._read(self.schema(name), folder)
 
-    def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], scope: DataFrame | None = None
-    ) -> DataFrame:
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], scope: DataFrame | None = None) -> DataFrame:
         """Overwrite or insert `rows`, which hold each key once, and give them as written.
 
         `scope` lists, once each, the keys that `rows` were recomputed for; those without a row are deleted.
-        Nothing is written if the columns differ from the stored ones.
         """
-        if name not in self:
+        table = self._accepting(name, rows)
+        if not table.folders:
             return self.replace(name, rows)
-        schema, table = self.schema(name), self._tables[name]
-        require_same_columns(name, schema, rows.schema)
-        if table.patches and table.key != list(key):
+        if table.changes and table.key != list(key):
             raise ValueError(f"{name} is merged by {table.key}, not by {list(key)}.")
 
-        patch = rows.withColumn("_present", F.lit(True))
+        changes = rows.selectExpr("*", "true as _exists")
         if scope is not None:
-            patch = scope.join(patch, list(key), "left").fillna({"_present": False})
-        position = F.lit(len(table.patches)).cast("bigint")
-        folder = self._write(name, patch.withColumn("_version", position))
-        table.key = list(key)
-        table.patches.append(folder)
-        if self._is_overgrown(table):
+            changes = scope.join(changes, list(key), "left")
+        changes = changes.selectExpr("*", "true as _is_new")
+        if table.changes:
+            earlier = with_columns(self._read_changes(name), _is_new="false")
+            changes = latest_per_key(earlier.unionByName(changes), key, "_is_new")
+        table.key, table.changes = list(key), self._write(name, changes)
+
+        written = self._read_changes(name).where("_is_new and _exists").selectExpr(*self.schema(name).names)
+        self.compact(name, MAX_CHANGED_SHARE)
+        return written
+
+    def compact(self, name: str, above_share: float = 0.0) -> None:
+        """Merge a table's upserted rows into it. That pays before a job that reads the table many times."""
+        table = self._table(name)
+        changed_bytes = self._bytes(table.changes) if table.changes else 0
+        if changed_bytes > NEGLIGIBLE_BYTES and changed_bytes > above_share * self._bytes(*table.folders):
             self.replace(name, self.read(name))
-        return self._read_patches(schema, [folder]).where("_present").select(*schema.names)
 
-    def settle(self, name: str) -> DataFrame:
-        """Read a table for many uses, first merging in patches so large that each use would pay a shuffle."""
-        if name in self and self._bytes(self._tables[name].patches) > TRIVIAL_PATCH_BYTES:
-            return self.replace(name, self.read(name))
-        return self.read(name)
-
-    def forget(self, name: str) -> None:
-        """Leave a table out of this version, if it is there. Its files stay for readers of earlier ones."""
-        self._tables.pop(name, None)
+    def manifest(self) -> dict:
+        tables = {name: asdict(table) for name, table in self._tables.items()}
+        return {"version": self.version + 1, "marks": self.marks, "tables": tables}
 
-    def _is_overgrown(self, table: _Table) -> bool:
-        patch_bytes = self._bytes(table.patches)
-        return len(table.patches) >= MAX_PATCHES or (
-            patch_bytes > TRIVIAL_PATCH_BYTES and patch_bytes > MAX_PATCH_SHARE * self._bytes(table.folders)
-        )
+    def _accepting(self, name: str, rows: DataFrame) -> _Table:
+        """The table that `rows` are to go into. Raises SchemaChangeError if it has other columns."""
+        self.create(name, rows.schema)
+        require_same_columns(name, self.schema(name), rows.schema)
+        return self._tables[name]
 
-    def _bytes(self, folders: Sequence[str]) -> int:
+    def _bytes(self, *folders: str) -> int:
         return sum(Location(self.spark, folder).size() for folder in folders)
 
-    def _new_folder(self, name: str) -> str:
-        return join_path(self.root, *name.split("."), f"v{self.version + 1}-{uuid4().hex[:12]}")
-
-    def _write(self, name: str, rows: DataFrame) -> str:
-        folder = self._new_folder(name)
-        rows.write.parquet(folder)
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
+        folder = join_path(self.root, *name.split("."), f"v{self.version + 1}-{uuid4().hex[:12]}")
+        rows.write.parquet(folder, partitionBy=partition_by)
         return folder
 
-    def manifest(self) -> dict:
-        tables = {name: asdict(table) for name, table in self._tables.items()}
-        return {"version": self.version + 1, "marks": self.marks, "tables": tables}
-
 
 class TableStore:
     """Published tables under `root`; by default a new folder under `spark.checkpoint.dir`."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = str(root) if root else new_output_folder(spark)
+        self.root = Location(spark, str(root or new_output_folder(spark))).absolute()
         self._manifests = join_path(self.root, "_manifests")
 
     def snapshot(self) -> Snapshot:

@@ -14,7 +14,7 @@ from tallyhouse.functions.money import REPORT_AMOUNT, or_zero, sum_money
 from tallyhouse.models import core, marts, staging
 from tallyhouse.models.graph import Warehouse
 from tallyhouse.models.marts import DAY_AND_CHANNEL
-from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.frames import named, small_table, union_all, with_columns
 from tallyhouse.session import run_together
 from tallyhouse.sources.changes import deliveries
 from tallyhouse.sources.schema import ORDER_ITEMS, PAYMENTS, PRODUCTS, RETURNS, Sources
@@ -35,12 +35,23 @@ ACCEPTED = "accepted"
 _OUTCOMES = {"code_list": "bad_code", "non_negative": "negative_amount"}
 
 
+def _create(store: TableStore, tables: dict[str, DataFrame]) -> None:
+    """Start a job's tables with the columns of the given frames, so that they can be read before any row arrives."""
+    with store.transaction() as transaction:
+        for name, rows in tables.items():
+            transaction.create(name, rows.schema)
+
+
 def _add_to_totals(transaction: Transaction, name: str, increments: DataFrame, key: list[str]) -> None:
     """Add to a table of counts and sums whose size is set by the calendar or the batches, not by the rows."""
-    if name in transaction:
-        sums = (F.sum(column).cast(kind).alias(column) for column, kind in increments.drop(*key).dtypes)
-        increments = transaction.read(name).unionByName(increments).groupBy(*key).agg(*sums)
-    transaction.replace(name, increments)
+    sums = {column: f"cast(sum({column}) as {kind})" for column, kind in increments.drop(*key).dtypes}
+    transaction.replace(name, transaction.read(name).unionByName(increments).groupBy(*key).agg(*named(**sums)))
+
+
+def _unseen(rows: DataFrame, seen: DataFrame, along: str) -> DataFrame:
+    """The rows that match none of `seen`. Only the files that overlap their range of `along` are read for that."""
+    low, high = rows.selectExpr(f"min({along})", f"max({along})").first()
+    return rows.join(seen.where(F.col(along).between(low, high)), seen.columns, "left_anti").select(*rows.columns)
 
 
 def follow_returns(store: TableStore, returns: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -50,6 +61,7 @@ def follow_returns(store: TableStore, returns: DataFrame, interval: str | None =
         transaction.upsert(RETURN_TOTALS, changed_totals, ["order_item_id"])
 
     totals = core.returns_by_order_item(staging.returns(returns))
+    _create(store, {RETURN_TOTALS: totals})
     return start_stream(store, RETURN_TOTALS, totals, apply, interval)
 
 
@@ -61,24 +73,23 @@ def follow_payment_matches(
     A stream-stream join would keep every payment. Aggregating both streams by order keeps only the header
     and the earliest payment so far, however many attempts an order has.
     """
-    header = F.struct("customer_id", known_at("ordered_at").alias("known_at"))
-    payment = F.struct(known_at("attempted_at").alias("confirmed_at"), "payment_id")
-    sales = staging.orders(orders).where(staging.is_sale()).select("order_id", header.alias("header"))
-    receipts = staging.payments(payments).where(staging.has_succeeded()).select("order_id", payment.alias("payment"))
-    halves = union_all([sales, receipts]).groupBy("order_id")
+    header = f"struct(customer_id, {known_at('ordered_at')} as known_at) as header"
+    payment = f"struct({known_at('attempted_at')} as confirmed_at, payment_id) as payment"
+    sales = staging.orders(orders).where(staging.IS_SALE).selectExpr("order_id", header)
+    receipts = staging.payments(payments).where(staging.HAS_SUCCEEDED).selectExpr("order_id", payment)
+    halves = union_all([sales, receipts]).groupBy("order_id").agg(*named(header="min(header)", payment="min(payment)"))
+
+    def matches(rows: DataFrame) -> DataFrame:
+        return rows.dropna().selectExpr(
+            *("order_id", "header.customer_id", "payment.payment_id", "payment.confirmed_at"),
+            f"{utc_date('greatest(header.known_at, payment.confirmed_at)')} as qualifies_from",
+        )
 
     def apply(transaction: Transaction, changed: DataFrame) -> None:
-        matches = changed.dropna().select(
-            "order_id",
-            "header.customer_id",
-            "payment.payment_id",
-            "payment.confirmed_at",
-            utc_date(F.greatest("header.known_at", "payment.confirmed_at")).alias("qualifies_from"),
-        )
-        transaction.upsert(PAYMENT_MATCHES, matches, ["order_id"])
+        transaction.upsert(PAYMENT_MATCHES, matches(changed), ["order_id"])
 
-    earliest = halves.agg(F.min("header").alias("header"), F.min("payment").alias("payment"))
-    return start_stream(store, PAYMENT_MATCHES, earliest, apply, interval)
+    _create(store, {PAYMENT_MATCHES: matches(halves)})
+    return start_stream(store, PAYMENT_MATCHES, halves, apply, interval)
 
 
 def follow_daily_sales(
@@ -90,50 +101,50 @@ def follow_daily_sales(
     a micro-batch adds only those that are new.
     """
 
-    def apply(transaction: Transaction, batch: DataFrame) -> None:
-        sales = staging.orders(batch).where(staging.is_sale())
+    def with_totals(batch: DataFrame) -> DataFrame:
+        sales = staging.orders(batch).where(staging.IS_SALE)
         own_lines = core.with_order(at_rest[ORDER_ITEMS], sales)
         warehouse = Warehouse({ORDER_ITEMS: own_lines, PRODUCTS: at_rest[PRODUCTS], RETURNS: at_rest[RETURNS]})
-        with materialized(core.orders_with_totals(sales, warehouse["fct_order_items"])) as facts:
-            buyers = marts.dated_sales(facts).select(*DAY_AND_CHANNEL, "customer_id").distinct()
-            if DAILY_BUYERS in transaction:
-                buyers = buyers.join(transaction.read(DAILY_BUYERS), buyers.columns, "left_anti")
-            newcomers = transaction.append(DAILY_BUYERS, buyers).groupBy(*DAY_AND_CHANNEL).count()
-
-            days = marts.daily_sales(facts)
-            increments = (
-                days.join(newcomers, list(DAY_AND_CHANNEL), "left")
-                .withColumn("unique_customers", or_zero("count").cast("int"))
-                .select(*days.columns)
-            )
+        return core.orders_with_totals(sales, warehouse["fct_order_items"])
+
+    def buyers(facts: DataFrame) -> DataFrame:
+        return marts.dated_sales(facts).select(*DAY_AND_CHANNEL, "customer_id").distinct()
+
+    def apply(transaction: Transaction, batch: DataFrame) -> None:
+        with materialized(with_totals(batch)) as facts:
+            new_buyers = _unseen(buyers(facts), transaction.read(DAILY_BUYERS), "order_date")
+            newcomers = transaction.append(DAILY_BUYERS, new_buyers).groupBy(*DAY_AND_CHANNEL).count()
+            days = marts.daily_sales(facts).join(newcomers, list(DAY_AND_CHANNEL), "left")
+            increments = with_columns(days, unique_customers=or_zero("int(count)")).drop("count")
             _add_to_totals(transaction, DAILY_SALES, increments, ["daily_sales_key", *DAY_AND_CHANNEL])
 
+    no_facts = with_totals(small_table(store.spark, [], orders.schema))
+    _create(store, {DAILY_SALES: marts.daily_sales(no_facts), DAILY_BUYERS: buyers(no_facts)})
     return start_stream(store, DAILY_SALES, orders, apply, interval)
 
 
 def follow_payment_arrivals(store: TableStore, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Land each valid payment delivery once, quarantine the others, and count both per batch of the feed."""
-    outcome = F.when(F.expr(" or ".join(f"{name} is null" for name in PAYMENTS.columns)), "null_value")
-    for rule in PAYMENTS.rules:
-        outcome = outcome.when(~F.expr(rule.holds), _OUTCOMES[rule.name])
-    is_accepted = F.col("outcome") == ACCEPTED
+    has_null = " or ".join(f"{name} is null" for name in PAYMENTS.columns)
+    broken = " ".join(f"when not ({rule.holds}) then '{_OUTCOMES[rule.name]}'" for rule in PAYMENTS.rules)
+    judged = with_columns(feed, outcome=f"case when {has_null} then 'null_value' {broken} else '{ACCEPTED}' end")
+    is_accepted = f"outcome = '{ACCEPTED}'"
+
+    def counts(arrivals: DataFrame) -> DataFrame:
+        figures = named(deliveries="count(*)", total_amount=sum_money("amount", REPORT_AMOUNT))
+        return arrivals.groupBy("batch_no", "outcome").agg(*figures)
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
         # The two tables are the memory of what has arrived. Unlike `dropDuplicates` on the stream, this
         # merges the copies of a delivery before they are shuffled.
-        unseen = deliveries(batch)
-        if LANDED_PAYMENTS in transaction:
-            seen = union_all(transaction.read(name).select("load_seq") for name in (LANDED_PAYMENTS, REFUSED_PAYMENTS))
-            unseen = unseen.join(seen, "load_seq", "left_anti")
-        with materialized(unseen.select(*batch.columns, outcome.otherwise(ACCEPTED).alias("outcome"))) as arrivals:
-            counts = arrivals.groupBy("batch_no", "outcome").agg(
-                F.count("*").alias("deliveries"), sum_money("amount", REPORT_AMOUNT).alias("total_amount")
-            )
+        seen = union_all(transaction.read(name).select("load_seq") for name in (LANDED_PAYMENTS, REFUSED_PAYMENTS))
+        with materialized(_unseen(deliveries(batch), seen, "load_seq")) as arrivals:
             run_together(
                 store.spark,
                 lambda: transaction.append(LANDED_PAYMENTS, arrivals.where(is_accepted).drop("outcome")),
-                lambda: transaction.append(REFUSED_PAYMENTS, arrivals.where(~is_accepted)),
-                lambda: _add_to_totals(transaction, ARRIVAL_COUNTS, counts, ["batch_no", "outcome"]),
+                lambda: transaction.append(REFUSED_PAYMENTS, arrivals.where(f"not {is_accepted}")),
+                lambda: _add_to_totals(transaction, ARRIVAL_COUNTS, counts(arrivals), ["batch_no", "outcome"]),
             )
 
-    return start_stream(store, ARRIVAL_COUNTS, feed, apply, interval)
+    _create(store, {LANDED_PAYMENTS: feed, REFUSED_PAYMENTS: judged, ARRIVAL_COUNTS: counts(judged)})
+    return start_stream(store, ARRIVAL_COUNTS, judged, apply, interval)

@@ -107,7 +107,7 @@ def follow_summary(
     def apply(transaction: Transaction, batch: DataFrame) -> None:
         with materialized(_merge(transaction, table, batch).select(group).distinct()) as groups:
             current = transaction.read(current_name(table))
-            members = lookup(current, groups, group, spread_by=table.key, how="left_semi")
+            members = lookup(current, groups, group, "left_semi", spread_by=table.key)
             transaction.upsert(name, summarize(members), [group], scope=groups)
 
     return start_stream(store, name, feeds.stream(table), apply, interval)
