@@ -1,9 +1,11 @@
 """What late data does to the order fact and to figures that were already reported."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.dates import instant_literal
 from tallyhouse.functions.money import MART_AMOUNT, sum_money
 from tallyhouse.incremental.order_facts import (
     facts_changed_since,
@@ -62,13 +64,36 @@ def candidates(stored_facts: DataFrame, sources: Sources, lookback: timedelta =
     return planned.fillna({"action": "insert"})
 
 
-def drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The orders on which an incrementally kept fact disagrees with one computed in full."""
+def _side_by_side(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Each order's two facts as the structs `stored` and `fresh`, of which one can be null."""
     values = f"struct({', '.join(fresh.drop('order_id').columns)})"
-    pairs = stored.selectExpr("order_id", f"{values} as stored").join(
+    return stored.selectExpr("order_id", f"{values} as stored").join(
         fresh.selectExpr("order_id", f"{values} as fresh"), "order_id", "full"
     )
-    return pairs.where("stored is distinct from fresh").selectExpr(
+
+
+def lookback_coverage(stored: DataFrame, fresh: DataFrame, lookback_days: Sequence[int]) -> DataFrame:
+    """For each possible lookback, the orders that an update would reprocess and the changes that it would miss."""
+    watermark = watermark_of(stored)
+
+    def outcome(days: int) -> str:
+        since = watermark and instant_literal(watermark - timedelta(days=days))
+        is_taken = f"fresh.source_updated_at >= {since}" if since else "true"
+        return (
+            f"struct({days} as lookback_days, count_if(stored is distinct from fresh) as orders_changed,"
+            f" count_if({is_taken}) as orders_reprocessed,"
+            f" count_if(stored is distinct from fresh and not {is_taken}) as orders_missed)"
+        )
+
+    orders = _side_by_side(stored, fresh).where("fresh is not null")
+    outcomes = orders.selectExpr(f"array({', '.join(map(outcome, lookback_days))}) as outcomes")
+    return outcomes.selectExpr("inline(outcomes)")
+
+
+def drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The orders on which an incrementally kept fact disagrees with one computed in full."""
+    disagreeing = _side_by_side(stored, fresh).where("stored is distinct from fresh")
+    return disagreeing.selectExpr(
         "order_id",
         "case when stored is null then 'missing' when fresh is null then 'leftover' else 'outdated' end as drift",
         "stored.source_updated_at as stored_updated_at",

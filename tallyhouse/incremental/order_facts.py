@@ -58,11 +58,15 @@ def orders_changed_since(sources: Sources, since: datetime) -> DataFrame:
 
 
 def narrowed_to(sources: Sources, order_ids: DataFrame) -> Sources:
-    """The fact's sources without the headers, lines and payments of other orders."""
+    """The fact's sources without the headers, lines and payments of other orders. `order_ids` must be distinct.
+
+    These are not semi joins on purpose. Spark 4.1 pushes one into both halves of a table with changes, counts
+    on their union staying partitioned by order, and then fails on that once the halves are too big to broadcast.
+    """
     narrowed = {table: sources[table] for table in FACT_SOURCES}
-    narrowed[ORDERS] = narrowed[ORDERS].join(order_ids, "order_id", "left_semi")
+    narrowed[ORDERS] = narrowed[ORDERS].join(order_ids, "order_id")
     for table in (ORDER_ITEMS, PAYMENTS):
-        narrowed[table] = lookup(narrowed[table], order_ids, "order_id", "left_semi", spread_by=table.key)
+        narrowed[table] = lookup(narrowed[table], order_ids, "order_id", spread_by=table.key)
     return narrowed
 
 

@@ -1,5 +1,7 @@
 """Incremental runs and their audits. The export in `data_dir` is the state before its feeds arrive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.incremental import audits
@@ -19,18 +21,21 @@ def _store_first_facts(store: TableStore, export: Export) -> None:
         store.replace(ORDER_FACTS, order_facts_of(export))
 
 
-def run_increment(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[DataFrame, Sources]:
-    """Update the stored order fact, first built from the export if need be, with the feeds.
-
-    Gives the stored fact and the sources that it was updated from.
-    """
-    export, store = Export(spark, data_dir), TableStore(spark, output_dir)
+def _sources_to_catch_up_with(store: TableStore, data_dir: str) -> Sources:
+    """The sources with their feeds applied. Meanwhile the order fact is built from the export, if none is stored."""
+    export = Export(store.spark, data_dir)
     changes, _ = run_together(
-        spark,
-        lambda: staged_changes(spark, Feeds(spark, data_dir), FACT_SOURCES),
+        store.spark,
+        lambda: staged_changes(store.spark, Feeds(store.spark, data_dir), FACT_SOURCES),
         lambda: _store_first_facts(store, export),
     )
-    sources = apply_changes(export, changes)
+    return apply_changes(export, changes)
+
+
+def run_increment(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[DataFrame, Sources]:
+    """Update the stored order fact with the feeds; give it, and the sources that it was updated from."""
+    store = TableStore(spark, output_dir)
+    sources = _sources_to_catch_up_with(store, data_dir)
     with store.transaction() as transaction:
         update_order_facts(transaction, sources)
     return store.read(ORDER_FACTS), sources
@@ -67,6 +72,18 @@ def incremental_drift_audit(spark: SparkSession, data_dir: str, output_dir: str
     return audits.drift(facts, order_facts_of(sources))
 
 
+def lookback_coverage(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lookback_days: Sequence[int] = (0, 1, 3, 7, 14, 30),
+) -> DataFrame:
+    """What each lookback would cost in reprocessed orders, and how many of the feeds' changes it would miss."""
+    store = TableStore(spark, output_dir)
+    fresh = order_facts_of(_sources_to_catch_up_with(store, data_dir))
+    return audits.lookback_coverage(store.read(ORDER_FACTS), fresh, lookback_days)
+
+
 def order_change_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each order's header, lines, products, returns and payments last changed."""
     inputs = ("stg_orders", "stg_order_items", "stg_products", "int_returns_by_order_item", "int_payments_by_order")

@@ -25,6 +25,7 @@ class Model:
 
     `twin` is an earlier model with the same rows, less the columns that this one `adds`. Once this model's table
     is written, the twin's tests and later models read that table instead of computing the twin again.
+    `after` names models that this one does not read, but whose tests vouch for the data that it does read.
     """
 
     name: str
@@ -35,6 +36,7 @@ class Model:
     dated: bool = False
     twin: str | None = None
     adds: tuple[str, ...] = ()
+    after: tuple[str, ...] = ()
 
     @property
     def is_stored(self) -> bool:
@@ -91,7 +93,14 @@ _MODELS = (
         dated=True,
     ),
     Model("ml_prediction_cutoffs", "ml", cutoffs.CUTOFF, cutoffs.prediction_cutoffs, ("stg_orders",)),
-    Model("ml_customer_features", "ml", "customer_cutoff_key", snapshots.monthly_features, _SNAPSHOT_INPUTS),
+    Model(
+        "ml_customer_features",
+        "ml",
+        "customer_cutoff_key",
+        snapshots.monthly_features,
+        _SNAPSHOT_INPUTS,
+        after=("int_orders_enriched",),
+    ),
     Model(
         TRAINING_DATASET,
         "ml",
@@ -109,10 +118,11 @@ SOURCE_TABLES = {table.raw_name: table for table in TABLES}
 
 @cache
 def upstream(name: str) -> frozenset[str]:
-    """Every source table and model whose rows go into `name`, directly or not."""
+    """Every source table and model that `name` depends on, directly or not."""
     if name in SOURCE_TABLES:
         return frozenset()
-    direct = frozenset((*MODELS[name].inputs, MODELS[name].twin)) - {None}
+    model = MODELS[name]
+    direct = frozenset((*model.inputs, *model.after, model.twin)) - {None}
     return direct.union(*map(upstream, direct))
 
 

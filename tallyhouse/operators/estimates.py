@@ -11,8 +11,8 @@ def scanned_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the rows' size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    return int(plan.stats().sizeInBytes()) <= plan.conf().autoBroadcastJoinThreshold()
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def same_result(left: DataFrame, right: DataFrame) -> bool:

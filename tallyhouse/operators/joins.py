@@ -20,7 +20,7 @@ def lookup(
     rows: DataFrame,
     table: DataFrame,
     key: str,
-    how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
+    how: Literal["inner", "left", "left_anti"] = "inner",
     *,
     spread_by: str,
     skewed_like: DataFrame | None = None,

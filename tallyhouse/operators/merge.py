@@ -46,4 +46,4 @@ def overlay(base: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFram
 
 def both_versions(base: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """`changes` and the rows of `base` that they replace. A row that moves to another parent affects both."""
-    return changes.unionByName(base.join(changes.select(*key), list(key), "left_semi"))
+    return changes.unionByName(base.join(changes.select(*key), list(key)))

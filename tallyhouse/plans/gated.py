@@ -2,7 +2,6 @@
 
 from collections.abc import Collection, Iterable
 from datetime import date
-from fnmatch import fnmatchcase
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,7 +10,7 @@ from tallyhouse.models.graph import MODELS, SOURCE_TABLES, Model, Warehouse, in_
 from tallyhouse.operators.frames import small_table
 from tallyhouse.plans.warehouse import store_model
 from tallyhouse.quality.checks import Check
-from tallyhouse.quality.suite import CHECKS
+from tallyhouse.quality.suite import CHECKS, checks_matching
 from tallyhouse.quality.tally import run_checks
 from tallyhouse.session import run_for_each
 from tallyhouse.sources.schema import Sources
@@ -45,15 +44,14 @@ def build_gated(
     matches a shell pattern in `warn_only` block nothing.
     """
     warehouse = Warehouse(sources, as_of)
-    available, untested = set(SOURCE_TABLES), list(CHECKS)
+    available, untested, tolerated = set(SOURCE_TABLES), list(CHECKS), checks_matching(*warn_only)
     failed: list[Check] = []
     outcomes: dict[str, Outcome] = {}
 
     def run_ready_tests() -> None:
         ready = [check for check in untested if available.issuperset(check.inputs)]
         for check, failures in _failures(ready, warehouse).items():
-            tolerated = any(fnmatchcase(check.name, pattern) for pattern in warn_only)
-            status = "pass" if not failures else "warn" if tolerated else "fail"
+            status = "pass" if not failures else "warn" if check in tolerated else "fail"
             outcomes[check.name] = Outcome(check.name, "test", status, failures)
             untested.remove(check)
             if status == "fail":

@@ -5,14 +5,14 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.loading.queries import FRESHNESS_AS_OF
+from tallyhouse.loading.queries import FRESHNESS_AS_OF, baseline_load
 from tallyhouse.models.graph import MODELS
 from tallyhouse.models.queries import REPORTING_DATE
 from tallyhouse.plans.gated import build_gated
 from tallyhouse.plans.runs import run_from_export, run_routine_build, run_summary
 from tallyhouse.plans.warehouse import build_warehouse, table_summary
 from tallyhouse.sources.readers import Export, Feeds
-from tallyhouse.sources.stored import start_from
+from tallyhouse.sources.stored import start_from, stored_sources
 from tallyhouse.storage.store import TableStore
 
 
@@ -55,6 +55,20 @@ def warehouse_gated_build(
         return build_gated(transaction, Export(spark, data_dir), as_of, warn_only=warn_only)
 
 
+def validated_gated_build(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = REPORTING_DATE,
+    warn_only: Collection[str] = (),
+) -> DataFrame:
+    """The gated build on the export's valid rows, so that only faults that the load cannot see block a model."""
+    store = TableStore(spark, output_dir)
+    baseline_load(spark, data_dir, store.root)
+    with store.transaction() as transaction:
+        return build_gated(transaction, stored_sources(transaction), as_of, warn_only=warn_only)
+
+
 def end_to_end_run(
     spark: SparkSession,
     data_dir: str,

@@ -12,7 +12,8 @@ from tallyhouse.operators.frames import named, union_all
 from tallyhouse.quality.suite import CHECKS, TEST_REPORT
 from tallyhouse.quality.tally import run_checks
 from tallyhouse.session import run_for_each, run_together
-from tallyhouse.sources.schema import Sources
+from tallyhouse.sources.schema import TABLES, Sources
+from tallyhouse.sources.stored import stored_name, stored_sources
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.store import Snapshot, Transaction
 
@@ -53,14 +54,26 @@ def dry_run(spark: SparkSession, sources: Sources) -> DataFrame:
     return _build_and_test(spark, warehouse, keep)
 
 
-def stored_warehouse(snapshot: Snapshot, sources: Sources) -> Warehouse:
-    """The published tables, with the views computed afresh from `sources`."""
-    warehouse = Warehouse(sources)
+def stored_warehouse(snapshot: Snapshot) -> Warehouse:
+    """The published tables. Views, and tables that were never built, are computed from the stored sources."""
+    warehouse = Warehouse(stored_sources(snapshot))
     for model in STORED_MODELS:
-        warehouse.use_stored(model.name, snapshot.read(model.table), is_current=False)
+        if model.table in snapshot:
+            warehouse.use_stored(model.name, snapshot.read(model.table), is_current=False)
     return warehouse
 
 
+def create_views(snapshot: Snapshot) -> None:
+    """Open a store to `spark.sql`: each model under its own name, and every other table as `layer_table`."""
+    model_names = {model.table: model.name for model in STORED_MODELS}
+    for table in snapshot:
+        snapshot.read(table).createOrReplaceTempView(model_names.get(table, table.replace(".", "_")))
+    if all(stored_name(table) in snapshot for table in TABLES):
+        warehouse = Warehouse(stored_sources(snapshot))
+        for name in MODELS.keys() - model_names.values():
+            warehouse[name].createOrReplaceTempView(name)
+
+
 def _build_and_test(spark: SparkSession, warehouse: Warehouse, store: Callable[[Model], None]) -> DataFrame:
     """Call `store` on each table once those that it reads are stored, and give the report of all tests."""
 

@@ -1,6 +1,7 @@
 """The warehouse's 173 tests. Keys, parents and code lists come from the source schema and the model graph."""
 
 from collections.abc import Iterator
+from fnmatch import fnmatchcase
 
 from tallyhouse.features.cutoffs import CUTOFF
 from tallyhouse.features.labels import LABEL
@@ -101,3 +102,8 @@ CHECKS = (*_schema_checks(), *_BUSINESS_RULES)
 def checks_of(*models: str) -> list[Check]:
     """The column tests of the named source tables or models."""
     return [check for check in CHECKS if check.model in models and check.column]
+
+
+def checks_matching(*patterns: str) -> list[Check]:
+    """The tests whose `model.column.test` name matches one of the shell patterns."""
+    return [check for check in CHECKS if any(fnmatchcase(check.name, pattern) for pattern in patterns)]

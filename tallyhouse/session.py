@@ -13,11 +13,14 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
-# No result depends on these settings; they only make the jobs cheaper to run.
+# The library's results do not depend on these settings, so any other session will do as well.
 SQL_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Hash joins save the sort where every partition of the smaller side proves to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Spark 4.1 can plan on a union's partitioning and lose it at run time. The library's plans avoid that case;
+    # this protects ad-hoc queries over upserted tables too.
+    "spark.sql.unionOutputPartitioning": "false",
     # Unlike INT96, this type has min/max statistics, so lookback filters skip old row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streaming state is never expired, so it is kept on disk instead of the heap.
@@ -50,9 +53,7 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Resul
     return [future.result() for future in futures]
 
 
-def run_for_each(
-    spark: SparkSession, items: Iterable[Item], job: Callable[[Item], Result]
-) -> dict[Item, Result]:
+def run_for_each(spark: SparkSession, items: Iterable[Item], job: Callable[[Item], Result]) -> dict[Item, Result]:
     """Run `job` on all items at once and give the results by item."""
     items = list(items)
     return dict(zip(items, run_together(spark, *(partial(job, item) for item in items))))

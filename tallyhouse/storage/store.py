@@ -32,6 +32,10 @@ MAX_FOLDERS = 256
 _CHANGE_FLAGS = (StructField("_is_new", BooleanType()), StructField("_exists", BooleanType()))
 
 
+class MissingTableError(LookupError):
+    """A job needs a table that no earlier job has published."""
+
+
 @dataclass
 class _Table:
     schema: dict
@@ -75,7 +79,7 @@ class Snapshot:
 
     def _table(self, name: str) -> _Table:
         if name not in self:
-            raise LookupError(f"{self.root} holds no table {name}.")
+            raise MissingTableError(f"{self.root} holds no table {name}.")
         return self._tables[name]
 
     def _read(self, schema: StructType, *folders: str) -> DataFrame:

@@ -9,8 +9,6 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.incremental.order_facts import FACT_SOURCES, ORDER_FACTS, narrowed_to, order_facts_of, orders_touched_by
@@ -26,24 +24,7 @@ from tallyhouse.sources.readers import Export, Feeds
 from tallyhouse.sources.schema import LOAD_SEQ, ORDER_ITEMS, ORDERS, PAYMENTS, SourceTable
 from tallyhouse.storage.scratch import materialized
 from tallyhouse.storage.store import TableStore, Transaction
-from tallyhouse.streaming.runner import start_stream
-
-
-class Summary(NamedTuple):
-    """A stored table equal to `summarize(source)`, which has at most one row per `group`."""
-
-    name: str
-    source: SourceTable
-    group: str
-    summarize: Callable[[DataFrame], DataFrame]
-
-
-PAYMENTS_BY_ORDER = Summary(
-    "live.payments_by_order", PAYMENTS, "order_id", lambda rows: core.payments_by_order(staging.payments(rows))
-)
-CUSTOMER_ACTIVITY = Summary(
-    "live.customer_activity", ORDERS, "customer_id", lambda rows: marts.customer_activity(staging.orders(rows))
-)
+from tallyhouse.streaming.runner import Flow
 
 
 def current_name(table: SourceTable) -> str:
@@ -67,7 +48,7 @@ def _start_from(transaction: Transaction, export: Export, tables: Sequence[Sourc
 def _merge(transaction: Transaction, table: SourceTable, batch: DataFrame) -> DataFrame:
     """Upsert the deliveries that are later than the stored row; give the old and new versions of those rows."""
     stored = transaction.read(current_name(table))
-    positions = stored.where("load_seq is not null").select(table.key, F.col("load_seq").alias("stored_seq"))
+    positions = stored.where("load_seq is not null").selectExpr(table.key, "load_seq as stored_seq")
     later = (
         last_delivered(batch, table)
         .join(positions, table.key, "left")
@@ -77,9 +58,7 @@ def _merge(transaction: Transaction, table: SourceTable, batch: DataFrame) -> Da
     return both_versions(stored, transaction.upsert(current_name(table), later, [table.key]), [table.key])
 
 
-def follow_table(
-    store: TableStore, export: Export, feeds: Feeds, table: SourceTable, interval: str | None = None
-) -> StreamingQuery:
+def upserts(store: TableStore, export: Export, feeds: Feeds, table: SourceTable) -> Flow:
     """Upsert one feed's valid deliveries and quarantine the others. Parents may come later, so go unchecked."""
     with store.transaction() as transaction:
         _start_from(transaction, export, [table], table.name)
@@ -92,28 +71,40 @@ def follow_table(
                 lambda: quarantine(transaction, table, verdicts),
             )
 
-    return start_stream(store, table.name, feeds.stream(table), apply, interval)
+    return Flow(feeds.stream(table), apply)
 
 
-def follow_summary(
-    store: TableStore, export: Export, feeds: Feeds, summary: Summary, interval: str | None = None
-) -> StreamingQuery:
-    """Keep a summary of one table current. A group that has nothing left to count loses its row."""
-    name, table, group, summarize = summary
-    with store.transaction() as transaction:
-        if _start_from(transaction, export, [table], name):
-            transaction.replace(name, summarize(export[table]))
+class Summary(NamedTuple):
+    """A stored table equal to `summarize(source)`, which has at most one row per `group`."""
 
-    def apply(transaction: Transaction, batch: DataFrame) -> None:
-        with materialized(_merge(transaction, table, batch).select(group).distinct()) as groups:
-            current = transaction.read(current_name(table))
-            members = lookup(current, groups, group, "left_semi", spread_by=table.key)
-            transaction.upsert(name, summarize(members), [group], scope=groups)
+    name: str
+    source: SourceTable
+    group: str
+    summarize: Callable[[DataFrame], DataFrame]
+
+    def updates(self, store: TableStore, export: Export, feeds: Feeds) -> Flow:
+        """Keep the summary current. A group that has nothing left to count loses its row."""
+        with store.transaction() as transaction:
+            if _start_from(transaction, export, [self.source], self.name):
+                transaction.replace(self.name, self.summarize(export[self.source]))
+        return Flow(feeds.stream(self.source), self._apply)
 
-    return start_stream(store, name, feeds.stream(table), apply, interval)
+    def _apply(self, transaction: Transaction, batch: DataFrame) -> None:
+        with materialized(_merge(transaction, self.source, batch).select(self.group).distinct()) as groups:
+            current = transaction.read(current_name(self.source))
+            members = lookup(current, groups, self.group, spread_by=self.source.key)
+            transaction.upsert(self.name, self.summarize(members), [self.group], scope=groups)
+
+
+PAYMENTS_BY_ORDER = Summary(
+    "live.payments_by_order", PAYMENTS, "order_id", lambda rows: core.payments_by_order(staging.payments(rows))
+)
+CUSTOMER_ACTIVITY = Summary(
+    "live.customer_activity", ORDERS, "customer_id", lambda rows: marts.customer_activity(staging.orders(rows))
+)
 
 
-def follow_order_facts(store: TableStore, export: Export, feeds: Feeds, interval: str | None = None) -> StreamingQuery:
+def order_fact_updates(store: TableStore, export: Export, feeds: Feeds) -> Flow:
     """Keep the order fact equal to a full refresh, from five feeds.
 
     A child that arrives before its parent simply waits in its table: the parent's arrival touches its order.
@@ -126,7 +117,7 @@ def follow_order_facts(store: TableStore, export: Export, feeds: Feeds, interval
         with materialized(batch) as arrivals:
 
             def merge(table: SourceTable) -> DataFrame:
-                own = arrivals.where(F.col(table.name).isNotNull()).select(f"{table.name}.*")
+                own = arrivals.where(f"{table.name} is not null").select(f"{table.name}.*")
                 return _merge(transaction, table, own)
 
             versions = run_for_each(store.spark, FACT_SOURCES, merge)
@@ -136,5 +127,5 @@ def follow_order_facts(store: TableStore, export: Export, feeds: Feeds, interval
             transaction.upsert(ORDER_FACTS, facts, ["order_id"], scope=order_ids)
 
     # One stream for all feeds gives them one checkpoint and one transaction. Each feed fills its own column.
-    stream = union_all(feeds.stream(table).select(F.struct("*").alias(table.name)) for table in FACT_SOURCES)
-    return start_stream(store, ORDER_FACTS, stream, apply, interval)
+    stream = union_all(feeds.stream(table).selectExpr(f"struct(*) as {table.name}") for table in FACT_SOURCES)
+    return Flow(stream, apply)

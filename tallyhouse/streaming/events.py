@@ -6,7 +6,6 @@ watermark, and their state keeps one small row per key; `build_session` puts tha
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.features.history import known_at
 from tallyhouse.functions.dates import utc_date
@@ -20,7 +19,7 @@ from tallyhouse.sources.changes import deliveries
 from tallyhouse.sources.schema import ORDER_ITEMS, PAYMENTS, PRODUCTS, RETURNS, Sources
 from tallyhouse.storage.scratch import materialized
 from tallyhouse.storage.store import TableStore, Transaction
-from tallyhouse.streaming.runner import start_stream
+from tallyhouse.streaming.runner import Flow
 
 RETURN_TOTALS = "live.returns_by_order_item"
 PAYMENT_MATCHES = "live.order_payment_matches"
@@ -54,7 +53,7 @@ def _unseen(rows: DataFrame, seen: DataFrame, along: str) -> DataFrame:
     return rows.join(seen.where(F.col(along).between(low, high)), seen.columns, "left_anti").select(*rows.columns)
 
 
-def follow_returns(store: TableStore, returns: DataFrame, interval: str | None = None) -> StreamingQuery:
+def return_totals(store: TableStore, returns: DataFrame) -> Flow:
     """Keep running return totals per order line."""
 
     def apply(transaction: Transaction, changed_totals: DataFrame) -> None:
@@ -62,12 +61,10 @@ def follow_returns(store: TableStore, returns: DataFrame, interval: str | None =
 
     totals = core.returns_by_order_item(staging.returns(returns))
     _create(store, {RETURN_TOTALS: totals})
-    return start_stream(store, RETURN_TOTALS, totals, apply, interval)
+    return Flow(totals, apply)
 
 
-def follow_payment_matches(
-    store: TableStore, orders: DataFrame, payments: DataFrame, interval: str | None = None
-) -> StreamingQuery:
+def payment_matches(store: TableStore, orders: DataFrame, payments: DataFrame) -> Flow:
     """Match each sale with its first confirmed payment, whichever of the two arrives first.
 
     A stream-stream join would keep every payment. Aggregating both streams by order keeps only the header
@@ -89,12 +86,10 @@ def follow_payment_matches(
         transaction.upsert(PAYMENT_MATCHES, matches(changed), ["order_id"])
 
     _create(store, {PAYMENT_MATCHES: matches(halves)})
-    return start_stream(store, PAYMENT_MATCHES, halves, apply, interval)
+    return Flow(halves, apply)
 
 
-def follow_daily_sales(
-    store: TableStore, orders: DataFrame, at_rest: Sources, interval: str | None = None
-) -> StreamingQuery:
+def daily_sales(store: TableStore, orders: DataFrame, at_rest: Sources) -> Flow:
     """Add arriving orders to the sales of their day; their lines, products and returns are read `at_rest`.
 
     Distinct buyers cannot be added up, so each day's and channel's buyers are stored too, one row each, and
@@ -120,10 +115,10 @@ def follow_daily_sales(
 
     no_facts = with_totals(small_table(store.spark, [], orders.schema))
     _create(store, {DAILY_SALES: marts.daily_sales(no_facts), DAILY_BUYERS: buyers(no_facts)})
-    return start_stream(store, DAILY_SALES, orders, apply, interval)
+    return Flow(orders, apply)
 
 
-def follow_payment_arrivals(store: TableStore, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
+def payment_arrivals(store: TableStore, feed: DataFrame) -> Flow:
     """Land each valid payment delivery once, quarantine the others, and count both per batch of the feed."""
     has_null = " or ".join(f"{name} is null" for name in PAYMENTS.columns)
     broken = " ".join(f"when not ({rule.holds}) then '{_OUTCOMES[rule.name]}'" for rule in PAYMENTS.rules)
@@ -147,4 +142,4 @@ def follow_payment_arrivals(store: TableStore, feed: DataFrame, interval: str |
             )
 
     _create(store, {LANDED_PAYMENTS: feed, REFUSED_PAYMENTS: judged, ARRIVAL_COUNTS: counts(judged)})
-    return start_stream(store, ARRIVAL_COUNTS, judged, apply, interval)
+    return Flow(judged, apply)

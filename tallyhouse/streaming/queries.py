@@ -6,66 +6,45 @@ A call works off the files that `data_dir` holds now, and gives the stored table
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.incremental.order_facts import ORDER_FACTS
-from tallyhouse.sources.readers import Export, Feeds
-from tallyhouse.sources.schema import ORDER_ITEMS, ORDERS, PAYMENTS, RETURNS
 from tallyhouse.storage.store import TableStore
-from tallyhouse.streaming import events, feeds
+from tallyhouse.streaming.jobs import JOBS
 
 
 def stream_upsert_order_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The order lines, kept current from their feed; invalid deliveries are quarantined."""
-    store = TableStore(spark, output_dir)
-    feeds.follow_table(store, Export(spark, data_dir), Feeds(spark, data_dir), ORDER_ITEMS).awaitTermination()
-    return store.read(feeds.current_name(ORDER_ITEMS)).drop("load_seq")
-
-
-def _caught_up(spark: SparkSession, data_dir: str, output_dir: str | None, summary: feeds.Summary) -> DataFrame:
-    store = TableStore(spark, output_dir)
-    feeds.follow_summary(store, Export(spark, data_dir), Feeds(spark, data_dir), summary).awaitTermination()
-    return store.read(summary.name)
+    return JOBS["order-items"].run(TableStore(spark, output_dir), data_dir).drop("load_seq")
 
 
 def stream_payments_by_order(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each order's payment summary, kept current as attempts arrive, settle or move to another order."""
-    return _caught_up(spark, data_dir, output_dir, feeds.PAYMENTS_BY_ORDER)
+    return JOBS["payments-by-order"].run(TableStore(spark, output_dir), data_dir)
 
 
 def stream_customer_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each buyer's order count and first and latest order date, kept current as order statuses change."""
-    return _caught_up(spark, data_dir, output_dir, feeds.CUSTOMER_ACTIVITY)
+    return JOBS["customer-activity"].run(TableStore(spark, output_dir), data_dir)
 
 
 def stream_fct_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The order fact, kept equal to a full refresh from five feeds."""
-    store = TableStore(spark, output_dir)
-    feeds.follow_order_facts(store, Export(spark, data_dir), Feeds(spark, data_dir)).awaitTermination()
-    return store.read(ORDER_FACTS)
+    return JOBS["order-facts"].run(TableStore(spark, output_dir), data_dir)
 
 
 def stream_load_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Deliveries and amounts per batch and outcome, from validating the payment feed as it arrives."""
-    store = TableStore(spark, output_dir)
-    events.follow_payment_arrivals(store, Feeds(spark, data_dir).stream(PAYMENTS)).awaitTermination()
-    return store.read(events.ARRIVAL_COUNTS)
+    return JOBS["payment-arrivals"].run(TableStore(spark, output_dir), data_dir)
 
 
 def stream_returns_by_order_item(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Return totals per order line, kept current as return events arrive."""
-    store = TableStore(spark, output_dir)
-    events.follow_returns(store, Export(spark, data_dir).stream(RETURNS)).awaitTermination()
-    return store.read(events.RETURN_TOTALS)
+    return JOBS["return-totals"].run(TableStore(spark, output_dir), data_dir)
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Daily sales per channel, kept current as orders arrive, however late."""
-    store, export = TableStore(spark, output_dir), Export(spark, data_dir)
-    events.follow_daily_sales(store, export.stream(ORDERS), export).awaitTermination()
-    return store.read(events.DAILY_SALES)
+    return JOBS["daily-sales"].run(TableStore(spark, output_dir), data_dir)
 
 
 def stream_order_payment_match(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From which day each order counts as paid, from matching the order and payment streams."""
-    store, export = TableStore(spark, output_dir), Export(spark, data_dir)
-    events.follow_payment_matches(store, export.stream(ORDERS), export.stream(PAYMENTS)).awaitTermination()
-    return store.read(events.PAYMENT_MATCHES)
+    return JOBS["payment-matches"].run(TableStore(spark, output_dir), data_dir)

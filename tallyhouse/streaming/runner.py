@@ -1,6 +1,7 @@
 """Publish each micro-batch of a stream to a store exactly once."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -9,14 +10,15 @@ from tallyhouse.storage.files import Location, join_path
 from tallyhouse.storage.store import TableStore, Transaction
 
 
-def start_stream(
-    store: TableStore,
-    name: str,
-    stream: DataFrame,
-    apply: Callable[[Transaction, DataFrame], object],
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Call `apply` on each micro-batch in a transaction that also records the batch's number.
+class Flow(NamedTuple):
+    """A stream, and how each of its micro-batches changes the stored tables."""
+
+    stream: DataFrame
+    apply: Callable[[Transaction, DataFrame], object]
+
+
+def start_stream(store: TableStore, name: str, flow: Flow, interval: str | None = None) -> StreamingQuery:
+    """Apply each micro-batch in a transaction that also records the batch's number.
 
     After a stop Spark offers the last batch again, and the number tells whether it was already published.
     With an `interval` such as "5 minutes" the stream keeps running; without one it ends once it has worked
@@ -32,9 +34,9 @@ def start_stream(
             batch.write.format("noop").mode("append").save()
             return
         with store.transaction() as transaction:
-            apply(transaction, batch)
+            flow.apply(transaction, batch)
             transaction.marks[mark] = batch_id
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    writer = flow.stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     return writer.foreachBatch(publish).trigger(**trigger).start()
