@@ -9,11 +9,12 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tallyhouse.features.queries import SCORING_FEATURES_TABLE, current_features
 from tallyhouse.incremental.audits import drift
-from tallyhouse.incremental.order_facts import FACT_SOURCES, ORDER_FACTS, order_facts_of
+from tallyhouse.incremental.order_facts import ORDER_FACTS, order_facts_of
 from tallyhouse.loading.baseline import load_baseline
 from tallyhouse.loading.batches import load_batches
 from tallyhouse.loading.delta import load_deltas
@@ -26,6 +27,7 @@ from tallyhouse.operators.merge import SchemaChangeError
 from tallyhouse.plans.gated import build_gated
 from tallyhouse.plans.runs import run_from_export, run_summary
 from tallyhouse.plans.warehouse import build_warehouse, create_views, stored_warehouse
+from tallyhouse.quality.checks import Check
 from tallyhouse.quality.suite import TEST_REPORT, checks_matching
 from tallyhouse.quality.tally import run_checks
 from tallyhouse.session import build_session
@@ -73,17 +75,23 @@ def _test(store: TableStore, options: Namespace) -> DataFrame:
     return stored.orderBy("status", "model", "column_name", "test_name")
 
 
+def _failures(store: TableStore, options: Namespace) -> DataFrame:
+    """List the rows that make one test fail."""
+    return options.test.failing_rows(stored_warehouse(store.snapshot()))
+
+
 def _drift(store: TableStore, options: Namespace) -> DataFrame:
     """List the stored order facts that a full refresh would change."""
     snapshot = store.snapshot()
-    fresh = order_facts_of(stored_sources(snapshot, FACT_SOURCES))
+    fresh = order_facts_of(stored_sources(snapshot))
     return store.replace("reports.order_fact_drift", drift(snapshot.read(ORDER_FACTS), fresh))
 
 
 def _train(store: TableStore, options: Namespace) -> DataFrame:
     """Train and evaluate the model on the training table, and write metrics.json."""
     with store.transaction() as transaction:
-        return training.train_and_report(transaction, transaction.read(MODELS[TRAINING_DATASET].table))
+        dataset = transaction.read(MODELS[TRAINING_DATASET].table)
+        return training.train_and_report(transaction, dataset, options.metrics)
 
 
 def _backtest(store: TableStore, options: Namespace) -> DataFrame:
@@ -117,6 +125,21 @@ def _tables(store: TableStore, options: Namespace) -> DataFrame:
     return small_table(store.spark, folders, "table string, folder string")
 
 
+def _superseded(store: TableStore, options: Namespace) -> DataFrame:
+    """List the folders that only older versions of the store need. Nothing is removed."""
+    return small_table(store.spark, zip(store.superseded_folders(options.keep)), "folder string")
+
+
+def _models(store: TableStore, options: Namespace) -> DataFrame:
+    """Describe each model: its key, its inputs, its number of tests and what it holds."""
+    rows = [
+        (model.layer, name, model.key, model.inputs, len(checks_matching(f"{name}.*")), model.description)
+        for name, model in MODELS.items()
+    ]
+    columns = "layer string, model string, key string, inputs array<string>, tests int, description string"
+    return small_table(store.spark, rows, columns)
+
+
 def _sql(store: TableStore, options: Namespace) -> DataFrame:
     """Run a query over the source tables, models and reports."""
     create_views(store.snapshot())
@@ -134,6 +157,11 @@ def _test_pattern(text: str) -> str:
     return text
 
 
+def _test_name(text: str) -> Check:
+    [check] = checks_matching(text)
+    return check
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallyhouse", description=__doc__)
     parser.add_argument("--store", required=True, help="the folder of the warehouse's tables")
@@ -159,8 +187,9 @@ def _parser() -> ArgumentParser:
     build.add_argument("--gated", action="store_true", help="skip every model downstream of a failed test")
     build.add_argument("--warn-only", **test_patterns, help="tests that do not block a gated build")
     command("test", _test).add_argument("--select", **test_patterns, help="tests by name, such as 'fct_*.unique'")
+    command("failures", _failures).add_argument("test", type=_test_name, help="such as dim_products.sku.unique")
     command("drift", _drift)
-    command("train", _train)
+    command("train", _train).add_argument("--metrics", help="another place for the metrics file")
     command("backtest", _backtest)
     command("score", _score).add_argument("--date", type=date.fromisoformat, help="by default the latest order's day")
     command("run", _run).add_argument("data", help=data_help)
@@ -169,6 +198,8 @@ def _parser() -> ArgumentParser:
     follow.add_argument("data", help=data_help)
     follow.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     command("tables", _tables)
+    command("superseded", _superseded).add_argument("--keep", type=int, default=10, help="how many versions to spare")
+    command("models", _models)
     command("sql", _sql).add_argument("query")
     return parser
 
@@ -177,7 +208,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         result = options.action(TableStore(build_session(), options.store), options)
-    except (MissingTableError, SchemaChangeError, UnusableDatasetError) as error:
+    except (AnalysisException, MissingTableError, SchemaChangeError, UnusableDatasetError) as error:
         print(error, file=sys.stderr)
         return 2
     result.show(options.rows, truncate=False)

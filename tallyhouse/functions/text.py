@@ -6,11 +6,16 @@ def trim(text: str) -> str:
 
 
 def lower_trim(text: str) -> str:
-    return f"lower(trim({text}))"
+    return _recased("lower", trim(text))
 
 
 def upper_trim(text: str) -> str:
-    return f"upper(trim({text}))"
+    return _recased("upper", trim(text))
+
+
+def _recased(function: str, text: str) -> str:
+    """Without a collation Spark follows the JVM's locale, and a Turkish one lower-cases `I` to a dotless `ı`."""
+    return f"cast({function}({text} collate unicode) as string)"
 
 
 def composite_key(*parts: str) -> str:

@@ -7,14 +7,8 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import instant_literal
 from tallyhouse.functions.money import MART_AMOUNT, sum_money
-from tallyhouse.incremental.order_facts import (
-    facts_changed_since,
-    narrowed_to,
-    order_facts_of,
-    orders_changed_since,
-    orders_touched_by,
-    watermark_of,
-)
+from tallyhouse.incremental.order_facts import order_facts_of, recent_facts, watermark_of
+from tallyhouse.incremental.scope import affected_orders, narrowed_to
 from tallyhouse.models.core import orders_with_totals, with_product
 from tallyhouse.models.graph import Warehouse
 from tallyhouse.models.marts import DAY_AND_CHANNEL, dated_sales
@@ -23,7 +17,7 @@ from tallyhouse.operators.frames import named, union_all
 from tallyhouse.operators.merge import both_versions
 from tallyhouse.sources.changes import apply_changes
 from tallyhouse.sources.schema import LOOKBACK, ORDER_ITEMS, PRODUCTS, Sources
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import Scratch
 
 
 def change_watermarks(
@@ -52,13 +46,9 @@ def change_watermarks(
 
 def candidates(stored_facts: DataFrame, sources: Sources, lookback: timedelta = LOOKBACK) -> DataFrame:
     """A dry run of an incremental update: the orders that it would `replace` or `insert`."""
-    stored = materialize(stored_facts.select("order_id", "source_updated_at"))
-    watermark = watermark_of(stored)
-    if watermark is None:
-        recent = order_facts_of(sources)
-    else:
-        since = watermark - lookback
-        recent = facts_changed_since(sources, materialize(orders_changed_since(sources, since)), since)
+    scratch = Scratch(stored_facts.sparkSession)
+    stored = scratch.table(stored_facts.select("order_id", "source_updated_at"))
+    recent = recent_facts(sources, watermark_of(stored), lookback, scratch)
     known = stored.selectExpr("order_id", "'replace' as action")
     planned = recent.select("order_id", "source_updated_at").join(known, "order_id", "left")
     return planned.fillna({"action": "insert"})
@@ -106,13 +96,13 @@ def drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 def late_event_effects(before: Sources, changes: Sources) -> DataFrame:
     """Orders that were facts before and after `changes`, and whose status, sales, refunds or payments moved.
 
-    Only orders that a change belongs to, in its old or new version, are computed. A product's cost plays no
+    Only orders that a change belongs to, in its old or new version, can differ. A product's cost plays no
     part in these measures, so only new products count as changes.
     """
     after = apply_changes(before, changes)
     versions = {table: both_versions(before[table], rows, [table.key]) for table, rows in changes.items()}
     versions[PRODUCTS] = changes[PRODUCTS].join(before[PRODUCTS], PRODUCTS.key, "left_anti")
-    order_ids = materialize(orders_touched_by(versions, after[ORDER_ITEMS]))
+    order_ids = affected_orders(versions, after[ORDER_ITEMS], Scratch(versions[PRODUCTS].sparkSession))
 
     def measures(sources: Sources, name: str) -> DataFrame:
         values = f"struct(order_status, net_sales, refund_amount, successful_paid_amount) as {name}"

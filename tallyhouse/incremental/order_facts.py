@@ -1,4 +1,4 @@
-"""Bring the stored order fact up to date by recomputing only the orders that changed lately."""
+"""Bring the stored order fact up to date by rewriting only the orders that changed lately."""
 
 from datetime import datetime, timedelta
 from typing import NamedTuple
@@ -6,16 +6,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import instant_from_micros, instant_literal
+from tallyhouse.incremental.scope import FACT_SOURCES, affected_orders, narrowed_to
 from tallyhouse.models.graph import MODELS, Warehouse
-from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merge import require_same_columns
-from tallyhouse.sources.schema import LOOKBACK, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, RETURNS, Sources
-from tallyhouse.storage.scratch import materialized
+from tallyhouse.sources.schema import LOOKBACK, ORDER_ITEMS, Sources
+from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.store import Transaction
 
 ORDER_FACTS = MODELS["fct_orders"].table
-FACT_SOURCES = (PRODUCTS, ORDERS, ORDER_ITEMS, PAYMENTS, RETURNS)
 
 
 class Increment(NamedTuple):
@@ -34,45 +32,15 @@ def watermark_of(facts: DataFrame) -> datetime | None:
     return instant_from_micros(facts.selectExpr("unix_micros(max(source_updated_at))").first()[0])
 
 
-def orders_touched_by(rows: Sources, order_items: DataFrame) -> DataFrame:
-    """The ids of the orders that some source rows belong to. A product belongs to every order holding it."""
-    products = rows[PRODUCTS].selectExpr("product_id", "true as by_product")
-    returned = rows[RETURNS].selectExpr("order_item_id", "true as by_return").distinct()
-    through_lines = (
-        lookup(order_items, products, "product_id", "left", spread_by="order_item_id")
-        .join(returned, "order_item_id", "left")
-        .where("by_product or by_return")
-    )
-    belongings = (rows[ORDERS], rows[ORDER_ITEMS], rows[PAYMENTS], through_lines)
-    return union_all(part.select("order_id") for part in belongings).distinct()
-
-
-def orders_changed_since(sources: Sources, since: datetime) -> DataFrame:
-    """The ids of all orders whose fact can have a change time of `since` or later.
-
-    The test is made on the stored columns themselves, so that Parquet can skip older row groups.
-    """
-    is_recent = f"updated_at >= {instant_literal(since)} or _loaded_at >= {instant_literal(since)}"
-    recent_rows = {table: sources[table].where(is_recent) for table in FACT_SOURCES}
-    return orders_touched_by(recent_rows, sources[ORDER_ITEMS])
-
-
-def narrowed_to(sources: Sources, order_ids: DataFrame) -> Sources:
-    """The fact's sources without the headers, lines and payments of other orders. `order_ids` must be distinct.
-
-    These are not semi joins on purpose. Spark 4.1 pushes one into both halves of a table with changes, counts
-    on their union staying partitioned by order, and then fails on that once the halves are too big to broadcast.
-    """
-    narrowed = {table: sources[table] for table in FACT_SOURCES}
-    narrowed[ORDERS] = narrowed[ORDERS].join(order_ids, "order_id")
-    for table in (ORDER_ITEMS, PAYMENTS):
-        narrowed[table] = lookup(narrowed[table], order_ids, "order_id", spread_by=table.key)
-    return narrowed
-
-
-def facts_changed_since(sources: Sources, order_ids: DataFrame, since: datetime) -> DataFrame:
-    """The facts of `orders_changed_since`, less those whose recent rows turn out to be no part of a fact."""
-    return order_facts_of(narrowed_to(sources, order_ids)).where(f"source_updated_at >= {instant_literal(since)}")
+def recent_facts(sources: Sources, watermark: datetime | None, lookback: timedelta, scratch: Scratch) -> DataFrame:
+    """The facts that changed at or after `watermark` minus `lookback`; all of them if there is no watermark."""
+    if watermark is None:
+        return order_facts_of(sources)
+    since = instant_literal(watermark - lookback)
+    # Made on the stored columns themselves, this test lets Parquet skip older row groups.
+    recent = {table: sources[table].where(f"updated_at >= {since} or _loaded_at >= {since}") for table in FACT_SOURCES}
+    narrowed = narrowed_to(sources, affected_orders(recent, sources[ORDER_ITEMS], scratch))
+    return order_facts_of(narrowed).where(f"source_updated_at >= {since}")
 
 
 def merge_order_facts(transaction: Transaction, rows: DataFrame) -> DataFrame:
@@ -92,9 +60,5 @@ def update_order_facts(transaction: Transaction, sources: Sources, lookback: tim
         if ("source_updated_at", "timestamp") not in stored.dtypes:
             require_same_columns(ORDER_FACTS, stored.schema, order_facts_of(sources).schema)
         watermark = watermark_of(stored)
-    if watermark is None:
-        return Increment(None, merge_order_facts(transaction, order_facts_of(sources)))
-
-    since = watermark - lookback
-    with materialized(orders_changed_since(sources, since)) as order_ids:
-        return Increment(watermark, merge_order_facts(transaction, facts_changed_since(sources, order_ids, since)))
+    with Scratch(transaction.spark) as scratch:
+        return Increment(watermark, merge_order_facts(transaction, recent_facts(sources, watermark, lookback, scratch)))

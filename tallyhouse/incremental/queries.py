@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.incremental import audits
-from tallyhouse.incremental.order_facts import FACT_SOURCES, ORDER_FACTS, order_facts_of, update_order_facts
+from tallyhouse.incremental.order_facts import ORDER_FACTS, order_facts_of, update_order_facts
 from tallyhouse.incremental.replay import replay_batches, replay_log
+from tallyhouse.incremental.scope import FACT_SOURCES
 from tallyhouse.models.graph import Warehouse
 from tallyhouse.session import run_together
 from tallyhouse.sources.changes import apply_changes, staged_changes

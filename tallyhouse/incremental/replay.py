@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import instant_literal
 from tallyhouse.functions.money import REPORT_AMOUNT, sum_money
-from tallyhouse.incremental.order_facts import FACT_SOURCES, ORDER_FACTS, Increment, update_order_facts
+from tallyhouse.incremental.order_facts import ORDER_FACTS, Increment, update_order_facts
+from tallyhouse.incremental.scope import FACT_SOURCES
 from tallyhouse.loading.batches import apply_batch, pending_batches, read_log
 from tallyhouse.operators.frames import count_each, named
 from tallyhouse.sources.schema import Sources

@@ -9,24 +9,27 @@ from pyspark.sql import functions as F
 from tallyhouse.loading.screening import Screening, faulty_value
 from tallyhouse.operators.frames import count_each, small_table, union_all
 from tallyhouse.operators.joins import lookup
-from tallyhouse.session import run_for_each
+from tallyhouse.session import run_for_each, run_together
 from tallyhouse.sources.changes import net_changes
 from tallyhouse.sources.schema import TABLES, Sources, SourceTable
 from tallyhouse.sources.stored import stored_name, stored_sources
-from tallyhouse.storage.scratch import materialized
+from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.store import Snapshot, TableStore, Transaction
 
 BATCH_LOG = "reports.delta_batches"
 _LOG_COLUMNS = "batch_no int, row_count bigint, bad_rows bigint, outcome string, stored_rows bigint"
 
+# Batch numbers in ascending order, each with its number of deliveries per table.
+Batches = dict[int, dict[SourceTable, int]]
+
 
 def read_log(snapshot: Snapshot, name: str, columns: str) -> DataFrame:
     """A log with one row per finished batch, which is empty before the first."""
     return snapshot.read(name) if name in snapshot else small_table(snapshot.spark, [], columns)
 
 
-def pending_batches(feeds: Sources, tables: Sequence[SourceTable], log: DataFrame) -> dict[int, dict[SourceTable, int]]:
-    """The batches that `log` lacks, in ascending order, with their number of deliveries per table."""
+def pending_batches(feeds: Sources, tables: Sequence[SourceTable], log: DataFrame) -> Batches:
+    """The batches that `log` lacks. This collects one row per batch and table."""
     positions = union_all(
         feeds[table].select("batch_no", F.lit(place).alias("place"), "load_seq") for place, table in enumerate(tables)
     )
@@ -58,22 +61,29 @@ def load_batches(store: TableStore, feeds: Sources) -> DataFrame:
     pending = pending_batches(feeds, TABLES, read_log(snapshot, BATCH_LOG, _LOG_COLUMNS))
     if pending:
         sources = stored_sources(snapshot)
-        stored_rows = rows_at_start = union_all(rows.select() for rows in sources.values()).count()
-        committed: list[int] = []
-        with materialized(union_all(_doubts(table, feeds[table], sources) for table in TABLES)) as doubts:
-            for batch_no, sizes in pending.items():
-                bad_rows, new_ids = _assess(doubts, batch_no, committed)
-                with store.transaction() as transaction:
-                    if not bad_rows:
-                        apply_batch(transaction, feeds, sizes, batch_no)
-                        committed.append(batch_no)
-                        stored_rows = rows_at_start + new_ids
-                    outcome = "rolled_back" if bad_rows else "committed"
-                    entry = (batch_no, sum(sizes.values()), bad_rows, outcome, stored_rows)
-                    transaction.append(BATCH_LOG, small_table(store.spark, [entry], _LOG_COLUMNS))
+        with Scratch(store.spark) as scratch:
+            doubts, rows_at_start = run_together(
+                store.spark,
+                lambda: scratch.table(union_all(_doubts(table, feeds[table], sources) for table in TABLES)),
+                union_all(rows.select() for rows in sources.values()).count,
+            )
+            _load_in_turn(store, feeds, pending, doubts, rows_at_start)
     return read_log(store.snapshot(), BATCH_LOG, _LOG_COLUMNS)
 
 
+def _load_in_turn(store: TableStore, feeds: Sources, pending: Batches, doubts: DataFrame, rows_at_start: int) -> None:
+    committed, stored_rows = [], rows_at_start
+    for batch_no, sizes in pending.items():
+        bad_rows, new_ids = _assess(doubts, batch_no, committed)
+        with store.transaction() as transaction:
+            if not bad_rows:
+                apply_batch(transaction, feeds, sizes, batch_no)
+                committed.append(batch_no)
+                stored_rows = rows_at_start + new_ids
+            entry = (batch_no, sum(sizes.values()), bad_rows, "rolled_back" if bad_rows else "committed", stored_rows)
+            transaction.append(BATCH_LOG, small_table(store.spark, [entry], _LOG_COLUMNS))
+
+
 def _doubts(table: SourceTable, feed: DataFrame, stored: Sources) -> DataFrame:
     """Everything about a feed that the stored tables do not settle: faults, unknown parents and new ids.
 

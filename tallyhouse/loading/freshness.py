@@ -5,14 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import EPOCH, MICROS_PER_SECOND, micros
-from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.frames import named, small_table, union_all
+from tallyhouse.operators.quantiles import by_shard, estimate_quantiles, sketch
 from tallyhouse.sources.schema import LOOKBACK, Sources, SourceTable
 
 FRESHNESS_REPORT = "reports.source_freshness"
 
 LAG_QUANTILES = {"lag_p50": 0.5, "lag_p95": 0.95, "lag_p99": 0.99}
-# An estimate's rank is off by at most one in this many rows.
-LAG_ACCURACY = 5_000
 
 
 def freshness(sources: Sources, as_of: datetime) -> DataFrame:
@@ -36,16 +35,14 @@ def freshness(sources: Sources, as_of: datetime) -> DataFrame:
 
 def load_lag(sources: Sources) -> DataFrame:
     """Per table, estimated quantiles of the seconds from update to load, and the rows later than the lookback."""
-
-    def measure(table: SourceTable) -> DataFrame:
-        lag = "(unix_micros(_loaded_at) - unix_micros(updated_at))"
-        shares = f"array({', '.join(map(str, LAG_QUANTILES.values()))})"
-        return sources[table].selectExpr(
-            f"'{table.name}' as table_name",
-            "count(*) as row_count",
-            f"count_if({lag} > {micros(LOOKBACK)}) as rows_over_3_days",
-            f"percentile_approx({lag} / {MICROS_PER_SECOND}, {shares}, {LAG_ACCURACY}) as quantiles",
-        )
-
-    quantiles = (f"quantiles[{place}] as {name}" for place, name in enumerate(LAG_QUANTILES))
-    return union_all(map(measure, sources)).selectExpr("* except (quantiles)", *quantiles)
+    waited = f"(unix_micros(_loaded_at) - unix_micros(updated_at)) / {MICROS_PER_SECOND} as seconds"
+    lags = union_all(rows.selectExpr(f"'{table.name}' as table_name", waited) for table, rows in sources.items())
+    figures = named(seen="count(*)", late=f"count_if(seconds > {LOOKBACK.total_seconds()})", sketch=sketch("seconds"))
+    nothing_seen = [(table.name, 0, 0) for table in sources]
+    shards = union_all(
+        [
+            by_shard(lags, "table_name").agg(*figures),
+            small_table(lags.sparkSession, nothing_seen, "table_name string, seen bigint, late bigint"),
+        ]
+    )
+    return estimate_quantiles(shards, "table_name", LAG_QUANTILES, row_count="sum(seen)", rows_over_3_days="sum(late)")

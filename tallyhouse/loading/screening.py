@@ -6,8 +6,8 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.frames import named
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.frames import conformed, named
+from tallyhouse.operators.joins import lookup, thinned
 from tallyhouse.sources.changes import deliveries
 from tallyhouse.sources.schema import Rule, Sources, SourceTable
 
@@ -40,11 +40,13 @@ class Screening:
 
     @classmethod
     def of_export(cls, table: SourceTable, rows: DataFrame) -> Self:
+        rows = conformed(rows, table.schema)
         return cls(table, rows, rows, table.key)
 
     @classmethod
     def of_feed(cls, table: SourceTable, feed: DataFrame) -> Self:
         """Screen each delivery once, however often it was repeated."""
+        feed = conformed(feed, table.feed_schema)
         return cls(table, feed, deliveries(feed), "load_seq")
 
     def check_filled(self, columns: Iterable[str], check: str = "missing_value") -> Self:
@@ -86,7 +88,7 @@ class Screening:
         key, value = self.table.key, self.table.unique
         if value is None:
             return self
-        held = stored.selectExpr(value, key, f"{_BEFORE_ANY_DELIVERY}L as load_seq")
+        held = thinned(stored.selectExpr(value, key, f"{_BEFORE_ANY_DELIVERY}L as load_seq"), self.received, value)
         claimants = (
             held.unionByName(self.received.dropna().select(value, key, "load_seq"))
             .groupBy(value, key)
@@ -123,6 +125,7 @@ class Screening:
         )
 
     def _looking_up(self, table: DataFrame, key: str) -> DataFrame:
+        table = thinned(table, self.received, key)
         return lookup(self.flagged, table, key, "left", spread_by=self.row_id, skewed_like=self.received)
 
     def _adding(self, flagged: DataFrame, *faults: Fault) -> Self:

@@ -13,15 +13,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from tallyhouse.features.cutoffs import CUTOFF
 from tallyhouse.features.snapshots import FEATURES
 from tallyhouse.ml.split import Period
-from tallyhouse.operators.frames import named, small_table, with_columns
-from tallyhouse.operators.running import exact_medians, stacked
+from tallyhouse.operators.frames import named, small_table, stacked, with_columns
+from tallyhouse.operators.quantiles import by_shard, estimate_quantiles, exact_medians, sketch
 from tallyhouse.session import run_together
 
 PREPROCESSING_TABLE = "ml.preprocessing"
 
-# An estimated median's rank is off by at most one in this many rows.
-MEDIAN_ACCURACY = 2_000
-
 
 class Scaling(NamedTuple):
     """One feature's fitted parameters. Mean and scale are those of the train values after imputation."""
@@ -127,14 +124,15 @@ def standardize(rows: DataFrame, preprocessing: Preprocessing) -> DataFrame:
 
 
 def approximate_medians(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Per feature, the exact count and range and an estimated median, from sketches instead of a shuffle."""
+    """Per feature, the exact count and range and an estimated median, from sketches instead of a sort."""
     summaries = ", ".join(
-        f"struct('{name}' as feature, count(*) as train_rows, double(min({name})) as min_value,"
-        f" double(max({name})) as max_value,"
-        f" percentile_approx(double({name}), 0.5, {MEDIAN_ACCURACY}) as approx_median)"
+        f"struct('{name}' as feature, count(*) as seen, double(min({name})) as least,"
+        f" double(max({name})) as greatest, {sketch(f'double({name})')} as sketch)"
         for name in features
     )
-    return rows.selectExpr(f"array({summaries}) as summaries").selectExpr("inline(summaries)")
+    shards = by_shard(rows).agg(*named(summaries=f"array({summaries})")).selectExpr("inline(summaries)")
+    exact = dict(train_rows="sum(seen)", min_value="min(least)", max_value="max(greatest)")
+    return estimate_quantiles(shards, "feature", {"approx_median": 0.5}, **exact)
 
 
 def parameter_table(spark: SparkSession, preprocessing: Preprocessing) -> DataFrame:

@@ -23,9 +23,9 @@ _LIFETIME_REVENUE = "lifetime_revenue_before_cutoff"
 
 
 def training_rows(spark: SparkSession, data_dir: str, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Keys, `features` and label of the training dataset, computed once for a job of several passes."""
+    """Keys, `features` as doubles and label of the training dataset, computed once for a job of several passes."""
     dataset = Warehouse.of_export(spark, data_dir)[TRAINING_DATASET]
-    return materialize(dataset.select(*ROW_KEY, *features, LABEL))
+    return materialize(dataset.selectExpr(*ROW_KEY, *(f"double({name}) as {name}" for name in features), LABEL))
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ from tallyhouse.ml import metrics
 from tallyhouse.ml.logistic import MODEL_TABLE, LogisticModel, fit_models, score_by_cutoff
 from tallyhouse.ml.preprocessing import with_medians
 from tallyhouse.ml.split import Period, summarize
-from tallyhouse.operators.frames import small_table, union_all
-from tallyhouse.operators.running import exact_medians, stacked
+from tallyhouse.operators.frames import small_table, stacked, union_all
+from tallyhouse.operators.quantiles import exact_medians
 from tallyhouse.session import run_together
 from tallyhouse.storage.files import Location, join_path
 from tallyhouse.storage.store import Transaction
@@ -68,10 +68,11 @@ def recency_scores(rows: DataFrame) -> DataFrame:
     return rows.withColumn("probability", RECENT_DAYS / (RECENT_DAYS + F.col("days_since_last_order")))
 
 
-def train_and_report(transaction: Transaction, dataset: DataFrame) -> DataFrame:
+def train_and_report(transaction: Transaction, dataset: DataFrame, metrics_path: str | None = None) -> DataFrame:
     """Train and save the model; write and give its metrics and the prior's on validation and test rows.
 
-    The same figures go to `metrics.json` in the store's folder, in a form that a rerun repeats byte for byte.
+    The same figures go to a JSON file, by default `metrics.json` in the store's folder, in a form that a rerun
+    repeats byte for byte.
     """
     period = Period.of(dataset)
     model = train_model(transaction, dataset, period)
@@ -85,7 +86,7 @@ def train_and_report(transaction: Transaction, dataset: DataFrame) -> DataFrame:
     )
     document = _document(period, summary.where("split = 'all'").first().customers, results.collect())
     text = json.dumps(document, indent=2, sort_keys=True)
-    Location(transaction.spark, join_path(transaction.root, METRICS_FILE)).write_text(f"{text}\n")
+    Location(transaction.spark, metrics_path or join_path(transaction.root, METRICS_FILE)).write_text(f"{text}\n")
     return results
 
 

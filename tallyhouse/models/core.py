@@ -64,9 +64,11 @@ def with_order(lines: DataFrame, orders: DataFrame, *columns: str) -> DataFrame:
     return lookup(lines, orders.selectExpr("order_id", *columns), "order_id", spread_by="order_item_id")
 
 
-def order_item_financials(order_items: DataFrame, products: DataFrame, item_returns: DataFrame) -> DataFrame:
+def order_item_financials(
+    order_items: DataFrame, products: DataFrame, item_returns: DataFrame, *product_columns: str
+) -> DataFrame:
     """Sales, returns, cost and margin of each line whose product exists, at the product's current cost."""
-    lines = with_product(order_items, products, "unit_cost", f"{CHANGED_AT} as product_changed_at")
+    lines = with_product(order_items, products, "unit_cost", f"{CHANGED_AT} as product_changed_at", *product_columns)
     return lines.join(item_returns, "order_item_id", "left").selectExpr(
         *("order_item_id", "order_id", "product_id", "quantity"),
         *(f"{or_zero(count)} as {count}" for count in ("returned_quantity", "return_event_count")),
@@ -78,6 +80,7 @@ def order_item_financials(order_items: DataFrame, products: DataFrame, item_retu
             cost=f"cast(quantity * unit_cost as {ORDER_AMOUNT})",
         ),
         f"greatest({CHANGED_AT}, product_changed_at, return_updated_at) as source_updated_at",
+        *product_columns,
     )
 
 

@@ -47,6 +47,10 @@ class Model:
     def table(self) -> str:
         return f"{self.layer}.{self.name}"
 
+    @property
+    def description(self) -> str:
+        return self.build.__doc__.partition("\n")[0]
+
 
 _SNAPSHOT_INPUTS = ("ml_prediction_cutoffs", "dim_customers", *ORDER_HISTORY)
 _MODELS = (

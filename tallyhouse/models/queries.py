@@ -118,8 +118,8 @@ def mart_customer_360(
 
 def category_monthly_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and margin per month and product category."""
-    warehouse = Warehouse.of_export(spark, data_dir)
-    return reports.category_monthly_margin(*warehouse.get("stg_orders", "fct_order_items", "dim_products"))
+    inputs = ("stg_orders", "stg_order_items", "stg_products", "int_returns_by_order_item")
+    return reports.category_monthly_margin(*Warehouse.of_export(spark, data_dir).get(*inputs))
 
 
 def acquisition_channel_value(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import utc_month
 from tallyhouse.functions.money import REPORT_AMOUNT, average_amount, from_cents, or_zero, rate, sum_money, to_cents
-from tallyhouse.models.core import with_order, with_product
+from tallyhouse.models.core import order_item_financials, with_order, with_product
 from tallyhouse.models.staging import HAS_SUCCEEDED, IS_SALE
 from tallyhouse.operators.frames import named, with_columns
 from tallyhouse.operators.joins import lookup
@@ -14,11 +14,14 @@ ALL_CHANNELS = "ALL"
 SKETCH_PRECISION = 14
 
 
-def category_monthly_margin(orders: DataFrame, line_facts: DataFrame, products: DataFrame) -> DataFrame:
+def category_monthly_margin(
+    orders: DataFrame, order_items: DataFrame, products: DataFrame, item_returns: DataFrame
+) -> DataFrame:
     """Revenue and margin per month and category. An order counts once in each of its categories."""
     amounts = ("net_sales", "refunds", "post_refund_revenue", "margin")
     per_order = (
-        with_product(line_facts.withColumnRenamed("refund_amount", "refunds"), products, "category")
+        order_item_financials(order_items, products, item_returns, "category")
+        .withColumnRenamed("refund_amount", "refunds")
         .groupBy("order_id", "category")
         .agg(*named(units="sum(quantity)", **{name: f"sum({to_cents(name)})" for name in amounts}))
     )

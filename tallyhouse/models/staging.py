@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.text import lower_trim, trim, upper_trim
+from tallyhouse.operators.frames import conformed, with_columns
 from tallyhouse.sources.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, RETURNS, SourceTable
 
 # Whether an order counts as revenue. Pending and cancelled orders stay in the facts only.
@@ -16,10 +17,8 @@ CHANGED_AT = "greatest(updated_at, source_loaded_at)"
 
 
 def _staged(raw: DataFrame, table: SourceTable, **normal_forms: Callable[[str], str]) -> DataFrame:
-    columns = {field.name: f"cast({field.name} as {field.dataType.simpleString()})" for field in table.schema}
-    columns |= {name: normalize(columns[name]) for name, normalize in normal_forms.items()}
-    columns["source_loaded_at"] = columns.pop("_loaded_at")
-    return raw.selectExpr(*(f"{sql} as {name}" for name, sql in columns.items()))
+    codes = {name: normalize(name) for name, normalize in normal_forms.items()}
+    return with_columns(conformed(raw, table.schema), **codes).withColumnRenamed("_loaded_at", "source_loaded_at")
 
 
 def customers(raw: DataFrame) -> DataFrame:

@@ -21,11 +21,22 @@ def with_columns(rows: DataFrame, **expressions: str) -> DataFrame:
     return rows.selectExpr(*(f"{sql} as `{name}`" for name, sql in columns.items()))
 
 
+def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Exactly the schema's columns, in its order and with its types."""
+    return rows.selectExpr(*(f"cast({field.name} as {field.dataType.simpleString()})" for field in schema))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def stacked(rows: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
+    """One row per input row and column, with the column's `place` in the list and its `value` as a double."""
+    values = ", ".join(f"double({column})" for column in columns)
+    return rows.selectExpr(*kept, f"posexplode(array({values})) as (place, value)")
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows of parameters or counts. Sent as Arrow, they need no Python workers to be read."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -37,9 +37,7 @@ def lookup(
     their skew from, given as `skewed_like`.
     """
     origin = rows if skewed_like is None else skewed_like
-    if fits_broadcast(table) or fits_broadcast(origin):
-        return rows.join(table, key, how)
-    hot = hot_keys(origin, key)
+    hot = [] if fits_broadcast(table) or fits_broadcast(origin) else hot_keys(origin, key)
     if not hot:
         return rows.join(table, key, how)
 
@@ -51,6 +49,15 @@ def lookup(
     return salted.join(table.withColumn("_piece", every_piece), [key, "_piece"], how).drop("_piece")
 
 
+def thinned(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """At least the rows of `table` whose key is in `wanted`, and only those if that takes no shuffle of `table`.
+
+    Spark cannot broadcast the preserved side of an outer join, so a few new rows would shuffle a whole table.
+    """
+    keys = wanted.select(key).distinct()
+    return table.join(keys, key) if fits_broadcast(keys) and not fits_broadcast(table) else table
+
+
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The keys that seem to hold half a task's share of the rows or more. A wrong guess only costs balance."""
     wanted = _SAMPLED_PER_TASK * _task_count(rows.sparkSession)

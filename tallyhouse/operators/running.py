@@ -1,4 +1,4 @@
-"""Running totals and exact medians over groups too large for one task."""
+"""Running totals over groups too large for one task."""
 
 from collections.abc import Sequence
 
@@ -20,40 +20,22 @@ def running_totals(
     same.
     """
     ranged = rows.repartitionByRange(*groups, F.desc(order) if descending else F.asc(order))
-    sliced = materialize(ranged.selectExpr("*", "spark_partition_id() as _slice"))
-    sliced = sliced.selectExpr("*", f"struct({', '.join([*groups, '_slice'])}) as _part")
+    # The constant keeps the struct from being empty when all rows are one group.
+    group = f"struct({', '.join(['true', *groups])})"
+    sliced = materialize(ranged.selectExpr("*", f"struct({group} as owner, spark_partition_id() as place) as _slice"))
 
     # These windows see one row per slice, so at most one per shuffle partition.
-    all_slices = f"partition by {', '.join(f'_part.{group}' for group in groups)}" if groups else ""
-    slice_sums = sliced.groupBy("_part").agg(*named(**{name: f"sum({name})" for name in measures}))
+    slices = "partition by _slice.owner"
+    slice_sums = sliced.groupBy("_slice").agg(*named(**{name: f"sum({name})" for name in measures}))
     offsets = slice_sums.selectExpr(
-        "_part",
-        *(f"sum({name}) over ({all_slices} order by _part._slice) - {name} as _before_{name}" for name in measures),
-        *(f"sum({name}) over ({all_slices}) as total_{name}" for name in measures),
+        "_slice",
+        *(f"sum({name}) over ({slices} order by _slice.place) - {name} as _before_{name}" for name in measures),
+        *(f"sum({name}) over ({slices}) as total_{name}" for name in measures),
     )
 
-    in_slice = f"partition by _part order by {order} {'desc' if descending else 'asc'} rows unbounded preceding"
-    return sliced.join(offsets, "_part").selectExpr(
+    in_slice = f"partition by _slice order by {order} {'desc' if descending else 'asc'} rows unbounded preceding"
+    return sliced.join(offsets, "_slice").selectExpr(
         *rows.columns,
         *(f"_before_{name} + sum({name}) over ({in_slice}) as running_{name}" for name in measures),
         *(f"total_{name}" for name in measures),
     )
-
-
-def stacked(rows: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
-    """One row per input row and column, with the column's `place` in the list and its `value` as a double."""
-    values = ", ".join(f"double({column})" for column in columns)
-    return rows.selectExpr(*kept, f"posexplode(array({values})) as (place, value)")
-
-
-def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """The median of each column's non-null values: the mean of the two middle ones for an even count.
-
-    Spark's own `median` gathers all different values of a column in one task's memory.
-    """
-    counts = stacked(rows, columns).where("value is not null").groupBy("place", "value").count()
-    middle = running_totals(counts, ["place"], "value", ["count"]).where(
-        "(running_count - count) * 2 <= total_count and running_count * 2 >= total_count"
-    )
-    medians = dict(middle.groupBy("place").agg(F.avg("value")).collect())
-    return {column: medians.get(place) for place, column in enumerate(columns)}

@@ -1,12 +1,13 @@
 """The kinds of data tests. Each says what is to be counted as a failure; `tally` does the counting."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.text import one_of
+from tallyhouse.operators.joins import lookup
 
 
 @dataclass(frozen=True)
@@ -30,6 +31,21 @@ class Check:
     def inputs(self) -> tuple[str, ...]:
         return (self.model, *self.other_inputs)
 
+    def failing_rows(self, relations: Mapping[str, DataFrame]) -> DataFrame:
+        """The rows that make the test fail, for whoever has to fix them; none if it passes."""
+        rows, column = relations[self.model], self.column
+        if self.query:
+            return self.query(*(relations[name] for name in self.inputs))
+        if self.suspect:
+            return rows.where(self.suspect)
+        if self.parent:
+            parent, parent_column = self.parent
+            values, how = relations[parent].selectExpr(f"{parent_column} as {column}").distinct(), "left_anti"
+        else:
+            values, how = rows.groupBy(column).count().where("count > 1").select(column), "inner"
+        filled = rows.where(f"{column} is not null")
+        return lookup(filled, values, column, how, spread_by="*").select(*rows.columns)
+
 
 def not_null(model: str, column: str) -> Check:
     """Counts the rows without a value. Every other kind of test lets nulls pass."""

@@ -1,11 +1,12 @@
 """The Spark session, and running independent jobs in it side by side."""
 
+import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -30,12 +31,17 @@ SQL_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Defaults for a process that starts Spark itself. Under spark-submit, the cluster's configuration decides.
+STANDALONE_SETTINGS = {"spark.ui.enabled": "false", "spark.driver.memory": "4g", "spark.sql.shuffle.partitions": "16"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. What `settings` or the cluster configure wins over the library's defaults."""
-    builder = SparkSession.builder.appName("tallyhouse").config(map=dict(settings or {}))
+    is_submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    defaults = {} if is_submitted or SparkSession.getActiveSession() else STANDALONE_SETTINGS
+    builder = SparkSession.builder.appName("tallyhouse").config(map=defaults | dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    configured: SparkConf = spark.sparkContext.getConf()
+    configured = spark.sparkContext.getConf()
     for name, value in SQL_SETTINGS.items():
         if not configured.contains(name):
             spark.conf.set(name, value)

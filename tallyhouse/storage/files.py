@@ -40,6 +40,11 @@ class Location:
         matches = self._system.globStatus(self._hadoop_path(self._path, pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def matching(self, pattern: str) -> list[str]:
+        """The absolute paths below this folder that match a glob pattern, sorted."""
+        matches = self._system.globStatus(self._hadoop_path(self._path, pattern))
+        return [match.getPath().toString() for match in matches or ()]
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

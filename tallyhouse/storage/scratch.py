@@ -1,8 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,26 +28,29 @@ def new_output_folder(spark: SparkSession) -> str:
     return join_path(shared_folder(spark), f"output-{uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and read them back from a table that lasts as long as the application.
+class Scratch:
+    """A folder of intermediate tables, which lasts until the end of its `with` block or else of the application.
 
-    Unlike a cache, the table outlives lost executors. Later steps read only the columns they need from it,
+    Unlike a cache, such a table outlives lost executors. Later steps read only the columns they need from it,
     and their joins are planned with its true size.
     """
-    return _written(rows, TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession)))
 
+    def __init__(self, spark: SparkSession):
+        self._folder = TemporaryFolder(spark, shared_folder(spark))
+
+    def __enter__(self) -> Self:
+        return self
 
-@contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """`materialize` for the length of a block, so that a job that runs for months leaves nothing behind."""
-    folder = TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession))
-    try:
-        yield _written(rows, folder)
-    finally:
-        folder.remove()
+    def __exit__(self, *_) -> None:
+        self._folder.remove()
 
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once, and give them as read back."""
+        path = join_path(self._folder.path, uuid4().hex)
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-def _written(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
-    path = join_path(folder.path, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """A scratch table that a returned DataFrame may still depend on, as it lasts as long as the application."""
+    return Scratch(rows.sparkSession).table(rows)

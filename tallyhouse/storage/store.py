@@ -8,6 +8,7 @@ data and progress cannot disagree. A store has one writer at a time.
 """
 
 import json
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -28,6 +29,10 @@ NEGLIGIBLE_BYTES = 32 * 1024**2
 # A table that is appended to is rewritten as one folder when it has this many.
 MAX_FOLDERS = 256
 
+_MANIFEST_NAMES = "[0-9]*.json"
+# A data folder is named after the version that wrote it, plus a random part.
+_FOLDER_NAME = re.compile(r"v(\d+)-[0-9a-f]{12}$")
+
 # Changed rows say whether they came with the latest upsert, and whether they exist or stand for a deletion.
 _CHANGE_FLAGS = (StructField("_is_new", BooleanType()), StructField("_exists", BooleanType()))
 
@@ -210,6 +215,24 @@ class TableStore:
         path = join_path(self._manifests, f"{manifest['version']:012d}.json")
         Location(self.spark, path).create_text(json.dumps(manifest, sort_keys=True))
 
+    def superseded_folders(self, kept_versions: int = 1) -> list[str]:
+        """The data folders that none of the last versions needs, for a retention policy to remove.
+
+        Folders of a version that is still being written are never among them.
+        """
+        if kept_versions < 1:
+            raise ValueError("The latest version must be kept.")
+        manifests = Location(self.spark, self._manifests).matching(_MANIFEST_NAMES)[-kept_versions:]
+        kept = [Snapshot(self.spark, self.root, self._manifest(path)) for path in manifests]
+        in_use = [folder for snapshot in kept for table in snapshot for folder in snapshot.folders(table)]
+        needed = {name for folder in in_use for name in folder.split("/")}
+        latest = kept[-1].version if kept else 0
+        folders = {path: _FOLDER_NAME.search(path) for path in Location(self.spark, self.root).matching("*/*/v*")}
+        return [path for path, name in folders.items() if name and int(name[1]) <= latest and name[0] not in needed]
+
     def _latest_manifest(self) -> dict:
-        name = Location(self.spark, self._manifests).last_name("[0-9]*.json")
-        return json.loads(Location(self.spark, join_path(self._manifests, name)).read_text()) if name else {}
+        name = Location(self.spark, self._manifests).last_name(_MANIFEST_NAMES)
+        return self._manifest(join_path(self._manifests, name)) if name else {}
+
+    def _manifest(self, path: str) -> dict:
+        return json.loads(Location(self.spark, path).read_text())

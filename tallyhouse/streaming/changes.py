@@ -11,18 +11,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tallyhouse.incremental.order_facts import FACT_SOURCES, ORDER_FACTS, narrowed_to, order_facts_of, orders_touched_by
+from tallyhouse.incremental.order_facts import ORDER_FACTS, order_facts_of
+from tallyhouse.incremental.scope import FACT_SOURCES, affected_orders, narrowed_to
 from tallyhouse.loading.delta import quarantine
 from tallyhouse.loading.screening import Screening, accepted
 from tallyhouse.models import core, marts, staging
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, thinned
 from tallyhouse.operators.merge import both_versions
 from tallyhouse.session import run_for_each, run_together
 from tallyhouse.sources.changes import last_delivered
 from tallyhouse.sources.readers import Export, Feeds
 from tallyhouse.sources.schema import LOAD_SEQ, ORDER_ITEMS, ORDERS, PAYMENTS, SourceTable
-from tallyhouse.storage.scratch import materialized
+from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.store import TableStore, Transaction
 from tallyhouse.streaming.runner import Flow
 
@@ -51,7 +52,7 @@ def _merge(transaction: Transaction, table: SourceTable, batch: DataFrame) -> Da
     positions = stored.where("load_seq is not null").selectExpr(table.key, "load_seq as stored_seq")
     later = (
         last_delivered(batch, table)
-        .join(positions, table.key, "left")
+        .join(thinned(positions, batch, table.key), table.key, "left")
         .where("stored_seq is null or load_seq > stored_seq")
         .drop("stored_seq")
     )
@@ -64,7 +65,8 @@ def upserts(store: TableStore, export: Export, feeds: Feeds, table: SourceTable)
         _start_from(transaction, export, [table], table.name)
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        with materialized(Screening.of_feed(table, batch).check_values().verdicts()) as verdicts:
+        with Scratch(store.spark) as scratch:
+            verdicts = scratch.table(Screening.of_feed(table, batch).check_values().verdicts())
             run_together(
                 store.spark,
                 lambda: _merge(transaction, table, accepted(verdicts)),
@@ -90,7 +92,8 @@ class Summary(NamedTuple):
         return Flow(feeds.stream(self.source), self._apply)
 
     def _apply(self, transaction: Transaction, batch: DataFrame) -> None:
-        with materialized(_merge(transaction, self.source, batch).select(self.group).distinct()) as groups:
+        with Scratch(transaction.spark) as scratch:
+            groups = scratch.table(_merge(transaction, self.source, batch).select(self.group).distinct())
             current = transaction.read(current_name(self.source))
             members = lookup(current, groups, self.group, spread_by=self.source.key)
             transaction.upsert(self.name, self.summarize(members), [self.group], scope=groups)
@@ -114,17 +117,20 @@ def order_fact_updates(store: TableStore, export: Export, feeds: Feeds) -> Flow:
             transaction.replace(ORDER_FACTS, order_facts_of(export))
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        with materialized(batch) as arrivals:
+        with Scratch(store.spark) as scratch:
+            arrivals = scratch.table(batch)
 
             def merge(table: SourceTable) -> DataFrame:
-                own = arrivals.where(f"{table.name} is not null").select(f"{table.name}.*")
-                return _merge(transaction, table, own)
+                return _merge(transaction, table, arrivals.where(f"{table.name} is not null").select(f"{table.name}.*"))
 
             versions = run_for_each(store.spark, FACT_SOURCES, merge)
-        sources = {table: transaction.read(current_name(table)) for table in FACT_SOURCES}
-        with materialized(orders_touched_by(versions, sources[ORDER_ITEMS])) as order_ids:
+            sources = {table: transaction.read(current_name(table)) for table in FACT_SOURCES}
+            order_ids = affected_orders(versions, sources[ORDER_ITEMS], scratch)
             facts = order_facts_of(narrowed_to(sources, order_ids))
-            transaction.upsert(ORDER_FACTS, facts, ["order_id"], scope=order_ids)
+            if order_ids is None:
+                transaction.replace(ORDER_FACTS, facts)
+            else:
+                transaction.upsert(ORDER_FACTS, facts, ["order_id"], scope=order_ids)
 
     # One stream for all feeds gives them one checkpoint and one transaction. Each feed fills its own column.
     stream = union_all(feeds.stream(table).selectExpr(f"struct(*) as {table.name}") for table in FACT_SOURCES)

@@ -17,7 +17,7 @@ from tallyhouse.operators.frames import named, small_table, union_all, with_colu
 from tallyhouse.session import run_together
 from tallyhouse.sources.changes import deliveries
 from tallyhouse.sources.schema import ORDER_ITEMS, PAYMENTS, PRODUCTS, RETURNS, Sources
-from tallyhouse.storage.scratch import materialized
+from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.store import TableStore, Transaction
 from tallyhouse.streaming.runner import Flow
 
@@ -106,7 +106,8 @@ def daily_sales(store: TableStore, orders: DataFrame, at_rest: Sources) -> Flow:
         return marts.dated_sales(facts).select(*DAY_AND_CHANNEL, "customer_id").distinct()
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        with materialized(with_totals(batch)) as facts:
+        with Scratch(store.spark) as scratch:
+            facts = scratch.table(with_totals(batch))
             new_buyers = _unseen(buyers(facts), transaction.read(DAILY_BUYERS), "order_date")
             newcomers = transaction.append(DAILY_BUYERS, new_buyers).groupBy(*DAY_AND_CHANNEL).count()
             days = marts.daily_sales(facts).join(newcomers, list(DAY_AND_CHANNEL), "left")
@@ -133,7 +134,8 @@ def payment_arrivals(store: TableStore, feed: DataFrame) -> Flow:
         # The two tables are the memory of what has arrived. Unlike `dropDuplicates` on the stream, this
         # merges the copies of a delivery before they are shuffled.
         seen = union_all(transaction.read(name).select("load_seq") for name in (LANDED_PAYMENTS, REFUSED_PAYMENTS))
-        with materialized(_unseen(deliveries(batch), seen, "load_seq")) as arrivals:
+        with Scratch(store.spark) as scratch:
+            arrivals = scratch.table(_unseen(deliveries(batch), seen, "load_seq"))
             run_together(
                 store.spark,
                 lambda: transaction.append(LANDED_PAYMENTS, arrivals.where(is_accepted).drop("outcome")),

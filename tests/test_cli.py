@@ -16,7 +16,7 @@ def tallyhouse(spark, store, capsys):
     return run
 
 
-def test_a_warehouse_from_its_first_load_to_scores(tallyhouse, shop, store):
+def test_a_warehouse_from_its_first_load_to_scores(tallyhouse, shop, store, tmp_path):
     shop.open(customers=2)
     for month in range(1, 10):
         shop.sell(month, f"2024-{month:02}-02")
@@ -32,8 +32,10 @@ def test_a_warehouse_from_its_first_load_to_scores(tallyhouse, shop, store):
     assert tallyhouse("load-deltas", shop.folder)[0] == 0
     assert "outdated" in tallyhouse("drift")[1]
     assert tallyhouse("test", "--select", "dim_*.unique", "raw_returns.*")[0] == 0
+    assert "purchased_quantity" in tallyhouse("failures", "*.returns_within_purchased")[1]
 
-    assert "logistic_regression" in tallyhouse("train")[1]
+    assert "logistic_regression" in tallyhouse("train", "--metrics", str(tmp_path / "quality.json"))[1]
+    assert "roc_auc" in (tmp_path / "quality.json").read_text()
     assert "2024-08-01" in tallyhouse("backtest")[1]
     assert tallyhouse("score", "--date", "2024-09-01")[0] == 0
     assert values_of(store.read("ml.customer_scores").where("prediction = 1"), "customer_id") == [1]
@@ -47,6 +49,17 @@ def test_a_rolled_back_batch_is_an_alarm(tallyhouse, shop):
     assert status == 1 and "rolled_back" in printed
 
 
+def test_a_second_load_supersedes_the_first(tallyhouse, shop):
+    for _ in range(2):
+        tallyhouse("load-baseline", shop.write())
+    printed = tallyhouse("superseded", "--keep", "1")[1]
+    assert "raw/orders/v1-" in printed and "/v2-" not in printed
+
+
+def test_models_are_described(tallyhouse):
+    assert "Sales per day and channel" in tallyhouse("models")[1]
+
+
 def test_following_a_stream(tallyhouse, shop):
     shop.add(RETURNS, 1, refund_amount="12.34")
     status, printed = tallyhouse("follow", "return-totals", shop.write())

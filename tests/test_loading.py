@@ -4,10 +4,12 @@ from datetime import timedelta
 import pytest
 
 from tallyhouse.loading import batches, queries
+from tallyhouse.loading.baseline import load_baseline
 from tallyhouse.loading.screening import REASON
+from tallyhouse.sources.readers import Export
 from tallyhouse.sources.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, RETURNS, TABLES
 from tallyhouse.sources.stored import stored_name
-from tests.comparing import defined, rows_of, values_of
+from tests.comparing import assert_same_rows, defined, rows_of, values_of
 from tests.failures import Stop, stopping
 from tests.shops import instant
 
@@ -35,6 +37,16 @@ def test_a_rejected_row_takes_its_children_into_quarantine(spark, shop, store):
     assert store.read("raw.orders").toArrow().to_pylist() == shop.export[ORDERS][:1]
 
 
+def test_an_export_may_come_from_any_source_that_spark_can_read(spark, awkward, store):
+    as_text = {
+        table: rows.selectExpr(*(f"string({name}) as {name}" for name in reversed(rows.columns)), "1 as extra")
+        for table, rows in Export(spark, awkward.folder).items()
+    }
+    with store.transaction() as transaction:
+        assert_same_rows(load_baseline(transaction, as_text), defined("baseline_load", awkward.folder))
+    assert store.read("raw.order_items").schema == ORDER_ITEMS.schema
+
+
 def test_the_last_valid_delivery_wins_whatever_its_times(spark, shop, store):
     shop.add(ORDERS, 1, "2024-03-01", order_status="pending")
     shop.add(ORDERS, 2, order_status=" Paid")

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.frames import count_each, small_table, with_columns
+from tallyhouse.operators.frames import count_each, named, small_table, with_columns
 from tallyhouse.operators.joins import hot_keys, lookup
 from tallyhouse.operators.merge import SchemaChangeError, both_versions, latest_per_key, overlay, require_same_columns
-from tallyhouse.operators.running import exact_medians, running_totals
+from tallyhouse.operators.quantiles import RANK_ERROR, by_shard, estimate_quantiles, exact_medians, sketch
+from tallyhouse.operators.running import running_totals
 from tallyhouse.session import run_together
 from tallyhouse.storage.scratch import materialize
 from tests.comparing import assert_same_rows, rows_of
@@ -81,6 +82,17 @@ def test_medians_are_exact(spark):
     }
 
 
+def test_quantiles_of_unlike_shards_are_within_the_rank_error(spark):
+    parts = [spark.range(0, 90_000, 1, 2), spark.range(90_000, 99_990, 1, 5), spark.range(99_990, 100_000, 1, 200)]
+    values = parts[0].union(parts[1]).union(parts[2]).selectExpr("'all' as name", "id")
+    shares = {"low": 0.01, "middle": 0.5, "high": 0.95}
+
+    shards = by_shard(values, "name").agg(*named(seen="count(*)", sketch=sketch("id")))
+    [(_, seen, *estimates)] = estimate_quantiles(shards, "name", shares, seen="sum(seen)").collect()
+    assert seen == 100_000
+    assert [estimate / seen for estimate in estimates] == pytest.approx(list(shares.values()), abs=RANK_ERROR)
+
+
 def test_merging_versions(spark):
     base = small_table(spark, [(1, "kept", 0), (2, "old", 0)], "id int, text string, version int")
     sent = small_table(spark, [(2, "new", 5), (2, "stale", 4), (3, None, 6), (3, None, 6)], base.schema)

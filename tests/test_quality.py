@@ -72,6 +72,7 @@ def test_each_kind_of_test_counts_its_own_unit_and_only_not_null_minds_nulls(spa
 
     report = {row[:3]: row[3] for row in rows_of(run_checks(list(expected), relations))}
     assert report == {(check.model, check.column, check.test): failures for check, failures in expected.items()}
+    assert [check.failing_rows(relations).count() for check in expected] == [2, 5, 4, 2, 2, 0, 3, 2, 4, 3]
     orphans = failing_values([checks.relationships("child", "id", "parent", "key")], relations)
     assert rows_of(orphans, "value", "occurrences") == [("9", 2)]
 

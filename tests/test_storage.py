@@ -6,7 +6,7 @@ import pytest
 from tallyhouse.operators.frames import small_table
 from tallyhouse.operators.merge import SchemaChangeError
 from tallyhouse.storage import store as store_module
-from tallyhouse.storage.scratch import CHECKPOINT_SETTING, materialized, shared_folder
+from tallyhouse.storage.scratch import CHECKPOINT_SETTING, Scratch, shared_folder
 from tallyhouse.storage.store import MissingTableError
 from tests.comparing import rows_of
 
@@ -94,6 +94,19 @@ def test_rows_that_do_not_fit_are_refused_before_they_are_written(store, things,
         assert set(tmp_path.rglob("*")) == files
 
 
+def test_superseded_folders_are_those_that_no_kept_or_coming_version_needs(store, things):
+    assert store.superseded_folders() == []
+    store.replace(TABLE, things(a="first"))
+    first = store.snapshot().folders(TABLE)
+    with store.transaction() as transaction:
+        transaction.replace_split(TABLE, "quarantine.things", things(a=None, b="faulty"), "text")
+
+    with store.transaction() as transaction:
+        transaction.replace(TABLE, things(a="unpublished"))
+        assert store.superseded_folders() == first
+        assert store.superseded_folders(kept_versions=2) == []
+
+
 def test_only_created_tables_can_be_read(store, things):
     with pytest.raises(MissingTableError, match=TABLE):
         store.read(TABLE)
@@ -104,7 +117,8 @@ def test_only_created_tables_can_be_read(store, things):
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder_for_the_length_of_their_block(spark):
-    with materialized(spark.range(3)) as rows:
+    with Scratch(spark) as scratch:
+        rows = scratch.table(spark.range(3))
         file = Path(rows.inputFiles()[0].removeprefix("file:"))
         assert file.is_relative_to(spark.conf.get(CHECKPOINT_SETTING))
         assert rows.count() == 3
