@@ -15,7 +15,7 @@ def upper_trim(text: str) -> str:
 
 def _recased(function: str, text: str) -> str:
     """Without a collation Spark follows the JVM's locale, and a Turkish one lower-cases `I` to a dotless `ı`."""
-    return f"cast({function}({text} collate unicode) as string)"
+    return f"cast({function}({text} collate UNICODE) as string)"
 
 
 def composite_key(*parts: str) -> str:

@@ -6,10 +6,12 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.operators.estimates import fits_broadcast
 from tallyhouse.operators.frames import conformed, named
 from tallyhouse.operators.joins import lookup, thinned
 from tallyhouse.sources.changes import deliveries
 from tallyhouse.sources.schema import Rule, Sources, SourceTable
+from tallyhouse.storage.scratch import materialize
 
 REASON = "rejection_reason"
 
@@ -60,10 +62,17 @@ class Screening:
         return self.check_filled(self.table.columns).check_rules(self.table.rules)
 
     def check_listed(self, key: str, known: DataFrame, check: str) -> Self:
-        """A non-null `key` must be among the ids of `known`, which has each of them once."""
-        flag = f"_knows_{key}"
-        flagged = self._looking_up(known.selectExpr(key, f"true as {flag}"), key)
-        return self._adding(flagged, Fault(check, key, f"{key} is not null and {flag} is null"))
+        """A non-null `key` must be among the ids of `known`, which has each of them once.
+
+        If those are too many to broadcast, the unknown ids are worked out first. They are usually few, so only
+        ids are shuffled, and the rows keep their load order, which lets later runs skip old files.
+        """
+        ids, flag = known.select(key), f"_has_{key}"
+        found = f"{key} is not null and {flag} is null"
+        if not fits_broadcast(ids):
+            named_ids = self.received.select(key).distinct()
+            ids, found = _measured(named_ids.join(thinned(ids, named_ids, key), key, "left_anti")), flag
+        return self._adding(self._looking_up(ids.selectExpr(key, f"true as {flag}"), key), Fault(check, key, found))
 
     def check_parents(self, parents: Sources) -> Self:
         screening = self
@@ -76,8 +85,9 @@ class Screening:
         key, value = self.table.key, self.table.unique
         if value is None:
             return self
-        owners = self.received.groupBy(value).agg(*named(_owner=f"min({key})"))
-        return self._adding(self._looking_up(owners, value), Fault("taken", value, f"{key} > _owner"))
+        owners = self.received.groupBy(value).agg(*named(_owner=f"min({key})", _claims="count(*)"))
+        contested = _measured(owners.where("_claims > 1"))
+        return self._adding(self._looking_up(contested, value), Fault("taken", value, f"{key} > _owner"))
 
     def check_unique_against(self, stored: DataFrame) -> Self:
         """No other id may have the delivery's email or sku, stored or in an earlier complete delivery.
@@ -125,13 +135,17 @@ class Screening:
         )
 
     def _looking_up(self, table: DataFrame, key: str) -> DataFrame:
-        table = thinned(table, self.received, key)
         return lookup(self.flagged, table, key, "left", spread_by=self.row_id, skewed_like=self.received)
 
     def _adding(self, flagged: DataFrame, *faults: Fault) -> Self:
         return replace(self, flagged=flagged, faults=(*self.faults, *faults))
 
 
+def _measured(rows: DataFrame) -> DataFrame:
+    """Write down rows that Spark expects to be many, so that a join is planned with their true size."""
+    return rows if fits_broadcast(rows) else materialize(rows)
+
+
 def faulty_value(columns: Iterable[str]) -> str:
     """SQL for the value that a finding is about, if it is about one of `columns`."""
     return "case column_name " + " ".join(f"when '{name}' then {name}" for name in columns) + " end"

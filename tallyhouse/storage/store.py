@@ -47,6 +47,7 @@ class _Table:
     folders: list[str]
     key: list[str] = field(default_factory=list)
     changes: str | None = None
+    attached_bytes: int | None = None
 
 
 class Snapshot:
@@ -75,6 +76,8 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         table, schema = self._table(name), self.schema(name)
+        if table.attached_bytes is not None and table.attached_bytes != self._bytes(table.folders[0]):
+            raise RuntimeError(f"{name} builds on {table.folders[0]}, which has changed. Load a new baseline.")
         rows = self._read(schema, *table.folders)
         if not table.changes:
             return rows
@@ -93,6 +96,9 @@ class Snapshot:
     def _read_changes(self, name: str) -> DataFrame:
         return self._read(StructType([*self.schema(name), *_CHANGE_FLAGS]), self._table(name).changes)
 
+    def _bytes(self, *folders: str) -> int:
+        return sum(Location(self.spark, folder).size() for folder in folders)
+
 
 class Transaction(Snapshot):
     """The next version of a store. It reads its own writes; different tables may be written at once."""
@@ -102,8 +108,9 @@ class Transaction(Snapshot):
         self._tables.setdefault(name, _Table(schema.jsonValue(), []))
 
     def attach(self, name: str, path: str, schema: StructType) -> None:
-        """Make existing Parquet the whole table without copying it. Its files must stay as they are."""
-        self._tables[name] = _Table(schema.jsonValue(), [Location(self.spark, path).absolute()])
+        """Make existing Parquet the whole table without copying it. Reads fail if its size changes later."""
+        files = Location(self.spark, path)
+        self._tables[name] = _Table(schema.jsonValue(), [files.absolute()], attached_bytes=files.size())
 
     def forget(self, name: str) -> None:
         """Leave a table out of this version, if it is there. Its files stay for readers of earlier ones."""
@@ -117,11 +124,9 @@ class Transaction(Snapshot):
     def replace_split(self, name: str, aside_name: str, rows: DataFrame, reason: str) -> DataFrame:
         """Replace two tables in one pass: rows with a value in column `reason` go to the second."""
         folder = self._write(name, rows.selectExpr("*", f"{reason} is not null as aside"), partition_by="aside")
-        kept, aside = join_path(folder, "aside=false"), join_path(folder, "aside=true")
-        for part in (kept, aside):
-            Location(self.spark, part).make_folder()
-        self.attach(name, kept, rows.drop(reason).schema)
-        self.attach(aside_name, aside, rows.schema)
+        for table, columns, part in ((name, rows.drop(reason), "aside=false"), (aside_name, rows, "aside=true")):
+            Location(self.spark, join_path(folder, part)).make_folder()
+            self._tables[table] = _Table(columns.schema.jsonValue(), [join_path(folder, part)])
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
@@ -174,9 +179,6 @@ class Transaction(Snapshot):
         require_same_columns(name, self.schema(name), rows.schema)
         return self._tables[name]
 
-    def _bytes(self, *folders: str) -> int:
-        return sum(Location(self.spark, folder).size() for folder in folders)
-
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = join_path(self.root, *name.split("."), f"v{self.version + 1}-{uuid4().hex[:12]}")
         rows.write.parquet(folder, partitionBy=partition_by)

@@ -6,8 +6,6 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import redirect_stdout
 from unittest.mock import patch
 
-import pytest
-
 from tallyhouse.features import queries as features
 from tallyhouse.incremental import queries as incremental
 from tallyhouse.incremental import scope

@@ -107,6 +107,21 @@ def test_superseded_folders_are_those_that_no_kept_or_coming_version_needs(store
         assert store.superseded_folders(kept_versions=2) == []
 
 
+def test_attached_files_are_never_written_to_and_must_not_change(store, things, tmp_path):
+    export = tmp_path / "export"
+    things(a="exported").write.parquet(str(export))
+    files = set(export.iterdir())
+    with store.transaction() as transaction:
+        transaction.attach(TABLE, str(export), things().schema)
+        transaction.upsert(TABLE, things(b="new"), ["id"])
+    assert rows_of(store.read(TABLE)) == [("a", "exported"), ("b", "new")]
+    assert set(export.iterdir()) == files
+
+    things(c="slipped in").write.parquet(str(export), mode="append")
+    with pytest.raises(RuntimeError, match="has changed"):
+        store.read(TABLE)
+
+
 def test_only_created_tables_can_be_read(store, things):
     with pytest.raises(MissingTableError, match=TABLE):
         store.read(TABLE)
