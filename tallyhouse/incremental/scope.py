@@ -2,8 +2,7 @@
 
 This pays only while the ids can be broadcast: the large tables are then filtered as they are scanned, and only
 the affected rows are shuffled. Beyond that, finding and joining the ids takes more shuffles than computing every
-order, so the sources are left whole. So are sources small enough to be broadcast themselves.
-`spark.sql.autoBroadcastJoinThreshold` sets both limits.
+order, so the sources are left whole. `spark.sql.autoBroadcastJoinThreshold` sets the limit.
 """
 
 from pyspark.sql import DataFrame
@@ -26,9 +25,7 @@ FACT_SOURCES = tuple(_LINKS)
 
 def affected_orders(changed: Sources, order_items: DataFrame, scratch: Scratch) -> DataFrame | None:
     """The distinct ids of the orders that the `changed` rows belong to; None if narrowing to them would not pay."""
-    if fits_broadcast(order_items):
-        return None
-    links = scratch.table(union_all(changed[table].select(link) for table, link in _LINKS.items()).distinct())
+    links = scratch.measured(union_all(changed[table].select(link) for table, link in _LINKS.items()).distinct())
     if not fits_broadcast(links):
         return None
 

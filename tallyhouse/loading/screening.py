@@ -11,7 +11,7 @@ from tallyhouse.operators.frames import conformed, named
 from tallyhouse.operators.joins import lookup, thinned
 from tallyhouse.sources.changes import deliveries
 from tallyhouse.sources.schema import Rule, Sources, SourceTable
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import Scratch
 
 REASON = "rejection_reason"
 
@@ -71,7 +71,8 @@ class Screening:
         found = f"{key} is not null and {flag} is null"
         if not fits_broadcast(ids):
             named_ids = self.received.select(key).distinct()
-            ids, found = _measured(named_ids.join(thinned(ids, named_ids, key), key, "left_anti")), flag
+            unknown = named_ids.join(thinned(ids, named_ids, key), key, "left_anti")
+            ids, found = Scratch(known.sparkSession).measured(unknown), flag
         return self._adding(self._looking_up(ids.selectExpr(key, f"true as {flag}"), key), Fault(check, key, found))
 
     def check_parents(self, parents: Sources) -> Self:
@@ -86,7 +87,7 @@ class Screening:
         if value is None:
             return self
         owners = self.received.groupBy(value).agg(*named(_owner=f"min({key})", _claims="count(*)"))
-        contested = _measured(owners.where("_claims > 1"))
+        contested = Scratch(owners.sparkSession).measured(owners.where("_claims > 1"))
         return self._adding(self._looking_up(contested, value), Fault("taken", value, f"{key} > _owner"))
 
     def check_unique_against(self, stored: DataFrame) -> Self:
@@ -141,11 +142,6 @@ class Screening:
         return replace(self, flagged=flagged, faults=(*self.faults, *faults))
 
 
-def _measured(rows: DataFrame) -> DataFrame:
-    """Write down rows that Spark expects to be many, so that a join is planned with their true size."""
-    return rows if fits_broadcast(rows) else materialize(rows)
-
-
 def faulty_value(columns: Iterable[str]) -> str:
     """SQL for the value that a finding is about, if it is about one of `columns`."""
     return "case column_name " + " ".join(f"when '{name}' then {name}" for name in columns) + " end"

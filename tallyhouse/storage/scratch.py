@@ -6,6 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.estimates import fits_broadcast
 from tallyhouse.storage.files import TemporaryFolder, join_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -50,6 +51,10 @@ class Scratch:
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
+    def measured(self, rows: DataFrame) -> DataFrame:
+        """Rows that are usually few. If Spark expects too many to broadcast, they are written down to find out."""
+        return rows if fits_broadcast(rows) else self.table(rows)
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """A scratch table that a returned DataFrame may still depend on, as it lasts as long as the application."""

@@ -2,26 +2,22 @@
 
 import io
 import re
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import redirect_stdout
-from unittest.mock import patch
 
 from tallyhouse.features import queries as features
-from tallyhouse.incremental import queries as incremental
-from tallyhouse.incremental import scope
-from tallyhouse.loading import queries as loading
+from tallyhouse.incremental.scope import affected_orders, narrowed_to
+from tallyhouse.loading.queries import delta_load
 from tallyhouse.models import queries as models
 from tallyhouse.models.graph import MODELS, Warehouse
-from tallyhouse.operators.estimates import fits_broadcast, scanned_bytes
+from tallyhouse.operators.estimates import scanned_bytes
 from tallyhouse.operators.joins import thinned
 from tallyhouse.quality import queries as quality
 from tallyhouse.quality.suite import checks_matching
 from tallyhouse.quality.tally import run_checks
-from tallyhouse.sources.readers import Export
-from tallyhouse.sources.schema import ORDER_ITEMS
-from tallyhouse.storage.scratch import materialize
-from tallyhouse.streaming import queries as streaming
-from tests.comparing import assert_same_rows, defined
+from tallyhouse.sources.readers import Export, Feeds
+from tallyhouse.sources.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, RETURNS
+from tallyhouse.storage.scratch import Scratch, materialize
+from tests.comparing import assert_same_rows, defined, values_of
 
 
 def plan_of(rows, mode: str = "formatted") -> str:
@@ -88,24 +84,35 @@ def test_a_few_rows_filter_a_large_table_before_it_is_shuffled(spark):
     assert_same_rows(joined, few.join(table, "key", "left"))
 
 
-def test_jobs_that_narrow_large_tables_to_a_few_changes_give_the_same_rows(spark, awkward):
-    session = with_broadcast_limit(spark, scanned_bytes(Export(spark, awkward.folder)[ORDER_ITEMS]) - 1)
-    definitions = {
-        incremental.fct_orders_incremental: "fct_orders_incremental",
-        incremental.incremental_candidates: "incremental_candidates",
-        incremental.late_event_effects: "late_event_effects",
-        streaming.stream_fct_orders: "fct_orders_after_feeds",
-        loading.delta_load: "delta_load",
-    }
-    verdicts = []
-
-    def recording(rows) -> bool:
-        verdicts.append(fits := fits_broadcast(rows))
-        return fits
-
-    with patch.object(scope, "fits_broadcast", recording), ThreadPoolExecutor() as pool:
-        results = list(pool.map(lambda query: query(session, awkward.folder).toArrow(), definitions))
-    for result, definition in zip(results, definitions.values(), strict=True):
-        assert_same_rows(result, defined(definition, awkward.folder))
-    # Four jobs each found the lines too large to broadcast, and both the changes and the order ids small enough.
-    assert sorted(verdicts) == [False] * 4 + [True] * 8
+def test_a_small_feed_is_screened_alike_against_tables_too_large_to_broadcast(spark, sample_dir):
+    limit = scanned_bytes(Export(spark, sample_dir)[CUSTOMERS]) // 10
+    assert_same_rows(delta_load(with_broadcast_limit(spark, limit), sample_dir), defined("delta_load", sample_dir))
+
+
+def test_sources_are_narrowed_only_while_the_changes_can_be_broadcast(spark, distant_spark, shop):
+    shop.open()
+    for order_id in range(1, 7):
+        shop.sell(order_id, "2024-01-05")
+    shop.add(ORDER_ITEMS, 7, order_id=5, product_id=2)
+    shop.deliver(ORDERS, 1)
+    shop.deliver(ORDER_ITEMS, 2, order_id=2)
+    shop.deliver(PAYMENTS, 3, order_id=3)
+    shop.deliver(RETURNS, 1, order_item_id=4)
+    shop.deliver(PRODUCTS, 2)
+
+    def orders_to_compute(session) -> list[int]:
+        export = Export(session, shop.write())
+        affected = affected_orders(Feeds(session, shop.folder), export[ORDER_ITEMS], Scratch(session))
+        return values_of(narrowed_to(export, affected)[PAYMENTS], "order_id")
+
+    assert orders_to_compute(spark) == [1, 2, 3, 4, 5]
+    assert orders_to_compute(distant_spark) == [1, 2, 3, 4, 5, 6]
+
+
+def test_orphans_are_found_among_the_rows_of_a_hot_parent(distant_spark, awkward):
+    [check] = checks_matching("raw_payments.order_id.relationships")
+    orphans = check.failing_rows(Warehouse.of_export(distant_spark, awkward.folder))
+    orders = {order["order_id"] for order in awkward.export[ORDERS]}
+    expected = [payment["payment_id"] for payment in awkward.export[PAYMENTS] if payment["order_id"] not in orders]
+    assert "_piece" in plan_of(orphans)
+    assert expected and values_of(orphans, "payment_id") == expected
