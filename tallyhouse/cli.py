@@ -19,6 +19,7 @@ from tallyhouse.loading.baseline import load_baseline
 from tallyhouse.loading.batches import load_batches
 from tallyhouse.loading.delta import load_deltas
 from tallyhouse.loading.freshness import FRESHNESS_REPORT, freshness
+from tallyhouse.loading.quarantine import rejection_counts
 from tallyhouse.ml import training
 from tallyhouse.ml.split import UnusableDatasetError
 from tallyhouse.models.graph import MODELS, TRAINING_DATASET
@@ -55,6 +56,11 @@ def _load_deltas(store: TableStore, options: Namespace) -> DataFrame:
         return load_deltas(transaction, feeds)
 
 
+def _quarantine(store: TableStore, options: Namespace) -> DataFrame:
+    """Count the rows that the loads rejected, per input and reason."""
+    return rejection_counts(store.snapshot()).orderBy("rows_rejected", ascending=False)
+
+
 def _freshness(store: TableStore, options: Namespace) -> DataFrame:
     """Say whether each source table was loaded recently enough."""
     return store.replace(FRESHNESS_REPORT, freshness(stored_sources(store.snapshot()), options.now))
@@ -181,6 +187,7 @@ def _parser() -> ArgumentParser:
     deltas = command("load-deltas", _load_deltas)
     deltas.add_argument("data", help=data_help)
     deltas.add_argument("--whole-batches", action="store_true", help="refuse a whole batch if one row is bad")
+    command("quarantine", _quarantine)
     command("freshness", _freshness)
     build = command("build", _build)
     build.add_argument("--full-refresh", action="store_true", help="replace the order fact instead of updating it")

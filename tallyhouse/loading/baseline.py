@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.loading.batches import BATCH_LOG
+from tallyhouse.loading.quarantine import quarantine_name
 from tallyhouse.loading.screening import REASON, Screening
 from tallyhouse.operators.frames import count_each, union_all
 from tallyhouse.session import run_for_each
@@ -14,10 +15,6 @@ from tallyhouse.storage.store import Transaction
 BASELINE_REPORT = "reports.baseline_load"
 
 
-def export_quarantine(table: SourceTable) -> str:
-    return f"quarantine.{table.raw_name}"
-
-
 def load_baseline(transaction: Transaction, export: Sources) -> DataFrame:
     """Load the export's valid rows, quarantine the others, and give the row counts per table.
 
@@ -29,10 +26,10 @@ def load_baseline(transaction: Transaction, export: Sources) -> DataFrame:
     def load(table: SourceTable) -> DataFrame:
         screening = Screening.of_export(table, export[table])
         verdicts = screening.check_values().check_unique_within().check_parents(loaded).verdicts()
-        return transaction.replace_split(stored_name(table), export_quarantine(table), verdicts, REASON)
+        return transaction.replace_split(stored_name(table), quarantine_name(table.raw_name), verdicts, REASON)
 
     def counts(table: SourceTable) -> DataFrame:
-        set_aside = transaction.read(export_quarantine(table))
+        set_aside = transaction.read(quarantine_name(table.raw_name))
         row = count_each(rows_read=export[table], rows_rejected=set_aside, rows_loaded=loaded[table])
         return row.select(F.lit(table.name).alias("table_name"), "*")
 

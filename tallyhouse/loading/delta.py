@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.loading.screening import Screening, accepted, rejected
+from tallyhouse.loading.quarantine import quarantine_deliveries
+from tallyhouse.loading.screening import Screening, accepted
 from tallyhouse.operators.frames import count_each, named, union_all
 from tallyhouse.session import run_for_each, run_together
 from tallyhouse.sources.changes import net_changes
@@ -14,18 +15,7 @@ from tallyhouse.storage.store import Transaction
 DELTA_REPORT = "reports.delta_load"
 
 
-def feed_quarantine(table: SourceTable) -> str:
-    return f"quarantine.{table.feed_name}"
-
-
-def quarantine(transaction: Transaction, table: SourceTable, verdicts: DataFrame) -> DataFrame:
-    """Keep the rejected deliveries with their reasons: each once, even if its feed is loaded again."""
-    return transaction.upsert(feed_quarantine(table), rejected(verdicts), ["load_seq"])
-
-
-def upsert_feed(
-    transaction: Transaction, table: SourceTable, feed: DataFrame, check_parents: bool = True
-) -> DataFrame:
+def upsert_feed(transaction: Transaction, table: SourceTable, feed: DataFrame, check_parents: bool = True) -> DataFrame:
     """Apply one feed to its stored table, and give one row that says what happened.
 
     Per id, the last valid delivery overwrites the stored row or is inserted. Deliveries are screened before
@@ -41,7 +31,7 @@ def upsert_feed(
     written, set_aside = run_together(
         transaction.spark,
         lambda: transaction.upsert(name, net_changes(accepted(verdicts), table), [table.key]),
-        lambda: quarantine(transaction, table, verdicts),
+        lambda: quarantine_deliveries(transaction, table, verdicts),
     )
     counts = count_each(
         *named(last_loaded_at="max(_loaded_at)"),

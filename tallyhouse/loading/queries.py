@@ -8,6 +8,7 @@ from tallyhouse.loading.baseline import load_baseline
 from tallyhouse.loading.batches import load_batches
 from tallyhouse.loading.delta import load_deltas, upsert_feed
 from tallyhouse.loading.freshness import FRESHNESS_REPORT, freshness, load_lag
+from tallyhouse.loading.quarantine import rejection_counts
 from tallyhouse.sources.readers import Export, Feeds
 from tallyhouse.sources.schema import CUSTOMERS, ORDERS, SourceTable
 from tallyhouse.sources.stored import start_from, stored_name
@@ -38,6 +39,14 @@ def delta_load_atomic_batches(spark: SparkSession, data_dir: str, output_dir: st
     return load_batches(store, Feeds(spark, data_dir))
 
 
+def quarantine_reasons(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the export and then its feeds; count the rejected rows per input and reason."""
+    with TableStore(spark, output_dir).transaction() as transaction:
+        load_baseline(transaction, Export(spark, data_dir))
+        load_deltas(transaction, Feeds(spark, data_dir))
+        return transaction.replace("reports.quarantine_reasons", rejection_counts(transaction))
+
+
 def _upsert_alone(spark: SparkSession, data_dir: str, output_dir: str | None, table: SourceTable) -> DataFrame:
     with TableStore(spark, output_dir).transaction() as transaction:
         start_from(transaction, Export(spark, data_dir), [table])

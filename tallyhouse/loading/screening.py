@@ -14,6 +14,7 @@ from tallyhouse.sources.schema import Rule, Sources, SourceTable
 from tallyhouse.storage.scratch import Scratch
 
 REASON = "rejection_reason"
+REASON_SEPARATOR = ", "
 
 _BEFORE_ANY_DELIVERY = -(2**63)
 
@@ -121,7 +122,8 @@ class Screening:
     def verdicts(self) -> DataFrame:
         """Every row with its `rejection_reason`, such as `positive(quantity)`; null if it has no fault."""
         labels = ", ".join(f"if({found}, '{check}({column})', null)" for check, column, found in self.faults)
-        return self.flagged.selectExpr(*self.received.columns, f"nullif(concat_ws(', ', {labels}), '') as {REASON}")
+        reasons = f"nullif(concat_ws('{REASON_SEPARATOR}', {labels}), '')"
+        return self.flagged.selectExpr(*self.received.columns, f"{reasons} as {REASON}")
 
     def findings(self) -> DataFrame:
         """Each faulty row once per fault, which `check_name` and `column_name` describe."""

@@ -87,9 +87,12 @@ def fit_models(
     A model minimizes the summed log loss plus half the squared coefficients, with both classes weighing the
     same in total. `dataset` is read several times, so it should be a stored table.
     """
+    if not periods:
+        return []
     profile = FeatureProfile(dataset, features)
     preprocessings = [profile.fit(period) for period in periods]
-    rows = dataset.selectExpr(*(f"double({name})" for name in (f"unix_date({CUTOFF})", LABEL, *features)))
+    train_rows = max(periods, key=len).rows_of(dataset)
+    rows = train_rows.selectExpr(*(f"double({name})" for name in (f"unix_date({CUTOFF})", LABEL, *features)))
     solutions = newton.minimize(rows, list(map(_problem, periods, preprocessings)))
     return [
         LogisticModel(preprocessing, dict(zip([*features, INTERCEPT], solution.round(_COEFFICIENT_DIGITS).tolist())))

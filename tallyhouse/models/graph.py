@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import cache
+from graphlib import TopologicalSorter
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -130,13 +131,33 @@ def upstream(name: str) -> frozenset[str]:
     return direct.union(*map(upstream, direct))
 
 
-def in_waves(models: Iterable[Model]) -> list[list[Model]]:
-    """Group models in dependency order; those of one wave do not depend on each other."""
-    waiting, waves = list(models), []
-    while waiting:
-        unbuilt = {model.name for model in waiting}
-        waves.append([model for model in waiting if unbuilt.isdisjoint(upstream(model.name))])
-        waiting = [model for model in waiting if model not in waves[-1]]
+def tables_behind(name: str) -> frozenset[str]:
+    """The tables from which a build reads the rows of `name`. A view without any is computed from the sources."""
+    if name in MODELS and MODELS[name].is_stored:
+        return frozenset([name])
+    return tables_read_by(name)
+
+
+def tables_read_by(name: str) -> frozenset[str]:
+    """The tables that a build writes before `name`, so that nothing is computed twice."""
+    if name in SOURCE_TABLES:
+        return frozenset()
+    if holders := frozenset(model.name for model in _MODELS if model.twin == name):
+        return holders
+    model = MODELS[name]
+    inputs = MODELS[model.twin].inputs if model.twin else model.inputs
+    return frozenset().union(*map(tables_behind, inputs))
+
+
+def in_waves(models: Iterable[Model], needs: Callable[[str], frozenset[str]] = upstream) -> list[list[Model]]:
+    """Group models so that each comes after those that it `needs`; those of one wave can be built at once."""
+    names = {model.name for model in models}
+    order = TopologicalSorter({name: needs(name) & names for name in names})
+    order.prepare()
+    waves = []
+    while ready := order.get_ready():
+        waves.append([model for model in _MODELS if model.name in ready])
+        order.done(*ready)
     return waves
 
 

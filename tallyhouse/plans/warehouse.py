@@ -1,13 +1,13 @@
 """Build the nine warehouse tables and test them."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.money import REPORT_AMOUNT, sum_money
 from tallyhouse.incremental.order_facts import ORDER_FACTS, update_order_facts
-from tallyhouse.models.graph import MODELS, STORED_MODELS, Model, Warehouse, upstream
+from tallyhouse.models.graph import MODELS, STORED_MODELS, Model, Warehouse, in_waves, tables_behind, tables_read_by
 from tallyhouse.operators.frames import named, union_all
 from tallyhouse.quality.suite import CHECKS, TEST_REPORT
 from tallyhouse.quality.tally import run_checks
@@ -77,30 +77,16 @@ def create_views(snapshot: Snapshot) -> None:
 def _build_and_test(spark: SparkSession, warehouse: Warehouse, store: Callable[[Model], None]) -> DataFrame:
     """Call `store` on each table once those that it reads are stored, and give the report of all tests."""
 
-    def in_turn(*groups: Iterable[str]) -> None:
-        for group in groups:
-            run_for_each(spark, (MODELS[name] for name in group), store)
-
     def build() -> None:
-        in_turn(["dim_customers", "dim_products", "fct_order_items", "ml_prediction_cutoffs"])
-        run_together(
-            spark,
-            lambda: in_turn(["fct_orders"], ["mart_daily_sales", "mart_customer_360"]),
-            # The feature table is the training table without its label, so it is copied from that.
-            lambda: in_turn(["ml_customer_training_dataset"], ["ml_customer_features"]),
-        )
+        for wave in in_waves(STORED_MODELS, needs=tables_read_by):
+            run_for_each(spark, wave, store)
 
-    # Tests of the sources and of the views over a single source need no table, and run during the build.
-    early = [check for check in CHECKS if all(map(_needs_no_table, check.inputs))]
+    # Tests that read nothing but the sources run during the build.
+    early = [check for check in CHECKS if not any(map(tables_behind, check.inputs))]
     _, early_report = run_together(spark, build, lambda: materialize(run_checks(early, warehouse)))
     return early_report.unionByName(run_checks([check for check in CHECKS if check not in early], warehouse))
 
 
-def _needs_no_table(name: str) -> bool:
-    models = [MODELS[step] for step in {name, *upstream(name)} if step in MODELS]
-    return all(not model.is_stored and len(model.inputs) == 1 for model in models)
-
-
 def table_summary(snapshot: Snapshot) -> DataFrame:
     """Per warehouse table as it is stored: its rows, its different keys and, where it has one, its revenue."""
 

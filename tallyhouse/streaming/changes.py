@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.incremental.order_facts import ORDER_FACTS, order_facts_of
 from tallyhouse.incremental.scope import FACT_SOURCES, affected_orders, narrowed_to
-from tallyhouse.loading.delta import quarantine
+from tallyhouse.loading.quarantine import quarantine_deliveries
 from tallyhouse.loading.screening import Screening, accepted
 from tallyhouse.models import core, marts, staging
 from tallyhouse.operators.frames import union_all
@@ -70,7 +70,7 @@ def upserts(store: TableStore, export: Export, feeds: Feeds, table: SourceTable)
             run_together(
                 store.spark,
                 lambda: _merge(transaction, table, accepted(verdicts)),
-                lambda: quarantine(transaction, table, verdicts),
+                lambda: quarantine_deliveries(transaction, table, verdicts),
             )
 
     return Flow(feeds.stream(table), apply)

@@ -56,7 +56,8 @@ def test_a_second_load_supersedes_the_first(tallyhouse, shop):
     assert "raw/orders/v1-" in printed and "/v2-" not in printed
 
 
-def test_models_are_described(tallyhouse):
+def test_an_empty_store_can_be_inspected(tallyhouse):
+    assert tallyhouse("quarantine")[0] == tallyhouse("tables")[0] == 0
     assert "Sales per day and channel" in tallyhouse("models")[1]
 
 

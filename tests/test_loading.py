@@ -89,6 +89,23 @@ def test_a_child_may_name_a_parent_accepted_in_the_same_load_but_not_a_rejected_
     assert values_of(store.read("raw.orders"), "order_id") == [1]
 
 
+def test_rejections_are_counted_once_per_reason(spark, shop):
+    shop.add(CUSTOMERS, 1, country_code="de")
+    shop.add(CUSTOMERS, 2, country_code="", email="1@example.test")
+    shop.add(CUSTOMERS, 3)
+    shop.deliver(ORDERS, 1, customer_id=1)
+    shop.deliver(ORDERS, None, customer_id=2)
+    shop.deliver(ORDERS, 3, customer_id=3)
+    shop.feeds[ORDERS] *= 2
+
+    assert rows_of(queries.quarantine_reasons(spark, shop.write())) == [
+        ("delta_orders", "missing_parent(customer_id)", 2, 1),
+        ("delta_orders", "missing_value(order_id)", 1, 0),
+        ("raw_customers", "code_list(country_code)", 2, 1),
+        ("raw_customers", "taken(email)", 1, 0),
+    ]
+
+
 def batch_outcomes(data_dir: str) -> list[tuple]:
     """Load the batches one after another into a set of ids."""
     stored = set(rows_of(defined("source_rows", data_dir), "table_name", "id"))

@@ -2,7 +2,8 @@ from datetime import date
 from decimal import Decimal
 
 from tallyhouse.models import queries
-from tallyhouse.models.graph import MODELS, SOURCE_TABLES, STORED_MODELS, in_waves, upstream
+from tallyhouse.models.core import AMOUNTS
+from tallyhouse.models.graph import MODELS, SOURCE_TABLES, STORED_MODELS, in_waves, tables_read_by, upstream
 from tallyhouse.models.reports import approximate_monthly_buyers
 from tallyhouse.sources.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, RETURNS
 from tests.comparing import defined, rows_of
@@ -17,13 +18,21 @@ def test_every_model_is_built_after_what_it_is_made_from():
     assert (len(built), len(STORED_MODELS)) == (6 + 19, 9)
 
 
+def test_a_build_writes_each_table_before_those_that_can_be_read_from_it():
+    assert [[model.name for model in wave] for wave in in_waves(STORED_MODELS, tables_read_by)] == [
+        ["dim_customers", "dim_products", "fct_order_items", "ml_prediction_cutoffs"],
+        ["fct_orders", "ml_customer_training_dataset"],
+        ["mart_daily_sales", "mart_customer_360", "ml_customer_features"],
+    ]
+
+
 def test_only_succeeded_attempts_count_as_paid(spark, shop):
-    shop.add(PAYMENTS, 1, "2024-03-04 08:00", order_id=1, payment_status="failed", amount=70)
-    shop.add(PAYMENTS, 2, "2024-03-04 08:07", order_id=1, payment_status=" Succeeded", amount=70)
+    shop.add(PAYMENTS, 1, "2024-03-04 10:00", order_id=1, payment_status="failed", amount=125)
+    shop.add(PAYMENTS, 2, "2024-03-04 10:05", order_id=1, amount=125, _loaded_at="2024-03-04 10:06")
     shop.add(PAYMENTS, 3, "2024-03-05", order_id=2, payment_status="pending")
 
     assert rows_of(queries.int_payments_by_order(spark, shop.write())) == [
-        (1, 2, 1, 70, "succeeded", instant("2024-03-04 08:07")),
+        (1, 2, 1, 125, "succeeded", instant("2024-03-04 10:06")),
         (2, 1, 0, 0, "pending", instant("2024-03-05")),
     ]
 
@@ -38,6 +47,13 @@ def test_the_latest_payment_goes_by_change_time_and_then_by_id(spark, shop):
     assert rows_of(summary, "order_id", "latest_payment_status") == [(1, "failed"), (2, "pending")]
 
 
+def test_amounts_of_a_discounted_line_with_one_unit_returned(spark, shop):
+    shop.add(PRODUCTS, 1, unit_cost=40)
+    shop.add(ORDER_ITEMS, 1, quantity=2, unit_price=100, discount_amount=20)
+    shop.add(RETURNS, 1, refund_amount=90)
+    assert rows_of(queries.int_order_item_financials(spark, shop.write()), *AMOUNTS) == [(200, 20, 180, 90, 90, 80, 10)]
+
+
 def test_partial_returns_reduce_revenue_once_and_leave_the_cost(spark, shop):
     shop.add(PRODUCTS, 1, unit_cost=12)
     shop.add(ORDER_ITEMS, 1, quantity=3, unit_price=30, discount_amount=9)
