@@ -49,6 +49,17 @@ def test_a_rolled_back_batch_is_an_alarm(tallyhouse, shop):
     assert status == 1 and "rolled_back" in printed
 
 
+def test_a_gated_build_names_the_test_that_blocked_it(tallyhouse, shop, store):
+    shop.open()
+    shop.sell(1, "2024-01-05")
+    shop.add(RETURNS, 1, return_quantity=2)
+    tallyhouse("load-baseline", shop.write())
+
+    status, printed = tallyhouse("build", "--gated", "--warn-only", "dim_*")
+    assert status == 1 and "int_returns_by_order_item.returns_within_purchased" in printed
+    assert "core.dim_products" in store.snapshot() and "core.fct_orders" not in store.snapshot()
+
+
 def test_a_second_load_supersedes_the_first(tallyhouse, shop):
     for _ in range(2):
         tallyhouse("load-baseline", shop.write())
