@@ -31,7 +31,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.storage.scratch import Scratch
 
 # About this many windows are compared at once.
-_BUCKET_WINDOWS = 2**19
+BUCKET_WINDOWS = 2**19
 # The windows of a core travel together, as stretches of text, unless there are more than this.
 CROWD_WINDOWS = 2**14
 _COMPARED_BYTES = 2**22
@@ -45,7 +45,7 @@ def repeated_edges(texts: DataFrame, suspects: DataFrame, proven: DataFrame, len
     """Spans of repeated windows, among them every one that reaches beyond the `proven` spans."""
     with Scratch(texts.sparkSession) as steps:
         cores = steps.table(_contested_cores(suspects, proven, length))
-        buckets = (cores.agg(F.sum("windows")).first()[0] or 0) // _BUCKET_WINDOWS + 1
+        buckets = (cores.agg(F.sum("windows")).first()[0] or 0) // BUCKET_WINDOWS + 1
         crowds = cores.select("rank", (F.col("windows") > CROWD_WINDOWS).alias("is_crowded"))
         contested = spans_by_document(lookup(suspects.drop("anchor"), crowds, "rank", spread_by="key_hash"))
         listed = texts.join(contested, list(KEY))
@@ -72,7 +72,7 @@ def _deal_windows(batches: Batches, length: int, buckets: int) -> Iterator[dict]
     """Send equal windows to the same bucket.
 
     The windows of a crowded core are dealt one by one, by their own hash. Of those that are equal within a chunk
-    only the first is compared any further; the others are repeats already, and go without their text.
+    only two are compared any further; the others are repeats already, and go without their text.
     """
     for batch in batches:
         spans, fields = Spans.of(batch), batch["spans"].flatten()
@@ -82,13 +82,13 @@ def _deal_windows(batches: Batches, length: int, buckets: int) -> Iterator[dict]
         own_routes = batch["key_hash"].to_numpy()[spans.owners] ^ spans.starts
         counts = spans.stops - spans.starts - length + 1
 
-        for chunk in slices_by_size(offsets_of(counts), _BUCKET_WINDOWS):
+        for chunk in slices_by_size(offsets_of(counts), BUCKET_WINDOWS):
             span_of, starts = expand_ranges(spans.starts[chunk], counts[chunk])
             span_of += chunk.start
             routes, is_settled = core_routes[span_of], np.zeros(len(starts), bool)
             crowd = np.flatnonzero(is_crowded[span_of])
             routes[crowd] = window_hashes(spans.data, starts[crowd], length)
-            is_settled[crowd] = _first_equal(spans.data, starts[crowd], routes[crowd], length) != np.arange(len(crowd))
+            is_settled[crowd] = _beyond_two(first_equal(spans.data, starts[crowd], routes[crowd], length))
             targets = np.where(is_settled, own_routes[span_of], routes) % buckets
 
             runs = run_offsets(changes(span_of, targets, is_settled))
@@ -102,11 +102,18 @@ def _deal_windows(batches: Batches, length: int, buckets: int) -> Iterator[dict]
             yield {"bucket": targets[firsts][parcels[:-1]], "pieces": pa.ListArray.from_arrays(parcels, pieces)}
 
 
+def _beyond_two(groups: np.ndarray) -> np.ndarray:
+    """Which items have two others of their group before them."""
+    order, is_later = np.argsort(groups, kind="stable"), np.zeros(len(groups), bool)
+    is_later[order] = place_in_run(changes(groups[order])) >= 2
+    return is_later
+
+
 def _repeated_spans(pieces: pa.StructArray, length: int) -> pa.Table:
     """The runs of windows that occur twice among the pieces' texts, and the pieces that came without text."""
     data, offsets = text_bytes(pieces.field("text"))
     piece_of, starts = expand_ranges(offsets[:-1], np.maximum(np.diff(offsets) - length + 1, 0))
-    firsts = _first_equal(data, starts, window_hashes(data, starts, length), length)
+    firsts = first_equal(data, starts, window_hashes(data, starts, length), length)
     repeats = np.bincount(firsts)[firsts] > 1
 
     runs = run_offsets(changes(piece_of, repeats))
@@ -119,7 +126,7 @@ def _repeated_spans(pieces: pa.StructArray, length: int) -> pa.Table:
     return pa.concat_tables([pa.table(found | {"stop": begins + counts - 1 + length}, _SPANS), settled.cast(_SPANS)])
 
 
-def _first_equal(data: np.ndarray, starts: np.ndarray, hashes: np.ndarray, length: int) -> np.ndarray:
+def first_equal(data: np.ndarray, starts: np.ndarray, hashes: np.ndarray, length: int) -> np.ndarray:
     """For each window, the number of one window that stands for all with its bytes. Hashes only propose it."""
     firsts, pending = np.arange(len(starts)), np.argsort(hashes)
     while len(pending):
