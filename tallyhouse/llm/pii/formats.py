@@ -134,10 +134,11 @@ def _day_first_date(match: re.Match, permutation: Permutation) -> str | None:
 
 def _email(match: re.Match, permutation: Permutation) -> str:
     """Keeps the top-level domain. Addresses at one domain stay at one domain."""
-    classes = [digits, ascii_lowercase]
-    domain = match["domain"].encode().lower().decode()
-    name = _within_classes(match["name"].encode().lower().decode(), classes, permutation, f"mailbox {domain}")
-    address = f"{name}@{_within_classes(domain, classes, permutation, 'domain')}{match['ending']}"
+    name, domain = (
+        _within_classes(match[part].encode().lower().decode(), [digits, ascii_lowercase], permutation, part)
+        for part in ("name", "domain")
+    )
+    address = f"{name}@{domain}{match['ending']}"
     return "".join(new.upper() if old in ascii_uppercase else new for old, new in zip(match[0], address))
 
 
