@@ -1,6 +1,7 @@
 """Merge the trees of several pages into one tree of slots, by simple tree matching (Yang, 1991)."""
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 from tallyhouse.llm.extraction.dom import Node
@@ -18,6 +19,11 @@ class Slot:
     articles: int = 0
     texts: Counter[str] = field(default_factory=Counter)
 
+    def walk(self) -> Iterator["Slot"]:
+        yield self
+        for child in self.children:
+            yield from child.walk()
+
 
 def simple_tree_matching(node: Node, slot: Slot) -> list[tuple[Node, Slot]]:
     """A largest set of pairs with equal labels that keeps parents with parents, and siblings in order."""

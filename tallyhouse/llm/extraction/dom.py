@@ -51,7 +51,12 @@ class Node:
         return is_alike and all(map(Node._is_shaped_like, self.children, other.children))
 
 
-def parse_page(html: str) -> Node:
+@dataclass(eq=False)
+class Page(Node):
+    title: str = ""
+
+
+def parse_page(html: str) -> Page:
     """The tree of a page. Elements that are left open end with their parent, and stray end tags are ignored."""
     builder = _TreeBuilder()
     # Browsers read a marked section as a comment, whereas some versions of the standard parser raise on it.
@@ -72,18 +77,19 @@ class _Open(NamedTuple):
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self._open = [_Open("", Node("body", "body"), True, False, False)]
+        self._page = Page("body", "body")
+        self._open = [_Open("", self._page, True, False, False)]
         self._open_tags = Counter()
         self._pieces: list[str] = []
         self._unlinked = self._blocks = 0
         self._is_after_break = False
 
-    def finish(self) -> Node:
+    def finish(self) -> Page:
         self.close()
         while len(self._open) > 1:
             self._pop()
         self._end_block()
-        return self._open[0].node
+        return self._page
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in markup.VOID_TAGS:
@@ -112,7 +118,9 @@ class _TreeBuilder(HTMLParser):
                 continue
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_hidden:
+        if self._open[-1].tag == "title":
+            self._page.title = self._page.title or data
+        elif not self._open[-1].is_hidden:
             self._pieces.append(data)
             if visible := len(data.strip()):
                 self._unlinked += 0 if self._open[-1].is_link else visible

@@ -8,11 +8,11 @@ the cases that alignment cannot, such as reader comments and hosts with a single
 
 import heapq
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 
 from tallyhouse.llm.extraction.alignment import Slot, align
-from tallyhouse.llm.extraction.dom import TEXT, Block, Node, parse_page
+from tallyhouse.llm.extraction.dom import TEXT, Block, Node, Page, parse_page
 from tallyhouse.llm.extraction.markup import PROSE_TAGS
 
 # A text is constant if this share of a slot's articles have it, and a slot is if this share of its texts recur.
@@ -36,7 +36,7 @@ def main_texts(pages: Sequence[str]) -> list[str]:
                 slots[node].texts.update({block.text for block in node.blocks})
         sketches |= sketch
 
-    template = {}
+    template = defaultdict(set)
     _find_template(layout, template)
     totals, appearances = Counter(), Counter()
     for tree in trees:
@@ -59,16 +59,29 @@ def _weight(node: Node) -> int:
     return sum(block.unlinked for block in _blocks(node))
 
 
-def _sketch(tree: Node) -> set[int]:
-    """A few hashes of the longest block. Copies and revisions of an article share some, and so count as one."""
-    words = max((block.text for block in _blocks(tree)), key=len, default="").encode().split()
+def _sketch(page: Page) -> set[tuple]:
+    """The titles with a few hashes of the longest block. Revisions of an article share some, and so count as one."""
+    titles = page.title, *(block.text for block in _headlines(page))
+    words = max((block.text for block in _blocks(page)), key=len, default="").encode().split()
     shingles = map(b" ".join, zip(words, words[1:], words[2:], words[3:])) if len(words) > 3 else [b" ".join(words)]
-    return set(heapq.nsmallest(_SKETCH_SIZE, map(zlib.crc32, shingles)))
+    return {(titles, value) for value in heapq.nsmallest(_SKETCH_SIZE, map(zlib.crc32, shingles))}
+
+
+def _headlines(node: Node) -> list[Block]:
+    return [block for below in node.walk() if below.tag == "h1" for block in _blocks(below)]
+
+
+def _holds_one_article(slot: Slot) -> bool:
+    """Whether this is an article element whose text hardly varies: one article under several titles, not a template."""
+    if slot.label.partition(".")[0] != "article":
+        return False
+    sizes = [(len(text) * count, count > 1) for below in slot.walk() for text, count in below.texts.items()]
+    return sum(size for size, recurs in sizes if recurs) >= _MAIN_SHARE * sum(size for size, _ in sizes)
 
 
 def _find_template(slot: Slot, template: dict[Slot, set[str]]) -> None:
     """Enter the constant texts of every slot below `slot`."""
-    for child in slot.children:
+    for child in (child for child in slot.children if not _holds_one_article(child)):
         is_well_known = child.articles >= _ARTICLES_FOR_PROSE
         recurring = {text: count for text, count in child.texts.items() if count > 1}
         is_constant = sum(recurring.values()) >= _CONSTANT_SHARE * child.texts.total()
@@ -107,9 +120,8 @@ def _main_blocks(tree: Node, weights: dict[Node, float]) -> list[Block]:
     """The blocks of the page's main slot, after its headline if that stands before the slot."""
     main = _main_node(tree, weights)
     blocks = sorted(_blocks(main))
-    if blocks and not any(node.tag == "h1" for node in main.walk()):
-        headlines = [block for node in tree.walk() if node.tag == "h1" for block in _blocks(node) if block < blocks[0]]
-        return [*sorted(headlines)[-1:], *blocks]
+    if blocks and not _headlines(main):
+        return [*sorted(block for block in _headlines(tree) if block < blocks[0])[-1:], *blocks]
     return blocks
 
 
