@@ -30,6 +30,11 @@ def core_length(length: int) -> int:
     return length // 2
 
 
+def widest_gap(length: int) -> int:
+    """How many positions a window chooses its anchor from, and so how far apart neighbouring anchors can be."""
+    return length - core_length(length) + 1
+
+
 def suspect_spans(texts: DataFrame, length: int, scratch: Scratch) -> DataFrame:
     """Spans that hold every repeated window of `length` bytes, and others near them.
 
@@ -69,7 +74,7 @@ def _anchor_spans(batches: Batches, length: int) -> Iterator[dict]:
 
 def _anchors(block: np.ndarray, length: int) -> np.ndarray:
     """The anchor of each window that lies within `block`; of equal candidates, the first."""
-    candidates = length - core_length(length) + 1
+    candidates = widest_gap(length)
     lowest = words_at_each_byte(block)[: len(block) - core_length(length) + 1] * MIXER
     lowest &= ~_PLACE_MASK
     lowest |= np.arange(len(lowest), dtype=np.uint64)

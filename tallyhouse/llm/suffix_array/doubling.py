@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import changes, run_offsets, substrings
 from tallyhouse.llm.corpus import KEY, Batches, chunked, map_batches
-from tallyhouse.llm.suffix_array.anchors import core_length
+from tallyhouse.llm.suffix_array.anchors import core_length, widest_gap
 from tallyhouse.llm.suffix_array.ranking import rank_repeats
 from tallyhouse.llm.suffix_array.windows import SPAN_FIELDS, Spans, merged_spans, spans_by_document
 from tallyhouse.operators.frames import union_all
@@ -61,7 +61,7 @@ def _suffixes(batches: Batches, length: int) -> Iterator[dict]:
     for batch in chunked(batches):
         cores = Spans.of(batch)
         opens_stretch = changes(cores.owners)
-        opens_stretch[1:] |= cores.starts[1:] > cores.stops[:-1]
+        opens_stretch[1:] |= np.diff(cores.starts) > widest_gap(length)
         opens_phrase = opens_stretch.copy()
         opens_phrase[1:] |= np.diff(cores.starts) * _MOST_PHRASES >= length
 
