@@ -105,6 +105,7 @@ class Postings:
         scores = np.bincount(query_of[scored], impacts, len(pivots))
 
         past_blocks = np.minimum(np.minimum.reduceat(self._block_lasts[blocks], firsts) + 1, next_waiting)
-        cursors[is_leading] = np.searchsorted(self._keys, lists + np.where(is_promising, pivots + 1, past_blocks)[query_of])
+        targets = np.where(is_promising, pivots + 1, past_blocks)
+        cursors[is_leading] = np.searchsorted(self._keys, lists + targets[query_of])
         is_hit = scores >= needed
         return Retrieved(queries[is_first][is_hit], pivots[is_hit], scores[is_hit])

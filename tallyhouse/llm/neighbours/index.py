@@ -89,7 +89,8 @@ class VectorIndex:
         Their true nearest come from a visit to every leaf. The visits are never too few to hold `count` other rows.
         """
         sample = _drawn(usable_vectors(queries), probes, seed=1).toArrow()
-        vectors = dict(zip(sample["vec_id"].to_pylist(), scans.as_matrix(sample["vector"].combine_chunks(), self._width)))
+        points = scans.as_matrix(sample["vector"].combine_chunks(), self._width)
+        vectors = dict(zip(sample["vec_id"].to_pylist(), points))
         turns = []
         for row in self._nearest(queries.sparkSession.createDataFrame(sample), count, self.tree.leaf_count).collect():
             turn_of = {leaf: turn for turn, leaf in enumerate(self.tree.best_bins_first(vectors[row.query_id]))}

@@ -135,7 +135,8 @@ def write_and_audit_records(
     index = write_records(documents, folder, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME))
     # An index is tiny beside its records, so its own size would leave the reading to too few tasks.
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    records = read_records(index.repartitionByRange(tasks, "record").sortWithinPartitions("record"), folder, packed=True)
+    in_order = index.repartitionByRange(tasks, "record").sortWithinPartitions("record")
+    records = read_records(in_order, folder, packed=True)
     return records.selectExpr("doc_id", "start", "length(ids) div 4 as n_tokens", "crc32(ids) as ids_crc32")
 
 

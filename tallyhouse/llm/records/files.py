@@ -112,7 +112,8 @@ def _write_part(batches: Batches, folder: str, encoder: Encoder, file_bytes: int
 
 def _numbered_through(entries: DataFrame) -> DataFrame:
     """Count records and tokens on from the parts before. The driver sees one row per task."""
-    parts = sorted(entries.groupBy("part").agg(F.count("*").alias("records"), F.sum("n_tokens").alias("tokens")).collect())
+    sizes = F.count("*").alias("records"), F.sum("n_tokens").alias("tokens")
+    parts = sorted(entries.groupBy("part").agg(*sizes).collect())
     records = accumulate((part.records for part in parts), initial=0)
     tokens = accumulate((part.tokens for part in parts), initial=0)
     rows = zip((part.part for part in parts), records, tokens)

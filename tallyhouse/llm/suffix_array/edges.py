@@ -41,7 +41,9 @@ _PIECE = pa.schema([*SPAN_FIELDS, ("text", pa.binary())])
 _PARCELS = pa.schema([("bucket", pa.int64()), ("pieces", pa.list_(pa.struct(_PIECE)))])
 
 
-def repeated_edges(texts: DataFrame, suspects: DataFrame, proven: DataFrame, length: int, scratch: Scratch) -> DataFrame:
+def repeated_edges(
+    texts: DataFrame, suspects: DataFrame, proven: DataFrame, length: int, scratch: Scratch
+) -> DataFrame:
     """Spans of repeated windows, among them every one that reaches beyond the `proven` spans."""
     with Scratch(texts.sparkSession) as steps:
         cores = steps.table(_contested_cores(suspects, proven, length))

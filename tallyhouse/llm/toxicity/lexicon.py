@@ -69,7 +69,7 @@ def word_uses(examples: DataFrame) -> DataFrame:
 
 
 def learn_lexicon(uses: DataFrame, seed_terms: Sequence[str], max_terms: int) -> Lexicon:
-    """The seed terms, and the `max_terms` words and stems whose `word_uses` lean most clearly towards toxic documents."""
+    """The seed terms, and the `max_terms` words and stems whose `word_uses` most clearly mark toxic documents."""
     with Scratch(uses.sparkSession) as scratch:
         words = scratch.table(_word_counts(uses))
         counts = {Entry(term.lower()): (_SEED_TOXIC, _SEED_CLEAN) for term in seed_terms}

@@ -26,7 +26,8 @@ def unmarked_page(chance, blocks: list[str]) -> str:
     """A page whose class names say nothing, so only other pages can tell its template from its content."""
     return f"""
         <div class="k"><p>The Daily Kettle, brewing news since the day it was founded</p></div>
-        <div class="w"><div class="t"><a href="/a">{prose(chance, 3)}</a><br><br><a href="/b">{prose(chance, 3)}</a></div>
+        <div class="w">
+          <div class="t"><a href="/a">{prose(chance, 3)}</a><br><br><a href="/b">{prose(chance, 3)}</a></div>
           <div class="x"><h1>{blocks[0]}</h1>{paragraphs(blocks[1:])}<div class="z">Liked it? Tell a friend.</div></div>
           <div class="y">{prose(chance, 12)}</div></div>
         <div class="v">{"All rights are reserved, and then some. " * 30}</div>"""
@@ -41,8 +42,8 @@ def unmarked_page(chance, blocks: list[str]) -> str:
         ("<nav>n</nav><div class='ad'>buy</div><footer>f</footer><form><p>Join</p><button>Go</button></form>", ""),
         ("<header><h1>Site</h1></header><article><header><h1>Title</h1></header><p>Body</p></article>", "Title\nBody"),
         ("<main><h1>Title</h1><article><p>Body</p><aside>s</aside><p hidden>h</p></article></main>", "Title\nBody"),
-        ("<article><p>Short</p></article><div id='comments'><article><p>A far longer reply</p></article></div>", "Short"),
-        ("<form><div class='has-sidebar'><h1>Title</h1><p>Body <a href='/'>link</a></p></div></form>", "Title\nBody link"),
+        ("<article><p>Short</p></article><div id='comments'><article><p>A longer reply</p></article></div>", "Short"),
+        ("<form><div class='has-sidebar'><h1>Title</h1><p>A <a href='/'>link</a></p></div></form>", "Title\nA link"),
         ("<div>" * 5000 + "deep<p>er</p>", "deep\ner"),
     ],
     ids=range(9),
@@ -75,7 +76,8 @@ def test_the_template_is_induced_where_the_markup_says_nothing(chance):
 def test_copies_and_revisions_of_an_article_do_not_become_template(chance):
     blocks = ["Title", prose(chance, 300), prose(chance, 30)]
     revisions = [[blocks[0], f"{blocks[1]} {edit}", blocks[2]] for edit in range(8)] + [blocks] * 8
-    pages = [f"<article><h1>{title}</h1>{paragraphs(body)}</article><div>{prose(chance, 5)}</div>" for title, *body in revisions]
+    articles = (f"<article><h1>{title}</h1>{paragraphs(body)}</article>" for title, *body in revisions)
+    pages = [f"{article}<div>{prose(chance, 5)}</div>" for article in articles]
     assert main_texts(pages) == ["\n".join(revision) for revision in revisions]
 
 
@@ -106,6 +108,7 @@ def test_the_sample_pages(spark, corpus_dir):
     expected = []
     for page_id, url, page in rows_of(read_table(spark, corpus_dir, "pages")):
         blocks = re.split(r"</?(?:p|h1)>", re.search(r"(?s)<article>(.*)</article>", page)[1])
-        text = "\n".join(filter(None, (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)))
+        lines = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
+        text = "\n".join(filter(None, lines))
         expected.append((page_id, url, text, len(text)))
     assert rows_of(queries.page_main_text(spark, corpus_dir)) == expected

@@ -24,7 +24,8 @@ def write_tables(spark, folder: Path, documents: list, labels: list, items: list
 def test_each_stage_takes_out_what_it_is_for_and_keeps_the_rest_as_it_was(spark, chance, tmp_path):
     item = prose(chance, 30)
     clean = [(key, prose(chance, 80), ("a", "b", None)[key % 3]) for key in range(30)]
-    planted = [(40, "you stupid idiot", "a"), (41, clean[0][1].upper(), "b"), (42, f"{prose(chance, 200_000)} {item}", "a")]
+    planted = [(40, "you stupid idiot", "a"), (41, clean[0][1].upper(), "b")]
+    planted += [(42, f"{prose(chance, 200_000)} {item}", "a")]
     odd = [clean[1], (50, None, "a"), (51, "", None), (None, prose(chance, 80), "a")]
     folder = write_tables(spark, tmp_path, clean + planted + odd, [(0, 0), (40, 1), (1, None)], [(1, item), (2, None)])
 

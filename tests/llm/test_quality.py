@@ -50,7 +50,8 @@ def test_odd_rows_and_labels(scattered, chance):
     rows += [(70, None), (71, ""), (None, rows[1][1]), (1, rows[1][1]), (72, prose(chance, 500_000))]
     table = with_clashes(documents(scattered, rows))
 
-    model = fit_quality_model(table, with_clashes(small_table(scattered, labels, "doc_id long, quality int")), max_rows=40)
+    known = with_clashes(small_table(scattered, labels, "doc_id long, quality int"))
+    model = fit_quality_model(table, known, max_rows=40)
     scored = rows_of(score_quality(table, model), "doc_id", "score", "label")
     scores = {doc_id: score for doc_id, score, _ in scored}
     assert len(scored) == len(rows) and {label for *_, label in scored} == {"mine"}
@@ -70,7 +71,7 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, corpus_dir, tmp_
     assert all(held == (zlib.crc32(b"%d" % doc_id) % 4 == 2) for doc_id, held, *_ in result)
     assert all(predicted == (score >= 0.7) for *_, score, predicted in result)
     truth = dict(rows_of(labels, "doc_id", "quality"))
-    assert np.mean([truth[doc_id] == predicted for doc_id, held, _, predicted in result if held and doc_id in truth]) > 0.95
+    assert np.mean([truth[key] == predicted for key, held, _, predicted in result if held and key in truth]) > 0.95
 
     flipped = labels.selectExpr("doc_id", "if(crc32(binary(string(doc_id))) % 4 = 2, 1 - quality, quality) as quality")
     flipped.write.parquet(str(tmp_path / "labels.parquet"))

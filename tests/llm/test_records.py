@@ -17,7 +17,8 @@ from tests.llm.corpora import documents, prose, with_clashes
 
 
 def plain_ids(tokenizer_file: str, texts: list[str | None]) -> list[list[int]]:
-    encodings = Tokenizer.from_file(tokenizer_file).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [[*encoding.ids, 0] for encoding in encodings]
 
 

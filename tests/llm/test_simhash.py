@@ -41,12 +41,14 @@ def test_fingerprints_follow_their_definition(chance):
 def test_links_connect_what_all_close_pairs_connect(scattered, chance, distance, shard_size):
     prints = {chance.getrandbits(64) for _ in range(12)}
     for centre, size in zip(list(prints), (150, 40, 40, 9, 9)):
-        prints |= {centre ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 6))) for _ in range(size)}
+        flips = (chance.sample(range(64), chance.randint(1, 6)) for _ in range(size))
+        prints |= {centre ^ sum(1 << bit for bit in bits) for bits in flips}
     prints = [value - 2**63 for value in prints]
     close = [pair for pair in combinations(prints, 2) if ((pair[0] ^ pair[1]) % 2**64).bit_count() <= distance]
 
     with Scratch(scattered) as scratch:
-        links = rows_of(close_links(small_table(scattered, zip(prints), "fingerprint long"), distance, shard_size, scratch))
+        table = small_table(scattered, zip(prints), "fingerprint long")
+        links = rows_of(close_links(table, distance, shard_size, scratch))
     assert close and smallest_reachable(prints, links) == smallest_reachable(prints, close)
 
 
@@ -80,6 +82,6 @@ def test_an_empty_table(spark):
 def test_the_sample_corpus(spark, sample_dir):
     texts = rows_of(read_table(spark, sample_dir, "documents"), "doc_id", "text")
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in texts}
-    links = [(left, right) for left, right in combinations(prints, 2) if (prints[left] ^ prints[right]).bit_count() <= 2]
-    expected = [(doc_id, f"{prints[doc_id]:016x}", first) for doc_id, first in smallest_reachable(prints, links).items()]
+    links = [pair for pair in combinations(prints, 2) if (prints[pair[0]] ^ prints[pair[1]]).bit_count() <= 2]
+    expected = [(key, f"{prints[key]:016x}", first) for key, first in smallest_reachable(prints, links).items()]
     assert rows_of(queries.simhash_groups(spark, sample_dir)) == expected

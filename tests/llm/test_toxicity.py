@@ -30,7 +30,8 @@ def labels_of(spark, rows):
 
 
 def scores_of(spark, model, *texts: str | None) -> list[float]:
-    return [score for _, score in rows_of(score_toxicity(documents(spark, list(enumerate(texts))), model), "doc_id", "score")]
+    scored = score_toxicity(documents(spark, list(enumerate(texts))), model)
+    return [score for _, score in rows_of(scored, "doc_id", "score")]
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +62,8 @@ def test_stems_and_lookalike_signs():
 
 
 def test_abuse_is_told_from_quotation_without_any_label(spark, untrained):
-    abusive = ["You are an idiot.", "what an idiott", "you 1mbec1le", 'He is 6" tall and you are a moron', "you f*cking fool"]
+    abusive = ["You are an idiot.", "what an idiott", "you 1mbec1le", "you f*cking fool"]
+    abusive += ['He is 6" tall and you are a moron']
     harmless = ['She said "you are an idiot" and left.', "The word idiot is Greek.", "> you moron\nPlease be kind."]
     harmless += ["Er schrieb „Idiot“ darunter.", "You are kind.", "", None]
     scores = scores_of(spark, untrained, *abusive, *harmless)
