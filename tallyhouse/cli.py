@@ -7,7 +7,7 @@ or a batch that was rolled back, and with 2 if the store or the data do not allo
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from tallyhouse.features.queries import SCORING_FEATURES_TABLE, current_features
 from tallyhouse.incremental.audits import drift
 from tallyhouse.incremental.order_facts import ORDER_FACTS, order_facts_of
 from tallyhouse.loading.baseline import load_baseline
-from tallyhouse.loading.batches import load_batches
+from tallyhouse.loading.batches import ReopenedBatchError, load_batches
 from tallyhouse.loading.delta import load_deltas
 from tallyhouse.loading.freshness import FRESHNESS_REPORT, freshness
 from tallyhouse.loading.quarantine import rejection_counts
@@ -25,6 +25,7 @@ from tallyhouse.ml.split import UnusableDatasetError
 from tallyhouse.models.graph import MODELS, TRAINING_DATASET
 from tallyhouse.operators.frames import small_table
 from tallyhouse.operators.merge import SchemaChangeError
+from tallyhouse.plans.catalog import publish_names
 from tallyhouse.plans.gated import build_gated
 from tallyhouse.plans.runs import run_from_export, run_summary
 from tallyhouse.plans.warehouse import build_warehouse, create_views, stored_warehouse
@@ -33,7 +34,9 @@ from tallyhouse.quality.suite import TEST_REPORT, checks_matching
 from tallyhouse.quality.tally import run_checks
 from tallyhouse.session import build_session
 from tallyhouse.sources.readers import Export, Feeds
-from tallyhouse.sources.stored import compacted_sources, stored_sources
+from tallyhouse.sources.schema import LOOKBACK
+from tallyhouse.sources.stored import stored_sources
+from tallyhouse.storage.maintenance import merge_tables, superseded_folders
 from tallyhouse.storage.store import MissingTableError, TableStore
 from tallyhouse.streaming.jobs import JOBS
 
@@ -69,11 +72,16 @@ def _freshness(store: TableStore, options: Namespace) -> DataFrame:
 def _build(store: TableStore, options: Namespace) -> DataFrame:
     """Build and test the warehouse from the source tables, and list what did not pass."""
     with store.transaction() as transaction:
-        job = (transaction, compacted_sources(transaction), options.now.date(), not options.full_refresh)
+        job = (transaction, stored_sources(transaction), options.now.date(), not options.full_refresh, options.lookback)
         report = build_gated(*job, options.warn_only) if options.gated else build_warehouse(*job)
     return report.where("status != 'pass'")
 
 
+def _publish(store: TableStore, options: Namespace) -> DataFrame:
+    """Make the warehouse's tables readable by name in Spark's catalog, as they are now."""
+    return small_table(store.spark, zip(publish_names(store.snapshot(), options.prefix)), "name string")
+
+
 def _test(store: TableStore, options: Namespace) -> DataFrame:
     """Test the stored warehouse without building it."""
     report = run_checks(checks_matching(*options.select or ["*"]), stored_warehouse(store.snapshot()))
@@ -131,9 +139,14 @@ def _tables(store: TableStore, options: Namespace) -> DataFrame:
     return small_table(store.spark, folders, "table string, folder string")
 
 
+def _merge(store: TableStore, options: Namespace) -> DataFrame:
+    """Rewrite tables that loads or streams have added to as one folder each, which makes reading them cheaper."""
+    return small_table(store.spark, zip(merge_tables(store, options.tables or None)), "merged string")
+
+
 def _superseded(store: TableStore, options: Namespace) -> DataFrame:
     """List the folders that only older versions of the store need. Nothing is removed."""
-    return small_table(store.spark, zip(store.superseded_folders(options.keep)), "folder string")
+    return small_table(store.spark, zip(superseded_folders(store, options.keep)), "folder string")
 
 
 def _models(store: TableStore, options: Namespace) -> DataFrame:
@@ -157,6 +170,10 @@ def _instant(text: str) -> datetime:
     return instant.astimezone(UTC) if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
+def _days(text: str) -> timedelta:
+    return timedelta(days=float(text))
+
+
 def _test_pattern(text: str) -> str:
     if not checks_matching(text):
         raise ValueError(text)
@@ -173,6 +190,7 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--store", required=True, help="the folder of the warehouse's tables")
     parser.add_argument("--now", type=_instant, default=datetime.now(UTC), help="the time that ages are counted to")
     parser.add_argument("--rows", type=int, default=200, help="how many rows of the result to print")
+    parser.add_argument("--output", help="a new folder that gets all rows of the result as Parquet")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, action: Callable[[TableStore, Namespace], DataFrame]) -> ArgumentParser:
@@ -191,8 +209,10 @@ def _parser() -> ArgumentParser:
     command("freshness", _freshness)
     build = command("build", _build)
     build.add_argument("--full-refresh", action="store_true", help="replace the order fact instead of updating it")
+    build.add_argument("--lookback", type=_days, default=LOOKBACK, metavar="DAYS", help="how late a change may come")
     build.add_argument("--gated", action="store_true", help="skip every model downstream of a failed test")
     build.add_argument("--warn-only", **test_patterns, help="tests that do not block a gated build")
+    command("publish", _publish).add_argument("--prefix", default="", help="names the schemas PREFIX_core and so on")
     command("test", _test).add_argument("--select", **test_patterns, help="tests by name, such as 'fct_*.unique'")
     command("failures", _failures).add_argument("test", type=_test_name, help="such as dim_products.sku.unique")
     command("drift", _drift)
@@ -205,6 +225,7 @@ def _parser() -> ArgumentParser:
     follow.add_argument("data", help=data_help)
     follow.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     command("tables", _tables)
+    command("merge", _merge).add_argument("tables", nargs="*", help="such as raw.orders; by default all")
     command("superseded", _superseded).add_argument("--keep", type=int, default=10, help="how many versions to spare")
     command("models", _models)
     command("sql", _sql).add_argument("query")
@@ -215,7 +236,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         result = options.action(TableStore(build_session(), options.store), options)
-    except (AnalysisException, MissingTableError, SchemaChangeError, UnusableDatasetError) as error:
+        if options.output:
+            result.write.parquet(options.output)
+            result = result.sparkSession.read.parquet(options.output)
+    except (AnalysisException, MissingTableError, ReopenedBatchError, SchemaChangeError, UnusableDatasetError) as error:
         print(error, file=sys.stderr)
         return 2
     result.show(options.rows, truncate=False)

@@ -66,9 +66,9 @@ def paid_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
     return dated_orders(orders, payments).where("is_sale and paid_date is not null")
 
 
-def _return_entries(schedule: Schedule, returns: DataFrame, key: str) -> DataFrame:
-    """What each cutoff newly learns about the returns of each line or order."""
-    return returns.groupBy(key, *named(since=schedule.reaching(utc_date(known_at("returned_at"))))).agg(
+def _return_entries(schedule: Schedule, returns: DataFrame) -> DataFrame:
+    """What each cutoff newly learns about the returns of each line."""
+    return returns.groupBy("order_item_id", *named(since=schedule.reaching(utc_date(known_at("returned_at"))))).agg(
         *named(
             returned_quantity="sum(return_quantity)",
             refund_cents=f"sum({to_cents('refund_amount')})",
@@ -82,18 +82,24 @@ def _sales_and_returns(schedule: Schedule, line_facts: DataFrame, returns: DataF
     """Per order with line facts, one entry for the sale and one for each cutoff that learns of its returns.
 
     Lines count with their current values, as the sources keep no earlier ones. Their refunds are taken from
-    the return events, since those of the line fact would leak the future.
+    the return events, since those of the line fact would leak the future. A line's return entries, at most one per
+    cutoff, come to it as a list, so the lines are read once.
     """
-    sales = line_facts.groupBy("order_id").agg(
+    figures = ("since", *RETURN_SUMS, *RETURN_DATES)
+    listed = named(returned=f"collect_list(struct({', '.join(figures)}))")
+    lines = line_facts.join(
+        _return_entries(schedule, returns).groupBy("order_item_id").agg(*listed), "order_item_id", "left"
+    )
+    # The null entry stands for the line's sale.
+    entries = lines.selectExpr("*", "explode(array_prepend(coalesce(returned, array()), null)) as entry")
+    sold = dict(units="quantity", net_cents=to_cents("net_sales"), discount_cents=to_cents("discount_amount"))
+    return entries.groupBy("order_id", *named(orders="if(entry is null, 1, null)", since="entry.since")).agg(
         *named(
-            orders="1",
-            units="sum(quantity)",
-            net_cents=f"sum({to_cents('net_sales')})",
-            discount_cents=f"sum({to_cents('discount_amount')})",
+            **{name: f"sum({value}) filter (where entry is null)" for name, value in sold.items()},
+            **{name: f"sum(entry.{name})" for name in RETURN_SUMS},
+            **{name: f"max(entry.{name})" for name in RETURN_DATES},
         )
     )
-    of_orders = lookup(returns, line_facts.select("order_item_id", "order_id"), "order_item_id", spread_by="return_id")
-    return union_all([sales, _return_entries(schedule, of_orders, "order_id")])
 
 
 def _attempts(schedule: Schedule, payments: DataFrame) -> DataFrame:
@@ -135,7 +141,7 @@ def all_entries(
 
 def returns_by_item_as_of(schedule: Schedule, returns: DataFrame) -> DataFrame:
     """Each line's returns as every cutoff knew them."""
-    entries = _return_entries(schedule, returns, "order_item_id")
+    entries = _return_entries(schedule, returns)
     return at_each_cutoff(accumulate(entries, schedule, "order_item_id", RETURN_SUMS, RETURN_DATES)).selectExpr(
         f"{schedule.date_of('cutoff')} as {CUTOFF}",
         "order_item_id",

@@ -78,17 +78,19 @@ def refund_leakage_by_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.refund_leakage(schedule, history.order_entries(schedule, *inputs))
 
 
-def training_dataset_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def training_dataset_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, against_stored: bool = False
+) -> DataFrame:
     """Replace the training table with one that includes the feeds; say per cutoff what that changed.
 
-    The comparison is with the stored training table or, if there is none, with that of the export alone.
+    The comparison is with the training rows of the export alone or, if `against_stored`, with the stored table.
     """
     export, table = Export(spark, data_dir), MODELS[TRAINING_DATASET].table
     store = TableStore(spark, output_dir)
-    earlier = store.snapshot()
+    stored = store.read(table) if against_stored else None
 
     def previous() -> DataFrame:
-        return earlier.read(table) if table in earlier else materialize(Warehouse(export)[TRAINING_DATASET])
+        return stored if against_stored else materialize(Warehouse(export)[TRAINING_DATASET])
 
     def rebuild() -> DataFrame:
         sources = apply_changes(export, staged_changes(spark, Feeds(spark, data_dir), TABLES))

@@ -63,20 +63,22 @@ def _side_by_side(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 
 
 def lookback_coverage(stored: DataFrame, fresh: DataFrame, lookback_days: Sequence[int]) -> DataFrame:
-    """For each possible lookback, the orders that an update would reprocess and the changes that it would miss."""
+    """For each possible lookback, the orders that an update would reprocess and the changes that it would miss.
+
+    The missed orders are those that `drift` would list afterwards. Every lookback misses one that lost all its lines.
+    """
     watermark = watermark_of(stored)
 
     def outcome(days: int) -> str:
         since = watermark and instant_literal(watermark - timedelta(days=days))
-        is_taken = f"fresh.source_updated_at >= {since}" if since else "true"
+        is_taken = f"coalesce(fresh.source_updated_at >= {since}, false)" if since else "(fresh is not null)"
         return (
             f"struct({days} as lookback_days, count_if(stored is distinct from fresh) as orders_changed,"
             f" count_if({is_taken}) as orders_reprocessed,"
             f" count_if(stored is distinct from fresh and not {is_taken}) as orders_missed)"
         )
 
-    orders = _side_by_side(stored, fresh).where("fresh is not null")
-    outcomes = orders.selectExpr(f"array({', '.join(map(outcome, lookback_days))}) as outcomes")
+    outcomes = _side_by_side(stored, fresh).selectExpr(f"array({', '.join(map(outcome, lookback_days))}) as outcomes")
     return outcomes.selectExpr("inline(outcomes)")
 
 
@@ -102,11 +104,12 @@ def late_event_effects(before: Sources, changes: Sources) -> DataFrame:
     after = apply_changes(before, changes)
     versions = {table: both_versions(before[table], rows, [table.key]) for table, rows in changes.items()}
     versions[PRODUCTS] = changes[PRODUCTS].join(before[PRODUCTS], PRODUCTS.key, "left_anti")
-    order_ids = affected_orders(versions, after[ORDER_ITEMS], Scratch(versions[PRODUCTS].sparkSession))
+    scratch = Scratch(versions[PRODUCTS].sparkSession)
+    orders = affected_orders(versions, after[ORDER_ITEMS], scratch)
 
     def measures(sources: Sources, name: str) -> DataFrame:
         values = f"struct(order_status, net_sales, refund_amount, successful_paid_amount) as {name}"
-        return order_facts_of(narrowed_to(sources, order_ids)).selectExpr("order_id", values)
+        return order_facts_of(narrowed_to(sources, orders, scratch)).selectExpr("order_id", values)
 
     pairs = measures(before, "old").join(measures(after, "new"), "order_id")
     return pairs.where("old != new").selectExpr(

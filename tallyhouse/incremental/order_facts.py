@@ -39,7 +39,7 @@ def recent_facts(sources: Sources, watermark: datetime | None, lookback: timedel
     since = instant_literal(watermark - lookback)
     # Made on the stored columns themselves, this test lets Parquet skip older row groups.
     recent = {table: sources[table].where(f"updated_at >= {since} or _loaded_at >= {since}") for table in FACT_SOURCES}
-    narrowed = narrowed_to(sources, affected_orders(recent, sources[ORDER_ITEMS], scratch))
+    narrowed = narrowed_to(sources, affected_orders(recent, sources[ORDER_ITEMS], scratch), scratch)
     return order_facts_of(narrowed).where(f"source_updated_at >= {since}")
 
 

@@ -1,6 +1,7 @@
 """Incremental runs and their audits. The export in `data_dir` is the state before its feeds arrive."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ from tallyhouse.models.graph import Warehouse
 from tallyhouse.session import run_together
 from tallyhouse.sources.changes import apply_changes, staged_changes
 from tallyhouse.sources.readers import Export, Feeds
-from tallyhouse.sources.schema import PAYMENTS, Sources
+from tallyhouse.sources.schema import LOOKBACK, PAYMENTS, Sources
 from tallyhouse.sources.stored import start_from
 from tallyhouse.storage.store import TableStore
 
@@ -33,18 +34,22 @@ def _sources_to_catch_up_with(store: TableStore, data_dir: str) -> Sources:
     return apply_changes(export, changes)
 
 
-def run_increment(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[DataFrame, Sources]:
+def run_increment(
+    spark: SparkSession, data_dir: str, output_dir: str | None, lookback: timedelta = LOOKBACK
+) -> tuple[DataFrame, Sources]:
     """Update the stored order fact with the feeds; give it, and the sources that it was updated from."""
     store = TableStore(spark, output_dir)
     sources = _sources_to_catch_up_with(store, data_dir)
     with store.transaction() as transaction:
-        update_order_facts(transaction, sources)
+        update_order_facts(transaction, sources, lookback)
     return store.read(ORDER_FACTS), sources
 
 
-def fct_orders_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fct_orders_incremental(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lookback: timedelta = LOOKBACK
+) -> DataFrame:
     """The whole order fact after one incremental update with the feeds."""
-    facts, _ = run_increment(spark, data_dir, output_dir)
+    facts, _ = run_increment(spark, data_dir, output_dir, lookback)
     return facts
 
 
@@ -67,9 +72,11 @@ def fct_orders_batch_replay(
     return replay_log(store)
 
 
-def incremental_drift_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def incremental_drift_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lookback: timedelta = LOOKBACK
+) -> DataFrame:
     """The orders that an incremental update leaves outdated, missing or left over."""
-    facts, sources = run_increment(spark, data_dir, output_dir)
+    facts, sources = run_increment(spark, data_dir, output_dir, lookback)
     return audits.drift(facts, order_facts_of(sources))
 
 

@@ -11,19 +11,19 @@ from tallyhouse.incremental.scope import FACT_SOURCES
 from tallyhouse.loading.batches import apply_batch, pending_batches, read_log
 from tallyhouse.operators.frames import count_each, named
 from tallyhouse.sources.schema import Sources
-from tallyhouse.sources.stored import compacted_sources
+from tallyhouse.sources.stored import stored_sources
 from tallyhouse.storage.store import TableStore
 
 REPLAY_LOG = "reports.order_fact_runs"
 _LOGGED_AMOUNTS = ("post_refund_revenue", "successful_paid_amount")
-_LOG_COLUMNS = "batch_no int, watermark timestamp, rows_selected bigint, rows_after bigint, " + ", ".join(
-    f"{amount} {REPORT_AMOUNT}" for amount in _LOGGED_AMOUNTS
+_LOG_COLUMNS = "batch_no int, row_count bigint, watermark timestamp, rows_selected bigint, rows_after bigint" + "".join(
+    f", {amount} {REPORT_AMOUNT}" for amount in _LOGGED_AMOUNTS
 )
 
 
 def replay_log(store: TableStore) -> DataFrame:
     """One row per finished batch: the watermark used, the facts taken, and the table's totals afterwards."""
-    return read_log(store.snapshot(), REPLAY_LOG, _LOG_COLUMNS)
+    return read_log(store.snapshot(), REPLAY_LOG, _LOG_COLUMNS).drop("row_count")
 
 
 def replay_batches(store: TableStore, feeds: Sources, at_most: int | None = None) -> int:
@@ -31,17 +31,19 @@ def replay_batches(store: TableStore, feeds: Sources, at_most: int | None = None
 
     Sources, fact and log row are published together, so no batch is applied twice, wherever a run stops.
     """
-    pending = pending_batches(feeds, FACT_SOURCES, replay_log(store))
+    pending = pending_batches(feeds, FACT_SOURCES, read_log(store.snapshot(), REPLAY_LOG, _LOG_COLUMNS))
     taken = list(islice(pending, at_most))
     for batch_no in taken:
         with store.transaction() as transaction:
             apply_batch(transaction, feeds, pending[batch_no], batch_no)
-            increment = update_order_facts(transaction, compacted_sources(transaction, FACT_SOURCES))
-            transaction.append(REPLAY_LOG, _log_entry(batch_no, increment, transaction.read(ORDER_FACTS)))
+            increment = update_order_facts(transaction, stored_sources(transaction, FACT_SOURCES))
+            entry = _log_entry(batch_no, sum(pending[batch_no].values()), increment, transaction.read(ORDER_FACTS))
+            transaction.append(REPLAY_LOG, entry)
     return len(pending) - len(taken)
 
 
-def _log_entry(batch_no: int, increment: Increment, facts: DataFrame) -> DataFrame:
+def _log_entry(batch_no: int, deliveries: int, increment: Increment, facts: DataFrame) -> DataFrame:
     totals = named(**{amount: sum_money(amount, REPORT_AMOUNT) for amount in _LOGGED_AMOUNTS})
     counts = count_each(*totals, rows_selected=increment.rows.select(), rows_after=facts.select(*_LOGGED_AMOUNTS))
-    return counts.selectExpr(f"{batch_no} as batch_no", f"{instant_literal(increment.watermark)} as watermark", "*")
+    batch = f"{batch_no} as batch_no", f"{deliveries}L as row_count"
+    return counts.selectExpr(*batch, f"{instant_literal(increment.watermark)} as watermark", "*")

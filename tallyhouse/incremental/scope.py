@@ -1,47 +1,44 @@
-"""Narrow the order fact's sources to the orders that some changed rows belong to.
-
-This pays only while the ids can be broadcast: the large tables are then filtered as they are scanned, and only
-the affected rows are shuffled. Beyond that, finding and joining the ids takes more shuffles than computing every
-order, so the sources are left whole. `spark.sql.autoBroadcastJoinThreshold` sets the limit.
-"""
+"""Narrow the order fact's sources to the orders that some changed rows belong to, however many those are."""
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.estimates import fits_broadcast
 from tallyhouse.operators.frames import union_all
-from tallyhouse.sources.schema import ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, RETURNS, Sources
+from tallyhouse.operators.narrowing import IdSet
+from tallyhouse.session import run_for_each
+from tallyhouse.sources.schema import ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, RETURNS, Sources, SourceTable
 from tallyhouse.storage.scratch import Scratch
 
 # The column that leads from each source's rows to their orders. A product belongs to every order holding it.
-_LINKS = {
+LINKS = {
     PRODUCTS: "product_id",
     ORDERS: "order_id",
     ORDER_ITEMS: "order_id",
     PAYMENTS: "order_id",
     RETURNS: "order_item_id",
 }
-FACT_SOURCES = tuple(_LINKS)
+FACT_SOURCES = tuple(LINKS)
+
 
+def affected_orders(changed: Sources, order_items: DataFrame, scratch: Scratch) -> IdSet:
+    """The orders that the `changed` rows belong to."""
 
-def affected_orders(changed: Sources, order_items: DataFrame, scratch: Scratch) -> DataFrame | None:
-    """The distinct ids of the orders that the `changed` rows belong to; None if narrowing to them would not pay."""
-    links = scratch.measured(union_all(changed[table].select(link) for table, link in _LINKS.items()).distinct())
-    if not fits_broadcast(links):
-        return None
+    def orders_of(table: SourceTable) -> DataFrame:
+        links = changed[table].select(LINKS[table])
+        if LINKS[table] == "order_id":
+            return links
+        return IdSet(scratch.table(links.distinct())).rows_of(order_items, ORDER_ITEMS.key).select("order_id")
 
-    for link in ("product_id", "order_item_id"):
-        order_items = order_items.join(links.selectExpr(link, f"true as by_{link}"), link, "left")
-    through_lines = order_items.where("by_product_id or by_order_item_id")
-    order_ids = scratch.table(through_lines.select("order_id").union(links.select("order_id").dropna()).distinct())
-    return order_ids if fits_broadcast(order_ids) else None
+    order_ids = run_for_each(order_items.sparkSession, FACT_SOURCES, orders_of).values()
+    return IdSet(scratch.table(union_all(order_ids).distinct()))
 
 
-def narrowed_to(sources: Sources, order_ids: DataFrame | None) -> Sources:
-    """The fact's sources without the headers, lines and payments of orders other than `affected_orders`."""
-    if order_ids is None:
-        return sources
-    # Not semi joins: Spark 4.1 pushes those into both halves of an upserted table, and can then fail on their union.
+def narrowed_to(sources: Sources, orders: IdSet, scratch: Scratch) -> Sources:
+    """The fact's sources with only the headers, lines, payments and returns of these orders."""
+    lines = scratch.table(orders.rows_of(sources[ORDER_ITEMS], ORDER_ITEMS.key))
     return {
-        table: sources[table].join(order_ids, link) if link == "order_id" else sources[table]
-        for table, link in _LINKS.items()
+        PRODUCTS: sources[PRODUCTS],
+        ORDERS: orders.rows_of(sources[ORDERS]),
+        ORDER_ITEMS: lines,
+        PAYMENTS: orders.rows_of(sources[PAYMENTS], PAYMENTS.key),
+        RETURNS: IdSet(lines.select(ORDER_ITEMS.key)).rows_of(sources[RETURNS], RETURNS.key),
     }

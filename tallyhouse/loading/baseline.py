@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.loading.batches import BATCH_LOG
+from tallyhouse.loading.delta import ledger_name
 from tallyhouse.loading.quarantine import quarantine_name
 from tallyhouse.loading.screening import REASON, Screening
 from tallyhouse.operators.frames import count_each, union_all
 from tallyhouse.session import run_for_each
 from tallyhouse.sources.schema import LOAD_ORDER, TABLES, Sources, SourceTable
 from tallyhouse.sources.stored import stored_name
+from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.store import Transaction
 
 BASELINE_REPORT = "reports.baseline_load"
@@ -19,14 +21,15 @@ def load_baseline(transaction: Transaction, export: Sources) -> DataFrame:
     """Load the export's valid rows, quarantine the others, and give the row counts per table.
 
     Children are checked against the parents that were loaded, so the rows under a rejected one are rejected
-    with it. Batches that were loaded on top of an earlier baseline no longer count as loaded.
+    with it. What was loaded or rejected on top of an earlier baseline is forgotten with that.
     """
     loaded: dict[SourceTable, DataFrame] = {}
 
     def load(table: SourceTable) -> DataFrame:
-        screening = Screening.of_export(table, export[table])
-        verdicts = screening.check_values().check_unique_within().check_parents(loaded).verdicts()
-        return transaction.replace_split(stored_name(table), quarantine_name(table.raw_name), verdicts, REASON)
+        with Scratch(transaction.spark) as scratch:
+            screening = Screening.of_export(table, export[table], scratch)
+            verdicts = screening.check_values().check_unique_within().check_parents(loaded).verdicts()
+            return transaction.replace_split(stored_name(table), quarantine_name(table.raw_name), verdicts, REASON)
 
     def counts(table: SourceTable) -> DataFrame:
         set_aside = transaction.read(quarantine_name(table.raw_name))
@@ -36,4 +39,7 @@ def load_baseline(transaction: Transaction, export: Sources) -> DataFrame:
     for group in LOAD_ORDER:
         loaded.update(run_for_each(transaction.spark, group, load))
     transaction.forget(BATCH_LOG)
+    for table in TABLES:
+        transaction.forget(quarantine_name(table.feed_name))
+        transaction.forget(ledger_name(table))
     return transaction.replace(BASELINE_REPORT, union_all(map(counts, TABLES)))

@@ -23,20 +23,33 @@ _LOG_COLUMNS = "batch_no int, row_count bigint, bad_rows bigint, outcome string,
 Batches = dict[int, dict[SourceTable, int]]
 
 
+class ReopenedBatchError(ValueError):
+    """The feeds hold other deliveries of a batch than they did when it was finished."""
+
+
 def read_log(snapshot: Snapshot, name: str, columns: str) -> DataFrame:
     """A log with one row per finished batch, which is empty before the first."""
     return snapshot.read(name) if name in snapshot else small_table(snapshot.spark, [], columns)
 
 
 def pending_batches(feeds: Sources, tables: Sequence[SourceTable], log: DataFrame) -> Batches:
-    """The batches that `log` lacks. This collects one row per batch and table."""
+    """The batches that `log` lacks. This collects one row per batch and table.
+
+    Raises ReopenedBatchError if a logged batch no longer has its `row_count`, as its late rows would be lost.
+    """
     positions = union_all(
         feeds[table].select("batch_no", F.lit(place).alias("place"), "load_seq") for place, table in enumerate(tables)
     )
     sizes = positions.groupBy("batch_no", "place").agg(F.count_distinct("load_seq"))
-    batches = defaultdict(dict)
-    for batch_no, place, size in sorted(sizes.join(log, "batch_no", "left_anti").collect()):
+    batches, finished = defaultdict(dict), dict(log.select("batch_no", "row_count").collect())
+    for batch_no, place, size in sorted(sizes.collect()):
         batches[batch_no][tables[place]] = size
+    for batch_no in sorted(batches.keys() & finished.keys()):
+        if (size := sum(batches.pop(batch_no).values())) != finished[batch_no]:
+            raise ReopenedBatchError(
+                f"Batch {batch_no} was finished with {finished[batch_no]} deliveries and now has {size}."
+                " Send the late ones under a new batch_no instead."
+            )
     return batches
 
 
@@ -64,7 +77,7 @@ def load_batches(store: TableStore, feeds: Sources) -> DataFrame:
         with Scratch(store.spark) as scratch:
             doubts, rows_at_start = run_together(
                 store.spark,
-                lambda: scratch.table(union_all(_doubts(table, feeds[table], sources) for table in TABLES)),
+                lambda: scratch.table(union_all(_doubts(table, feeds[table], sources, scratch) for table in TABLES)),
                 union_all(rows.select() for rows in sources.values()).count,
             )
             _load_in_turn(store, feeds, pending, doubts, rows_at_start)
@@ -84,12 +97,12 @@ def _load_in_turn(store: TableStore, feeds: Sources, pending: Batches, doubts: D
             transaction.append(BATCH_LOG, small_table(store.spark, [entry], _LOG_COLUMNS))
 
 
-def _doubts(table: SourceTable, feed: DataFrame, stored: Sources) -> DataFrame:
+def _doubts(table: SourceTable, feed: DataFrame, stored: Sources, scratch: Scratch) -> DataFrame:
     """Everything about a feed that the stored tables do not settle: faults, unknown parents and new ids.
 
     With this the stored tables are read once for all batches. `subject` says which id is unknown.
     """
-    screening = Screening.of_feed(table, feed).check_values().check_parents(stored)
+    screening = Screening.of_feed(table, feed, scratch).check_values().check_parents(stored)
     findings = screening.check_listed(table.key, stored[table], "new_id").findings()
     unknown_id = faulty_value(other.key for other in (table, *table.parents))
     return findings.selectExpr(

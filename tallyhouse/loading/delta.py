@@ -1,60 +1,96 @@
 """Upsert change feeds into the stored source tables, setting invalid deliveries aside."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from tallyhouse.loading.quarantine import quarantine_deliveries
-from tallyhouse.loading.screening import Screening, accepted
-from tallyhouse.operators.frames import count_each, named, union_all
+from tallyhouse.loading.quarantine import quarantine_name
+from tallyhouse.loading.screening import REASON, Screening, accepted, rejected
+from tallyhouse.operators.frames import count_each, named, small_table, with_columns
+from tallyhouse.operators.joins import lookup, thinned
+from tallyhouse.operators.merge import latest_per_key
 from tallyhouse.session import run_for_each, run_together
-from tallyhouse.sources.changes import net_changes
 from tallyhouse.sources.schema import LOAD_ORDER, Sources, SourceTable
 from tallyhouse.sources.stored import stored_name, stored_sources
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.store import Transaction
 
 DELTA_REPORT = "reports.delta_load"
+_REPORT_COLUMNS = (
+    "table_name string, rows_received bigint, rows_rejected bigint, ids_inserted bigint, ids_updated bigint, "
+    "rows_after bigint, last_loaded_at timestamp"
+)
+_LEDGER_COLUMNS = f"load_seq bigint, row_hash bigint, {REASON} string, was_stored boolean"
 
 
-def upsert_feed(transaction: Transaction, table: SourceTable, feed: DataFrame, check_parents: bool = True) -> DataFrame:
-    """Apply one feed to its stored table, and give one row that says what happened.
+def ledger_name(table: SourceTable) -> str:
+    """The table that has the verdict on every delivery of a feed, and whether its id was stored when it came."""
+    return f"ledger.{table.feed_name}"
+
+
+def upsert_feed(transaction: Transaction, table: SourceTable, feed: DataFrame, check_parents: bool = True) -> tuple:
+    """Apply one feed to its stored table, and give the row of the load report that says what its deliveries did.
 
     Per id, the last valid delivery overwrites the stored row or is inserted. Deliveries are screened before
     the last is chosen, so a rejected one never hides a valid one. Stored rows are not checked again.
-    """
-    name = stored_name(table)
-    before = transaction.read(name)
-    screening = Screening.of_feed(table, feed).check_values().check_unique_against(before)
-    if check_parents:
-        screening = screening.check_parents(stored_sources(transaction, table.parents))
-    verdicts = materialize(screening.verdicts())
 
-    written, set_aside = run_together(
-        transaction.spark,
-        lambda: transaction.upsert(name, net_changes(accepted(verdicts), table), [table.key]),
-        lambda: quarantine_deliveries(transaction, table, verdicts),
-    )
-    counts = count_each(
-        *named(last_loaded_at="max(_loaded_at)"),
-        received=verdicts.select(),
-        rejected=set_aside.select(),
-        written=written.select(),
-        before=before.select(),
-        after=transaction.read(name).select("_loaded_at"),
-    )
-    return counts.selectExpr(
-        f"'{table.name}' as table_name",
-        "received as rows_received",
-        "rejected as rows_rejected",
-        "after - before as ids_inserted",
-        "written - (after - before) as ids_updated",
-        "after as rows_after",
-        "last_loaded_at",
-    )
+    A delivery is judged once, and its verdict stands. Loading a feed again therefore changes nothing and reports
+    the same, even if an email has been given up or a parent has arrived since.
+    """
+    name, columns = stored_name(table), table.feed_schema.names
+    with Scratch(transaction.spark) as scratch:
+        verdicts = scratch.table(_verdicts(transaction, table, feed, check_parents, scratch))
+        unseen = verdicts.where("is_unseen")
+        last = latest_per_key(accepted(verdicts).select(*columns, "is_unseen"), [table.key], "load_seq")
+        run_together(
+            transaction.spark,
+            lambda: transaction.upsert(name, last.where("is_unseen").select(*table.columns), [table.key]),
+            lambda: transaction.append(quarantine_name(table.feed_name), rejected(unseen).select(*columns, REASON)),
+            lambda: transaction.append(ledger_name(table), unseen.select(StructType.fromDDL(_LEDGER_COLUMNS).names)),
+        )
+        return table.name, *_outcome(verdicts, table, transaction.read(name)).toArrow().to_pylist()[0].values()
 
 
 def load_deltas(transaction: Transaction, feeds: Sources) -> DataFrame:
     """Apply all six feeds, parents first, so that a child may name a parent accepted in the same load."""
-    reports: dict[SourceTable, DataFrame] = {}
+    reports: dict[SourceTable, tuple] = {}
     for group in LOAD_ORDER:
         reports |= run_for_each(transaction.spark, group, lambda table: upsert_feed(transaction, table, feeds[table]))
-    return transaction.replace(DELTA_REPORT, union_all(reports.values()))
+    return transaction.replace(DELTA_REPORT, small_table(transaction.spark, reports.values(), _REPORT_COLUMNS))
+
+
+def _verdicts(
+    transaction: Transaction, table: SourceTable, feed: DataFrame, check_parents: bool, scratch: Scratch
+) -> DataFrame:
+    """Each delivery with the ledger's columns: as the ledger has them or, if it `is_unseen`, as they are now."""
+    stored = transaction.read(stored_name(table))
+    screening = Screening.of_feed(table, feed, scratch).check_values().check_unique_against(stored)
+    if check_parents:
+        screening = screening.check_parents(stored_sources(transaction, table.parents))
+    ids = thinned(stored.selectExpr(table.key, "true as was_stored"), feed, table.key)
+    judged = lookup(screening.verdicts(), ids, table.key, "left", spread_by="load_seq", skewed_like=feed)
+    row_hash = f"xxhash64({', '.join(table.columns)})"
+    judged = with_columns(judged, row_hash=row_hash, was_stored="was_stored is not null", is_unseen="true")
+    if ledger_name(table) not in transaction:
+        return judged
+
+    first, last = screening.received.selectExpr("min(load_seq)", "max(load_seq)").first()
+    ledger = transaction.read(ledger_name(table))
+    earlier = ledger.where(ledger.load_seq.between(first, last))
+    earlier = earlier.selectExpr("load_seq", "row_hash", f"struct({REASON}, was_stored) as earlier")
+    kept = {column: f"if(earlier is null, {column}, earlier.{column})" for column in (REASON, "was_stored")}
+    both = judged.join(earlier, ["load_seq", "row_hash"], "left")
+    return with_columns(both, **kept, is_unseen="earlier is null").drop("earlier")
+
+
+def _outcome(verdicts: DataFrame, table: SourceTable, after: DataFrame) -> DataFrame:
+    ids = accepted(verdicts).groupBy(table.key).agg(*named(was_stored="bool_and(was_stored)"))
+    figures = named(
+        rejected=f"count({REASON})",
+        inserted="count_if(not was_stored)",
+        updated="count_if(was_stored)",
+        last_loaded_at="max(_loaded_at)",
+    )
+    counts = count_each(
+        *figures, received=verdicts.select(REASON), ids=ids.select("was_stored"), after=after.select("_loaded_at")
+    )
+    return counts.select("received", "rejected", "inserted", "updated", "after", "last_loaded_at")

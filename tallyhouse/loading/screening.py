@@ -32,25 +32,26 @@ class Screening:
     """Rows of one table and the faults to look for. Each `check_` method gives a stricter screening.
 
     Text is compared exactly as it was sent: padding and other case are faults here, although the staging
-    views would repair them.
+    views would repair them. Helper tables go to `scratch`; without one they last as long as the application.
     """
 
     table: SourceTable
     received: DataFrame
     flagged: DataFrame
     row_id: str
+    scratch: Scratch | None = None
     faults: tuple[Fault, ...] = ()
 
     @classmethod
-    def of_export(cls, table: SourceTable, rows: DataFrame) -> Self:
+    def of_export(cls, table: SourceTable, rows: DataFrame, scratch: Scratch | None = None) -> Self:
         rows = conformed(rows, table.schema)
-        return cls(table, rows, rows, table.key)
+        return cls(table, rows, rows, table.key, scratch)
 
     @classmethod
-    def of_feed(cls, table: SourceTable, feed: DataFrame) -> Self:
+    def of_feed(cls, table: SourceTable, feed: DataFrame, scratch: Scratch | None = None) -> Self:
         """Screen each delivery once, however often it was repeated."""
         feed = conformed(feed, table.feed_schema)
-        return cls(table, feed, deliveries(feed), "load_seq")
+        return cls(table, feed, deliveries(feed), "load_seq", scratch)
 
     def check_filled(self, columns: Iterable[str], check: str = "missing_value") -> Self:
         return self._adding(self.flagged, *(Fault(check, name, f"{name} is null") for name in columns))
@@ -73,7 +74,7 @@ class Screening:
         if not fits_broadcast(ids):
             named_ids = self.received.select(key).distinct()
             unknown = named_ids.join(thinned(ids, named_ids, key), key, "left_anti")
-            ids, found = Scratch(known.sparkSession).measured(unknown), flag
+            ids, found = self._measured(unknown), flag
         return self._adding(self._looking_up(ids.selectExpr(key, f"true as {flag}"), key), Fault(check, key, found))
 
     def check_parents(self, parents: Sources) -> Self:
@@ -88,7 +89,7 @@ class Screening:
         if value is None:
             return self
         owners = self.received.groupBy(value).agg(*named(_owner=f"min({key})", _claims="count(*)"))
-        contested = Scratch(owners.sparkSession).measured(owners.where("_claims > 1"))
+        contested = self._measured(owners.where("_claims > 1"))
         return self._adding(self._looking_up(contested, value), Fault("taken", value, f"{key} > _owner"))
 
     def check_unique_against(self, stored: DataFrame) -> Self:
@@ -137,6 +138,9 @@ class Screening:
             *self.received.columns, f"{self.table.key} as row_id", f"inline(array_compact(array({labels})))"
         )
 
+    def _measured(self, rows: DataFrame) -> DataFrame:
+        return (self.scratch or Scratch(rows.sparkSession)).measured(rows)
+
     def _looking_up(self, table: DataFrame, key: str) -> DataFrame:
         return lookup(self.flagged, table, key, "left", spread_by=self.row_id, skewed_like=self.received)
 

@@ -13,7 +13,7 @@ from tallyhouse.features.labels import LABEL
 from tallyhouse.functions.money import or_zero, share
 from tallyhouse.operators.frames import named, with_columns
 from tallyhouse.operators.running import running_totals
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import Scratch, materialize
 
 # A row is predicted to buy again at this probability or above.
 THRESHOLD = 0.5
@@ -35,10 +35,10 @@ _RANKING = dict(
 )
 
 
-def _curve(scored: DataFrame, groups: Sequence[str], score: str) -> DataFrame:
+def _curve(scored: DataFrame, groups: Sequence[str], score: str, scratch: Scratch | None = None) -> DataFrame:
     """Per group and score: its `positives` and `negatives`, and `tp` and `fp` at that score or above."""
     counts = scored.groupBy(*groups, score).agg(*named(**_CLASS_COUNTS))
-    totals = running_totals(counts, groups, score, list(_CLASS_COUNTS), descending=True)
+    totals = running_totals(counts, groups, score, list(_CLASS_COUNTS), descending=True, scratch=scratch)
     return totals.withColumnsRenamed({"running_positives": "tp", "running_negatives": "fp"})
 
 
@@ -65,9 +65,35 @@ def threshold_metrics(scored: DataFrame, groups: Sequence[str], probability: str
     return classes.groupBy(*groups).agg(*named(**_confusion(probability)))
 
 
-def evaluate(scored: DataFrame, groups: Sequence[str], probability: str = "probability") -> DataFrame:
+def evaluate(
+    scored: DataFrame, groups: Sequence[str], probability: str = "probability", scratch: Scratch | None = None
+) -> DataFrame:
     """The ranking metrics and the threshold metrics from one pass over the scores."""
-    return _curve(scored, groups, probability).groupBy(*groups).agg(*named(**_RANKING, **_confusion(probability)))
+    points = _curve(scored, groups, probability, scratch)
+    return points.groupBy(*groups).agg(*named(**_RANKING, **_confusion(probability)))
+
+
+def decile_lift(scored: DataFrame, group: str, tiebreak: str) -> DataFrame:
+    """Per group and tenth of its rows, by descending `probability` and then ascending `tiebreak`: whom it reaches.
+
+    `lift` is the tenth's purchase rate over the group's, and `cumulative_recall` the share of the group's buyers in
+    this tenth and those before it. A zero divisor gives 0.
+    """
+    rows = scored.selectExpr(group, LABEL, "probability", f"struct(-probability, {tiebreak}) as standing", "1L as rows")
+    deciles = (
+        running_totals(rows, [group], "standing", ["rows"])
+        .groupBy(group, *named(decile="int(10 * (running_rows - 1) div total_rows) + 1"))
+        .agg(*named(row_count="count(*)", positive_rows=f"count_if({LABEL} = 1)", mean_probability="avg(probability)"))
+    )
+    # These windows see ten rows each.
+    whole = f"partition by {group}"
+    positives = f"sum(positive_rows) over ({whole})"
+    return with_columns(
+        deciles,
+        purchase_rate="positive_rows / row_count",
+        lift=share("positive_rows / row_count", f"{positives} / sum(row_count) over ({whole})"),
+        cumulative_recall=share(f"sum(positive_rows) over ({whole} order by decile)", positives),
+    )
 
 
 def curve_points(scored: DataFrame, score: str) -> DataFrame:

@@ -15,17 +15,24 @@ from tallyhouse.ml.preprocessing import PREPROCESSING_TABLE, FeatureProfile
 from tallyhouse.ml.split import Period, summarize
 from tallyhouse.models.graph import TRAINING_DATASET, Warehouse
 from tallyhouse.session import run_together
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.store import TableStore
 
 ROW_KEY = ("customer_id", CUTOFF)
 _LIFETIME_REVENUE = "lifetime_revenue_before_cutoff"
 
 
-def training_rows(spark: SparkSession, data_dir: str, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Keys, `features` as doubles and label of the training dataset, computed once for a job of several passes."""
+def training_rows(
+    spark: SparkSession, data_dir: str, features: Sequence[str] = FEATURES, scratch: Scratch | None = None
+) -> DataFrame:
+    """Keys, `features` as doubles and label of the training dataset, computed once for a job of several passes.
+
+    Each file is ordered by cutoff, so a read of the held-out months skips the others. The rows go to `scratch`;
+    without one they last as long as the application, for a result that still depends on them.
+    """
     dataset = Warehouse.of_export(spark, data_dir)[TRAINING_DATASET]
-    return materialize(dataset.selectExpr(*ROW_KEY, *(f"double({name}) as {name}" for name in features), LABEL))
+    rows = dataset.selectExpr(*ROW_KEY, *(f"double({name}) as {name}" for name in features), LABEL)
+    return (scratch or Scratch(spark)).table(rows.sortWithinPartitions(CUTOFF))
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +49,9 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preprocessing_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and give each feature's train median, mean and scale."""
-    dataset = training_rows(spark, data_dir)
-    fitted = preprocessing.fit_preprocessing(dataset, Period.of(dataset).require_train_rows().train)
+    with Scratch(spark) as scratch:
+        dataset = training_rows(spark, data_dir, scratch=scratch)
+        fitted = preprocessing.fit_preprocessing(dataset, Period.of(dataset).require_train_rows().train)
     return TableStore(spark, output_dir).replace(PREPROCESSING_TABLE, preprocessing.parameter_table(spark, fitted))
 
 
@@ -93,8 +101,8 @@ def dummy_prior(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_regression_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the model; give its coefficients with the standardization that they apply to."""
-    dataset = training_rows(spark, data_dir)
-    with TableStore(spark, output_dir).transaction() as transaction:
+    with Scratch(spark) as scratch, TableStore(spark, output_dir).transaction() as transaction:
+        dataset = training_rows(spark, data_dir, scratch=scratch)
         training.train_model(transaction, dataset, Period.of(dataset))
         return transaction.read(MODEL_TABLE).drop("train_median")
 
@@ -108,10 +116,15 @@ def logistic_regression_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*ROW_KEY, "split", LABEL, "probability", "prediction")
 
 
+def repeat_purchase_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per held-out split and score decile, the repeat buyers that the model reaches, beside what it predicted."""
+    return metrics.decile_lift(logistic_regression_scores(spark, data_dir), "split", tiebreak="customer_id")
+
+
 def repeat_purchase_training(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and evaluate the prior and the logistic model; write the model, the metrics and `metrics.json`."""
-    with TableStore(spark, output_dir).transaction() as transaction:
-        return training.train_and_report(transaction, training_rows(spark, data_dir))
+    with Scratch(spark) as scratch, TableStore(spark, output_dir).transaction() as transaction:
+        return training.train_and_report(transaction, training_rows(spark, data_dir, scratch=scratch))
 
 
 def score_current_customers(
@@ -119,13 +132,14 @@ def score_current_customers(
 ) -> DataFrame:
     """Fit and save the model, then write the scores that the saved model gives every buyer's latest features."""
     store = TableStore(spark, output_dir)
-    features, _ = run_together(
-        spark,
-        lambda: materialize(current_features(Warehouse.of_export(spark, data_dir), scoring_date)),
-        lambda: logistic_regression_fit(spark, data_dir, store.root),
-    )
-    with store.transaction() as transaction:
-        return training.score_customers(transaction, features)
+    with Scratch(spark) as scratch:
+        features, _ = run_together(
+            spark,
+            lambda: scratch.table(current_features(Warehouse.of_export(spark, data_dir), scoring_date)),
+            lambda: logistic_regression_fit(spark, data_dir, store.root),
+        )
+        with store.transaction() as transaction:
+            return training.score_customers(transaction, features)
 
 
 def rolling_cutoff_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from tallyhouse.operators.frames import small_table, stacked, union_all
 from tallyhouse.operators.quantiles import exact_medians
 from tallyhouse.session import run_together
 from tallyhouse.storage.files import Location, join_path
+from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.store import Transaction
 
 PRIOR, LOGISTIC = "dummy_classifier", "logistic_regression"
@@ -72,21 +73,23 @@ def train_and_report(transaction: Transaction, dataset: DataFrame, metrics_path:
     """Train and save the model; write and give its metrics and the prior's on validation and test rows.
 
     The same figures go to a JSON file, by default `metrics.json` in the store's folder, in a form that a rerun
-    repeats byte for byte.
+    repeats byte for byte. That file is replaced in one step, and only once the model is published.
     """
     period = Period.of(dataset)
     model = train_model(transaction, dataset, period)
     held_out = held_out_rows(dataset, period)
     scores = {PRIOR: prior_scores(held_out, period.train), LOGISTIC: model.score(held_out)}
     scored = union_all(rows.withColumn("model", F.lit(name)) for name, rows in scores.items())
-    results, summary = run_together(
-        transaction.spark,
-        lambda: transaction.replace(METRICS_REPORT, metrics.evaluate(scored, ["model", "split"])),
-        lambda: transaction.replace(DATASET_REPORT, summarize(dataset, period)),
-    )
+    with Scratch(transaction.spark) as scratch:
+        results, summary = run_together(
+            transaction.spark,
+            lambda: transaction.replace(METRICS_REPORT, metrics.evaluate(scored, ["model", "split"], scratch=scratch)),
+            lambda: transaction.replace(DATASET_REPORT, summarize(dataset, period)),
+        )
     document = _document(period, summary.where("split = 'all'").first().customers, results.collect())
     text = json.dumps(document, indent=2, sort_keys=True)
-    Location(transaction.spark, metrics_path or join_path(transaction.root, METRICS_FILE)).write_text(f"{text}\n")
+    metrics_file = Location(transaction.spark, metrics_path or join_path(transaction.root, METRICS_FILE))
+    transaction.after_publishing.append(lambda: metrics_file.replace_text(f"{text}\n"))
     return results
 
 

@@ -89,9 +89,9 @@ def line_facts(financials: DataFrame) -> DataFrame:
     return financials
 
 
-def orders_with_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each order that has line facts, with their totals. Orders without any are left out."""
-    totals = lines.groupBy("order_id").agg(
+def line_totals(lines: DataFrame) -> DataFrame:
+    """The line facts summed per order."""
+    return lines.groupBy("order_id").agg(
         *named(
             order_line_count="int(count(*))",
             units="int(sum(quantity))",
@@ -100,6 +100,15 @@ def orders_with_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
             **{amount: sum_money(amount, ORDER_AMOUNT) for amount in _SUMMED_AMOUNTS},
         )
     )
+
+
+def orders_with_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each order that has line facts, with their totals. Orders without any are left out."""
+    return with_line_totals(orders, line_totals(lines))
+
+
+def with_line_totals(orders: DataFrame, totals: DataFrame) -> DataFrame:
+    """`orders_with_totals` for `line_totals` that are already there."""
     return orders.join(totals, "order_id").selectExpr(
         *("order_id", "customer_id", "order_status", "sales_channel", "currency", "ordered_at"),
         "updated_at as order_updated_at",

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import date_literal, utc_date
-from tallyhouse.functions.money import MART_AMOUNT, average_amount, or_zero, rate, sum_money, to_cents
+from tallyhouse.functions.money import MART_AMOUNT, ORDER_AMOUNT, average_amount, or_zero, rate, sum_money, to_cents
 from tallyhouse.functions.text import composite_key
 from tallyhouse.models.core import with_order
 from tallyhouse.models.staging import IS_SALE
-from tallyhouse.operators.frames import named
+from tallyhouse.operators.frames import named, union_all
 
 DAY_AND_CHANNEL = ("order_date", "sales_channel")
 DAILY_AMOUNTS = ("gross_sales", "discounts", "refunds", "post_refund_revenue", "margin")
@@ -51,44 +51,56 @@ def customer_activity(orders: DataFrame) -> DataFrame:
 
 
 def customer_360(
-    customers: DataFrame,
-    order_facts: DataFrame,
-    line_facts: DataFrame,
-    as_of: date | None = None,
-    headers: DataFrame | None = None,
+    customers: DataFrame, order_facts: DataFrame, line_facts: DataFrame, as_of: date | None = None
 ) -> DataFrame:
     """One profile per customer, with zeros for those who never bought.
 
     Recency is counted up to `as_of`, by default today's UTC date. Orders and lines are reduced to one row
     per customer before they meet the customer table, so a reseller weighs no more there than anyone else.
-    Where `order_facts` is not stored, pass the staged orders as `headers`, and it is computed only once.
     """
-    over_orders = named(
-        **_ACTIVITY,
+    sold_lines = with_order(line_facts, order_facts.where(IS_SALE), "customer_id")
+    products = sold_lines.groupBy("customer_id", "product_id").agg(*named(return_events="sum(return_event_count)"))
+    return _profiles(customers, union_all([dated_sales(order_facts), products]), as_of)
+
+
+def customer_360_from_lines(
+    customers: DataFrame, orders: DataFrame, line_facts: DataFrame, as_of: date | None = None
+) -> DataFrame:
+    """`customer_360` without a stored order fact: one pass over the lines sums them by order and by product."""
+    order = ["customer_id", "order_id", "order_date"]
+    amounts = (_FACT_COLUMN.get(name, name) for name in CUSTOMER_AMOUNTS)
+    sums = {name: sum_money(name, ORDER_AMOUNT) for name in amounts}
+    sums |= dict(units="sum(quantity)", returned_quantity="sum(returned_quantity)")
+    figures = named(
+        **{name: f"if(grouping(order_id) = 0, {total}, null)" for name, total in sums.items()},
+        return_events="if(grouping(product_id) = 0, sum(return_event_count), null)",
+    )
+    sold_lines = with_order(line_facts, dated_sales(orders), "customer_id", "order_date")
+    parts = sold_lines.groupingSets([order, ["customer_id", "product_id"]], *order, "product_id").agg(*figures)
+    return _profiles(customers, parts, as_of)
+
+
+def _profiles(customers: DataFrame, parts: DataFrame, as_of: date | None) -> DataFrame:
+    """`parts` has a row for each sale and for each product that a customer bought, with nulls for the other kind."""
+    figures = named(
+        **_ACTIVITY | dict(total_orders="int(count(order_id))"),
         **_totals(CUSTOMER_AMOUNTS),
         total_units="int(sum(units))",
         returned_quantity="int(sum(returned_quantity))",
         discounted_order_count="int(count_if(discount_amount > 0))",
         returned_order_count="int(count_if(refund_amount > 0))",
+        distinct_products_purchased="int(count(product_id))",
+        return_event_count="int(sum(return_events))",
     )
-    over_lines = named(
-        distinct_products_purchased="int(count(distinct product_id))",
-        return_event_count="int(sum(return_event_count))",
-    )
-    sold_lines = with_order(line_facts, (order_facts if headers is None else headers).where(IS_SALE), "customer_id")
     today = utc_date("current_timestamp()") if as_of is None else date_literal(as_of)
-    return (
-        customers.join(dated_sales(order_facts).groupBy("customer_id").agg(*over_orders), "customer_id", "left")
-        .join(sold_lines.groupBy("customer_id").agg(*over_lines), "customer_id", "left")
-        .selectExpr(
-            *("customer_id", "email", "country_code", "acquisition_channel"),
-            *_zero_filled("total_orders", "total_units", "returned_quantity", *CUSTOMER_AMOUNTS),
-            f"{average_amount(to_cents('post_refund_revenue'), 'total_orders')} as average_order_value",
-            *("first_order_date", "latest_order_date"),
-            f"datediff({today}, latest_order_date) as recency_days",
-            f"{or_zero('total_orders')} as frequency",
-            *_zero_filled("discounted_order_count", "returned_order_count"),
-            *_zero_filled("distinct_products_purchased", "return_event_count"),
-            f"{rate('returned_quantity', 'total_units')} as unit_return_rate",
-        )
+    return customers.join(parts.groupBy("customer_id").agg(*figures), "customer_id", "left").selectExpr(
+        *("customer_id", "email", "country_code", "acquisition_channel"),
+        *_zero_filled("total_orders", "total_units", "returned_quantity", *CUSTOMER_AMOUNTS),
+        f"{average_amount(to_cents('post_refund_revenue'), 'total_orders')} as average_order_value",
+        *("first_order_date", "latest_order_date"),
+        f"datediff({today}, latest_order_date) as recency_days",
+        f"{or_zero('total_orders')} as frequency",
+        *_zero_filled("discounted_order_count", "returned_order_count"),
+        *_zero_filled("distinct_products_purchased", "return_event_count"),
+        f"{rate('returned_quantity', 'total_units')} as unit_return_rate",
     )

@@ -110,9 +110,8 @@ def mart_customer_360(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """One current profile per customer, with recency counted up to `as_of`."""
-    warehouse = Warehouse.of_export(spark, data_dir)
-    customers, lines, headers = warehouse.get("dim_customers", "fct_order_items", "stg_orders")
-    rows = marts.customer_360(customers, _order_totals(warehouse), lines, as_of, headers)
+    inputs = Warehouse.of_export(spark, data_dir).get("dim_customers", "stg_orders", "fct_order_items")
+    rows = marts.customer_360_from_lines(*inputs, as_of)
     return TableStore(spark, output_dir).replace(MODELS["mart_customer_360"].table, rows)
 
 
@@ -128,6 +127,11 @@ def acquisition_channel_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.acquisition_channel_value(warehouse["dim_customers"], _order_totals(warehouse))
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's first-time buyers buy in each later month, and the revenue that they bring."""
+    return reports.cohort_retention(_order_totals(Warehouse.of_export(spark, data_dir)))
+
+
 def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's unit return rate, refunds and leading return reason."""
     warehouse = Warehouse.of_export(spark, data_dir)

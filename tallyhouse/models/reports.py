@@ -49,6 +49,36 @@ def acquisition_channel_value(customers: DataFrame, order_facts: DataFrame) -> D
     return customers.join(buyers, "customer_id", "left").groupBy("country_code", "acquisition_channel").agg(*figures)
 
 
+def cohort_retention(order_facts: DataFrame) -> DataFrame:
+    """Each month's first-time buyers in every month from then to that of the latest sale, idle months included.
+
+    Sales are summed per customer and month first, so the calendar bounds each customer's window. All later steps see
+    one row per pair of months.
+    """
+    sums = named(orders="count(*)", cents=f"sum({to_cents('post_refund_revenue')})")
+    active = (
+        order_facts.where(IS_SALE)
+        .groupBy("customer_id", *named(active_month=utc_month("ordered_at")))
+        .agg(*sums)
+        .selectExpr("*", "min(active_month) over (partition by customer_id) as cohort_month")
+        .groupBy("cohort_month", "active_month")
+        .agg(*named(customers="count(*)", orders="sum(orders)", cents="sum(cents)"))
+    )
+    so_far = "over (partition by cohort_month order by active_month)"
+    last_month = f"coalesce(add_months(lead(active_month) {so_far}, -1), max(active_month) over ())"
+    spans = with_columns(
+        active, cohort_customers=f"first(customers) {so_far}", running_cents=f"sum(cents) {so_far}", until=last_month
+    )
+    months = spans.selectExpr("*", "explode(sequence(active_month, until, interval 1 month)) as order_month")
+    idle = {name: f"if(order_month = active_month, {name}, 0)" for name in ("customers", "orders", "cents")}
+    return with_columns(months, **idle).selectExpr(
+        *("cohort_month", "order_month", "cohort_customers", "customers as active_customers", "orders as order_count"),
+        f"{from_cents('cents', REPORT_AMOUNT)} as post_refund_revenue",
+        f"{from_cents('running_cents', REPORT_AMOUNT)} as cumulative_revenue",
+        f"{rate('customers', 'cohort_customers')} as retention_rate",
+    )
+
+
 def product_return_rates(
     products: DataFrame, orders: DataFrame, order_items: DataFrame, returns: DataFrame
 ) -> DataFrame:

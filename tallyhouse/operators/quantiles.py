@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, GroupedData
 
 from tallyhouse.operators.frames import named, stacked
 from tallyhouse.operators.running import running_totals
+from tallyhouse.storage.scratch import Scratch
 
 # Spark merges all sketches of a group in one task. With one sketch per input file split, that task would get
 # gigabytes, so sketches are merged in this many shards, each of which then passes on evenly spaced points.
@@ -22,10 +23,11 @@ def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float |
     Spark's own `median` gathers all different values of a column in one task's memory.
     """
     counts = stacked(rows, columns).where("value is not null").groupBy("place", "value").count()
-    middle = running_totals(counts, ["place"], "value", ["count"]).where(
-        "(running_count - count) * 2 <= total_count and running_count * 2 >= total_count"
-    )
-    medians = dict(middle.groupBy("place").avg("value").collect())
+    with Scratch(rows.sparkSession) as scratch:
+        middle = running_totals(counts, ["place"], "value", ["count"], scratch=scratch).where(
+            "(running_count - count) * 2 <= total_count and running_count * 2 >= total_count"
+        )
+        medians = dict(middle.groupBy("place").avg("value").collect())
     return {column: medians.get(place) for place, column in enumerate(columns)}
 
 

@@ -6,23 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import named
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import Scratch
 
 
 def running_totals(
-    rows: DataFrame, groups: Sequence[str], order: str, measures: Sequence[str], descending: bool = False
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: str,
+    measures: Sequence[str],
+    descending: bool = False,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Add `running_<measure>`, up to and including the row, and `total_<measure>` within each group.
 
     Column `order` must not repeat within a group. A window over the group would sort it in one task, so the
     rows are cut into consecutive slices instead; each slice is summed on its own and offset by the slices
     before it. The slices are written down first: their bounds come from a sample, and both uses must see the
-    same.
+    same. They go to `scratch`; without one they last as long as the application.
     """
     ranged = rows.repartitionByRange(*groups, F.desc(order) if descending else F.asc(order))
     # The constant keeps the struct from being empty when all rows are one group.
     group = f"struct({', '.join(['true', *groups])})"
-    sliced = materialize(ranged.selectExpr("*", f"struct({group} as owner, spark_partition_id() as place) as _slice"))
+    sliced = ranged.selectExpr("*", f"struct({group} as owner, spark_partition_id() as place) as _slice")
+    sliced = (scratch or Scratch(rows.sparkSession)).table(sliced)
 
     # These windows see one row per slice, so at most one per shuffle partition.
     slices = "partition by _slice.owner"

@@ -1,19 +1,20 @@
 """A build in which a failed test keeps bad data from reaching the tables behind it."""
 
 from collections.abc import Collection, Iterable
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.models.graph import MODELS, SOURCE_TABLES, Model, Warehouse, in_waves, upstream
+from tallyhouse.models.graph import MODELS, SOURCE_TABLES, TRAINING_DATASET, Model, Warehouse, in_waves, upstream
 from tallyhouse.operators.frames import small_table
 from tallyhouse.plans.warehouse import store_model
 from tallyhouse.quality.checks import Check
 from tallyhouse.quality.suite import CHECKS, checks_matching
 from tallyhouse.quality.tally import run_checks
 from tallyhouse.session import run_for_each
-from tallyhouse.sources.schema import Sources
+from tallyhouse.sources.schema import LOOKBACK, Sources
+from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.store import Transaction
 
 BUILD_REPORT = "reports.gated_build"
@@ -35,6 +36,7 @@ def build_gated(
     sources: Sources,
     as_of: date | None = None,
     incremental: bool = False,
+    lookback: timedelta = LOOKBACK,
     warn_only: Collection[str] = (),
 ) -> DataFrame:
     """Alternate between building models and testing them; write and give the status of each model and test.
@@ -58,17 +60,21 @@ def build_gated(
                 failed.append(check)
 
     def store(model: Model) -> None:
-        store_model(transaction, warehouse, model, incremental)
-
-    run_ready_tests()
-    for wave in in_waves(MODELS.values()):
-        for model in wave:
-            blocker = _blocker(model, failed)
-            outcomes[model.name] = Outcome(model.name, "model", "skipped" if blocker else "built", None, blocker)
-        cleared = [model for model in wave if outcomes[model.name].status == "built"]
-        run_for_each(transaction.spark, (model for model in cleared if model.is_stored), store)
-        available.update(model.name for model in cleared)
+        if model.name == MODELS[TRAINING_DATASET].twin:
+            # Features and labels come from one pass, but the labels are published only after the features' tests.
+            warehouse.use_stored(TRAINING_DATASET, scratch.table(warehouse[TRAINING_DATASET]))
+        store_model(transaction, warehouse, model, incremental, lookback)
+
+    with Scratch(transaction.spark) as scratch:
         run_ready_tests()
+        for wave in in_waves(MODELS.values()):
+            for model in wave:
+                blocker = _blocker(model, failed)
+                outcomes[model.name] = Outcome(model.name, "model", "skipped" if blocker else "built", None, blocker)
+            cleared = [model for model in wave if outcomes[model.name].status == "built"]
+            run_for_each(transaction.spark, (model for model in cleared if model.is_stored), store)
+            available.update(model.name for model in cleared)
+            run_ready_tests()
 
     for check in untested:
         blocker = min(outcomes[name].blocked_by for name in check.inputs if name not in available)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.loading.queries import FRESHNESS_AS_OF, baseline_load
 from tallyhouse.models.graph import MODELS
 from tallyhouse.models.queries import REPORTING_DATE
+from tallyhouse.plans.catalog import column_listing, publish_names
 from tallyhouse.plans.gated import build_gated
 from tallyhouse.plans.runs import run_from_export, run_routine_build, run_summary
 from tallyhouse.plans.warehouse import build_warehouse, table_summary
@@ -15,6 +16,8 @@ from tallyhouse.sources.readers import Export, Feeds
 from tallyhouse.sources.stored import start_from, stored_sources
 from tallyhouse.storage.store import TableStore
 
+_DAILY_SALES = MODELS["mart_daily_sales"].table
+
 
 def warehouse_full_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REPORTING_DATE
@@ -33,14 +36,33 @@ def warehouse_incremental_build(
 
     A store without a warehouse first gets a full build from the export.
     """
-    store, daily_sales = TableStore(spark, output_dir), MODELS["mart_daily_sales"].table
-    export = Export(spark, data_dir)
+    store = _with_first_build(spark, data_dir, output_dir, as_of)
+    run_routine_build(store, Feeds(spark, data_dir), as_of)
+    return store.read(_DAILY_SALES)
+
+
+def warehouse_catalog_publish(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = REPORTING_DATE,
+    prefix: str = "analytics",
+) -> DataFrame:
+    """Publish the tables by name before and after an incremental build; list their columns as the names show them."""
+    store = _with_first_build(spark, data_dir, output_dir, as_of)
+    publish_names(store.snapshot(), prefix)
+    run_routine_build(store, Feeds(spark, data_dir), as_of)
+    publish_names(store.snapshot(), prefix)
+    return column_listing(spark, prefix)
+
+
+def _with_first_build(spark: SparkSession, data_dir: str, output_dir: str | None, as_of: date) -> TableStore:
+    store, export = TableStore(spark, output_dir), Export(spark, data_dir)
     with store.transaction() as transaction:
         start_from(transaction, export)
-        if daily_sales not in transaction:
+        if _DAILY_SALES not in transaction:
             build_warehouse(transaction, export, as_of)
-    run_routine_build(store, Feeds(spark, data_dir), as_of)
-    return store.read(daily_sales)
+    return store
 
 
 def warehouse_gated_build(

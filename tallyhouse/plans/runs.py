@@ -14,7 +14,7 @@ from tallyhouse.operators.frames import count_each, union_all
 from tallyhouse.plans.steps import run_steps
 from tallyhouse.plans.warehouse import build_warehouse
 from tallyhouse.sources.readers import Export, Feeds
-from tallyhouse.sources.stored import compacted_sources, stored_sources
+from tallyhouse.sources.stored import stored_sources
 from tallyhouse.storage.store import Snapshot, TableStore
 
 
@@ -34,7 +34,7 @@ def run_routine_build(store: TableStore, feeds: Feeds, as_of: date) -> None:
     """Load the feeds into the stored sources, update the order fact and rebuild the other tables."""
     stages = {
         "load": lambda tables: load_deltas(tables, feeds),
-        "build": lambda tables: build_warehouse(tables, compacted_sources(tables), as_of, incremental=True),
+        "build": lambda tables: build_warehouse(tables, stored_sources(tables), as_of, incremental=True),
     }
     run_steps(store, f"feeds {feeds.folder}", stages)
 

@@ -1,7 +1,7 @@
 """Build the nine warehouse tables and test them."""
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,46 +12,54 @@ from tallyhouse.operators.frames import named, union_all
 from tallyhouse.quality.suite import CHECKS, TEST_REPORT
 from tallyhouse.quality.tally import run_checks
 from tallyhouse.session import run_for_each, run_together
-from tallyhouse.sources.schema import TABLES, Sources
+from tallyhouse.sources.schema import LOOKBACK, TABLES, Sources
 from tallyhouse.sources.stored import stored_name, stored_sources
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import Scratch, materialize
 from tallyhouse.storage.store import Snapshot, Transaction
 
 
-def store_model(transaction: Transaction, warehouse: Warehouse, model: Model, incremental: bool) -> None:
+def store_model(
+    transaction: Transaction, warehouse: Warehouse, model: Model, incremental: bool, lookback: timedelta
+) -> None:
     """Write one model, from which later models then read. Only the order fact can be incremental."""
     if incremental and model.table == ORDER_FACTS and ORDER_FACTS in transaction:
-        update_order_facts(transaction, warehouse.sources)
-        transaction.compact(ORDER_FACTS)
+        update_order_facts(transaction, warehouse.sources, lookback)
         warehouse.use_stored(model.name, transaction.read(ORDER_FACTS), is_current=False)
     else:
         warehouse.use_stored(model.name, transaction.replace(model.table, warehouse[model.name]))
 
 
 def build_warehouse(
-    transaction: Transaction, sources: Sources, as_of: date | None = None, incremental: bool = False
+    transaction: Transaction,
+    sources: Sources,
+    as_of: date | None = None,
+    incremental: bool = False,
+    lookback: timedelta = LOOKBACK,
 ) -> DataFrame:
     """Write all tables in dependency order, then write and give the test report. Failed tests block nothing.
 
-    With `incremental`, a stored order fact is updated instead of replaced. The marts then take their orders
-    from it, while features and labels are always computed from the sources.
+    With `incremental`, a stored order fact is updated under `lookback` instead of replaced. The marts then take
+    their orders from it, while features and labels are always computed from the sources.
     """
     warehouse = Warehouse(sources, as_of)
-    report = _build_and_test(
-        transaction.spark, warehouse, lambda model: store_model(transaction, warehouse, model, incremental)
-    )
-    return transaction.replace(TEST_REPORT, report)
+
+    def store(model: Model) -> None:
+        store_model(transaction, warehouse, model, incremental, lookback)
+
+    with Scratch(transaction.spark) as scratch:
+        return transaction.replace(TEST_REPORT, _build_and_test(transaction.spark, warehouse, store, scratch))
 
 
 def dry_run(spark: SparkSession, sources: Sources) -> DataFrame:
     """The test report that a full build would give. No table is published; costly ones go to scratch space."""
     warehouse = Warehouse(sources)
+    with Scratch(spark) as scratch:
 
-    def keep(model: Model) -> None:
-        if model.twin or model.name == "ml_prediction_cutoffs":
-            warehouse.use_stored(model.name, materialize(warehouse[model.name]))
+        def keep(model: Model) -> None:
+            if model.twin or model.name == "ml_prediction_cutoffs":
+                warehouse.use_stored(model.name, scratch.table(warehouse[model.name]))
 
-    return _build_and_test(spark, warehouse, keep)
+        return materialize(_build_and_test(spark, warehouse, keep, scratch))
 
 
 def stored_warehouse(snapshot: Snapshot) -> Warehouse:
@@ -74,7 +82,9 @@ def create_views(snapshot: Snapshot) -> None:
             warehouse[name].createOrReplaceTempView(name)
 
 
-def _build_and_test(spark: SparkSession, warehouse: Warehouse, store: Callable[[Model], None]) -> DataFrame:
+def _build_and_test(
+    spark: SparkSession, warehouse: Warehouse, store: Callable[[Model], None], scratch: Scratch
+) -> DataFrame:
     """Call `store` on each table once those that it reads are stored, and give the report of all tests."""
 
     def build() -> None:
@@ -83,7 +93,7 @@ def _build_and_test(spark: SparkSession, warehouse: Warehouse, store: Callable[[
 
     # Tests that read nothing but the sources run during the build.
     early = [check for check in CHECKS if not any(map(tables_behind, check.inputs))]
-    _, early_report = run_together(spark, build, lambda: materialize(run_checks(early, warehouse)))
+    _, early_report = run_together(spark, build, lambda: scratch.table(run_checks(early, warehouse)))
     return early_report.unionByName(run_checks([check for check in CHECKS if check not in early], warehouse))
 
 

@@ -1,6 +1,6 @@
 """The source tables as a store holds them."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from tallyhouse.session import run_for_each
 from tallyhouse.sources.readers import Export
@@ -16,17 +16,7 @@ def stored_sources(snapshot: Snapshot, tables: Iterable[SourceTable] = TABLES) -
     return {table: snapshot.read(stored_name(table)) for table in tables}
 
 
-def compacted_sources(transaction: Transaction, tables: Sequence[SourceTable] = TABLES) -> Sources:
-    """The stored source tables, made ready to be read many times."""
-    run_for_each(transaction.spark, map(stored_name, tables), transaction.compact)
-    return stored_sources(transaction, tables)
-
-
 def start_from(transaction: Transaction, export: Export, tables: Iterable[SourceTable] = TABLES) -> None:
-    """Give the store copy-on-write copies of those exported tables that it lacks, valid or not.
-
-    Changes are written to the store; the export's files are only read, and must stay as they are.
-    """
-    for table in tables:
-        if stored_name(table) not in transaction:
-            transaction.attach(stored_name(table), export.path(table), table.schema)
+    """Copy those exported tables that the store lacks, valid or not. It does not depend on the export afterwards."""
+    lacking = (table for table in tables if stored_name(table) not in transaction)
+    run_for_each(transaction.spark, lacking, lambda table: transaction.replace(stored_name(table), export[table]))

@@ -14,6 +14,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
+        self._spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._hadoop_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -28,10 +29,6 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
-    def size(self) -> int:
-        """The bytes of the file, or of everything under the folder."""
-        return self._system.getContentSummary(self._path).getLength()
-
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
@@ -52,22 +49,28 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        self._write(self._path, text)
+    def replace_text(self, text: str) -> None:
+        """Make or replace a file, so that readers see its earlier text or all of this one."""
+        package = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(package.Options.Rename, 1)
+        options[0] = package.Options.Rename.OVERWRITE
+        draft, target = (self._system.makeQualified(path) for path in (self._draft(text), self._path))
+        package.FileContext.getFileContext(target.toUri(), self._system.getConf()).rename(draft, target, options)
 
     def create_text(self, text: str) -> None:
         """Make a new file that readers see whole or not at all; fail if it is already there."""
-        draft = self._hadoop_path(self._path.getParent(), f"_draft-{uuid4().hex}")
-        self._write(draft, text)
+        draft = self._draft(text)
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(self.path)
 
-    def _write(self, path, text: str) -> None:
-        stream = self._system.create(path)
+    def _draft(self, text: str):
+        draft = self._hadoop_path(self._path.getParent(), f"_draft-{uuid4().hex}")
+        stream = self._system.create(draft)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        return draft
 
 
 class TemporaryFolder(Location):

@@ -5,36 +5,27 @@ write here goes to a new folder, and a small numbered manifest says which folder
 the next manifest is the one step that readers can see: a job that stops before it has changed nothing, and
 no published file is ever overwritten or removed. The manifest also holds the jobs' progress marks, so that
 data and progress cannot disagree. A store has one writer at a time.
+
+A write costs what its own rows cost. Rewriting a table as one folder is a job of its own, in `maintenance`.
 """
 
 import json
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from tallyhouse.operators.frames import small_table, with_columns
+from tallyhouse.operators.frames import small_table
 from tallyhouse.operators.merge import latest_per_key, require_same_columns
 from tallyhouse.storage.files import Location, join_path
 from tallyhouse.storage.scratch import new_output_folder
 
-# Upserted rows are kept beside a table, so that a small batch does not rewrite a large table. They are merged
-# into it once they pass this share of its bytes, unless they are so few that reading them costs nothing.
-MAX_CHANGED_SHARE = 0.2
-NEGLIGIBLE_BYTES = 32 * 1024**2
-# A table that is appended to is rewritten as one folder when it has this many.
-MAX_FOLDERS = 256
-
 _MANIFEST_NAMES = "[0-9]*.json"
-# A data folder is named after the version that wrote it, plus a random part.
-_FOLDER_NAME = re.compile(r"v(\d+)-[0-9a-f]{12}$")
-
-# Changed rows say whether they came with the latest upsert, and whether they exist or stand for a deletion.
-_CHANGE_FLAGS = (StructField("_is_new", BooleanType()), StructField("_exists", BooleanType()))
+# Changed rows say which upsert they came with, and whether they exist or stand for a deletion.
+_CHANGE_FIELDS = (StructField("_upsert", IntegerType()), StructField("_exists", BooleanType()))
 
 
 class MissingTableError(LookupError):
@@ -42,12 +33,13 @@ class MissingTableError(LookupError):
 
 
 @dataclass
-class _Table:
+class Table:
+    """The rows of `folders`, with the latest of `changes` for each `key` in their place."""
+
     schema: dict
     folders: list[str]
     key: list[str] = field(default_factory=list)
-    changes: str | None = None
-    attached_bytes: int | None = None
+    changes: list[str] = field(default_factory=list)
 
 
 class Snapshot:
@@ -58,7 +50,7 @@ class Snapshot:
         self.root = root
         self.version: int = manifest.get("version", 0)
         self.marks: dict[str, object] = manifest.get("marks", {})
-        self._tables = {name: _Table(**entry) for name, entry in manifest.get("tables", {}).items()}
+        self._tables = {name: Table(**entry) for name, entry in manifest.get("tables", {}).items()}
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -66,51 +58,45 @@ class Snapshot:
     def __iter__(self) -> Iterator[str]:
         return iter(sorted(self._tables))
 
+    def table(self, name: str) -> Table:
+        if name not in self:
+            raise MissingTableError(f"{self.root} holds no table {name}.")
+        return self._tables[name]
+
     def schema(self, name: str) -> StructType:
-        return StructType.fromJson(self._table(name).schema)
+        return StructType.fromJson(self.table(name).schema)
 
     def folders(self, name: str) -> list[str]:
         """The folders that the table needs; a retention policy must spare them."""
-        table = self._table(name)
-        return [*table.folders, table.changes] if table.changes else list(table.folders)
+        return [*self.table(name).folders, *self.table(name).changes]
 
     def read(self, name: str) -> DataFrame:
-        table, schema = self._table(name), self.schema(name)
-        if table.attached_bytes is not None and table.attached_bytes != self._bytes(table.folders[0]):
-            raise RuntimeError(f"{name} builds on {table.folders[0]}, which has changed. Load a new baseline.")
+        table, schema = self.table(name), self.schema(name)
         rows = self._read(schema, *table.folders)
         if not table.changes:
             return rows
-        changes = self._read_changes(name)
+        changes = self._read(StructType([*schema, *_CHANGE_FIELDS]), *table.changes)
         untouched = rows.join(changes.select(*table.key), table.key, "left_anti")
-        return changes.where("_exists").selectExpr(*schema.names).unionByName(untouched)
-
-    def _table(self, name: str) -> _Table:
-        if name not in self:
-            raise MissingTableError(f"{self.root} holds no table {name}.")
-        return self._tables[name]
+        latest = latest_per_key(changes, table.key, "_upsert") if len(table.changes) > 1 else changes
+        return latest.where("_exists").selectExpr(*schema.names).unionByName(untouched)
 
     def _read(self, schema: StructType, *folders: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders) if folders else small_table(self.spark, [], schema)
 
-    def _read_changes(self, name: str) -> DataFrame:
-        return self._read(StructType([*self.schema(name), *_CHANGE_FLAGS]), self._table(name).changes)
 
-    def _bytes(self, *folders: str) -> int:
-        return sum(Location(self.spark, folder).size() for folder in folders)
+class Transaction(Snapshot):
+    """The next version of a store. It reads its own writes; different tables may be written at once.
 
+    `after_publishing` lists what is to be done outside the store once this version is visible.
+    """
 
-class Transaction(Snapshot):
-    """The next version of a store. It reads its own writes; different tables may be written at once."""
+    def __init__(self, spark: SparkSession, root: str, manifest: dict):
+        super().__init__(spark, root, manifest)
+        self.after_publishing: list[Callable[[], object]] = []
 
     def create(self, name: str, schema: StructType) -> None:
         """Start an empty table, unless there is one of that name."""
-        self._tables.setdefault(name, _Table(schema.jsonValue(), []))
-
-    def attach(self, name: str, path: str, schema: StructType) -> None:
-        """Make existing Parquet the whole table without copying it. Reads fail if its size changes later."""
-        files = Location(self.spark, path)
-        self._tables[name] = _Table(schema.jsonValue(), [files.absolute()], attached_bytes=files.size())
+        self._tables.setdefault(name, Table(schema.jsonValue(), []))
 
     def forget(self, name: str) -> None:
         """Leave a table out of this version, if it is there. Its files stay for readers of earlier ones."""
@@ -118,7 +104,7 @@ class Transaction(Snapshot):
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and give them as written."""
-        self._tables[name] = _Table(rows.schema.jsonValue(), [self._write(name, rows)])
+        self._tables[name] = Table(rows.schema.jsonValue(), [self._write(name, rows)])
         return self.read(name)
 
     def replace_split(self, name: str, aside_name: str, rows: DataFrame, reason: str) -> DataFrame:
@@ -126,20 +112,17 @@ class Transaction(Snapshot):
         folder = self._write(name, rows.selectExpr("*", f"{reason} is not null as aside"), partition_by="aside")
         for table, columns, part in ((name, rows.drop(reason), "aside=false"), (aside_name, rows, "aside=true")):
             Location(self.spark, join_path(folder, part)).make_folder()
-            self._tables[table] = _Table(columns.schema.jsonValue(), [join_path(folder, part)])
+            self._tables[table] = Table(columns.schema.jsonValue(), [join_path(folder, part)])
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to the table, which is created if need be, and give them as written."""
         table = self._accepting(name, rows)
-        folder = self._write(name, rows)
-        table.folders.append(folder)
-        if len(table.folders) >= MAX_FOLDERS:
-            self.replace(name, self.read(name))
-        return self._read(self.schema(name), folder)
+        table.folders.append(self._write(name, rows))
+        return self._read(self.schema(name), table.folders[-1])
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], scope: DataFrame | None = None) -> DataFrame:
-        """Overwrite or insert `rows`, which hold each key once, and give them as written.
+        """Overwrite or insert `rows`, which hold each key once, and give them as written. No stored row is read.
 
         `scope` lists, once each, the keys that `rows` were recomputed for; those without a row are deleted.
         """
@@ -152,28 +135,16 @@ class Transaction(Snapshot):
         changes = rows.selectExpr("*", "true as _exists")
         if scope is not None:
             changes = scope.join(changes, list(key), "left")
-        changes = changes.selectExpr("*", "true as _is_new")
-        if table.changes:
-            earlier = with_columns(self._read_changes(name), _is_new="false")
-            changes = latest_per_key(earlier.unionByName(changes), key, "_is_new")
-        table.key, table.changes = list(key), self._write(name, changes)
-
-        written = self._read_changes(name).where("_is_new and _exists").selectExpr(*self.schema(name).names)
-        self.compact(name, MAX_CHANGED_SHARE)
-        return written
-
-    def compact(self, name: str, above_share: float = 0.0) -> None:
-        """Merge a table's upserted rows into it. That pays before a job that reads the table many times."""
-        table = self._table(name)
-        changed_bytes = self._bytes(table.changes) if table.changes else 0
-        if changed_bytes > NEGLIGIBLE_BYTES and changed_bytes > above_share * self._bytes(*table.folders):
-            self.replace(name, self.read(name))
+        table.key = list(key)
+        table.changes.append(self._write(name, changes.selectExpr("*", f"{len(table.changes)} as _upsert")))
+        written = self._read(StructType([*self.schema(name), *_CHANGE_FIELDS]), table.changes[-1])
+        return written.where("_exists").selectExpr(*self.schema(name).names)
 
     def manifest(self) -> dict:
         tables = {name: asdict(table) for name, table in self._tables.items()}
         return {"version": self.version + 1, "marks": self.marks, "tables": tables}
 
-    def _accepting(self, name: str, rows: DataFrame) -> _Table:
+    def _accepting(self, name: str, rows: DataFrame) -> Table:
         """The table that `rows` are to go into. Raises SchemaChangeError if it has other columns."""
         self.create(name, rows.schema)
         require_same_columns(name, self.schema(name), rows.schema)
@@ -191,12 +162,16 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = Location(spark, str(root or new_output_folder(spark))).absolute()
-        self._manifests = join_path(self.root, "_manifests")
+        self._manifests = Location(spark, join_path(self.root, "_manifests"))
 
     def snapshot(self) -> Snapshot:
         """The latest version. Reads through it agree with each other, whatever is published meanwhile."""
         return Snapshot(self.spark, self.root, self._latest_manifest())
 
+    def last_snapshots(self, count: int) -> list[Snapshot]:
+        paths = self._manifests.matching(_MANIFEST_NAMES)[-count:]
+        return [Snapshot(self.spark, self.root, self._manifest(path)) for path in paths]
+
     def read(self, name: str) -> DataFrame:
         return self.snapshot().read(name)
 
@@ -214,27 +189,14 @@ class TableStore:
         transaction = Transaction(self.spark, self.root, self._latest_manifest())
         yield transaction
         manifest = transaction.manifest()
-        path = join_path(self._manifests, f"{manifest['version']:012d}.json")
+        path = join_path(self._manifests.path, f"{manifest['version']:012d}.json")
         Location(self.spark, path).create_text(json.dumps(manifest, sort_keys=True))
-
-    def superseded_folders(self, kept_versions: int = 1) -> list[str]:
-        """The data folders that none of the last versions needs, for a retention policy to remove.
-
-        Folders of a version that is still being written are never among them.
-        """
-        if kept_versions < 1:
-            raise ValueError("The latest version must be kept.")
-        manifests = Location(self.spark, self._manifests).matching(_MANIFEST_NAMES)[-kept_versions:]
-        kept = [Snapshot(self.spark, self.root, self._manifest(path)) for path in manifests]
-        in_use = [folder for snapshot in kept for table in snapshot for folder in snapshot.folders(table)]
-        needed = {name for folder in in_use for name in folder.split("/")}
-        latest = kept[-1].version if kept else 0
-        folders = {path: _FOLDER_NAME.search(path) for path in Location(self.spark, self.root).matching("*/*/v*")}
-        return [path for path, name in folders.items() if name and int(name[1]) <= latest and name[0] not in needed]
+        for action in transaction.after_publishing:
+            action()
 
     def _latest_manifest(self) -> dict:
-        name = Location(self.spark, self._manifests).last_name(_MANIFEST_NAMES)
-        return self._manifest(join_path(self._manifests, name)) if name else {}
+        name = self._manifests.last_name(_MANIFEST_NAMES)
+        return self._manifest(join_path(self._manifests.path, name)) if name else {}
 
     def _manifest(self, path: str) -> dict:
         return json.loads(Location(self.spark, path).read_text())

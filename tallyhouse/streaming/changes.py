@@ -9,7 +9,6 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from tallyhouse.incremental.order_facts import ORDER_FACTS, order_facts_of
 from tallyhouse.incremental.scope import FACT_SOURCES, affected_orders, narrowed_to
@@ -17,12 +16,12 @@ from tallyhouse.loading.quarantine import quarantine_deliveries
 from tallyhouse.loading.screening import Screening, accepted
 from tallyhouse.models import core, marts, staging
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import lookup, thinned
 from tallyhouse.operators.merge import both_versions
+from tallyhouse.operators.narrowing import IdSet
 from tallyhouse.session import run_for_each, run_together
 from tallyhouse.sources.changes import last_delivered
 from tallyhouse.sources.readers import Export, Feeds
-from tallyhouse.sources.schema import LOAD_SEQ, ORDER_ITEMS, ORDERS, PAYMENTS, SourceTable
+from tallyhouse.sources.schema import ORDER_ITEMS, ORDERS, PAYMENTS, SourceTable
 from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.store import TableStore, Transaction
 from tallyhouse.streaming.runner import Flow
@@ -34,25 +33,34 @@ def current_name(table: SourceTable) -> str:
 
 
 def _start_from(transaction: Transaction, export: Export, tables: Sequence[SourceTable], job: str) -> bool:
-    """Base the current tables on the export if this is the job's first start, and say whether it is."""
+    """Copy the export to the current tables if this is the job's first start, and say whether it is.
+
+    The copies are ordered by id, so that a micro-batch reads only the files that its ids lie in.
+    """
     owner = transaction.marks.get("follows feeds")
     if owner is None:
         transaction.marks["follows feeds"] = job
-        for table in tables:
-            transaction.attach(current_name(table), export.path(table), StructType([*table.schema, LOAD_SEQ]))
+        copies = {current_name(table): export[table].orderBy(table.key) for table in tables}
+        run_for_each(
+            transaction.spark,
+            copies,
+            lambda name: transaction.replace(name, copies[name].selectExpr("*", "bigint(null) as load_seq")),
+        )
     elif owner != job:
         # A second job would find the deliveries already merged, and leave its own derived table behind.
         raise ValueError(f"{transaction.root} is kept current for {owner}; give {job} a store of its own.")
     return owner is None
 
 
-def _merge(transaction: Transaction, table: SourceTable, batch: DataFrame) -> DataFrame:
+def _merge(transaction: Transaction, table: SourceTable, batch: DataFrame, scratch: Scratch) -> DataFrame:
     """Upsert the deliveries that are later than the stored row; give the old and new versions of those rows."""
-    stored = transaction.read(current_name(table))
-    positions = stored.where("load_seq is not null").selectExpr(table.key, "load_seq as stored_seq")
+    arrived = scratch.table(last_delivered(batch, table))
+    ids = IdSet(arrived.select(table.key))
+    if not ids:
+        return arrived
+    stored = scratch.table(ids.rows_of(transaction.read(current_name(table))))
     later = (
-        last_delivered(batch, table)
-        .join(thinned(positions, batch, table.key), table.key, "left")
+        arrived.join(stored.selectExpr(table.key, "load_seq as stored_seq"), table.key, "left")
         .where("stored_seq is null or load_seq > stored_seq")
         .drop("stored_seq")
     )
@@ -69,7 +77,7 @@ def upserts(store: TableStore, export: Export, feeds: Feeds, table: SourceTable)
             verdicts = scratch.table(Screening.of_feed(table, batch).check_values().verdicts())
             run_together(
                 store.spark,
-                lambda: _merge(transaction, table, accepted(verdicts)),
+                lambda: _merge(transaction, table, accepted(verdicts), scratch),
                 lambda: quarantine_deliveries(transaction, table, verdicts),
             )
 
@@ -93,9 +101,8 @@ class Summary(NamedTuple):
 
     def _apply(self, transaction: Transaction, batch: DataFrame) -> None:
         with Scratch(transaction.spark) as scratch:
-            groups = scratch.table(_merge(transaction, self.source, batch).select(self.group).distinct())
-            current = transaction.read(current_name(self.source))
-            members = lookup(current, groups, self.group, spread_by=self.source.key)
+            groups = scratch.table(_merge(transaction, self.source, batch, scratch).select(self.group).distinct())
+            members = IdSet(groups).rows_of(transaction.read(current_name(self.source)), self.source.key)
             transaction.upsert(self.name, self.summarize(members), [self.group], scope=groups)
 
 
@@ -121,16 +128,14 @@ def order_fact_updates(store: TableStore, export: Export, feeds: Feeds) -> Flow:
             arrivals = scratch.table(batch)
 
             def merge(table: SourceTable) -> DataFrame:
-                return _merge(transaction, table, arrivals.where(f"{table.name} is not null").select(f"{table.name}.*"))
+                own = arrivals.where(f"{table.name} is not null").select(f"{table.name}.*")
+                return _merge(transaction, table, own, scratch)
 
             versions = run_for_each(store.spark, FACT_SOURCES, merge)
             sources = {table: transaction.read(current_name(table)) for table in FACT_SOURCES}
-            order_ids = affected_orders(versions, sources[ORDER_ITEMS], scratch)
-            facts = order_facts_of(narrowed_to(sources, order_ids))
-            if order_ids is None:
-                transaction.replace(ORDER_FACTS, facts)
-            else:
-                transaction.upsert(ORDER_FACTS, facts, ["order_id"], scope=order_ids)
+            orders = affected_orders(versions, sources[ORDER_ITEMS], scratch)
+            facts = order_facts_of(narrowed_to(sources, orders, scratch))
+            transaction.upsert(ORDER_FACTS, facts, ["order_id"], scope=orders.ids)
 
     # One stream for all feeds gives them one checkpoint and one transaction. Each feed fills its own column.
     stream = union_all(feeds.stream(table).selectExpr(f"struct(*) as {table.name}") for table in FACT_SOURCES)

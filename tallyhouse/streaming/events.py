@@ -4,6 +4,8 @@ Returns and payments can come months after their order, and must still count. Th
 watermark, and their state keeps one small row per key; `build_session` puts that state in RocksDB.
 """
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,9 @@ from tallyhouse.functions.money import REPORT_AMOUNT, or_zero, sum_money
 from tallyhouse.models import core, marts, staging
 from tallyhouse.models.graph import Warehouse
 from tallyhouse.models.marts import DAY_AND_CHANNEL
+from tallyhouse.operators.estimates import scanned_bytes
 from tallyhouse.operators.frames import named, small_table, union_all, with_columns
+from tallyhouse.operators.narrowing import IdSet
 from tallyhouse.session import run_together
 from tallyhouse.sources.changes import deliveries
 from tallyhouse.sources.schema import ORDER_ITEMS, PAYMENTS, PRODUCTS, RETURNS, Sources
@@ -25,6 +29,7 @@ RETURN_TOTALS = "live.returns_by_order_item"
 PAYMENT_MATCHES = "live.order_payment_matches"
 DAILY_SALES = "live.daily_sales"
 DAILY_BUYERS = "live.daily_buyers"
+LINE_TOTALS = "live.order_line_totals"
 LANDED_PAYMENTS = "landing.payments"
 REFUSED_PAYMENTS = "quarantine.arriving_payments"
 ARRIVAL_COUNTS = "reports.payment_arrivals"
@@ -89,32 +94,41 @@ def payment_matches(store: TableStore, orders: DataFrame, payments: DataFrame) -
     return Flow(halves, apply)
 
 
+def _stored_line_totals(store: TableStore, at_rest: Sources) -> DataFrame:
+    """Each order's line totals, ordered by order id. A restart sums them again only if their files have changed."""
+    inputs = [at_rest[table] for table in (ORDER_ITEMS, PRODUCTS, RETURNS)]
+    state = sha256(repr([(sorted(rows.inputFiles()), scanned_bytes(rows)) for rows in inputs]).encode()).hexdigest()
+    if store.snapshot().marks.get(LINE_TOTALS) != state:
+        with store.transaction() as transaction:
+            totals = core.line_totals(Warehouse(at_rest)["fct_order_items"])
+            transaction.replace(LINE_TOTALS, totals.orderBy("order_id"))
+            transaction.marks[LINE_TOTALS] = state
+    return store.read(LINE_TOTALS)
+
+
 def daily_sales(store: TableStore, orders: DataFrame, at_rest: Sources) -> Flow:
     """Add arriving orders to the sales of their day; their lines, products and returns are read `at_rest`.
 
-    Distinct buyers cannot be added up, so each day's and channel's buyers are stored too, one row each, and
-    a micro-batch adds only those that are new.
+    Those are summed per order once, at the start, and a micro-batch only looks its orders up. Distinct buyers
+    cannot be added up, so each day's and channel's buyers are stored too, one row each, and a micro-batch adds
+    only those that are new.
     """
-
-    def with_totals(batch: DataFrame) -> DataFrame:
-        sales = staging.orders(batch).where(staging.IS_SALE)
-        own_lines = core.with_order(at_rest[ORDER_ITEMS], sales)
-        warehouse = Warehouse({ORDER_ITEMS: own_lines, PRODUCTS: at_rest[PRODUCTS], RETURNS: at_rest[RETURNS]})
-        return core.orders_with_totals(sales, warehouse["fct_order_items"])
+    totals = _stored_line_totals(store, at_rest)
 
     def buyers(facts: DataFrame) -> DataFrame:
         return marts.dated_sales(facts).select(*DAY_AND_CHANNEL, "customer_id").distinct()
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
         with Scratch(store.spark) as scratch:
-            facts = scratch.table(with_totals(batch))
+            sales = scratch.table(staging.orders(batch).where(staging.IS_SALE))
+            facts = scratch.table(core.with_line_totals(sales, IdSet(sales.select("order_id")).rows_of(totals)))
             new_buyers = _unseen(buyers(facts), transaction.read(DAILY_BUYERS), "order_date")
             newcomers = transaction.append(DAILY_BUYERS, new_buyers).groupBy(*DAY_AND_CHANNEL).count()
             days = marts.daily_sales(facts).join(newcomers, list(DAY_AND_CHANNEL), "left")
             increments = with_columns(days, unique_customers=or_zero("int(count)")).drop("count")
             _add_to_totals(transaction, DAILY_SALES, increments, ["daily_sales_key", *DAY_AND_CHANNEL])
 
-    no_facts = with_totals(small_table(store.spark, [], orders.schema))
+    no_facts = core.with_line_totals(staging.orders(small_table(store.spark, [], orders.schema)), totals)
     _create(store, {DAILY_SALES: marts.daily_sales(no_facts), DAILY_BUYERS: buyers(no_facts)})
     return Flow(orders, apply)
 

@@ -31,6 +31,10 @@ def test_a_warehouse_from_its_first_load_to_scores(tallyhouse, shop, store, tmp_
 
     assert tallyhouse("load-deltas", shop.folder)[0] == 0
     assert "outdated" in tallyhouse("drift")[1]
+    assert "raw.returns" in tallyhouse("merge")[1]
+    assert tallyhouse("build", "--lookback", "365")[0] == 0
+    assert "outdated" not in tallyhouse("drift")[1]
+    assert "shop_core.fct_orders" in tallyhouse("publish", "--prefix", "shop")[1]
     assert tallyhouse("test", "--select", "dim_*.unique", "raw_returns.*")[0] == 0
     assert "purchased_quantity" in tallyhouse("failures", "*.returns_within_purchased")[1]
 
@@ -42,6 +46,17 @@ def test_a_warehouse_from_its_first_load_to_scores(tallyhouse, shop, store, tmp_
     assert "ml.repeat_purchase_model" in tallyhouse("tables")[1]
 
 
+def test_all_failing_rows_can_be_written(tallyhouse, spark, shop, tmp_path):
+    shop.open()
+    for key in range(1, 4):
+        shop.sell(key, "2024-01-05")
+        shop.add(RETURNS, key, order_item_id=key, return_quantity=2)
+    tallyhouse("load-baseline", shop.write())
+
+    tallyhouse("--rows", "1", "--output", str(tmp_path / "failing"), "failures", "*.returns_within_purchased")
+    assert values_of(spark.read.parquet(str(tmp_path / "failing")), "order_item_id") == [1, 2, 3]
+
+
 def test_a_rolled_back_batch_is_an_alarm(tallyhouse, shop):
     shop.deliver(ORDERS, 1, currency="USD")
     tallyhouse("load-baseline", shop.write())

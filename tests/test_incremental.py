@@ -38,6 +38,17 @@ def test_the_lookback_includes_its_first_microsecond(spark, shop):
     assert rows_of(drift, "order_id", "drift") == [(2, "outdated"), (4, "leftover"), (7, "missing")]
 
 
+def test_the_orders_that_a_lookback_misses_are_those_that_drift_under_it(spark, shop):
+    shop.deliver(ORDER_ITEMS, 1, "2024-03-11", order_id=2)
+    shop.deliver(RETURNS, 1, "2024-03-01", order_item_id=3)
+
+    coverage = queries.lookback_coverage(spark, shop.write(), lookback_days=(3, 14))
+    assert rows_of(coverage) == [(3, 3, 2, 2), (14, 3, 3, 1)]
+    for days, drift in ((3, [(1, "leftover"), (3, "outdated")]), (14, [(1, "leftover")])):
+        audit = queries.incremental_drift_audit(spark, shop.folder, lookback=timedelta(days))
+        assert rows_of(audit, "order_id", "drift") == drift
+
+
 def test_recent_changes_end_like_a_full_refresh_however_often_they_are_applied(spark, shop, store):
     shop.deliver(PRODUCTS, 1, "2024-03-12", unit_cost=7)
     shop.deliver(ORDERS, 2, "2024-03-12", order_status="cancelled")

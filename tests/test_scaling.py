@@ -2,22 +2,32 @@
 
 import io
 import re
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
+from unittest.mock import patch
+
+import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.features import queries as features
+from tallyhouse.incremental import order_facts
+from tallyhouse.incremental.queries import fct_orders_incremental
 from tallyhouse.incremental.scope import affected_orders, narrowed_to
 from tallyhouse.loading.queries import delta_load
 from tallyhouse.models import queries as models
 from tallyhouse.models.graph import MODELS, Warehouse
 from tallyhouse.operators.estimates import scanned_bytes
 from tallyhouse.operators.joins import thinned
+from tallyhouse.operators.narrowing import IdSet
+from tallyhouse.plans.queries import warehouse_gated_build
 from tallyhouse.quality import queries as quality
 from tallyhouse.quality.suite import checks_matching
 from tallyhouse.quality.tally import run_checks
 from tallyhouse.sources.readers import Export, Feeds
 from tallyhouse.sources.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, RETURNS
 from tallyhouse.storage.scratch import Scratch, materialize
-from tests.comparing import assert_same_rows, defined, values_of
+from tallyhouse.streaming import changes
+from tallyhouse.streaming import queries as streaming
+from tests.comparing import assert_same_rows, defined, rows_of, values_of
 
 
 def plan_of(rows, mode: str = "formatted") -> str:
@@ -26,6 +36,23 @@ def plan_of(rows, mode: str = "formatted") -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def written_plans():
+    """The plan of every Parquet write in the block, by folder."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def record(writer, path, **options):
+        plans[path] = writer._spark._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted")
+        write(writer, path, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record):
+        yield plans
+
+
+def scans_of(table: str, *plans: str) -> int:
+    return sum(table in location for plan in plans for location in re.findall(r"Location: (.*)", plan))
+
+
 def columns_read(rows) -> list[set[str]]:
     return [set(re.findall(r"(\w+):", schema)) for schema in re.findall(r"ReadSchema: struct<(.*)>", plan_of(rows))]
 
@@ -43,9 +70,26 @@ def test_no_model_needs_a_broadcast_a_cross_join_or_python(distant_spark, awkwar
         assert not re.search("Broadcast|Cartesian|Python|Arrow", plan_of(rows))
 
 
-def test_hot_products_orders_and_lines_are_salted(distant_spark, awkward):
+def test_hot_products_and_orders_are_salted_and_returns_are_summed_before_they_move(distant_spark, awkward):
     plan = plan_of(Warehouse.of_export(distant_spark, awkward.folder)["ml_customer_features"])
-    assert set(re.findall(r"hashpartitioning\((\w+)#\w+, _piece", plan)) == {"product_id", "order_id", "order_item_id"}
+    assert set(re.findall(r"hashpartitioning\((\w+)#\w+, _piece", plan)) == {"product_id", "order_id"}
+    assert not any("return_quantity" in columns for columns in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan))
+
+
+@pytest.mark.parametrize("query", [features.ml_customer_training_dataset, models.mart_customer_360])
+def test_the_lines_are_read_once(distant_spark, awkward, query):
+    with written_plans() as plans:
+        query(distant_spark, awkward.folder)
+    assert scans_of("raw_order_items", *plans.values()) == 1
+
+
+def test_a_gated_build_computes_the_features_once(spark, shop):
+    shop.open()
+    for month in range(1, 7):
+        shop.sell(month, f"2024-{month:02}-02")
+    with written_plans() as plans:
+        warehouse_gated_build(spark, shop.write())
+    assert sum("until_90d" in plan for plan in plans.values()) == 1
 
 
 def test_rows_are_repeated_over_cutoffs_only_after_the_last_shuffle(distant_spark, awkward):
@@ -89,24 +133,71 @@ def test_a_small_feed_is_screened_alike_against_tables_too_large_to_broadcast(sp
     assert_same_rows(delta_load(with_broadcast_limit(spark, limit), sample_dir), defined("delta_load", sample_dir))
 
 
-def test_sources_are_narrowed_only_while_the_changes_can_be_broadcast(spark, distant_spark, shop):
+def test_sources_are_narrowed_alike_with_and_without_broadcasts(spark, distant_spark, shop):
     shop.open()
     for order_id in range(1, 7):
         shop.sell(order_id, "2024-01-05")
+        shop.add(RETURNS, order_id, order_item_id=order_id)
     shop.add(ORDER_ITEMS, 7, order_id=5, product_id=2)
     shop.deliver(ORDERS, 1)
     shop.deliver(ORDER_ITEMS, 2, order_id=2)
     shop.deliver(PAYMENTS, 3, order_id=3)
-    shop.deliver(RETURNS, 1, order_item_id=4)
+    shop.deliver(RETURNS, 9, order_item_id=4)
     shop.deliver(PRODUCTS, 2)
 
-    def orders_to_compute(session) -> list[int]:
-        export = Export(session, shop.write())
-        affected = affected_orders(Feeds(session, shop.folder), export[ORDER_ITEMS], Scratch(session))
-        return values_of(narrowed_to(export, affected)[PAYMENTS], "order_id")
+    for session in (spark, distant_spark):
+        with Scratch(session) as scratch:
+            export = Export(session, shop.write())
+            affected = affected_orders(Feeds(session, shop.folder), export[ORDER_ITEMS], scratch)
+            narrowed = narrowed_to(export, affected, scratch)
+            for table in (ORDERS, PAYMENTS, RETURNS):
+                assert values_of(narrowed[table], table.key) == [1, 2, 3, 4, 5]
+
+
+@pytest.mark.parametrize(
+    ("job", "module"), [(fct_orders_incremental, order_facts), (streaming.stream_fct_orders, changes)]
+)
+def test_one_changed_order_is_one_fact_computed_and_written_without_broadcasts(distant_spark, shop, store, job, module):
+    shop.open()
+    for order_id in range(1, 9):
+        shop.sell(order_id, "2024-03-10" if order_id == 4 else "2024-01-05")
+        shop.add(RETURNS, order_id, order_item_id=order_id)
+    shop.deliver(ORDERS, 4, "2024-03-11", order_status="completed")
+
+    with patch.object(module, "order_facts_of", wraps=module.order_facts_of) as computing:
+        with patch.object(Scratch, "__exit__", return_value=None):
+            assert job(distant_spark, shop.write(), store.root).count() == 8
+    assert {rows.count() for rows in computing.call_args.args[0].values()} == {1}
+    _, written = store.snapshot().folders(order_facts.ORDER_FACTS)
+    assert rows_of(distant_spark.read.parquet(written), "order_id", "order_status") == [(4, "completed")]
 
-    assert orders_to_compute(spark) == [1, 2, 3, 4, 5]
-    assert orders_to_compute(distant_spark) == [1, 2, 3, 4, 5, 6]
+
+def test_ids_reach_the_scan_as_ranges_and_keep_other_rows_out_of_the_shuffle(distant_spark):
+    table = materialize(distant_spark.range(-500, 100_000).selectExpr("id div 2 as key", "id"))
+    wanted = [-200, 7, *range(40_000, 40_100, 3)]
+    ids = IdSet(materialize(table.select("key").distinct().where(table.key.isin(wanted))))
+
+    rows = ids.rows_of(table, spread_by="id")
+    assert_same_rows(rows, table.where(table.key.isin(wanted)))
+    assert "GreaterThanOrEqual(key,40000)" in plan_of(rows) and "_bits" in plan_of(rows)
+    assert IdSet(ids.ids.limit(0)).rows_of(table).isEmpty()
+
+
+def test_a_micro_batch_of_daily_sales_reads_no_lines_or_returns(spark, shop, store):
+    shop.open()
+    shop.sell(1, "2024-01-05")
+    shop.add(ORDER_ITEMS, 2, order_id=2)
+    shop.add(RETURNS, 1, order_item_id=2, refund_amount=4)
+    streaming.stream_daily_sales(spark, shop.write(), store.root)
+
+    shop.add(ORDERS, 2, "2024-01-05")
+    with written_plans() as plans:
+        days = streaming.stream_daily_sales(spark, shop.write(), store.root)
+    assert plans and scans_of("raw_returns", *plans.values()) == scans_of("raw_order_items", *plans.values()) == 0
+    assert values_of(days, "post_refund_revenue") == [16]
+
+    shop.sell(3, "2024-01-05")
+    assert values_of(streaming.stream_daily_sales(spark, shop.write(), store.root), "post_refund_revenue") == [26]
 
 
 def test_orphans_are_found_among_the_rows_of_a_hot_parent(distant_spark, awkward):

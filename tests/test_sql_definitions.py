@@ -26,6 +26,7 @@ NAMED_LIKE_THEIR_DEFINITION = (
     *(models.dim_customers, models.dim_products, models.fct_order_items, models.fct_orders),
     *(models.mart_daily_sales, models.mart_customer_360, models.category_monthly_margin),
     *(models.acquisition_channel_value, models.product_return_rates, models.payment_retry_outcomes),
+    models.customer_cohort_retention,
     *(incremental.order_change_watermark, incremental.incremental_candidates, incremental.fct_orders_incremental),
     *(incremental.incremental_drift_audit, incremental.lookback_coverage, incremental.late_event_effects),
     incremental.daily_sales_restatement,

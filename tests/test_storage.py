@@ -5,7 +5,8 @@ import pytest
 
 from tallyhouse.operators.frames import small_table
 from tallyhouse.operators.merge import SchemaChangeError
-from tallyhouse.storage import store as store_module
+from tallyhouse.storage.files import Location
+from tallyhouse.storage.maintenance import merge_tables, superseded_folders
 from tallyhouse.storage.scratch import CHECKPOINT_SETTING, Scratch, shared_folder
 from tallyhouse.storage.store import MissingTableError
 from tests.comparing import rows_of
@@ -55,9 +56,8 @@ def test_the_slower_of_two_writers_is_refused(store, things):
     assert rows_of(store.read(TABLE)) == [("a", "faster")]
 
 
-@pytest.mark.parametrize(("negligible_bytes", "folders"), [(10**9, 2), (0, 1)], ids=["kept beside", "merged in"])
-def test_upserts_overwrite_insert_and_delete(store, things, monkeypatch, negligible_bytes, folders):
-    monkeypatch.setattr(store_module, "NEGLIGIBLE_BYTES", negligible_bytes)
+@pytest.mark.parametrize(("merges", "folders"), [(False, 5), (True, 1)], ids=["kept beside", "merged in"])
+def test_upserts_overwrite_insert_and_delete(store, things, merges, folders):
     expected = dict(a="0", b="0", c="0")
     store.replace(TABLE, things(**expected))
 
@@ -67,17 +67,33 @@ def test_upserts_overwrite_insert_and_delete(store, things, monkeypatch, negligi
             written = transaction.upsert(TABLE, things(**rows).select("text", "id"), ["id"], scope)
         expected = {key: text for key, text in (expected | rows).items() if key not in deleted}
         assert dict(rows_of(written)) == rows
+        if merges:
+            merge_tables(store)
         assert rows_of(store.read(TABLE)) == sorted(expected.items())
     assert len(store.snapshot().folders(TABLE)) == folders
 
 
-def test_appended_folders_do_not_pile_up(store, things, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
+def test_an_upsert_writes_only_its_own_rows_whatever_came_before(spark, store):
+    store.replace(TABLE, spark.range(10).selectExpr("id", "0 as version"))
+    for version, size in enumerate((10_000, 1, 1), start=1):
+        earlier = store.snapshot().folders(TABLE)
+        with store.transaction() as transaction:
+            transaction.upsert(TABLE, spark.range(size).selectExpr("id", f"{version} as version"), ["id"])
+        *kept, added = store.snapshot().folders(TABLE)
+        assert kept == earlier and spark.read.parquet(added).count() == size
+    assert rows_of(store.read(TABLE).groupBy("version").count()) == [(1, 9_999), (3, 1)]
+
+
+def test_appended_folders_are_joined_only_by_the_merge_job(store, things):
+    store.replace("core.others", things(z="whole"))
     for key in "abcd":
         with store.transaction() as transaction:
             assert rows_of(transaction.append(TABLE, things(**{key: "x"}))) == [(key, "x")]
+    assert len(store.snapshot().folders(TABLE)) == 4
+
+    assert merge_tables(store) == [TABLE]
     assert rows_of(store.read(TABLE)) == [(key, "x") for key in "abcd"]
-    assert len(store.snapshot().folders(TABLE)) == 2
+    assert len(store.snapshot().folders(TABLE)) == 1
 
 
 def test_rows_that_do_not_fit_are_refused_before_they_are_written(store, things, tmp_path):
@@ -95,7 +111,7 @@ def test_rows_that_do_not_fit_are_refused_before_they_are_written(store, things,
 
 
 def test_superseded_folders_are_those_that_no_kept_or_coming_version_needs(store, things):
-    assert store.superseded_folders() == []
+    assert superseded_folders(store) == []
     store.replace(TABLE, things(a="first"))
     first = store.snapshot().folders(TABLE)
     with store.transaction() as transaction:
@@ -103,23 +119,16 @@ def test_superseded_folders_are_those_that_no_kept_or_coming_version_needs(store
 
     with store.transaction() as transaction:
         transaction.replace(TABLE, things(a="unpublished"))
-        assert store.superseded_folders() == first
-        assert store.superseded_folders(kept_versions=2) == []
+        assert superseded_folders(store) == first
+        assert superseded_folders(store, kept_versions=2) == []
 
 
-def test_attached_files_are_never_written_to_and_must_not_change(store, things, tmp_path):
-    export = tmp_path / "export"
-    things(a="exported").write.parquet(str(export))
-    files = set(export.iterdir())
-    with store.transaction() as transaction:
-        transaction.attach(TABLE, str(export), things().schema)
-        transaction.upsert(TABLE, things(b="new"), ["id"])
-    assert rows_of(store.read(TABLE)) == [("a", "exported"), ("b", "new")]
-    assert set(export.iterdir()) == files
-
-    things(c="slipped in").write.parquet(str(export), mode="append")
-    with pytest.raises(RuntimeError, match="has changed"):
-        store.read(TABLE)
+def test_a_file_is_replaced_whole_and_leaves_no_draft(spark, tmp_path):
+    file = Location(spark, str(tmp_path / "notes" / "latest.txt"))
+    for text in ("a longer first text", "second"):
+        file.replace_text(text)
+        assert file.read_text() == text
+    assert [path.name for path in tmp_path.glob("notes/[!.]*")] == ["latest.txt"]
 
 
 def test_only_created_tables_can_be_read(store, things):
