@@ -31,6 +31,7 @@ class Node:
     role: markup.Role | None = None
     children: list["Node"] = field(default_factory=list)
     blocks: list[Block] = field(default_factory=list)
+    is_repeated: bool = False
 
     def walk(self) -> Iterator["Node"]:
         yield self
@@ -40,7 +41,9 @@ class Node:
     def adopt(self, child: "Node") -> None:
         """Add a child, as part of the one before if it continues a run. Unnamed containers are told apart by place."""
         is_anonymous = child.label == "div" and any(below.tag != TEXT for below in child.children)
-        if self.children and not is_anonymous and self.children[-1]._is_shaped_like(child):
+        if self.children and self.children[-1]._is_shaped_like(child):
+            self.children[-1].is_repeated = child.is_repeated = True
+        if child.is_repeated and not is_anonymous:
             for kept, added in zip(self.children[-1].walk(), child.walk()):
                 kept.blocks += added.blocks
         else:

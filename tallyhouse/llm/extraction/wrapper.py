@@ -2,14 +2,16 @@
 
 The pages are aligned into one layout. Text that different articles have in the same slot is template. Of the slots
 whose text varies, the main one is that which holds most unlinked text across the pages; so rotating menus, adverts and
-teasers are left out too, even on a page where they are longer than the article. What the markup declares settles
-the cases that alignment cannot, such as reader comments and hosts with a single page.
+teasers are left out too, even on a page where they are longer than the article. Lists of records, such as reader
+comments, count for little in that choice. What the markup declares settles the cases that alignment cannot, such as
+hosts with a single page.
 """
 
 import heapq
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Sequence
+from statistics import fmean
 
 from tallyhouse.llm.extraction.alignment import Slot, align
 from tallyhouse.llm.extraction.dom import TEXT, Block, Node, Page, parse_page
@@ -20,15 +22,30 @@ _CONSTANT_SHARE = 0.8
 # Articles may share a line by chance, so it takes this many to make plain prose count as template.
 _ARTICLES_FOR_PROSE = 4
 _MAIN_SHARE = 0.6
+_RECORD_WEIGHT = 0.1
 _SKETCH_SIZE = 4
 
 
 def main_texts(pages: Sequence[str]) -> list[str]:
     """The main text of each of some pages from one host: a line per block, in page order."""
-    trees, layout, slots = [parse_page(html) for html in pages], Slot("body"), {}
+    trees, layout = [parse_page(html) for html in pages], Slot("body")
+    slots = {node: slot for tree in trees for node, slot in align(tree, layout).items()}
+    _count_texts(trees, slots)
+    template = defaultdict(set)
+    _find_template(layout, template)
+
+    for tree in trees:
+        for node in tree.walk():
+            node.blocks = [block for block in node.blocks if block.text not in template[slots[node]]]
+        _prune(tree, _weight(tree), in_content=False)
+    weights = _usual_weights(trees, slots)
+    return ["\n".join(block.text for block in _main_blocks(tree, weights)) for tree in trees]
+
+
+def _count_texts(trees: list[Page], slots: dict[Node, Slot]) -> None:
+    """Enter in the slots the texts of one page of each article."""
     sketches = set()
     for tree in trees:
-        slots |= align(tree, layout)
         sketch = _sketch(tree)
         if sketches.isdisjoint(sketch):
             for node in tree.walk():
@@ -36,19 +53,21 @@ def main_texts(pages: Sequence[str]) -> list[str]:
                 slots[node].texts.update({block.text for block in node.blocks})
         sketches |= sketch
 
-    template = defaultdict(set)
-    _find_template(layout, template)
-    totals, appearances = Counter(), Counter()
-    for tree in trees:
-        for node in tree.walk():
-            node.blocks = [block for block in node.blocks if block.text not in template[slots[node]]]
-        _prune(tree, _weight(tree), in_content=False)
-        for node in tree.walk():
-            totals[slots[node]] += _weight(node)
-            appearances[slots[node]] += 1
 
-    weights = {node: totals[slot] / appearances[slot] for node, slot in slots.items() if slot in appearances}
-    return ["\n".join(block.text for block in _main_blocks(tree, weights)) for tree in trees]
+def _usual_weights(trees: list[Page], slots: dict[Node, Slot]) -> dict[Node, float]:
+    """For each node, how much unlinked text its slot holds on an average page that has any there."""
+    records = {slots[node] for node in slots if node.is_repeated and len(node.children) > 1 and node.tag != "section"}
+    seen = defaultdict(list)
+
+    def weigh(node: Node) -> float:
+        size = sum(block.unlinked for block in node.blocks) + sum(map(weigh, node.children))
+        seen[slots[node]].append(size * _RECORD_WEIGHT if slots[node] in records else size)
+        return seen[slots[node]][-1]
+
+    for tree in trees:
+        weigh(tree)
+    means = {slot: fmean(weights) for slot, weights in seen.items()}
+    return {node: means[slot] for node, slot in slots.items() if slot in means}
 
 
 def _blocks(node: Node) -> list[Block]:

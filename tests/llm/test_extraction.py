@@ -24,12 +24,13 @@ def paragraphs(blocks: list[str]) -> str:
 
 def unmarked_page(chance, blocks: list[str]) -> str:
     """A page whose class names say nothing, so only other pages can tell its template from its content."""
+    replies = (f"<div class='r'><b>{prose(chance, 1)}</b><p>{prose(chance, 70)}</p></div>" for _ in blocks[1:])
     return f"""
         <div class="k"><p>The Daily Kettle, brewing news since the day it was founded</p></div>
         <div class="w">
           <div class="t"><a href="/a">{prose(chance, 3)}</a><br><br><a href="/b">{prose(chance, 3)}</a></div>
           <div class="x"><h1>{blocks[0]}</h1>{paragraphs(blocks[1:])}<div class="z">Liked it? Tell a friend.</div></div>
-          <div class="y">{prose(chance, 12)}</div></div>
+          <div class="y">{prose(chance, 12)}</div><div class="q">{"".join(replies)}</div></div>
         <div class="v">{"All rights are reserved, and then some. " * 30}</div>"""
 
 
