@@ -49,6 +49,14 @@ def keyed(documents: DataFrame, *columns: Column | str) -> DataFrame:
     return documents.select(*(value.alias(name) for name, value in document_key().items()), *columns)
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int, seed: int = 0) -> DataFrame:
+    """At most `size` of the rows, which have each `key` once: those whose key hashes lowest, the same in every run."""
+    draw = F.xxhash64(F.lit(seed), key)
+    # Without this filter, every task would send `size` rows to the one that picks the lowest.
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(size)
+
+
 def spare_name() -> str:
     """A column name that no input has."""
     return f"_{uuid4().hex}"

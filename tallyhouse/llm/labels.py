@@ -1,9 +1,10 @@
 """Pair documents with their labels for the classifiers."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import whole_text
+from tallyhouse.llm.corpus import bounded_sample, whole_text
 
 
 def usable_labels(labels: DataFrame, column: str) -> DataFrame:
@@ -19,6 +20,11 @@ def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), whole_text().alias("text")).join(labels, "doc_id")
 
 
-def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
-    """At most `size` rows, chosen and ordered by a hash of their values, so that every run takes the same."""
-    return rows.orderBy(F.xxhash64(*rows.columns), "doc_id").limit(size)
+def sampled_texts(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+    """The `labelled_texts` of at most `size` of the labels. So few go to the documents, which are not shuffled."""
+    return labelled_texts(documents, F.broadcast(bounded_sample(labels, "doc_id", size)))
+
+
+def training_table(examples: DataFrame, size: int) -> pa.Table:
+    """Bring the measurements of `sampled_texts` to the driver, in a fixed order. Repeated ids cannot exceed `size`."""
+    return examples.orderBy(F.xxhash64(*examples.columns)).limit(size).toArrow()

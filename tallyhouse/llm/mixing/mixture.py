@@ -73,7 +73,7 @@ def mix_sources(
         caps = {source: max_epochs * size for source, size in source_sizes.items()}
         targets = capped_targets(weights, caps, budget * sum(sizes.values()))
         flow = cheapest_flow(sizes, {source: round(target) for source, target in targets.items()}, max_epochs)
-        ranges = materialize(_draw_ranges(slim, small_table(spark, _shares(flow, sizes), _SHARES)))
+        ranges = materialize(_draw_ranges(slim, small_table(spark, _shares(flow, sizes), _SHARES), scratch))
 
     quotas = [(source, source_sizes[source], target, flow[source].total()) for source, target in targets.items()]
     return Mixture(_with_picks(documents, ranges, pattern, draw), small_table(spark, quotas, _QUOTAS))
@@ -104,10 +104,10 @@ def _shares(flow: Mapping[Source, Mapping[Pattern, int]], sizes: Mapping[Pattern
             used[pattern] = end
 
 
-def _draw_ranges(slim: DataFrame, shares: DataFrame) -> DataFrame:
+def _draw_ranges(slim: DataFrame, shares: DataFrame, scratch: Scratch) -> DataFrame:
     """Per pattern, the first and last draw of the documents whose middle lies in each share."""
     by_draw = slim.where("size > 0").groupBy("pattern", "draw").agg(F.sum("size").alias("size"))
-    line = running_totals(by_draw, ["pattern"], "draw", ["size"]).join(F.broadcast(shares), "pattern")
+    line = running_totals(by_draw, ["pattern"], "draw", ["size"], scratch=scratch).join(F.broadcast(shares), "pattern")
     within = line.where("2 * running_size - size >= 2 * low and 2 * running_size - size < 2 * high")
     ranges = within.groupBy("pattern", "source", "epoch").agg(F.min("draw").alias("first"), F.max("draw").alias("last"))
     listed = F.sort_array(F.collect_list(F.struct("epoch", "source", "first", "last")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.arrays import expand_ranges, offsets_of
-from tallyhouse.llm.corpus import Batches, map_batches
+from tallyhouse.llm.corpus import Batches, bounded_sample, map_batches
 from tallyhouse.llm.neighbours import scans
 from tallyhouse.llm.neighbours.tree import KMeansTree
 from tallyhouse.operators.frames import small_table
@@ -64,7 +64,7 @@ class VectorIndex:
         with Scratch(rows.sparkSession) as scratch:
             vectors = scratch.table(usable_vectors(rows))
             self._width = width = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
-            sample = _drawn(vectors, min(sample_rows, _SAMPLE_BYTES // (8 * width)), seed).toArrow()
+            sample = bounded_sample(vectors, "vec_id", min(sample_rows, _SAMPLE_BYTES // (8 * width)), seed).toArrow()
             points = scans.as_matrix(sample["vector"].combine_chunks(), width) if len(sample) else np.zeros((1, width))
             self.tree = KMeansTree(points, branching, leaf_size, seed)
 
@@ -88,7 +88,7 @@ class VectorIndex:
 
         Their true nearest come from a visit to every leaf. The visits are never too few to hold `count` other rows.
         """
-        sample = _drawn(usable_vectors(queries), probes, seed=1).toArrow()
+        sample = bounded_sample(usable_vectors(queries), "vec_id", probes, seed=1).toArrow()
         points = scans.as_matrix(sample["vector"].combine_chunks(), self._width)
         vectors = dict(zip(sample["vec_id"].to_pylist(), points))
         turns = []
@@ -130,10 +130,6 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, count: int, recall:
     return index.search(queries, count, index.calibrate(queries, count, recall).visits)
 
 
-def _drawn(vectors: DataFrame, count: int, seed: int) -> DataFrame:
-    return vectors.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(count)
-
-
 def _with_leaves(batches: Batches, tree: KMeansTree, width: int) -> Iterator[dict]:
     for batch in batches:
         leaves = tree.leaves_of(scans.as_matrix(batch["vector"], width))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import map_texts, whole_text
-from tallyhouse.llm.labels import bounded_sample, labelled_texts, usable_labels
+from tallyhouse.llm.labels import sampled_texts, training_table, usable_labels
 from tallyhouse.llm.quality.additive import AdditiveModel, fit_additive_model
 from tallyhouse.llm.quality.signals import SIGNALS, measure
 
@@ -23,9 +23,9 @@ def fit_quality_model(
     def signals(texts: pa.Array) -> pa.Array:
         return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(SIGNALS), measure(texts).ravel())
 
-    examples = labelled_texts(documents, F.broadcast(bounded_sample(usable_labels(labels, label), max_rows)))
+    examples = sampled_texts(documents, usable_labels(labels, label), max_rows)
     measured = examples.select("doc_id", "label", map_texts(F.col("text"), signals, "array<double>").alias("signals"))
-    sample = bounded_sample(measured, max_rows).toArrow()
+    sample = training_table(measured, max_rows)
     rows = sample["signals"].combine_chunks().flatten().to_numpy().reshape(-1, len(SIGNALS))
     return fit_additive_model(rows, sample["label"].to_numpy())
 

@@ -46,7 +46,7 @@ def close_links(fingerprints: DataFrame, max_distance: int, shard_size: int, scr
         sized = scratch.table(lookup(entries, crowded, "shard", "left", spread_by="fingerprint"))
         fitting.append(sized.where("count is null").drop("count"))
         split = partial(_split_shards, parts=max_distance + 1)
-        entries = scratch.table(map_batches(sized.where("count is not null"), split, _ENTRIES))
+        entries = scratch.table(map_batches(sized.where("count is not null"), split, _ENTRIES).distinct())
 
     shards = union_all([*fitting, entries]).repartition("shard").sortWithinPartitions("shard", "shared")
     return map_batches(shards, partial(_link_shards, max_distance=max_distance), LINKS)

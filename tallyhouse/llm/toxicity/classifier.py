@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import map_texts, prompt_shuffle_cleanup, spare_name, whole_text, with_fields
-from tallyhouse.llm.labels import bounded_sample, labelled_texts, usable_labels
+from tallyhouse.llm.labels import labelled_texts, sampled_texts, training_table, usable_labels
 from tallyhouse.llm.quality.additive import sigmoid
 from tallyhouse.llm.toxicity.context import EVIDENCE, weigh_evidence
 from tallyhouse.llm.toxicity.lexicon import SEED_TERMS, Lexicon, learn_lexicon, word_uses
@@ -62,9 +62,9 @@ def fit_toxicity_model(
             examples = texts.table(labelled_texts(documents, known))
             fold_uses, other_uses = (scratch.table(word_uses(examples.where(side))) for side in (in_fold, ~in_fold))
             trial = ToxicityModel(learn_lexicon(other_uses, seed_terms, max_terms), _PRIOR)
-            unseen = examples.join(F.broadcast(bounded_sample(known.where(in_fold), max_rows)), ["doc_id", "label"])
+            unseen = sampled_texts(examples, known.where(in_fold), max_rows)
             assessed = with_fields(unseen, trial.assess(F.col("text"))).select("doc_id", "label", *EVIDENCE)
-            sample = bounded_sample(assessed, max_rows).toArrow()
+            sample = training_table(assessed, max_rows)
         lexicon = learn_lexicon(other_uses.union(fold_uses), seed_terms, max_terms)
     evidence = np.column_stack([sample[name].to_numpy() for name in EVIDENCE])
     return ToxicityModel(lexicon, _fit_weights(_design(evidence), sample["label"].to_numpy()))
