@@ -5,9 +5,11 @@ import pytest
 from tallyhouse.loading.freshness import FRESHNESS_REPORT
 from tallyhouse.models.graph import MODELS, STORED_MODELS
 from tallyhouse.plans import queries, runs, warehouse
+from tallyhouse.plans.gated import build_gated
 from tallyhouse.plans.steps import run_steps
 from tallyhouse.quality.suite import TEST_REPORT
-from tallyhouse.sources.schema import CUSTOMERS, PAYMENTS, RETURNS
+from tallyhouse.sources.readers import Export
+from tallyhouse.sources.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, RETURNS
 from tests.comparing import assert_same_rows, defined, rows_of, values_of
 from tests.failures import Stop, stopping
 
@@ -103,6 +105,15 @@ def test_a_tolerated_failure_blocks_nothing(spark, shop, store):
         assert_same_rows(store.read(model.table), defined(model.name, shop.folder))
 
 
+def test_a_shop_whose_books_are_in_order_gets_all_its_models(spark, sample_dir, store):
+    own = (ORDERS, ORDER_ITEMS, PAYMENTS, RETURNS)
+    clean = {table: spark.read.parquet(f"{sample_dir}/clean_{table.name}.parquet") for table in own}
+    shared_with_another_shop = ["*_customers.*", "*_products.*"]
+    with store.transaction() as transaction:
+        report = build_gated(transaction, {**Export(spark, sample_dir), **clean}, warn_only=shared_with_another_shop)
+    assert set(statuses(report, "model").values()) == {"built"}
+
+
 def test_after_a_validated_load_only_business_rules_can_block(spark, shop):
     shop.add(CUSTOMERS, 2, country_code="XX")
     shop.add(PAYMENTS, 99, order_id=1)
