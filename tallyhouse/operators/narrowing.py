@@ -17,37 +17,35 @@ class IdSet:
     """Distinct whole numbers, the one column of the stored table `ids`. Three filters in a row pick their rows.
 
     A few ranges that hold all the ids reach the Parquet scan, which skips the files and row groups outside them.
-    A Bloom filter of bounded size then keeps most other rows out of the shuffle. A join has the last word.
+    A Bloom filter of bounded size then keeps most other rows out of the shuffle. A join has the last word, and
+    is all that it takes where Spark can broadcast.
     """
 
     def __init__(self, ids: DataFrame):
         self.ids = ids
         [self.key] = ids.columns
 
-    def __bool__(self) -> bool:
-        return bool(self._ranges)
-
     def rows_of(self, table: DataFrame, spread_by: str | None = None) -> DataFrame:
         """The rows of `table` with one of the ids. If an id can have many, `spread_by` names what varies among them."""
-        within = " or ".join(f"{self.key} between {low} and {high}" for low, high in self._ranges)
-        near = table.where(within or "false")
-        likely = near if fits_broadcast(self.ids) else self._sifted(near)
+        likely = table if fits_broadcast(table) else self._sifted(table.where(self._within_ranges))
         # No semi join: Spark 4.1 pushes that into both halves of an upserted table, and can then fail on their union.
         if spread_by is None:
             return likely.join(self.ids, self.key).select(*table.columns)
         return lookup(likely, self.ids, self.key, spread_by=spread_by).select(*table.columns)
 
     @cached_property
-    def _ranges(self) -> list[tuple[int, int]]:
-        """The first and last id in each of some equal parts of their span, so that a few old ids widen nothing."""
+    def _within_ranges(self) -> str:
+        """From the first to the last id in each of some equal parts of their span, so a few old ids widen nothing."""
         ends = F.min(self.key), F.max(self.key)
         low, high = self.ids.agg(*ends).first()
         if low is None:
-            return []
+            return "false"
         parts = self.ids.dropna().groupBy(F.expr(f"{self.key} div {(high - low) // _RANGES + 1}")).agg(*ends)
-        return sorted((first, last) for _, first, last in parts.collect())
+        return " or ".join(f"{self.key} between {first} and {last}" for _, first, last in sorted(parts.collect()))
 
     def _sifted(self, rows: DataFrame) -> DataFrame:
+        if fits_broadcast(self.ids):
+            return rows
         hashed = f"xxhash64(bigint({self.key}))"
         word = F.expr(f"pmod({hashed}, {_SIEVE_WORDS})")
         bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (40, 48, 56))

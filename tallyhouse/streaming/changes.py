@@ -55,10 +55,9 @@ def _start_from(transaction: Transaction, export: Export, tables: Sequence[Sourc
 def _merge(transaction: Transaction, table: SourceTable, batch: DataFrame, scratch: Scratch) -> DataFrame:
     """Upsert the deliveries that are later than the stored row; give the old and new versions of those rows."""
     arrived = scratch.table(last_delivered(batch, table))
-    ids = IdSet(arrived.select(table.key))
-    if not ids:
+    if arrived.isEmpty():
         return arrived
-    stored = scratch.table(ids.rows_of(transaction.read(current_name(table))))
+    stored = scratch.table(IdSet(arrived.select(table.key)).rows_of(transaction.read(current_name(table))))
     later = (
         arrived.join(stored.selectExpr(table.key, "load_seq as stored_seq"), table.key, "left")
         .where("stored_seq is null or load_seq > stored_seq")
