@@ -1,6 +1,6 @@
 """How the operators read documents, run NumPy code on them and add their results to them.
 
-An operator needs the columns `doc_id` and `text`. It keeps whatever other columns it is given, unless it says
+An operator needs `text` and a whole number as `doc_id`. It keeps whatever other columns it is given, unless it says
 otherwise, and a result column replaces an input column of the same name.
 """
 

@@ -110,7 +110,9 @@ class VectorIndex:
         The score is the inner product in double precision, and ties go to the smaller id. A query never finds the row
         with its own id. Without usable queries or candidates the result is empty. Other columns are not returned.
         """
-        nearest = self._nearest(usable_vectors(queries), count, visits)
+        # Queries that lie together visit the same shards, so blocks of them need far fewer requests.
+        placed = map_batches(usable_vectors(queries), partial(_with_leaves, tree=self.tree, width=self._width), _PLACED)
+        nearest = self._nearest(placed.orderBy("leaf", "vec_id"), count, visits)
         ranked = nearest.select("query_id", F.posexplode("nearest").alias("place", "found"))
         return ranked.select("query_id", (F.col("place") + 1).alias("rank"), "found.vec_id", "found.score")
 
