@@ -105,7 +105,8 @@ class _TreeBuilder(HTMLParser):
             self._close_implied_by(tag)
 
         attributes, parent = dict(attrs), self._open[-1]
-        role = markup.role_of(tag, attributes)
+        # Within a listing, classes such as `comment` name parts of the code.
+        role = None if self._open_tags["pre"] else markup.role_of(tag, attributes)
         is_hidden = parent.is_hidden or markup.is_unseen(tag, attributes) or (is_inline and role == "furniture")
         if not is_inline and not is_hidden:
             self._end_block()

@@ -15,13 +15,15 @@ from statistics import fmean
 
 from tallyhouse.llm.extraction.alignment import Slot, align
 from tallyhouse.llm.extraction.dom import TEXT, Block, Node, Page, parse_page
-from tallyhouse.llm.extraction.markup import PROSE_TAGS
+from tallyhouse.llm.extraction.markup import PARAGRAPH_TAGS, PROSE_TAGS
 
 # A text is constant if this share of a slot's articles have it, and a slot is if this share of its texts recur.
 _CONSTANT_SHARE = 0.8
 # Articles may share a line by chance, so it takes this many to make plain prose count as template.
 _ARTICLES_FOR_PROSE = 4
 _MAIN_SHARE = 0.6
+# A menu has less than this share of its text outside links.
+_MENU_SHARE = 0.2
 _RECORD_WEIGHT = 0.1
 _SKETCH_SIZE = 4
 
@@ -125,8 +127,7 @@ def _is_furniture(node: Node, page_weight: int, in_content: bool) -> bool:
     if node.role in ("article", "main"):
         return False
     if node.role is None:
-        is_menu = not in_content and node.tag not in ("h1", "p", TEXT) and len(_blocks(node)) > 1
-        return is_menu and not _weight(node)
+        return not in_content and _is_menu(node)
     tags = {below.tag for below in node.walk()}
     if "main" in tags or {"article", "h1"} <= tags:
         return False
@@ -135,6 +136,12 @@ def _is_furniture(node: Node, page_weight: int, in_content: bool) -> bool:
     return node.role == "furniture" or _weight(node) < (0.5 if "h1" in tags else 0.95) * page_weight
 
 
+def _is_menu(node: Node) -> bool:
+    if node.tag == TEXT or node.tag in PARAGRAPH_TAGS or _headlines(node):
+        return False
+    return _weight(node) < _MENU_SHARE * sum(len(block.text) for block in _blocks(node))
+
+
 def _main_blocks(tree: Node, weights: dict[Node, float]) -> list[Block]:
     """The blocks of the page's main slot, after its headline if that stands before the slot."""
     main = _main_node(tree, weights)
@@ -144,14 +151,18 @@ def _main_blocks(tree: Node, weights: dict[Node, float]) -> list[Block]:
     return blocks
 
 
+def _declared_content(tree: Node, weights: dict[Node, float]) -> Node | None:
+    """The article with the headline or the most text, or else the main element. A minor list of articles is teasers."""
+    for role in ("article", "main"):
+        marked = (node for node in tree.walk() if node.role == role)
+        if found := [node for node in marked if not node.is_repeated or weights[node] >= _MAIN_SHARE * weights[tree]]:
+            return max(found, key=lambda node: (bool(_headlines(node)), weights[node]))
+    return None
+
+
 def _main_node(tree: Node, weights: dict[Node, float]) -> Node:
     """Go down from the declared content, or else from the top, while one container holds most of the weight."""
-    for role in ("article", "main"):
-        if declared := [node for node in tree.walk() if node.role == role]:
-            node = max(declared, key=lambda node: (any(below.tag == "h1" for below in node.walk()), weights[node]))
-            break
-    else:
-        node = tree
+    node = _declared_content(tree, weights) or tree
     while node.children and node.role != "article":
         heaviest = max(node.children, key=weights.get)
         has_own_prose = node is not tree and any(child.label in ("p", "h1") for child in node.children)

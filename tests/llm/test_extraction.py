@@ -45,9 +45,11 @@ def unmarked_page(chance, blocks: list[str]) -> str:
         ("<main><h1>Title</h1><article><p>Body</p><aside>s</aside><p hidden>h</p></article></main>", "Title\nBody"),
         ("<article><p>Short</p></article><div id='comments'><article><p>A longer reply</p></article></div>", "Short"),
         ("<form><div class='has-sidebar'><h1>Title</h1><p>A <a href='/'>link</a></p></div></form>", "Title\nA link"),
+        ("<main><p>The whole story</p></main><article>One</article><article>Two</article>", "The whole story"),
+        ("<div><a href='/'>Home</a> | <a href='/a'>About</a></div><pre><i class='comment'># x</i></pre>", "# x"),
         ("<div>" * 5000 + "deep<p>er</p>", "deep\ner"),
     ],
-    ids=range(9),
+    ids=range(11),
 )
 def test_a_single_page_is_read_by_its_markup(page, text):
     assert main_texts([page]) == [text]
