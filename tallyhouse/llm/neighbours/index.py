@@ -47,7 +47,7 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
 class VectorIndex:
     """Every one of the `usable_vectors` under its leaf of a tree.
 
-    The tree is fitted on the driver, on at most `sample_rows` vectors and 128 MiB. The leaves are laid end to end and
+    The tree is fitted in memory, on at most `sample_rows` vectors and 128 MiB. The leaves are laid end to end and
     cut into shards of about `shard_rows` rows, so a leaf full of copies is spread over as many tasks as it needs.
     Vectors shorter than the longest are padded with zeros. The index lasts as long as the application.
     """

@@ -49,9 +49,12 @@ class _Candidates(NamedTuple):
 
 def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """Lists of doubles as the rows of a matrix, padded with zeros or cut to its width."""
-    rows, columns = expand_ranges(np.zeros(len(vectors), np.int64), pc.list_value_length(vectors).to_numpy())
+    values, lengths = vectors.flatten().to_numpy(), pc.list_value_length(vectors).to_numpy()
+    if (lengths == width).all():
+        return values.reshape(-1, width)
+    rows, columns = expand_ranges(np.zeros(len(vectors), np.int64), lengths)
     matrix, fits = np.zeros((len(vectors), width)), columns < width
-    matrix[rows[fits], columns[fits]] = vectors.flatten().to_numpy()[fits]
+    matrix[rows[fits], columns[fits]] = values[fits]
     return matrix
 
 

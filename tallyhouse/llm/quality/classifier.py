@@ -16,7 +16,7 @@ def fit_quality_model(
 ) -> AdditiveModel:
     """Learn the 0/1 column `label` of `labels` from the texts alone; the model's features are the `SIGNALS`.
 
-    At most `max_rows` labelled documents take part, and only their measurements reach the driver. Null and
+    At most `max_rows` labelled documents take part, and only their measurements are collected. Null and
     contradictory labels are ignored, and repeated ones count once. Without labels every score is one half.
     """
 

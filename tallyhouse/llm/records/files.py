@@ -33,7 +33,7 @@ def write_records(
 
     Records are in ascending order of `doc_id` through the files in order of their names; a file is closed once it
     has `file_bytes`. `folder` must not exist yet, and must be on a file system that Spark and PyArrow both reach.
-    `tokenizer_file` is read on the driver.
+    `tokenizer_file` is read where the job is submitted.
 
     The index is written last and makes the folder complete. Each attempt of a task writes files of its own, so a
     lost executor can leave files behind, but the index never names them.
@@ -111,7 +111,7 @@ def _write_part(batches: Batches, folder: str, encoder: Encoder, file_bytes: int
 
 
 def _numbered_through(entries: DataFrame) -> DataFrame:
-    """Count records and tokens on from the parts before. The driver sees one row per task."""
+    """Count records and tokens on from the parts before. This collects one row per task."""
     sizes = F.count("*").alias("records"), F.sum("n_tokens").alias("tokens")
     parts = sorted(entries.groupBy("part").agg(*sizes).collect())
     records = accumulate((part.records for part in parts), initial=0)

@@ -24,8 +24,8 @@ def rank_repeats(rows: DataFrame, key: Sequence[str], tiebreak: Sequence[str], s
     """The rows whose `key` occurs more than once, with a `rank` in its place.
 
     Ranks are equal where keys are equal, and ordered like them. The sort goes on by `tiebreak`, so a frequent key
-    is spread over as many tasks as it needs. Only the first and last key of each task reach the driver, which
-    rejoins the runs that were cut.
+    is spread over as many tasks as it needs. Only the first and last key of each task are collected, to
+    rejoin the runs that were cut.
     """
     schema = to_arrow_schema(rows.schema)
     border = pa.struct([schema.field(name).with_nullable(True) for name in key])
