@@ -47,8 +47,10 @@ def write_records(
     encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"), end_id)
     place.make_folder()
 
-    order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
-    texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    # Where a row came from decides nothing about the files' content, but lets a range end among its repeats.
+    order = F.asc_nulls_last("doc_id"), F.xxhash64("text"), "origin"
+    origin = F.spark_partition_id().alias("origin")
+    texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"), origin)
     in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     write_part = partial(_write_part, folder=place.absolute(), encoder=encoder, file_bytes=file_bytes)
     with prompt_shuffle_cleanup(spark), Scratch(spark) as scratch:

@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import text_chunks
-from tallyhouse.llm.corpus import document_key, keyed, prompt_shuffle_cleanup, whole_bytes, with_results
+from tallyhouse.llm.corpus import KEY, document_key, keyed, prompt_shuffle_cleanup, whole_bytes, with_results
 from tallyhouse.llm.suffix_array.anchors import suspect_spans
 from tallyhouse.llm.suffix_array.doubling import repeated_prefixes
 from tallyhouse.llm.suffix_array.edges import repeated_edges
 from tallyhouse.llm.suffix_array.windows import WORD_BYTES, merged_spans, spans_by_document
+from tallyhouse.operators.frames import union_all
 from tallyhouse.storage.scratch import Scratch, materialize
 
 _LENGTHS = range(2 * WORD_BYTES, 2**12 + 1)
@@ -27,10 +28,15 @@ def repeated_spans(documents: DataFrame, length: int = 200) -> DataFrame:
     spark = documents.sparkSession
     texts = keyed(documents, whole_bytes().alias("text"))
     with prompt_shuffle_cleanup(spark), Scratch(spark) as scratch:
+        sizes = texts.groupBy(*KEY, F.lit(0).alias("start"), F.length("text").alias("stop")).count()
+        repeated_rows = scratch.table(sizes.where((F.col("count") > 1) & (F.col("stop") >= length)).drop("count"))
+        if not repeated_rows.isEmpty():
+            # Later steps group by document, and would bring all repeats of a row into one task.
+            texts = scratch.table(texts.dropDuplicates(list(KEY)))
         suspects = suspect_spans(texts, length, scratch)
         proven = repeated_prefixes(texts, suspects, length, scratch)
         edges = repeated_edges(texts, suspects, proven, length, scratch)
-        return materialize(merged_spans(proven.unionByName(edges)))
+        return materialize(merged_spans(union_all([proven, edges, repeated_rows])))
 
 
 def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
