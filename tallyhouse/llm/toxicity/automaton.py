@@ -25,6 +25,10 @@ class Entry(NamedTuple):
         """The edits by which a word may differ. Short terms are too close to ordinary words to allow any."""
         return 0 if self.is_stem or len(self.text) < 5 else 1 if len(self.text) < 9 else 2
 
+    def is_rhyme_of(self, word: str) -> bool:
+        """Whether a near miss is another word: a short term with another first letter is no longer read as itself."""
+        return len(self.text) < 8 and word[:1].translate(_LOOKALIKES) != self.text[:1].translate(_LOOKALIKES)
+
 
 class Match(NamedTuple):
     edits: int

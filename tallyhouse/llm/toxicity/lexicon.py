@@ -19,6 +19,11 @@ SEED_TERMS = tuple(
     "asshole bastard bitch cretin dickhead dumbass fuck fucker fucking idiot idiotic imbecile jackass loser moron"
     " motherfucker scum scumbag shithead slut stupid whore".split()
 )
+# Ordinary English words that are one edit from a seed term.
+SEED_LOOKALIKES = frozenset(
+    "batch birch botch bustard butch idiom laser loner looser lose loses lover lower maroon mormon morton where whole"
+    " whorl whose wore".split()
+)
 # A seed term starts as if it had been seen in so many toxic and clean documents.
 _SEED_TOXIC, _SEED_CLEAN = 1.8, 0.2
 
@@ -57,8 +62,10 @@ class Lexicon:
         match = self._automaton.match(word)
         if match is None or word in self.ordinary_words:
             return 0.0
-        spelling = self.trust[match.entry] * _WEIGHT_PER_EDIT**match.edits if match.edits else 1.0
-        return self.weights[match.entry] * spelling
+        if not match.edits:
+            return self.weights[match.entry]
+        trust = 0.0 if self.entries[match.entry].is_rhyme_of(word) else self.trust[match.entry]
+        return self.weights[match.entry] * trust * _WEIGHT_PER_EDIT**match.edits
 
 
 def word_uses(examples: DataFrame) -> DataFrame:
@@ -80,12 +87,13 @@ def learn_lexicon(uses: DataFrame, seed_terms: Sequence[str], max_terms: int) ->
         lookalikes = _ordinary_lookalikes(words, list(counts))
 
     doubts = {row.entry: row.doubt for row in lookalikes}
+    ordinary = [row.words for row in lookalikes]
     misspellings = [1 + _MISSPELLED_SHARE * toxic for toxic, _ in counts.values()]
     return Lexicon(
         entries=list(counts),
         weights=[toxic / (toxic + clean) for toxic, clean in counts.values()],
         trust=[expected / (expected + doubts.get(entry, 0)) for entry, expected in enumerate(misspellings)],
-        ordinary_words=frozenset(word for row in lookalikes for word in row.words),
+        ordinary_words=SEED_LOOKALIKES.difference(entry.text for entry in counts).union(*ordinary),
     )
 
 

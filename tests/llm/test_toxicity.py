@@ -65,6 +65,7 @@ def test_abuse_is_told_from_quotation_without_any_label(spark, untrained):
     abusive = ["You are an idiot.", "what an idiott", "you 1mbec1le", "you f*cking fool"]
     abusive += ['He is 6" tall and you are a moron']
     harmless = ['She said "you are an idiot" and left.', "The word idiot is Greek.", "> you moron\nPlease be kind."]
+    harmless += ["You know where the whole batch went: lower, closer to the shore, in your ditch."]
     harmless += ["Er schrieb „Idiot“ darunter.", "You are kind.", "", None]
     scores = scores_of(spark, untrained, *abusive, *harmless)
     assert [score >= 0.5 for score in scores] == [True] * len(abusive) + [False] * len(harmless)
