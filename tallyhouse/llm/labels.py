@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import bounded_sample, whole_text
+from tallyhouse.operators.narrowing import IdSet
 
 
 def usable_labels(labels: DataFrame, column: str) -> DataFrame:
@@ -16,15 +17,22 @@ def usable_labels(labels: DataFrame, column: str) -> DataFrame:
 
 
 def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """`doc_id`, `text` and `label` of the documents that have one of the `usable_labels`."""
-    return documents.select(F.col("doc_id").cast("long"), whole_text().alias("text")).join(labels, "doc_id")
+    """`doc_id`, `text` and `label` of the documents that have one of the `usable_labels`, which are a stored table.
+
+    Texts without a label, usually nearly all, are kept out of the shuffle.
+    """
+    return IdSet(labels.select("doc_id")).rows_of(_texts(documents)).join(labels, "doc_id")
 
 
 def sampled_texts(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     """The `labelled_texts` of at most `size` of the labels. So few go to the documents, which are not shuffled."""
-    return labelled_texts(documents, F.broadcast(bounded_sample(labels, "doc_id", size)))
+    return _texts(documents).join(F.broadcast(bounded_sample(labels, "doc_id", size)), "doc_id")
+
+
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
 def training_table(examples: DataFrame, size: int) -> pa.Table:
-    """Bring the measurements of `sampled_texts` to the driver, in a fixed order. Repeated ids cannot exceed `size`."""
+    """Collect the measurements of `sampled_texts` in a fixed order. Repeated ids cannot exceed `size`."""
     return examples.orderBy(F.xxhash64(*examples.columns)).limit(size).toArrow()

@@ -55,9 +55,10 @@ def fit_toxicity_model(
     that they reflect how it does on unseen text. Null and contradictory labels are ignored, and repeated ones count
     once. Without labels the model is the seed terms with default weights.
     """
-    spark, known = documents.sparkSession, usable_labels(labels, label)
+    spark = documents.sparkSession
     in_fold = F.pmod(F.hash("doc_id"), F.lit(_CALIBRATION_FOLDS)) == 0
     with prompt_shuffle_cleanup(spark), Scratch(spark) as scratch:
+        known = scratch.table(usable_labels(labels, label))
         with Scratch(spark) as texts:
             examples = texts.table(labelled_texts(documents, known))
             fold_uses, other_uses = (scratch.table(word_uses(examples.where(side))) for side in (in_fold, ~in_fold))
