@@ -55,11 +55,10 @@ def align(page: Node, layout: Slot) -> dict[Node, Slot]:
     """The slot of each node of a page. Nodes that match none get new slots after those of their elder siblings."""
     slots = dict(simple_tree_matching(page, layout))
     for node in page.walk():
-        if any(child not in slots for child in node.children):
-            waiting, merged = iter(slots[node].children), []
-            for child in node.children:
-                if child in slots:
-                    merged += iter(waiting.__next__, slots[child])
-                merged.append(slots.setdefault(child, Slot(child.label)))
-            slots[node].children = [*merged, *waiting]
+        siblings, place = slots[node].children, 0
+        for child in node.children:
+            if child not in slots:
+                slots[child] = Slot(child.label)
+                siblings.insert(place, slots[child])
+            place = siblings.index(slots[child], place) + 1
     return slots
