@@ -1,6 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
+from pathlib import Path
 from typing import Self
 from uuid import uuid4
 
@@ -13,13 +14,16 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The library's place under `spark.checkpoint.dir`. Only a one-machine session may leave that unset."""
+    """The library's place under `spark.checkpoint.dir`.
+
+    Only a one-machine session may leave that unset. It then gets a folder that ends with the application.
+    """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+        context.setCheckpointDir(TemporaryFolder(spark, Path(tempfile.gettempdir()).as_uri()).path)
         root = context.getCheckpointDir()
     return join_path(root, "tallyhouse")
 
