@@ -127,9 +127,13 @@ class VectorIndex:
 
 
 def nearest_neighbours(rows: DataFrame, queries: DataFrame, count: int, recall: float = 0.95) -> DataFrame:
-    """Index `rows`, calibrate for `recall` and search. Both tables have `vec_id` and `embedding`."""
+    """Index `rows`, calibrate for `recall` and search. Both tables have `vec_id` and `embedding`.
+
+    The result's `probe_recall` is the recall that the calibration measured.
+    """
     index = VectorIndex(rows)
-    return index.search(queries, count, index.calibrate(queries, count, recall).visits)
+    visits, measured = index.calibrate(queries, count, recall)
+    return index.search(queries, count, visits).withColumn("probe_recall", F.lit(measured))
 
 
 def _with_leaves(batches: Batches, tree: KMeansTree, width: int) -> Iterator[dict]:

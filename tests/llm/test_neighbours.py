@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.corpus import read_table
@@ -67,9 +68,8 @@ def test_odd_rows(scattered):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     usable = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (1, [0.5, 9.0]), (2, [3.0]), (3, [-1.0, 2.0, 5.0])]
     rows = with_clashes(vectors_of(scattered, [*usable, (None, [9.0, 9.0]), *enumerate(unusable, start=10)]))
-    assert rows_of(nearest_neighbours(rows, rows, 20)) == [
-        *((1, 1, 2, 3.0), (1, 2, 3, 3.0), (2, 1, 1, 3.0), (2, 2, 3, -3.0), (3, 1, 1, 3.0), (3, 2, 2, -3.0)),
-    ]
+    found = rows_of(nearest_neighbours(rows, rows, 20).drop("probe_recall"))
+    assert found == [(1, 1, 2, 3.0), (1, 2, 3, 3.0), (2, 1, 1, 3.0), (2, 2, 3, -3.0), (3, 1, 1, 3.0), (3, 2, 2, -3.0)]
 
 
 def test_without_candidates_or_queries(spark):
@@ -81,5 +81,7 @@ def test_without_candidates_or_queries(spark):
 def test_recall_on_the_sample_embeddings(spark, corpus_dir):
     vectors = dict(rows_of(read_table(spark, corpus_dir, "embeddings"), "vec_id", "embedding"))
     truth = brute_force(vectors, [key for key in vectors if key % 20 == 0], 20)
-    found = rows_of(queries.embedding_neighbours(spark, corpus_dir))
+    result = queries.embedding_neighbours(spark, corpus_dir).toArrow()
+    found = rows_of(result.drop_columns("probe_recall"))
+    assert result["probe_recall"].unique().to_pylist() == [pytest.approx(recall(found, truth))]
     assert [row[:2] for row in found] == [row[:2] for row in truth] and recall(found, truth) >= 0.9
