@@ -3,16 +3,16 @@
 import json
 import string
 from functools import cached_property
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.arrays import binaries, is_among, offsets_of, run_offsets, text_bytes
+from tallyhouse.llm.arrays import binaries, is_among, offsets_of, text_bytes
 
-_CACHED_PIECES = 500_000
-_LONGEST_CACHED_BYTES = 40
+# A task remembers the pieces that it meets first, which include the frequent ones, up to so many bytes.
+_REMEMBERED_BYTES = 6 * 1024**2
 _PIECES_PER_CALL = 256
 
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
@@ -31,7 +31,7 @@ class Encoder:
 
     def __init__(self, definition: str, end_id: int):
         self._definition = definition
-        self._cache: dict[bytes, bytes] = {}
+        self._known = self._known_ids = pa.array([], pa.large_binary())
         self._cuts_are_safe = _keeps_words_apart(json.loads(definition))
         highest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
         self._end = np.array([end_id], "<u2" if highest < 2**16 else "<u4")
@@ -62,39 +62,42 @@ class Encoder:
 
     def _encode_by_pieces(self, texts: pa.Array) -> list[np.ndarray]:
         data, offsets = text_bytes(texts)
-        cuts = _safe_cuts(data, offsets)
-        pieces = binaries(data, cuts).dictionary_encode()
-        distinct = pieces.dictionary.to_pylist()
-        packed = list(map(self._cache.get, distinct))
-
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(unknown, self._encode_pieces([distinct[place] for place in unknown])):
-            packed[place] = ids
-            if len(self._cache) < _CACHED_PIECES and len(distinct[place]) <= _LONGEST_CACHED_BYTES:
-                self._cache[distinct[place]] = ids
-
-        ids, id_offsets = text_bytes(pa.array(packed, pa.large_binary()).take(pieces.indices))
+        opens_piece = _is_safe_cut(data)
+        opens_piece[offsets] = True
+        cuts = np.flatnonzero(opens_piece)
+        pieces = pa.concat_arrays([self._known, binaries(data, cuts)]).dictionary_encode()
+        packed = pa.concat_arrays([self._known_ids, self._encode_pieces(pieces.dictionary[len(self._known) :])])
+        ids, id_offsets = text_bytes(packed.take(pieces.indices[len(self._known) :]))
+
+        remembered = np.searchsorted(text_bytes(pieces.dictionary)[1], _REMEMBERED_BYTES, "right") - 1
+        self._known, self._known_ids = pieces.dictionary[:remembered], packed[:remembered]
         bounds = id_offsets[np.searchsorted(cuts, offsets)] // self._end.itemsize
         return np.split(ids.view(self._end.dtype), bounds[1:-1])
 
-    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
-        def ids_of(first: int) -> list[int]:
-            words = [piece.decode() for piece in pieces[first : first + _PIECES_PER_CALL]]
-            return self._tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)[0].ids
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece as bytes. Pieces are joined wherever that is safe, and told apart by their lengths."""
+        data, offsets = text_bytes(pieces)
+        calls = np.append(offsets[:-1:_PIECES_PER_CALL], len(data))
+        parts = np.union1d(calls, offsets[~_is_safe_cut(data)[offsets]])
+        words = binaries(data, parts).cast(pa.large_string()).to_pylist()
 
-        ids = np.fromiter(chain.from_iterable(map(ids_of, range(0, len(pieces), _PIECES_PER_CALL))), self._end.dtype)
-        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(list(map(len, pieces))))
-        return binaries(ids.view(np.uint8), bounds * ids.itemsize).to_pylist()
+        def ids_of(some: list[str]) -> list[int]:
+            return self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
 
+        encoded = (ids_of(words[first:stop]) for first, stop in pairwise(np.searchsorted(parts, calls)))
+        ids = np.fromiter(chain.from_iterable(encoded), self._end.dtype)
+        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return binaries(ids.view(np.uint8), bounds * ids.itemsize)
 
-def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+
+def _is_safe_cut(data: np.ndarray) -> np.ndarray:
+    """For each place before, between and after the bytes, whether the tokenizer is sure to split there."""
     ends_visible = is_among(data, _VISIBLE)
     ends_visible[1:] |= is_among(data, _VISIBLE_LEADS)[:-1]
-    opens_piece = np.zeros(len(data) + 1, bool)
-    opens_piece[1:-1] = ends_visible[:-1] & is_among(data, _SPACES)[1:]
-    opens_piece[1:-1] |= is_among(data, _ALPHANUMERIC)[:-1] & is_among(data, _STOPS)[1:]
-    opens_piece[offsets] = True
-    return run_offsets(opens_piece[:-1])
+    is_safe = np.zeros(len(data) + 1, bool)
+    is_safe[1:-1] = ends_visible[:-1] & is_among(data, _SPACES)[1:]
+    is_safe[1:-1] |= is_among(data, _ALPHANUMERIC)[:-1] & is_among(data, _STOPS)[1:]
+    return is_safe
 
 
 def _keeps_words_apart(definition: dict) -> bool:
