@@ -2,7 +2,6 @@
 
 import json
 import string
-from functools import cached_property
 from itertools import chain, pairwise
 
 import numpy as np
@@ -11,7 +10,7 @@ from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import binaries, is_among, offsets_of, text_bytes
 
-# A task remembers the pieces that it meets first, which include the frequent ones, up to so many bytes.
+# An encoder remembers the pieces that it meets first, which include the frequent ones, up to so many bytes.
 _REMEMBERED_BYTES = 6 * 1024**2
 _PIECES_PER_CALL = 256
 
@@ -30,11 +29,17 @@ class Encoder:
     """
 
     def __init__(self, definition: str, end_id: int):
-        self._definition = definition
-        self._known = self._known_ids = pa.array([], pa.large_binary())
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         self._cuts_are_safe = _keeps_words_apart(json.loads(definition))
-        highest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-        self._end = np.array([end_id], "<u2" if highest < 2**16 else "<u4")
+        self._known = self._known_ids = pa.array([], pa.large_binary())
+
+        # A byte-level token has one character for each byte of text that it stands for.
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._end = np.array([end_id], "<u2" if max(end_id + 1, len(self._token_bytes)) <= 2**16 else "<u4")
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text followed by the end id, in two bytes each if all the tokenizer's ids fit them."""
@@ -45,21 +50,6 @@ class Encoder:
             bodies = [np.array(encoding.ids, self._end.dtype) for encoding in encodings]
         return [np.concatenate([ids, self._end]) for ids in bodies]
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _token_bytes(self) -> np.ndarray:
-        """How many bytes of text each id stands for: a byte-level token has one character per byte."""
-        vocabulary = self._tokenizer.get_vocab()
-        lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        lengths[list(vocabulary.values())] = list(map(len, vocabulary))
-        return lengths
-
     def _encode_by_pieces(self, texts: pa.Array) -> list[np.ndarray]:
         data, offsets = text_bytes(texts)
         opens_piece = _is_safe_cut(data)

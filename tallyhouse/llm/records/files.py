@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +44,7 @@ def write_records(
     spark, place = documents.sparkSession, Location(documents.sparkSession, folder)
     if place.exists():
         raise FileExistsError(folder)
-    encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"), end_id)
+    tokenizer = spark.sparkContext.broadcast({"settings": (Path(tokenizer_file).read_text(encoding="utf-8"), end_id)})
     place.make_folder()
 
     # Where a row came from decides nothing about the files' content, but lets a range end among its repeats.
@@ -52,7 +52,7 @@ def write_records(
     origin = F.spark_partition_id().alias("origin")
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"), origin)
     in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    write_part = partial(_write_part, folder=place.absolute(), encoder=encoder, file_bytes=file_bytes)
+    write_part = partial(_write_part, folder=place.absolute(), tokenizer=tokenizer, file_bytes=file_bytes)
     with prompt_shuffle_cleanup(spark), Scratch(spark) as scratch:
         entries = scratch.table(map_batches(in_order, write_part, _ENTRIES))
         _numbered_through(entries).write.parquet(join_path(folder, _INDEX))
@@ -90,9 +90,16 @@ def _file_system(folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri({"file": path, "s3a": f"s3:{path}"}.get(scheme, folder))
 
 
-def _write_part(batches: Batches, folder: str, encoder: Encoder, file_bytes: int) -> Iterator[dict]:
+def _encoder_of_worker(tokenizer: Broadcast) -> Encoder:
+    """A Python worker keeps a broadcast value between its tasks, so they share one encoder and the words it knows."""
+    if "encoder" not in tokenizer.value:
+        tokenizer.value["encoder"] = Encoder(*tokenizer.value["settings"])
+    return tokenizer.value["encoder"]
+
+
+def _write_part(batches: Batches, folder: str, tokenizer: Broadcast, file_bytes: int) -> Iterator[dict]:
     system, path = _file_system(folder)
-    task = TaskContext.get()
+    task, encoder = TaskContext.get(), _encoder_of_worker(tokenizer)
     chunks = (zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])) for batch in chunked(batches))
     documents, numbers, start = enumerate(chain.from_iterable(chunks)), count(), 0
     for first in documents:
