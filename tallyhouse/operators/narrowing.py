@@ -2,23 +2,23 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.estimates import fits_broadcast
 from tallyhouse.operators.joins import lookup
 
 _RANGES = 32
-# The sieve has at most this many words of 64 bits, however many ids there are.
-_SIEVE_WORDS = 2**20
+# The Bloom filter has a word of 64 bits for every two ids, but never more words than this.
+_MOST_WORDS = 2**20
 
 
 class IdSet:
-    """Distinct whole numbers, the one column of the stored table `ids`. Three filters in a row pick their rows.
+    """Distinct whole numbers, the one column of the stored table `ids`. Three steps pick their rows.
 
     A few ranges that hold all the ids reach the Parquet scan, which skips the files and row groups outside them.
-    A Bloom filter of bounded size then keeps most other rows out of the shuffle. A join has the last word, and
-    is all that it takes where Spark can broadcast.
+    A Bloom filter of bounded size then keeps most other rows out of any shuffle. Both are plain conditions, so Spark
+    applies them before it merges an upserted table with its changes. A join has the last word.
     """
 
     def __init__(self, ids: DataFrame):
@@ -27,28 +27,29 @@ class IdSet:
 
     def rows_of(self, table: DataFrame, spread_by: str | None = None) -> DataFrame:
         """The rows of `table` with one of the ids. If an id can have many, `spread_by` names what varies among them."""
-        likely = table if fits_broadcast(table) else self._sifted(table.where(self._within_ranges))
+        likely = table if fits_broadcast(table) else table.where(self._may_be_listed)
         # No semi join: Spark 4.1 pushes that into both halves of an upserted table, and can then fail on their union.
         if spread_by is None:
             return likely.join(self.ids, self.key).select(*table.columns)
         return lookup(likely, self.ids, self.key, spread_by=spread_by).select(*table.columns)
 
     @cached_property
-    def _within_ranges(self) -> str:
-        """From the first to the last id in each of some equal parts of their span, so a few old ids widen nothing."""
-        ends = F.min(self.key), F.max(self.key)
-        low, high = self.ids.agg(*ends).first()
-        if low is None:
-            return "false"
-        parts = self.ids.dropna().groupBy(F.expr(f"{self.key} div {(high - low) // _RANGES + 1}")).agg(*ends)
-        return " or ".join(f"{self.key} between {first} and {last}" for _, first, last in sorted(parts.collect()))
-
-    def _sifted(self, rows: DataFrame) -> DataFrame:
-        if fits_broadcast(self.ids):
-            return rows
+    def _may_be_listed(self) -> Column:
+        low, high, count = self.ids.agg(F.min(self.key), F.max(self.key), F.count(self.key)).first()
+        if not count:
+            return F.lit(False)
+        return self._within_ranges((high - low) // _RANGES + 1) & self._in_filter(min(count // 2 + 1, _MOST_WORDS))
+
+    def _within_ranges(self, width: int) -> Column:
+        """From the first to the last id in each stretch of that width, so that a few old ids widen nothing."""
+        ranges = self.ids.dropna().groupBy(F.expr(f"{self.key} div {width}")).agg(F.min(self.key), F.max(self.key))
+        return F.expr(" or ".join(f"{self.key} between {low} and {high}" for _, low, high in sorted(ranges.collect())))
+
+    def _in_filter(self, words: int) -> Column:
         hashed = f"xxhash64(bigint({self.key}))"
-        word = F.expr(f"pmod({hashed}, {_SIEVE_WORDS})")
-        bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (40, 48, 56))
-        sieve = self.ids.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) as _bits"))
-        passes = (word == F.col("_word")) & F.expr(f"(~_bits & ({bits})) = 0")
-        return rows.join(F.broadcast(sieve), passes).drop("_word", "_bits")
+        word = F.expr(f"pmod({hashed}, {words})")
+        bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (40, 48, 56)))
+        blank = self.ids.sparkSession.range(words).selectExpr("id as _word", "0L as _bits")
+        filled = blank.union(self.ids.select(word, bits)).groupBy("_word").agg(F.bit_or("_bits").alias("_bits"))
+        in_order = filled.selectExpr("sort_array(collect_list(struct(_word, _bits)))._bits").scalar()
+        return F.get(in_order, word.cast("int")).bitwiseAND(bits) == bits
