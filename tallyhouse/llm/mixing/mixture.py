@@ -14,6 +14,7 @@ from tallyhouse.operators.frames import small_table
 from tallyhouse.operators.running import running_totals
 from tallyhouse.storage.scratch import Scratch, materialize
 
+_WORD = r"[^\x20\x09-\x0D]+"
 _SHARES = "pattern array<string>, source string, epoch int, low long, high long"
 _QUOTAS = "source string, source_size long, target double, routed long"
 
@@ -30,7 +31,7 @@ class Mixture(NamedTuple):
 
 def word_count() -> Column:
     """The runs of characters between ASCII white space in `text`; none if it is null."""
-    return F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    return F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
 
 
 def mix_sources(
@@ -118,8 +119,9 @@ def _with_picks(documents: DataFrame, ranges: DataFrame, pattern: Column, draw:
     """The ranges are bounded by the patterns, so the documents are picked where they lie, without a shuffle."""
     drawn = spare_name()
     offered = with_results(documents, F.broadcast(ranges), {"pattern": pattern})
-    offered = offered.withColumns({drawn: draw, "size": word_count()})
-    hits = F.filter("picks", lambda share: (F.col("size") > 0) & F.col(drawn).between(share["first"], share["last"]))
+    # Finding one word is enough to take part, so a caller that wants only the picks has no words counted.
+    offered = offered.withColumns({drawn: F.when(F.col("text").rlike(_WORD), draw), "size": word_count()})
+    hits = F.filter("picks", lambda share: F.col(drawn).between(share["first"], share["last"]))
     picks = F.transform(hits, lambda share: F.struct(share["source"].alias("source"), share["epoch"].alias("epoch")))
     picked = offered.withColumn("picks", F.coalesce(picks, F.array())).drop(drawn)
     return picked.withColumn("taken", F.col("size") * F.size("picks"))
