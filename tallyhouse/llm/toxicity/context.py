@@ -39,7 +39,7 @@ EVIDENCE = ("abuse", "abuse_per_100_words", "mentions")
 def weigh_evidence(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     """A row per text with the `EVIDENCE`: its hits weighed in context, and its quoted or reported hits."""
     words = split_disguised_words(texts)
-    weights = np.array([lexicon.weight_of(word) for word in words.vocabulary.to_pylist()])[words.codes]
+    weights = np.fromiter(map(lexicon.weight_of, words.vocabulary.to_numpy(zero_copy_only=False)), float)[words.codes]
     hits = np.flatnonzero(weights)
     owners = np.searchsorted(words.bounds, hits, "right") - 1
 
