@@ -102,6 +102,8 @@ def map_batches(rows: DataFrame, compute: Callable[[Batches], Iterable[Mapping]]
     def conforming(batches: Batches) -> Batches:
         for columns in compute(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(columns, schema)
+        # Workers outlive their tasks, and Arrow's allocator would go on holding what the largest one needed.
+        pa.default_memory_pool().release_unused()
 
     conforming.__name__ = getattr(compute, "func", compute).__name__
     return rows.mapInArrow(conforming, from_arrow_schema(schema))
