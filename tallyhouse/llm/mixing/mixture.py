@@ -1,7 +1,7 @@
 """Choose, and repeat, whole documents so that each source supplies its share of the words."""
 
-from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
 from itertools import cycle
 from typing import NamedTuple
 
@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import document_key, spare_name, with_results
 from tallyhouse.llm.mixing.flow import Pattern, Source, capped_targets, cheapest_flow, source_order
+from tallyhouse.llm.mixing.shares import lay_out
 from tallyhouse.operators.frames import small_table
 from tallyhouse.operators.running import running_totals
 from tallyhouse.storage.scratch import Scratch, materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
-_SHARES = "pattern array<string>, source string, epoch int, low long, high long"
+# A document is long if it holds more than this share of its pattern's words.
+_LONG_SHARE = 1 / 256
+_SHARES = "pattern array<string>, source string, epoch int, low long, high long, chosen array<long>, passed array<long>"
 _QUOTAS = "source string, source_size long, target double, routed long"
 
 
@@ -50,9 +53,11 @@ def mix_sources(
     or a sequence that is dealt repeatedly to the sources in order of code points, null last. `sources` is an array
     of the sources that a document belongs to, by default its one `source`.
 
-    Within a pattern of sources, documents stand in an order drawn from `seed`, their id and their text. A source
-    takes a stretch of that line, so it misses its quota by at most half a document at either end. The flow is solved
-    on one total per pattern; more than `max_patterns` of them raise ValueError.
+    Within a pattern of sources, documents stand in an order drawn from `seed`, their id and their text, and a source
+    takes a stretch of that line. Long documents are dealt beforehand, so either end of a stretch misses by at most a
+    512th of the pattern's words, unless the others are too few to make up the rest. The flow is solved on one total
+    per pattern; more than `max_patterns` of them raise ValueError. Up to as many long documents are dealt, the
+    weightiest, and any further ones stand in the line.
 
     A null source is a source like any other. A document without words, or whose array of sources is null or empty,
     is never picked. Rows alike in id and text are picked together. An empty table gives an empty mix.
@@ -63,7 +68,8 @@ def mix_sources(
     draw = F.xxhash64(F.lit(seed), *document_key().values())
 
     with Scratch(spark) as scratch:
-        slim = scratch.table(documents.select(pattern.alias("pattern"), draw.alias("draw"), word_count().alias("size")))
+        slim = documents.select(pattern.alias("pattern"), draw.alias("draw"), word_count().alias("size"))
+        slim = scratch.table(slim.groupBy("pattern", "draw").agg(F.sum("size").alias("size")))
         sizes = _pattern_sizes(slim, max_patterns)
         source_sizes = Counter()
         for names, size in sizes.items():
@@ -74,7 +80,14 @@ def mix_sources(
         caps = {source: max_epochs * size for source, size in source_sizes.items()}
         targets = capped_targets(weights, caps, budget * sum(sizes.values()))
         flow = cheapest_flow(sizes, {source: round(target) for source, target in targets.items()}, max_epochs)
-        ranges = materialize(_draw_ranges(slim, small_table(spark, _shares(flow, sizes), _SHARES), scratch))
+
+        long_sizes, others = _set_apart_long(slim, sizes, max_patterns)
+        shares = [
+            (names, *share)
+            for names, size in sizes.items()
+            for share in lay_out({source: flow[source][names] for source in names}, size, long_sizes[names])
+        ]
+        ranges = materialize(_draw_ranges(others, small_table(spark, shares, _SHARES), scratch))
 
     quotas = [(source, source_sizes[source], target, flow[source].total()) for source, target in targets.items()]
     return Mixture(_with_picks(documents, ranges, pattern, draw), small_table(spark, quotas, _QUOTAS))
@@ -94,25 +107,30 @@ def _pattern_sizes(slim: DataFrame, max_patterns: int) -> dict[Pattern, int]:
     return {tuple(pattern): size for pattern, size in totals}
 
 
-def _shares(flow: Mapping[Source, Mapping[Pattern, int]], sizes: Mapping[Pattern, int]) -> Iterator[tuple]:
-    """Lay the sources' words end to end along each pattern's documents, starting over with each epoch."""
-    used = Counter()
-    for source in sorted(flow, key=source_order):
-        for pattern, words in flow[source].items():
-            size, begin, end = sizes[pattern], used[pattern], used[pattern] + words
-            for epoch in range(begin // size, (end - 1) // size + 1):
-                yield pattern, source, epoch, max(begin - epoch * size, 0), min(end - epoch * size, size)
-            used[pattern] = end
+def _set_apart_long(
+    slim: DataFrame, sizes: Mapping[Pattern, int], most: int
+) -> tuple[dict[Pattern, dict[int, int]], DataFrame]:
+    """The sizes of at `most` so many long documents by pattern and draw, and the rows of all others that have words."""
+    totals = F.broadcast(small_table(slim.sparkSession, sizes.items(), "pattern array<string>, total long"))
+    weighed = slim.join(totals, "pattern").withColumn("weight", F.try_divide("size", "total"))
+    weightiest = weighed.where(F.col("weight") > _LONG_SHARE).orderBy(F.desc("weight"), "pattern", "draw").limit(most)
+    rows, long_sizes = weightiest.collect(), defaultdict(dict)
+    for row in rows:
+        long_sizes[tuple(row.pattern)][row.draw] = row.size
+    apart = small_table(slim.sparkSession, (row[:2] for row in rows), "pattern array<string>, draw long")
+    return long_sizes, slim.where("size > 0").join(F.broadcast(apart), apart.columns, "left_anti")
 
 
 def _draw_ranges(slim: DataFrame, shares: DataFrame, scratch: Scratch) -> DataFrame:
-    """Per pattern, the first and last draw of the documents whose middle lies in each share."""
-    by_draw = slim.where("size > 0").groupBy("pattern", "draw").agg(F.sum("size").alias("size"))
-    line = running_totals(by_draw, ["pattern"], "draw", ["size"], scratch=scratch).join(F.broadcast(shares), "pattern")
+    """Per pattern its shares, each with the first and last draw of the documents whose middle lies in its stretch."""
+    share, stretches = ["pattern", "source", "epoch"], F.broadcast(shares.drop("chosen", "passed"))
+    line = running_totals(slim, ["pattern"], "draw", ["size"], scratch=scratch).join(stretches, "pattern")
     within = line.where("2 * running_size - size >= 2 * low and 2 * running_size - size < 2 * high")
-    ranges = within.groupBy("pattern", "source", "epoch").agg(F.min("draw").alias("first"), F.max("draw").alias("last"))
-    listed = F.sort_array(F.collect_list(F.struct("epoch", "source", "first", "last")))
-    return ranges.groupBy("pattern").agg(listed.alias("picks"))
+    ends = F.min("draw").alias("first"), F.max("draw").alias("last")
+    ranges = within.groupBy(F.struct(*share).alias("share")).agg(*ends)
+    listed = F.sort_array(F.collect_list(F.struct("epoch", "source", "first", "last", "chosen", "passed")))
+    ranged = shares.withColumn("share", F.struct(*share)).join(ranges, "share", "left")
+    return ranged.groupBy("pattern").agg(listed.alias("picks"))
 
 
 def _with_picks(documents: DataFrame, ranges: DataFrame, pattern: Column, draw: Column) -> DataFrame:
@@ -121,7 +139,12 @@ def _with_picks(documents: DataFrame, ranges: DataFrame, pattern: Column, draw:
     offered = with_results(documents, F.broadcast(ranges), {"pattern": pattern})
     # Finding one word is enough to take part, so a caller that wants only the picks has no words counted.
     offered = offered.withColumns({drawn: F.when(F.col("text").rlike(_WORD), draw), "size": word_count()})
-    hits = F.filter("picks", lambda share: F.col(drawn).between(share["first"], share["last"]))
+    hits = F.filter("picks", lambda share: _takes(share, F.col(drawn)))
     picks = F.transform(hits, lambda share: F.struct(share["source"].alias("source"), share["epoch"].alias("epoch")))
     picked = offered.withColumn("picks", F.coalesce(picks, F.array())).drop(drawn)
     return picked.withColumn("taken", F.col("size") * F.size("picks"))
+
+
+def _takes(share: Column, draw: Column) -> Column:
+    in_stretch = draw.between(share["first"], share["last"]) & ~F.array_contains(share["passed"], draw)
+    return in_stretch | F.array_contains(share["chosen"], draw)

@@ -8,6 +8,7 @@ from tallyhouse.llm import queries
 from tallyhouse.llm.corpus import read_table
 from tallyhouse.llm.mixing.flow import STEPS_PER_EPOCH, capped_targets, cheapest_flow
 from tallyhouse.llm.mixing.mixture import mix_sources, mixed_corpus
+from tallyhouse.llm.mixing.shares import lay_out
 from tallyhouse.operators.frames import small_table
 from tests.comparing import rows_of
 from tests.llm.corpora import prose, with_clashes
@@ -69,6 +70,36 @@ def test_the_seed_decides_and_the_partitioning_does_not(spark, scattered, chance
         assert set(Counter(own).values()) == copies
 
 
+def test_shares_of_one_epoch_never_take_the_same_document(chance):
+    for _ in range(300):
+        long_sizes = {draw: chance.randint(1, 50) for draw in range(chance.randint(1, 6))}
+        line_words = chance.choice([0, 10, 500])
+        size = line_words + sum(long_sizes.values())
+        amounts = {source: chance.randint(0, size) for source in ("a", "b", None)}
+        places, taken = Counter(), Counter()
+        for source, epoch, low, high, chosen, passed in lay_out(amounts, size, long_sizes):
+            assert 0 <= low <= high <= line_words and sorted(chosen + passed) == list(long_sizes)
+            places.update((epoch, place) for place in (*range(low, high), *(~draw for draw in chosen)))
+            taken[source] += high - low + sum(map(long_sizes.get, chosen))
+        assert set(places.values()) <= {1}
+        assert all(abs(taken[source] - words) <= max(long_sizes.values()) for source, words in amounts.items())
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_long_documents_and_repeated_rows_do_not_make_a_source_miss(scattered, chance, seed):
+    rows = [(key, prose(chance, 2), "abcd"[key % 4]) for key in range(2400)]
+    rows += [(-1, prose(chance, 900), "a"), (-2, prose(chance, 1100), "b")]
+    rows += [(-3, prose(chance, 2), "c")] * 500 + [(None, prose(chance, 3), "d")] * 350
+    rows += [(-size, prose(chance, size), "few") for size in (1000, 300, 250, 250, 200)]
+    table = small_table(scattered, rows, "doc_id long, text string, source string")
+    sizes = {"a": 2100, "b": 2300, "c": 2200, "d": 2250, "few": 2000}
+
+    mixture = mix_sources(table, sizes, budget=1.5, max_epochs=2, seed=seed)
+    taken = dict(rows_of(mixture.documents.groupBy("source").sum("taken")))
+    assert taken == pytest.approx({source: 1.5 * size for source, size in sizes.items()}, abs=1)
+    assert mixture.documents.where("taken not in (size, 2 * size)").isEmpty()
+
+
 def test_odd_rows(scattered):
     rows = [(1, "a\tb\x0bc d", "É"), (2, None, "É"), (3, "", "empty"), (4, "x y", "Z"), (4, "x y", "Z")]
     rows += [(None, "w " * 300_000, None)]
@@ -97,6 +128,7 @@ def test_the_sample_corpus(spark, corpus_dir):
     )
     assert sources.target.sum() == pytest.approx(1.5 * sources.words.sum())
     assert ((sources.taken - sources.target).abs() <= sources.longest / 2 + 1).all()
+    assert sources.taken.tolist() == pytest.approx(sources.target.tolist(), rel=0.005)
     per_weight = sources.target / [(5, 2, 1)[place % 3] for place in range(len(sources))]
     is_capped = sources.target == 2 * sources.words
     assert is_capped.any() and per_weight[~is_capped].tolist() == pytest.approx([per_weight.max()] * sum(~is_capped))
