@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.corpus import whole_text
 from tallyhouse.llm.extraction.wrapper import main_texts
 from tallyhouse.operators.joins import lookup
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import Scratch, materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 
@@ -23,19 +23,54 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 64, cohort_bytes: in
     parsed once, and the result does not depend on how the input is partitioned.
 
     A null or empty page, or one without an article, has an empty text. Pages without a host in their url count as
-    one host. Copies of an article are no evidence of a template. Repeated rows are extracted once and returned as
+    one host. Copies of an article are no evidence of a template. Repeated rows count as one page and are returned as
     often as they came, and an empty table gives an empty one. Other columns are not returned.
     """
     host = F.lower(F.regexp_extract(whole_text("url"), _HOST, 1))
     rows = pages.select("page_id", "url", whole_text("html").alias("html"), host.alias("host"))
-    cohorts = F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("html")) / cohort_bytes)
-    hosts = materialize(rows.groupBy("host").agg(F.ceil(cohorts).alias("cohorts")))
+    rows = rows.withColumn("draw", F.xxhash64("page_id", "url", "html"))
+    with Scratch(pages.sparkSession) as scratch:
+        sizes = F.count("*").alias("copies"), F.max(F.octet_length("html")).alias("bytes")
+        census = scratch.table(rows.groupBy("host", "draw").agg(*sizes))
+        cohorts = F.greatest(F.count("*") / cohort_pages, F.sum("bytes") / cohort_bytes)
+        hosts = materialize(census.groupBy("host").agg(F.ceil(cohorts).alias("cohorts")))
+        crowded = census.where(F.col("copies") > cohort_pages).select("draw")
+        if crowded.isEmpty():
+            return _repeated(_extract(rows.withColumn("copies", F.lit(1)), hosts))
+        crowded = materialize(crowded.distinct())
 
-    drawn = lookup(rows.withColumn("draw", F.xxhash64("page_id", "url", "html")), hosts, "host", spread_by="draw")
-    dealt = drawn.select(*rows.columns, F.pmod("draw", "cohorts").alias("cohort")).repartition("host", "cohort")
-    distinct = dealt.groupBy(dealt.columns).agg(F.count("*").alias("copies"))
+    # The repeats of a row would all meet in its cohort. Many are counted beforehand, and spread again afterwards.
+    extracted = materialize(_extract(_counted(rows, crowded), hosts))
+    is_crowded = F.col("copies") > cohort_pages
+    return _repeated(extracted.where(~is_crowded).unionByName(_in_pieces(extracted.where(is_crowded))))
+
+
+def _counted(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The rows with their `copies`: one row for all repeats of those with a `crowded` draw, and the others singly."""
+    placed = rows.withColumn("origin", F.spark_partition_id())
+    many, others = (lookup(placed, crowded, "draw", how, spread_by="origin") for how in ("inner", "left_anti"))
+    singly = others.select(*rows.columns, F.lit(1).alias("copies"))
+    return many.groupBy(rows.columns).agg(F.count("*").alias("copies")).unionByName(singly)
+
+
+def _extract(rows: DataFrame, hosts: DataFrame) -> DataFrame:
+    drawn = lookup(rows, hosts, "host", spread_by="draw").withColumn("cohort", F.pmod("draw", "cohorts"))
+    page = ["host", "cohort", "page_id", "url", "html"]
+    dealt = drawn.select(*page, "copies").repartition("host", "cohort")
+    distinct = dealt.groupBy(page).agg(F.sum("copies").alias("copies"))
     schema = distinct.select("page_id", "url", "copies", F.col("html").alias("text")).schema.toNullable()
-    extracted = distinct.groupBy("host", "cohort").applyInArrow(_extract_cohort, schema)
+    return distinct.groupBy("host", "cohort").applyInArrow(_extract_cohort, schema)
+
+
+def _in_pieces(extracted: DataFrame) -> DataFrame:
+    """Deal the n `copies` of each row over all tasks, in about √n rows of √n."""
+    step = F.ceil(F.sqrt("copies"))
+    pieces = extracted.withColumn("left", F.explode(F.sequence("copies", F.lit(1), -step)))
+    tasks = int(extracted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pieces.repartition(tasks, "page_id", "left").withColumn("copies", F.least("left", step)).drop("left")
+
+
+def _repeated(extracted: DataFrame) -> DataFrame:
     return extracted.select("page_id", "url", "text", F.explode(F.sequence(F.lit(1), "copies"))).drop("col")
 
 

@@ -1,7 +1,9 @@
 import html
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.corpus import read_table
@@ -103,6 +105,19 @@ def test_odd_rows_and_a_host_that_fills_several_cohorts(scattered, chance):
     assert result.columns == ["page_id", "url", "text"] and [text for *_, text in rows_of(result)] == expected
 
 
+def test_many_repeats_of_a_row_neither_thin_out_the_cohorts_nor_share_a_task(scattered, chance):
+    articles = [[prose(chance, 4), prose(chance, 50), prose(chance, 50)] for _ in range(12)]
+    rows = [(key, "//news.example.test", unmarked_page(chance, blocks)) for key, blocks in enumerate(articles)]
+    copies = [1001, 3, *[1] * 10]
+    repeated = [row for row, count in zip(rows, copies) for _ in range(count)] + [(None, None, None)] * 30
+
+    result = extract_main_text(pages_of(scattered, repeated), cohort_pages=20)
+    found = rows_of(result.select("page_id", "text", F.spark_partition_id().alias("task")))
+    expected = {(key, "\n".join(blocks)): copies[key] for key, blocks in enumerate(articles)}
+    assert Counter(row[:2] for row in found) == expected | {(None, ""): 30}
+    assert max(Counter(task for *_, task in found).values()) < 500
+
+
 def test_an_empty_table(spark):
     assert extract_main_text(pages_of(spark, [])).isEmpty()
 
