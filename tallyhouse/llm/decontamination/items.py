@@ -8,16 +8,10 @@ import numpy as np
 import pyarrow as pa
 
 from tallyhouse.llm.arrays import offsets_of
-from tallyhouse.llm.decontamination.postings import Postings
+from tallyhouse.llm.decontamination.entries import ENTRY_WORDS, SHINGLE_WORDS, Entries
+from tallyhouse.llm.decontamination.postings import Postings, Statistics
 from tallyhouse.llm.words import split_words
 
-# Items are indexed in entries of at most this many words. A passage is twice as long and one starts every so many
-# words, so whatever copy of an entry a text holds lies wholly within one of its passages.
-ENTRY_WORDS = 32
-SHINGLE_WORDS = 5
-# So many words of an item are no accident, even if they are only its question or only its answer.
-TELLING_WORDS = 13
-
 
 class Overlap(NamedTuple):
     """The shares of an item's question and answer that a text has word for word. An empty part counts as found."""
@@ -31,34 +25,19 @@ class Overlap(NamedTuple):
 
 
 class ItemIndex:
-    """Items by their words and pairs of neighbouring words. Case and punctuation play no part.
-
-    An item with fewer words than a shingle proves nothing, and is left out.
-    """
-
-    def __init__(self, questions: pa.Array, answers: pa.Array):
-        words = split_words(pa.concat_arrays([questions, answers]))
-        parts = np.split(words.codes.astype(np.int64), words.bounds[1:-1])
-        self._vocabulary = words.vocabulary
-        self._items = list(zip(parts[: len(questions)], parts[len(questions) :]))
-
-        entries = [(item, entry) for item, parts in enumerate(self._items) for entry in _entries(*parts)]
-        entries.sort(key=lambda listed: len(listed[1]))
-        self._item_of = [item for item, _ in entries]
-        if entries:
-            codes = np.concatenate([entry for _, entry in entries])
-            owners = np.repeat(np.arange(len(entries)), [len(entry) for _, entry in entries])
-            self._pairs = np.unique(self._pairs_in(codes, owners)[1])
-            places, terms = self._terms_in(codes, owners)
-            self._postings = Postings(owners[places], terms)
+    """The postings of some items' entries, weighed by the statistics of the `whole` benchmark."""
+
+    def __init__(self, entries: Entries, whole: Statistics):
+        self._entries = entries
+        self._postings = Postings(entries.owners, entries.terms, whole=whole) if len(entries.terms) else None
 
     def overlaps(self, texts: pa.Array, min_score: float) -> Iterator[Overlap]:
         """One overlap for each text and item for which some passage scores `min_score` or more."""
-        if not self._item_of:
+        if self._postings is None:
             return
         words = split_words(texts)
-        codes, owners = words.numbered_by(self._vocabulary), words.owners()
-        places, terms = self._terms_in(codes, owners)
+        codes, owners = words.numbered_by(self._entries.vocabulary), words.owners()
+        places, terms = self._entries.terms_in(codes, owners)
 
         # A text is cut into strides. Each passage is two neighbouring ones, or the only one.
         passage_counts = np.maximum((np.diff(words.bounds) - 1) // ENTRY_WORDS, 1)
@@ -72,33 +51,13 @@ class ItemIndex:
 
         hits = defaultdict(list)
         texts_found = np.searchsorted(first_passages, found.queries, "right") - 1
-        for text, passage, entry, score in zip(texts_found.tolist(), *(column.tolist() for column in found)):
-            hits[text, self._item_of[entry]].append(((passage - first_passages[text]) * ENTRY_WORDS, score))
+        columns = texts_found, found.queries, self._entries.item_of[found.entries], found.scores
+        for text, passage, item, score in zip(*(column.tolist() for column in columns)):
+            hits[text, item].append(((passage - first_passages[text]) * ENTRY_WORDS, score))
         for (text, item), passages in hits.items():
             starts, scores = zip(*passages)
             text_codes = codes[words.bounds[text] : words.bounds[text + 1]]
-            yield Overlap(text, item, max(scores), *_verify(self._items[item], text_codes, starts))
-
-    def _pairs_in(self, codes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        places = np.flatnonzero((codes[:-1] >= 0) & (codes[1:] >= 0) & (owners[:-1] == owners[1:]))
-        return places, codes[places] * len(self._vocabulary) + codes[places + 1]
-
-    def _terms_in(self, codes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where terms of the index start among some words, and their numbers: first the words, then the pairs."""
-        word_places = np.flatnonzero(codes >= 0)
-        pair_places, pairs = self._pairs_in(codes, owners)
-        numbers = np.minimum(np.searchsorted(self._pairs, pairs), len(self._pairs) - 1)
-        is_known = self._pairs[numbers] == pairs
-        terms = np.concatenate([codes[word_places], len(self._vocabulary) + numbers[is_known]])
-        return np.concatenate([word_places, pair_places[is_known]]), terms
-
-
-def _entries(question: np.ndarray, answer: np.ndarray) -> list[np.ndarray]:
-    """Question and answer are indexed apart if each is telling on its own."""
-    if len(question) + len(answer) < SHINGLE_WORDS:
-        return []
-    parts = [question, answer] if min(len(question), len(answer)) >= TELLING_WORDS else [np.append(question, answer)]
-    return [entry for part in parts for entry in np.array_split(part, -(-len(part) // ENTRY_WORDS))]
+            yield Overlap(text, item, max(scores), *_verify(self._entries.items[item], text_codes, starts))
 
 
 def _verify(parts: Sequence[np.ndarray], text: np.ndarray, passage_starts: Sequence[int]) -> tuple[float, float, int]:

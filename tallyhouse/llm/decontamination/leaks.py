@@ -18,9 +18,11 @@ from tallyhouse.llm.corpus import (
     whole_text,
     with_results,
 )
-from tallyhouse.llm.decontamination.items import TELLING_WORDS, ItemIndex
+from tallyhouse.llm.decontamination.entries import TELLING_WORDS
+from tallyhouse.llm.decontamination.indexing import item_indexes
+from tallyhouse.llm.decontamination.items import ItemIndex
 from tallyhouse.operators.frames import union_all
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import Scratch, materialize
 
 _SHARES = ("score", "question_overlap", "answer_overlap")
 _OVERLAPS = pa.schema(
@@ -57,26 +59,21 @@ def find_leaks(
     both overlaps and `matched_words`.
 
     The index goes to the documents, which are not shuffled. It holds about `index_bytes` of item text; a larger
-    benchmark takes one pass over the corpus per such share, and term rarity is then judged within the share.
+    benchmark takes one pass over the corpus per such share. Terms are counted over all items, so scores do not
+    depend on the shares.
 
     Null texts, questions and answers are empty, ids may be null, and a repeated item counts once. An empty table on
     either side has no leaks.
     """
-    parts = [whole_text(name).alias(name) for name in ("question", "answer")]
-    items = items.select(F.col("item_id").cast("long"), *parts).distinct()
-    size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0] or 0
-    shares = size // index_bytes + 1
-
     texts = keyed(documents, F.col("doc_id").cast("long"), whole_text().alias("text"))
     overlaps = F.col("question_overlap"), F.col("answer_overlap")
     is_telling = (F.greatest(*overlaps) >= min_overlap) & (F.col("matched_words") >= TELLING_WORDS)
     leaks = []
-    for share in range(shares):
-        some = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(shares)) == share).toArrow()
-        item_ids, questions, answers = (column.combine_chunks() for column in some.columns)
-        search = partial(_overlaps, index=ItemIndex(questions, answers), item_ids=item_ids, min_score=min_score)
-        found = map_batches(texts, search, _OVERLAPS)
-        leaks.append(materialize(found.where((F.least(*overlaps) >= min_overlap) | is_telling)))
+    with Scratch(documents.sparkSession) as scratch:
+        for item_ids, index in item_indexes(items, index_bytes, scratch):
+            search = partial(_overlaps, index=index, item_ids=item_ids, min_score=min_score)
+            found = map_batches(texts, search, _OVERLAPS)
+            leaks.append(materialize(found.where((F.least(*overlaps) >= min_overlap) | is_telling)))
     return union_all(leaks)
 
 

@@ -18,22 +18,31 @@ class Retrieved(NamedTuple):
     scores: np.ndarray
 
 
+class Statistics(NamedTuple):
+    """Of a whole collection: its entries, their mean number of terms, and for each term the entries that hold it."""
+
+    entries: int
+    mean_length: float
+    holders: np.ndarray
+
+
 class Postings:
     """The lists of entries by term, built from the entry and the term of each occurrence.
 
     Entries and terms are numbered from zero without gaps. A score is the BM25 score of a query's distinct terms as a
     share of the most that the entry can get, so that one threshold suits entries of any length. Searches skip most
-    if shorter entries have lower numbers, since their high impacts are then passed first.
+    if shorter entries have lower numbers, since their high impacts are then passed first. Entries that are only part
+    of a collection are weighed by the statistics of the `whole`.
     """
 
-    def __init__(self, entries: np.ndarray, terms: np.ndarray, block_size: int = 16):
+    def __init__(self, entries: np.ndarray, terms: np.ndarray, block_size: int = 16, whole: Statistics | None = None):
         lengths = np.bincount(entries)
         self._end = len(lengths)
         keys, frequencies = np.unique(self._key(terms, entries), return_counts=True)
         terms, entries = np.divmod(keys, self._end + 1)
-        holders = np.bincount(terms)
-        rarity = np.log1p((self._end - holders + 0.5) / (holders + 0.5))
-        damping = _K1 * (1 - _B + _B * lengths / lengths.mean())
+        entry_count, mean_length, holders = whole or Statistics(self._end, lengths.mean(), np.bincount(terms))
+        rarity = np.log1p((entry_count - holders + 0.5) / (holders + 0.5))
+        damping = _K1 * (1 - _B + _B * lengths / mean_length)
         impacts = rarity[terms] * frequencies * (_K1 + 1) / (frequencies + damping[entries])
         impacts = np.ceil(_SCALE * impacts / np.bincount(entries, impacts)[entries]).astype(np.int64)
 

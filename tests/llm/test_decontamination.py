@@ -83,6 +83,20 @@ def test_leaks_are_found_wherever_they_stand_and_lookalikes_are_not(scattered, c
     assert kept.columns == table.columns and values_of(kept, "doc_id") == [*range(100, 105), 201]
 
 
+def test_scores_do_not_depend_on_how_many_shares_the_index_has(spark, chance):
+    opening = prose(chance, 8)
+    items = [(key, f"{opening} {prose(chance, 6 + key)}", prose(chance, 3)) for key in range(30)]
+    table = documents(spark, [(key, f"{prose(chance, 40)} {question}") for key, question, _ in items])
+
+    def scores(index_bytes: int) -> dict:
+        leaks = find_leaks(table, items_of(spark, items), index_bytes=index_bytes)
+        return {(doc_id, item_id): score for doc_id, item_id, score in rows_of(leaks, "doc_id", "item_id", "score")}
+
+    whole = scores(10**6)
+    assert len(whole) >= len(items) and min(whole.values()) < 0.9
+    assert scores(2500) == pytest.approx(whole, abs=1e-5)
+
+
 def test_an_answer_counts_only_near_its_question(spark, chance):
     question = prose(chance, 9)
     rows = [(1, f"{question} so seven"), (2, f"{question} {prose(chance, 400)} seven")]
@@ -93,6 +107,7 @@ def test_an_answer_counts_only_near_its_question(spark, chance):
 def test_empty_tables(spark):
     assert mark_contaminated(documents(spark, []), items_of(spark, [(1, "a b c d", "e")])).isEmpty()
     assert drop_contaminated(documents(spark, [(1, "a b c d e")]), items_of(spark, [])).count() == 1
+    assert drop_contaminated(documents(spark, [(1, "a b")]), items_of(spark, [(1, "a", "b")])).count() == 1
 
 
 def test_the_sample_corpus(spark, corpus_dir):
