@@ -12,7 +12,7 @@ from tallyhouse.session import run_together
 from tallyhouse.sources.changes import apply_changes, staged_changes
 from tallyhouse.sources.readers import Export, Feeds
 from tallyhouse.sources.schema import TABLES
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import Scratch, materialize
 from tallyhouse.storage.store import TableStore
 
 SCORING_FEATURES_TABLE = "ml.customer_features_for_scoring"
@@ -93,7 +93,8 @@ def training_dataset_refresh(
         return stored if against_stored else materialize(Warehouse(export)[TRAINING_DATASET])
 
     def rebuild() -> DataFrame:
-        sources = apply_changes(export, staged_changes(spark, Feeds(spark, data_dir), TABLES))
-        return store.replace(table, Warehouse(sources)[TRAINING_DATASET])
+        with Scratch(spark) as scratch:
+            sources = apply_changes(export, staged_changes(spark, Feeds(spark, data_dir), TABLES, scratch))
+            return store.replace(table, Warehouse(sources)[TRAINING_DATASET])
 
     return audits.training_dataset_changes(*run_together(spark, previous, rebuild))

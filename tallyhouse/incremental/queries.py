@@ -15,6 +15,7 @@ from tallyhouse.sources.changes import apply_changes, staged_changes
 from tallyhouse.sources.readers import Export, Feeds
 from tallyhouse.sources.schema import LOOKBACK, PAYMENTS, Sources
 from tallyhouse.sources.stored import start_from
+from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.store import TableStore
 
 
@@ -23,23 +24,27 @@ def _store_first_facts(store: TableStore, export: Export) -> None:
         store.replace(ORDER_FACTS, order_facts_of(export))
 
 
-def _sources_to_catch_up_with(store: TableStore, data_dir: str) -> Sources:
+def _sources_to_catch_up_with(store: TableStore, data_dir: str, scratch: Scratch | None = None) -> Sources:
     """The sources with their feeds applied. Meanwhile the order fact is built from the export, if none is stored."""
     export = Export(store.spark, data_dir)
     changes, _ = run_together(
         store.spark,
-        lambda: staged_changes(store.spark, Feeds(store.spark, data_dir), FACT_SOURCES),
+        lambda: staged_changes(store.spark, Feeds(store.spark, data_dir), FACT_SOURCES, scratch),
         lambda: _store_first_facts(store, export),
     )
     return apply_changes(export, changes)
 
 
 def run_increment(
-    spark: SparkSession, data_dir: str, output_dir: str | None, lookback: timedelta = LOOKBACK
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    lookback: timedelta = LOOKBACK,
+    scratch: Scratch | None = None,
 ) -> tuple[DataFrame, Sources]:
-    """Update the stored order fact with the feeds; give it, and the sources that it was updated from."""
+    """Update the stored order fact with the feeds; give it and its sources, which last as long as `scratch`."""
     store = TableStore(spark, output_dir)
-    sources = _sources_to_catch_up_with(store, data_dir)
+    sources = _sources_to_catch_up_with(store, data_dir, scratch)
     with store.transaction() as transaction:
         update_order_facts(transaction, sources, lookback)
     return store.read(ORDER_FACTS), sources
@@ -49,7 +54,8 @@ def fct_orders_incremental(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, lookback: timedelta = LOOKBACK
 ) -> DataFrame:
     """The whole order fact after one incremental update with the feeds."""
-    facts, _ = run_increment(spark, data_dir, output_dir, lookback)
+    with Scratch(spark) as scratch:
+        facts, _ = run_increment(spark, data_dir, output_dir, lookback, scratch)
     return facts
 
 

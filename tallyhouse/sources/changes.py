@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.merge import latest_per_key, overlay
 from tallyhouse.session import run_for_each
 from tallyhouse.sources.schema import Sources, SourceTable
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import Scratch
 
 
 def deliveries(feed: DataFrame) -> DataFrame:
@@ -25,9 +25,15 @@ def net_changes(feed: DataFrame, table: SourceTable) -> DataFrame:
     return last_delivered(feed, table).drop("load_seq")
 
 
-def staged_changes(spark: SparkSession, feeds: Sources, tables: Iterable[SourceTable]) -> Sources:
-    """The net changes of several tables, each worked out once for the many plans that will read them."""
-    return run_for_each(spark, tables, lambda table: materialize(net_changes(feeds[table], table)))
+def staged_changes(
+    spark: SparkSession, feeds: Sources, tables: Iterable[SourceTable], scratch: Scratch | None = None
+) -> Sources:
+    """The net changes of several tables, each worked out once for the many plans that will read them.
+
+    They go to `scratch`; without one they last as long as the application.
+    """
+    scratch = scratch or Scratch(spark)
+    return run_for_each(spark, tables, lambda table: scratch.table(net_changes(feeds[table], table)))
 
 
 def apply_changes(sources: Sources, changes: Sources) -> Sources:

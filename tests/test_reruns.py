@@ -6,7 +6,7 @@ from unittest.mock import patch
 import pytest
 
 from tallyhouse.features.queries import training_dataset_refresh
-from tallyhouse.incremental.queries import fct_orders_batch_replay
+from tallyhouse.incremental.queries import fct_orders_batch_replay, fct_orders_incremental
 from tallyhouse.loading import queries as loading
 from tallyhouse.loading.batches import ReopenedBatchError
 from tallyhouse.ml.queries import repeat_purchase_training
@@ -106,7 +106,9 @@ def test_metrics_appear_only_with_their_model(spark, sample_dir, store, tmp_path
     assert metrics.read_text() == "of the earlier model"
 
 
-@pytest.mark.parametrize("job", [loading.quarantine_reasons, warehouse_full_refresh, repeat_purchase_training])
+@pytest.mark.parametrize(
+    "job", [loading.quarantine_reasons, warehouse_full_refresh, fct_orders_incremental, repeat_purchase_training]
+)
 def test_a_job_that_has_published_leaves_no_scratch_tables(distant_spark, sample_dir, store, job):
     def scratch_folders() -> set[Path]:
         return set(Path(shared_folder(distant_spark)).glob("temporary-*"))
