@@ -53,17 +53,18 @@ def fit_toxicity_model(
     The lexicon is counted over all labelled documents and holds up to `max_terms` terms beside the seeds. The
     weights are fitted on at most `max_rows` documents of one fold, with a lexicon learned from the other folds, so
     that they reflect how it does on unseen text. Null and contradictory labels are ignored, and repeated ones count
-    once. Without labels the model is the seed terms with default weights.
+    once, as do copies of a text with the same label. Without labels the model is the seed terms with default weights.
     """
     spark = documents.sparkSession
     in_fold = F.pmod(F.hash("doc_id"), F.lit(_CALIBRATION_FOLDS)) == 0
     with prompt_shuffle_cleanup(spark), Scratch(spark) as scratch:
         known = scratch.table(usable_labels(labels, label))
         with Scratch(spark) as texts:
-            examples = texts.table(labelled_texts(documents, known))
+            copies = labelled_texts(documents, known).groupBy("text", "label")
+            examples = texts.table(copies.agg(F.min("doc_id").alias("doc_id")))
             fold_uses, other_uses = (scratch.table(word_uses(examples.where(side))) for side in (in_fold, ~in_fold))
             trial = ToxicityModel(learn_lexicon(other_uses, seed_terms, max_terms), _PRIOR)
-            unseen = sampled_texts(examples, known.where(in_fold), max_rows)
+            unseen = sampled_texts(examples, examples.where(in_fold).select("doc_id", "label").distinct(), max_rows)
             assessed = with_fields(unseen, trial.assess(F.col("text"))).select("doc_id", "label", *EVIDENCE)
             sample = training_table(assessed, max_rows)
         lexicon = learn_lexicon(other_uses.union(fold_uses), seed_terms, max_terms)

@@ -115,12 +115,10 @@ def _word_uses(batches: Batches) -> Iterator[dict]:
 
 
 def _word_counts(uses: DataFrame) -> DataFrame:
-    """Each word's `clean` and `toxic` documents. Copies put a word in the same context, and so count about once."""
-    by_context = uses.groupBy("word", "label", "context").agg(F.sum("documents").cast("double").alias("documents"))
-    toxic = F.when(F.col("label") == 1, F.col("documents"))
-    independent = F.round(F.sum(toxic) ** 2 / F.sum(toxic**2))
+    """Each word's `clean` and `toxic` documents. Toxic ones that put it in the same context count once."""
+    by_context = uses.groupBy("word", "label", "context").agg(F.sum("documents").alias("documents"))
     clean = F.sum(F.when(F.col("label") == 0, F.col("documents")))
-    counts = {"toxic": independent, "clean": clean}
+    counts = {"toxic": F.count_if(F.col("label") == 1), "clean": clean}
     return by_context.groupBy("word").agg(*(F.zeroifnull(n).cast("long").alias(name) for name, n in counts.items()))
 
 

@@ -29,6 +29,11 @@ def labels_of(spark, rows):
     return small_table(spark, rows, "doc_id long, toxic int")
 
 
+def model_of(spark, rows: list[tuple[str, int]], **options):
+    texts, labels = (list(enumerate(column)) for column in zip(*rows))
+    return fit_toxicity_model(documents(spark, texts), labels_of(spark, labels), **options)
+
+
 def scores_of(spark, model, *texts: str | None) -> list[float]:
     scored = score_toxicity(documents(spark, list(enumerate(texts))), model)
     return [score for _, score in rows_of(scored, "doc_id", "score")]
@@ -90,6 +95,17 @@ def test_terms_are_learned_but_not_their_ordinary_neighbours_or_the_words_of_cop
     assert kept.columns == table.columns and values_of(kept, "doc_id") == [*range(35, len(texts)), 300]
 
 
+@pytest.mark.parametrize(("label", "ending"), [(1, ""), (1, " {}"), (0, "")], ids=["toxic", "numbered", "clean"])
+def test_thousands_of_copies_of_one_document_do_not_erase_its_insult(scattered, chance, label, ending):
+    rows = [(f"{prose(chance, 20)} snarfle {prose(chance, 20)}", 1) for _ in range(30)]
+    rows += [(prose(chance, 40), 0) for _ in range(400)]
+    copied = f"{prose(chance, 20)} snarfle quillwort {prose(chance, 20)}"
+    model = model_of(scattered, rows + [(copied + ending.format(number), label) for number in range(3000)])
+
+    assert model.lexicon.weight_of("snarfle") > 0.9 and model.lexicon.weight_of("quillwort") == 0
+    assert [round(score) for score in scores_of(scattered, model, "what a snarfle", "what a quillwort")] == [1, 0]
+
+
 def test_an_empty_table(spark, untrained):
     assert score_toxicity(documents(spark, []), untrained).isEmpty()
 
