@@ -1,13 +1,15 @@
 """Merge the trees of several pages into one tree of slots, by simple tree matching (Yang, 1991)."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
+from itertools import accumulate, islice
+from math import isqrt
 
-from tallyhouse.llm.extraction.dom import Node
+import numpy as np
 
-# Longer lists of siblings are matched in stretches of this many, which keeps the work linear in their length.
-_SIBLINGS_AT_ONCE = 48
+from tallyhouse.llm.extraction.dom import Node
 
 
 @dataclass(eq=False)
@@ -25,30 +27,98 @@ class Slot:
             yield from child.walk()
 
 
+@dataclass(eq=False)
+class _Shape:
+    """Stands for all subtrees with the same labels in the same places, which need to be compared only once."""
+
+    label: str
+    children: tuple["_Shape", ...]
+    size: int
+
+
+# The size of the largest matching of two shapes with the same label.
+_Sizes = dict[tuple[_Shape, _Shape], int]
+
+
 def simple_tree_matching(node: Node, slot: Slot) -> list[tuple[Node, Slot]]:
     """A largest set of pairs with equal labels that keeps parents with parents, and siblings in order."""
     if node.label != slot.label:
         return []
-    pairs = [(node, slot)]
-    for first in range(0, min(len(node.children), len(slot.children)), _SIBLINGS_AT_ONCE):
-        stretch = slice(first, first + _SIBLINGS_AT_ONCE)
-        pairs += _match_siblings(node.children[stretch], slot.children[stretch])
+    shapes = _shapes(node, slot)
+    sizes = {(shape, shape): shape.size for shape in shapes.values()}
+    pairs, waiting = [], [(node, slot)]
+    while waiting:
+        node, slot = waiting.pop()
+        if shapes[node] is shapes[slot]:
+            pairs += zip(node.walk(), slot.walk())
+            continue
+        pairs.append((node, slot))
+        siblings = _Siblings(shapes[node], shapes[slot], sizes)
+        _measure_below(siblings, sizes)
+        waiting += ((node.children[own], slot.children[other]) for own, other in siblings.matched_places())
     return pairs
 
 
-def _match_siblings(nodes: list[Node], slots: list[Slot]) -> list[tuple[Node, Slot]]:
-    # For the nodes so far and each number of slots: the size of the best matching, and its parts.
-    best = [(0, ())] * (len(slots) + 1)
-    for node in nodes:
-        row = [best[0]]
-        for place, slot in enumerate(slots):
-            choice = best[place + 1] if best[place + 1][0] > row[place][0] else row[place]
-            size, parts = best[place]
-            if (pairs := simple_tree_matching(node, slot)) and size + len(pairs) > choice[0]:
-                choice = size + len(pairs), (*parts, pairs)
-            row.append(choice)
-        best = row
-    return [pair for pairs in best[-1][1] for pair in pairs]
+def _shapes(*trees: Node | Slot) -> dict[Node | Slot, _Shape]:
+    shapes, known = {}, {}
+    for below in reversed([below for tree in trees for below in tree.walk()]):
+        label, children = key = below.label, tuple(map(shapes.get, below.children))
+        if key not in known:
+            known[key] = _Shape(label, children, 1 + sum(child.size for child in children))
+        shapes[below] = known[key]
+    return shapes
+
+
+class _Siblings:
+    """Match all children of two shapes. A row holds the best size for the nodes so far and each number of slots."""
+
+    def __init__(self, node: _Shape, slot: _Shape, sizes: _Sizes):
+        self.parents = node, slot
+        self._nodes, self._sizes = node.children, sizes
+        self._kinds: dict[_Shape, int] = {}
+        self._slots = np.array([self._kinds.setdefault(child, len(self._kinds)) for child in slot.children], np.intp)
+        self._by_label = defaultdict(list)
+        for kind in self._kinds:
+            self._by_label[kind.label].append(kind)
+        self._first_row = np.zeros(len(self._slots) + 1, np.int32)
+        candidates = ((own, kind) for own in dict.fromkeys(self._nodes) for kind in self._by_label[own.label])
+        self.unmeasured = (pair for pair in candidates if pair not in sizes)
+
+    def size(self) -> int:
+        return int(reduce(self._next_row, self._nodes, self._first_row)[-1])
+
+    def matched_places(self) -> Iterator[tuple[int, int]]:
+        """The places of the paired nodes and slots, last first. Of n rows √n are kept, and the rest computed again."""
+        step, place = isqrt(len(self._nodes)) + 1, len(self._slots)
+        kept = islice(accumulate(self._nodes, self._next_row, initial=self._first_row), 0, None, step)
+        for first, row in reversed(list(zip(range(0, len(self._nodes), step), kept))):
+            rows = list(accumulate(self._nodes[first : first + step], self._next_row, initial=row))
+            for offset in reversed(range(len(rows) - 1)):
+                above, row = rows[offset : offset + 2]
+                place = int(row.searchsorted(row[place]))
+                if row[place] > above[place]:
+                    place -= 1
+                    yield first + offset, place
+
+    def _next_row(self, above: np.ndarray, node: _Shape) -> np.ndarray:
+        if not self._by_label[node.label]:
+            return above
+        gains = np.zeros(len(self._kinds), np.int32)
+        for kind in self._by_label[node.label]:
+            gains[self._kinds[kind]] = self._sizes[node, kind]
+        row = above.copy()
+        np.maximum(above[1:], above[:-1] + gains[self._slots], out=row[1:])
+        return np.maximum.accumulate(row, out=row)
+
+
+def _measure_below(siblings: _Siblings, sizes: _Sizes) -> None:
+    """Enter the sizes that the matching of these siblings depends on, from the bottom up."""
+    path = [siblings]
+    while path:
+        if pair := next(path[-1].unmeasured, None):
+            path.append(_Siblings(*pair, sizes))
+        elif (finished := path.pop()) is not siblings:
+            sizes[finished.parents] = 1 + finished.size()
 
 
 def align(page: Node, layout: Slot) -> dict[Node, Slot]:

@@ -68,6 +68,40 @@ def test_simple_tree_matching_keeps_order_and_prefers_the_larger_subtree():
     assert [slot.label for slot in layout.children] == ["div.a", "div.b", "div.a", "div.c"]
 
 
+def test_simple_tree_matching_is_largest_for_long_lists_of_siblings(chance):
+    def largest(node, slot) -> int:
+        if node.label != slot.label:
+            return 0
+        row = [0] * (len(slot.children) + 1)
+        for child in node.children:
+            above, row = row, [0]
+            for place, other in enumerate(slot.children):
+                row.append(max(row[-1], above[place + 1], above[place] + largest(child, other)))
+        return row[-1] + 1
+
+    def boxes(most: int) -> str:
+        names = chance.choices("abc", k=chance.randint(0, most))
+        return "".join(f"<div class={name}>{boxes(min(most - 1, 3))}</div>" for name in names) or "text"
+
+    layout = Slot("body")
+    for page in (parse_page(boxes(150)) for _ in range(8)):
+        assert len(simple_tree_matching(page, layout)) == largest(page, layout)
+        slots = align(page, layout)
+        assert len(set(slots.values())) == len(slots) and all(node.label == slots[node].label for node in slots)
+
+
+def test_a_long_article_of_mixed_blocks_loses_the_template_of_the_short_ones(chance):
+    articles = [[prose(chance, 5), prose(chance, 40), prose(chance, 40)] for _ in range(8)]
+    pages = [unmarked_page(chance, blocks) for blocks in articles]
+    added = [(prose(chance, 30), prose(chance, 6)) for _ in range(300)]
+    mixed = "".join(f"<p>{paragraph}</p><ul><li>{item}</li></ul>" for paragraph, item in added)
+    pages[0] = pages[0].replace('<div class="z">', f'{mixed}<div class="z">')
+    articles[0] += [block for pair in added for block in pair]
+
+    expected = ["\n".join(blocks) for blocks in articles]
+    assert main_texts(pages) == expected and main_texts(pages[::-1]) == expected[::-1]
+
+
 def test_the_template_is_induced_where_the_markup_says_nothing(chance):
     articles = [[prose(chance, 5), *(prose(chance, 40) for _ in range(chance.randint(1, 6)))] for _ in range(7)]
     articles.append(["Brief", "Shorter than the advert."])
