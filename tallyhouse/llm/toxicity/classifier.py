@@ -45,15 +45,16 @@ def fit_toxicity_model(
     labels: DataFrame,
     label: str = "toxic",
     seed_terms: Sequence[str] = SEED_TERMS,
-    max_terms: int = 2_000,
+    max_terms: int | None = None,
     max_rows: int = 20_000,
 ) -> ToxicityModel:
     """Learn the 0/1 column `label` of `labels` from the texts alone.
 
-    The lexicon is counted over all labelled documents and holds up to `max_terms` terms beside the seeds. The
-    weights are fitted on at most `max_rows` documents of one fold, with a lexicon learned from the other folds, so
-    that they reflect how it does on unseen text. Null and contradictory labels are ignored, and repeated ones count
-    once, as do copies of a text with the same label. Without labels the model is the seed terms with default weights.
+    The lexicon is counted over all labelled documents and holds every term that marks the toxic ones. If `max_terms`
+    is given and more are found, a warning says so, and those that a stem covers are left out first. The weights are
+    fitted on at most `max_rows` documents of one fold, with a lexicon learned from the other folds, so that they
+    reflect how it does on unseen text. Null and contradictory labels are ignored, and repeated ones count once, as do
+    copies of a text with the same label. Without labels the model is the seed terms with default weights.
     """
     spark = documents.sparkSession
     in_fold = F.pmod(F.hash("doc_id"), F.lit(_CALIBRATION_FOLDS)) == 0

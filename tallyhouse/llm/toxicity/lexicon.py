@@ -1,5 +1,6 @@
 """Learn from all labelled documents which words and stems mark abuse, and which only look like them."""
 
+import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -75,14 +76,14 @@ def word_uses(examples: DataFrame) -> DataFrame:
     return grouped.agg(F.sum("documents").alias("documents"))
 
 
-def learn_lexicon(uses: DataFrame, seed_terms: Sequence[str], max_terms: int) -> Lexicon:
-    """The seed terms, and the `max_terms` words and stems whose `word_uses` most clearly mark toxic documents."""
+def learn_lexicon(uses: DataFrame, seed_terms: Sequence[str], max_terms: int | None = None) -> Lexicon:
+    """The seed terms, and the words and stems whose `word_uses` mark toxic documents: all, or up to `max_terms`."""
     with Scratch(uses.sparkSession) as scratch:
         words = scratch.table(_word_counts(uses))
         counts = {Entry(term.lower()): (_SEED_TOXIC, _SEED_CLEAN) for term in seed_terms}
         for row in words.where(F.col("word").isin([entry.text for entry in counts])).collect():
             counts[Entry(row.word)] = row.toxic + _SEED_TOXIC, row.clean + _SEED_CLEAN
-        for row in _telling_terms(words, max_terms):
+        for row in _within_limit(_telling_terms(words), max_terms):
             counts.setdefault(Entry(row.term, row.is_stem), (row.toxic, row.clean + 1))
         lookalikes = _ordinary_lookalikes(words, list(counts))
 
@@ -122,7 +123,7 @@ def _word_counts(uses: DataFrame) -> DataFrame:
     return by_context.groupBy("word").agg(*(F.zeroifnull(n).cast("long").alias(name) for name, n in counts.items()))
 
 
-def _telling_terms(words: DataFrame, max_terms: int) -> list[Row]:
+def _telling_terms(words: DataFrame) -> list[Row]:
     """Terms that are precise, and likelier than the best that chance gives among words so frequent."""
     vocabulary, toxic, clean = words.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     if not toxic or not clean:
@@ -147,7 +148,24 @@ def _telling_terms(words: DataFrame, max_terms: int) -> list[Row]:
     by_chance = F.log(F.greatest(vocabulary / seen, F.lit(20.0)))
     is_precise = F.col("toxic") >= max(_MIN_PRECISION, base_rate) * seen
     telling = terms.where(is_precise & (log_ratio > by_chance))
-    return telling.orderBy(log_ratio.desc(), "term", "is_stem").limit(max_terms).collect()
+    found = telling.withColumn("log_ratio", log_ratio).collect()
+    return sorted(found, key=lambda row: (-row.log_ratio, row.term, row.is_stem))
+
+
+def _within_limit(terms: list[Row], max_terms: int | None) -> list[Row]:
+    """Terms that a stem covers add only their own weights and misspellings, so they are the first to give way."""
+    if max_terms is None or len(terms) <= max_terms:
+        return terms
+    stems = {row.term for row in terms if row.is_stem}
+
+    def is_covered(row: Row) -> bool:
+        return any(row.term[:size] in stems for size in _STEM_LETTERS if size < len(row.term) or not row.is_stem)
+
+    ranked = sorted(terms, key=is_covered)
+    lost = sum(not is_covered(row) for row in ranked[max_terms:])
+    message = f"max_terms={max_terms} leaves out {len(terms) - max_terms} terms, of which no stem covers {lost}."
+    warnings.warn(message, stacklevel=3)
+    return ranked[:max_terms]
 
 
 def _ordinary_lookalikes(words: DataFrame, entries: list[Entry]) -> list[Row]:

@@ -106,6 +106,21 @@ def test_thousands_of_copies_of_one_document_do_not_erase_its_insult(scattered,
     assert [round(score) for score in scores_of(scattered, model, "what a snarfle", "what a quillwort")] == [1, 0]
 
 
+def test_every_telling_term_is_kept(spark, chance):
+    insults = ["".join(chance.choices("cjmqswxy", k=8)) for _ in range(2100)]
+    rows = [(" ".join(chance.sample(insults, len(insults))), 1) for _ in range(12)]
+    lexicon = model_of(spark, rows + [(prose(chance, 300), 0) for _ in range(400)]).lexicon
+    assert len(set(map(Entry, insults)) - set(lexicon.entries)) == 0
+
+
+def test_a_limit_on_terms_warns_and_leaves_out_the_forms_of_a_stem_first(spark, chance):
+    insults = [f"grubnik{ending}" for ending in "abcdef"] * 20 + ["snarfle"] * 10
+    rows = [(f"{prose(chance, 10)} {insult} {prose(chance, 10)}", 1) for insult in insults]
+    with pytest.warns(UserWarning, match="max_terms=2 leaves out"):
+        model = model_of(spark, rows + [(prose(chance, 40), 0) for _ in range(800)], seed_terms=(), max_terms=2)
+    assert model.lexicon.entries == [Entry("grubnik", is_stem=True), Entry("snarfle")]
+
+
 def test_an_empty_table(spark, untrained):
     assert score_toxicity(documents(spark, []), untrained).isEmpty()
 
