@@ -22,9 +22,10 @@ class Slot:
     texts: Counter[str] = field(default_factory=Counter)
 
     def walk(self) -> Iterator["Slot"]:
-        yield self
-        for child in self.children:
-            yield from child.walk()
+        waiting = [self]
+        while waiting:
+            yield (below := waiting.pop())
+            waiting += below.children[::-1]
 
 
 @dataclass(eq=False)

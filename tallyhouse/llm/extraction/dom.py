@@ -1,4 +1,4 @@
-"""Reduce a page to the tree of its block elements that hold text."""
+"""Reduce a page to the tree of its block elements that hold text. It can be of any depth, so nothing may recurse."""
 
 import re
 from collections import Counter
@@ -10,8 +10,6 @@ from typing import NamedTuple
 from tallyhouse.llm.extraction import markup
 
 TEXT = "#text"
-# Elements nested deeper than this still part blocks of text, but make no nodes.
-_MAX_DEPTH = 64
 
 
 class Block(NamedTuple):
@@ -34,9 +32,10 @@ class Node:
     is_repeated: bool = False
 
     def walk(self) -> Iterator["Node"]:
-        yield self
-        for child in self.children:
-            yield from child.walk()
+        waiting = [self]
+        while waiting:
+            yield (below := waiting.pop())
+            waiting += below.children[::-1]
 
     def adopt(self, child: "Node") -> None:
         """Add a child, as part of the one before if it continues a run. Unnamed containers are told apart by place."""
@@ -50,8 +49,10 @@ class Node:
             self.children.append(child)
 
     def _is_shaped_like(self, other: "Node") -> bool:
-        is_alike = (self.label, self.role, len(self.children)) == (other.label, other.role, len(other.children))
-        return is_alike and all(map(Node._is_shaped_like, self.children, other.children))
+        return self.label == other.label and all(
+            (left.label, left.role, len(left.children)) == (right.label, right.role, len(right.children))
+            for left, right in zip(self.walk(), other.walk())
+        )
 
 
 @dataclass(eq=False)
@@ -68,9 +69,10 @@ def parse_page(html: str) -> Page:
 
 
 class _Open(NamedTuple):
-    """An open element, the node that its content goes to, and whether it made that node."""
+    """An open element, the innermost block of its content, the node that this goes to, and whether it made that."""
 
     tag: str
+    block_tag: str
     node: Node
     is_own: bool
     is_hidden: bool
@@ -81,7 +83,7 @@ class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self._page = Page("body", "body")
-        self._open = [_Open("", self._page, True, False, False)]
+        self._open = [_Open("", "", self._page, True, False, False)]
         self._open_tags = Counter()
         self._pieces: list[str] = []
         self._unlinked = self._blocks = 0
@@ -110,10 +112,10 @@ class _TreeBuilder(HTMLParser):
         is_hidden = parent.is_hidden or markup.is_unseen(tag, attributes) or (is_inline and role == "furniture")
         if not is_inline and not is_hidden:
             self._end_block()
-        is_own = not is_inline and not is_hidden and len(self._open) < _MAX_DEPTH
+        is_own = not is_inline and not is_hidden
         node = Node(tag, _label(tag, attributes), role) if is_own else parent.node
         is_link = parent.is_link or (tag == "a" and "href" in attributes)
-        self._open.append(_Open(tag, node, is_own, is_hidden, is_link))
+        self._open.append(_Open(tag, parent.block_tag if is_inline else tag, node, is_own, is_hidden, is_link))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -142,10 +144,7 @@ class _TreeBuilder(HTMLParser):
 
     def _close_implied_by(self, tag: str) -> None:
         ended = markup.ENDED_BY.get(tag, ("p",))
-        while True:
-            blocks = (held.tag for held in reversed(self._open[-_MAX_DEPTH:]) if held.tag not in markup.INLINE_TAGS)
-            if (innermost := next(blocks, None)) not in ended:
-                return
+        while (innermost := self._open[-1].block_tag) in ended:
             self.handle_endtag(innermost)
 
     def _pop(self) -> str:

@@ -10,7 +10,7 @@ hosts with a single page.
 import heapq
 import zlib
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from statistics import fmean
 
 from tallyhouse.llm.extraction.alignment import Slot, align
@@ -33,13 +33,12 @@ def main_texts(pages: Sequence[str]) -> list[str]:
     trees, layout = [parse_page(html) for html in pages], Slot("body")
     slots = {node: slot for tree in trees for node, slot in align(tree, layout).items()}
     _count_texts(trees, slots)
-    template = defaultdict(set)
-    _find_template(layout, template)
+    template = _find_template(layout)
 
     for tree in trees:
         for node in tree.walk():
             node.blocks = [block for block in node.blocks if block.text not in template[slots[node]]]
-        _prune(tree, _weight(tree), in_content=False)
+        _prune(tree)
     weights = _usual_weights(trees, slots)
     return ["\n".join(block.text for block in _main_blocks(tree, weights)) for tree in trees]
 
@@ -60,14 +59,12 @@ def _usual_weights(trees: list[Page], slots: dict[Node, Slot]) -> dict[Node, flo
     """For each node, how much unlinked text its slot holds on an average page that has any there."""
     records = {slots[node] for node in slots if node.is_repeated and len(node.children) > 1 and node.tag != "section"}
     seen = defaultdict(list)
-
-    def weigh(node: Node) -> float:
-        size = sum(block.unlinked for block in node.blocks) + sum(map(weigh, node.children))
-        seen[slots[node]].append(size * _RECORD_WEIGHT if slots[node] in records else size)
-        return seen[slots[node]][-1]
-
     for tree in trees:
-        weigh(tree)
+        weights = {}
+        for node in _bottom_up(tree):
+            size = sum(block.unlinked for block in node.blocks) + sum(map(weights.get, node.children))
+            weights[node] = size * _RECORD_WEIGHT if slots[node] in records else size
+            seen[slots[node]].append(weights[node])
     means = {slot: fmean(weights) for slot, weights in seen.items()}
     return {node: means[slot] for node, slot in slots.items() if slot in means}
 
@@ -76,8 +73,16 @@ def _blocks(node: Node) -> list[Block]:
     return [block for below in node.walk() for block in below.blocks]
 
 
-def _weight(node: Node) -> int:
-    return sum(block.unlinked for block in _blocks(node))
+def _bottom_up(tree: Node | Slot) -> list:
+    return list(tree.walk())[::-1]
+
+
+def _totals(tree: Node | Slot, measure: Callable[..., int]) -> dict[Node | Slot, int]:
+    """For each part of a tree, the sum of `measure` over that part and all below it."""
+    totals = {}
+    for part in _bottom_up(tree):
+        totals[part] = measure(part) + sum(map(totals.get, part.children))
+    return totals
 
 
 def _sketch(page: Page) -> set[tuple]:
@@ -89,57 +94,80 @@ def _sketch(page: Page) -> set[tuple]:
 
 
 def _headlines(node: Node) -> list[Block]:
-    return [block for below in node.walk() if below.tag == "h1" for block in _blocks(below)]
-
-
-def _holds_one_article(slot: Slot) -> bool:
-    """Whether this is an article element whose text hardly varies: one article under several titles, not a template."""
-    if slot.label.partition(".")[0] != "article":
-        return False
-    sizes = [(len(text) * count, count > 1) for below in slot.walk() for text, count in below.texts.items()]
-    return sum(size for size, recurs in sizes if recurs) >= _MAIN_SHARE * sum(size for size, _ in sizes)
-
-
-def _find_template(slot: Slot, template: dict[Slot, set[str]]) -> None:
-    """Enter the constant texts of every slot below `slot`."""
-    for child in (child for child in slot.children if not _holds_one_article(child)):
-        is_well_known = child.articles >= _ARTICLES_FOR_PROSE
-        recurring = {text: count for text, count in child.texts.items() if count > 1}
-        is_constant = sum(recurring.values()) >= _CONSTANT_SHARE * child.texts.total()
-        if is_constant and (is_well_known or slot.label not in PROSE_TAGS):
-            template[child] = set(recurring)
+    blocks, waiting = [], [node]
+    while waiting:
+        if (below := waiting.pop()).tag == "h1":
+            blocks += _blocks(below)
         else:
-            needed = max(_CONSTANT_SHARE * child.articles, _ARTICLES_FOR_PROSE)
-            template[child] = {text for text, count in recurring.items() if count >= needed}
-        _find_template(child, template)
-
-
-def _prune(node: Node, page_weight: int, in_content: bool) -> None:
-    """Remove the furniture below `node`, and whatever has no text left."""
-    in_content = in_content or node.role in ("article", "main")
-    node.children = [child for child in node.children if not _is_furniture(child, page_weight, in_content)]
-    for child in node.children:
-        _prune(child, page_weight, in_content)
-    node.children = [child for child in node.children if child.children or child.blocks]
-
-
-def _is_furniture(node: Node, page_weight: int, in_content: bool) -> bool:
-    if node.role in ("article", "main"):
-        return False
-    if node.role is None:
-        return not in_content and _is_menu(node)
-    tags = {below.tag for below in node.walk()}
-    if "main" in tags or {"article", "h1"} <= tags:
-        return False
-    if node.role == "header":
-        return not (in_content and "h1" in tags)
-    return node.role == "furniture" or _weight(node) < (0.5 if "h1" in tags else 0.95) * page_weight
+            waiting += below.children[::-1]
+    return blocks
 
 
-def _is_menu(node: Node) -> bool:
-    if node.tag == TEXT or node.tag in PARAGRAPH_TAGS or _headlines(node):
-        return False
-    return _weight(node) < _MENU_SHARE * sum(len(block.text) for block in _blocks(node))
+def _single_articles(layout: Slot) -> set[Slot]:
+    """The article elements whose text hardly varies: one article under several titles, not a template."""
+    sizes = _totals(layout, lambda slot: sum(len(text) * count for text, count in slot.texts.items()))
+    recurring = _totals(layout, lambda slot: sum(len(text) * count for text, count in slot.texts.items() if count > 1))
+    articles = (slot for slot in sizes if slot.label.partition(".")[0] == "article")
+    return {slot for slot in articles if recurring[slot] >= _MAIN_SHARE * sizes[slot]}
+
+
+def _find_template(layout: Slot) -> dict[Slot, set[str]]:
+    """The constant texts of every slot."""
+    template, spared, waiting = defaultdict(set), _single_articles(layout), [layout]
+    while waiting:
+        slot = waiting.pop()
+        for child in (child for child in slot.children if child not in spared):
+            is_well_known = child.articles >= _ARTICLES_FOR_PROSE
+            recurring = {text: count for text, count in child.texts.items() if count > 1}
+            is_constant = sum(recurring.values()) >= _CONSTANT_SHARE * child.texts.total()
+            if is_constant and (is_well_known or slot.label not in PROSE_TAGS):
+                template[child] = set(recurring)
+            else:
+                needed = max(_CONSTANT_SHARE * child.articles, _ARTICLES_FOR_PROSE)
+                template[child] = {text for text, count in recurring.items() if count >= needed}
+            waiting.append(child)
+    return template
+
+
+def _prune(tree: Node) -> None:
+    """Remove the furniture, and whatever has no text left."""
+    contents, in_content = _Contents(tree), set()
+    for node in tree.walk():
+        if node in in_content or node.role in ("article", "main"):
+            in_content.update(node.children)
+        node.children = [child for child in node.children if not contents.is_furniture(child, child in in_content)]
+    for node in _bottom_up(tree):
+        node.children = [child for child in node.children if child.children or child.blocks]
+
+
+class _Contents:
+    """What each node of a page holds before any is removed."""
+
+    def __init__(self, tree: Node):
+        self._weights = _totals(tree, lambda node: sum(block.unlinked for block in node.blocks))
+        self._lengths = _totals(tree, lambda node: sum(len(block.text) for block in node.blocks))
+        self._page_weight = self._weights[tree]
+        self._tags: dict[Node, set[str]] = {}
+        for node in _bottom_up(tree):
+            self._tags[node] = ({node.tag} & {"main", "article", "h1"}).union(*map(self._tags.get, node.children))
+        self._headline_lengths = _totals(tree, lambda node: self._lengths[node] if node.tag == "h1" else 0)
+
+    def is_furniture(self, node: Node, in_content: bool) -> bool:
+        if node.role in ("article", "main"):
+            return False
+        if node.role is None:
+            return not in_content and self._is_menu(node)
+        tags = self._tags[node]
+        if "main" in tags or {"article", "h1"} <= tags:
+            return False
+        if node.role == "header":
+            return not (in_content and "h1" in tags)
+        return node.role == "furniture" or self._weights[node] < (0.5 if "h1" in tags else 0.95) * self._page_weight
+
+    def _is_menu(self, node: Node) -> bool:
+        if node.tag == TEXT or node.tag in PARAGRAPH_TAGS or self._headline_lengths[node]:
+            return False
+        return self._weights[node] < _MENU_SHARE * self._lengths[node]
 
 
 def _main_blocks(tree: Node, weights: dict[Node, float]) -> list[Block]:
@@ -156,7 +184,8 @@ def _declared_content(tree: Node, weights: dict[Node, float]) -> Node | None:
     for role in ("article", "main"):
         marked = (node for node in tree.walk() if node.role == role)
         if found := [node for node in marked if not node.is_repeated or weights[node] >= _MAIN_SHARE * weights[tree]]:
-            return max(found, key=lambda node: (bool(_headlines(node)), weights[node]))
+            headlines = _totals(tree, lambda node: node.tag == "h1")
+            return max(found, key=lambda node: (headlines[node] > 0, weights[node]))
     return None
 
 

@@ -112,6 +112,23 @@ def test_the_template_is_induced_where_the_markup_says_nothing(chance):
     assert "All rights" in main_texts(pages[-1:])[0]
 
 
+@pytest.mark.parametrize("opening", ["<font>", "<div>", "<div class='has-sidebar'>"])
+@pytest.mark.parametrize("depth", [70, 3000])
+def test_roles_hold_at_any_depth(opening, depth):
+    content = "<nav>Home</nav><article><h1>Title</h1><p>Body</p><div class='ad-box'>Buy</div></article><footer>End"
+    assert main_texts([opening * depth + content]) == ["Title\nBody"]
+
+
+def test_the_template_is_induced_at_any_depth(chance):
+    articles = [[prose(chance, 5), *(prose(chance, 40) for _ in range(count))] for count in range(1, 7)]
+    pages = ["<div>" * 2000 + unmarked_page(chance, blocks) for blocks in articles]
+    assert main_texts(pages) == ["\n".join(blocks) for blocks in articles]
+
+
+def test_a_block_ends_a_paragraph_however_many_inline_elements_are_open():
+    assert main_texts(["<p class='ad'>Buy" + "<font>" * 100 + "<p>Body"]) == ["Body"]
+
+
 def test_copies_and_revisions_of_an_article_do_not_become_template(chance):
     blocks = ["Title", prose(chance, 300), prose(chance, 30)]
     revisions = [[blocks[0], f"{blocks[1]} {edit}", blocks[2]] for edit in range(8)] + [blocks] * 8
