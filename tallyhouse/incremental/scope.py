@@ -26,10 +26,10 @@ def affected_orders(changed: Sources, order_items: DataFrame, scratch: Scratch)
         links = changed[table].select(LINKS[table])
         if LINKS[table] == "order_id":
             return links
-        return IdSet(scratch.table(links.distinct())).rows_of(order_items, ORDER_ITEMS.key).select("order_id")
+        return IdSet(scratch.table(links.distinct()), scratch).rows_of(order_items, ORDER_ITEMS.key).select("order_id")
 
     order_ids = run_for_each(order_items.sparkSession, FACT_SOURCES, orders_of).values()
-    return IdSet(scratch.table(union_all(order_ids).distinct()))
+    return IdSet(scratch.table(union_all(order_ids).distinct()), scratch)
 
 
 def narrowed_to(sources: Sources, orders: IdSet, scratch: Scratch) -> Sources:
@@ -40,5 +40,5 @@ def narrowed_to(sources: Sources, orders: IdSet, scratch: Scratch) -> Sources:
         ORDERS: orders.rows_of(sources[ORDERS]),
         ORDER_ITEMS: lines,
         PAYMENTS: orders.rows_of(sources[PAYMENTS], PAYMENTS.key),
-        RETURNS: IdSet(lines.select(ORDER_ITEMS.key)).rows_of(sources[RETURNS], RETURNS.key),
+        RETURNS: IdSet(lines.select(ORDER_ITEMS.key), scratch).rows_of(sources[RETURNS], RETURNS.key),
     }

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import bounded_sample, whole_text
 from tallyhouse.operators.narrowing import IdSet
+from tallyhouse.storage.scratch import Scratch
 
 
 def usable_labels(labels: DataFrame, column: str) -> DataFrame:
@@ -16,12 +17,12 @@ def usable_labels(labels: DataFrame, column: str) -> DataFrame:
     return ranges.where("label = highest").drop("highest")
 
 
-def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def labelled_texts(documents: DataFrame, labels: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """`doc_id`, `text` and `label` of the documents that have one of the `usable_labels`, which are a stored table.
 
     Texts without a label, usually nearly all, are kept out of the shuffle.
     """
-    return IdSet(labels.select("doc_id")).rows_of(_texts(documents)).join(labels, "doc_id")
+    return IdSet(labels.select("doc_id"), scratch).rows_of(_texts(documents)).join(labels, "doc_id")
 
 
 def sampled_texts(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:

@@ -61,7 +61,7 @@ def fit_toxicity_model(
     with prompt_shuffle_cleanup(spark), Scratch(spark) as scratch:
         known = scratch.table(usable_labels(labels, label))
         with Scratch(spark) as texts:
-            copies = labelled_texts(documents, known).groupBy("text", "label")
+            copies = labelled_texts(documents, known, texts).groupBy("text", "label")
             examples = texts.table(copies.agg(F.min("doc_id").alias("doc_id")))
             fold_uses, other_uses = (scratch.table(word_uses(examples.where(side))) for side in (in_fold, ~in_fold))
             trial = ToxicityModel(learn_lexicon(other_uses, seed_terms, max_terms), _PRIOR)

@@ -2,11 +2,14 @@
 
 from functools import cached_property
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.estimates import fits_broadcast
+from tallyhouse.operators.frames import small_table
 from tallyhouse.operators.joins import lookup
+from tallyhouse.storage.scratch import Scratch
 
 _RANGES = 32
 # The Bloom filter has a word of 64 bits for every two ids, but never more words than this.
@@ -19,10 +22,13 @@ class IdSet:
     A few ranges that hold all the ids reach the Parquet scan, which skips the files and row groups outside them.
     A Bloom filter of bounded size then keeps most other rows out of any shuffle. Both are plain conditions, so Spark
     applies them before it merges an upserted table with its changes. A join has the last word.
+
+    The filter is built once and goes to `scratch`; without one it lasts as long as the application.
     """
 
-    def __init__(self, ids: DataFrame):
+    def __init__(self, ids: DataFrame, scratch: Scratch | None = None):
         self.ids = ids
+        self._scratch = scratch
         [self.key] = ids.columns
 
     def rows_of(self, table: DataFrame, spread_by: str | None = None) -> DataFrame:
@@ -33,6 +39,11 @@ class IdSet:
             return likely.join(self.ids, self.key).select(*table.columns)
         return lookup(likely, self.ids, self.key, spread_by=spread_by).select(*table.columns)
 
+    def split(self, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of `table` that may have one of the ids, and those that surely have none. Neither are shuffled."""
+        is_likely = self._may_be_listed
+        return table.where(is_likely), table.where(~is_likely.eqNullSafe(True))
+
     @cached_property
     def _may_be_listed(self) -> Column:
         low, high, count = self.ids.agg(F.min(self.key), F.max(self.key), F.count(self.key)).first()
@@ -49,7 +60,9 @@ class IdSet:
         hashed = f"xxhash64(bigint({self.key}))"
         word = F.expr(f"pmod({hashed}, {words})")
         bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (40, 48, 56)))
-        blank = self.ids.sparkSession.range(words).selectExpr("id as _word", "0L as _bits")
-        filled = blank.union(self.ids.select(word, bits)).groupBy("_word").agg(F.bit_or("_bits").alias("_bits"))
-        in_order = filled.selectExpr("sort_array(collect_list(struct(_word, _bits)))._bits").scalar()
-        return F.get(in_order, word.cast("int")).bitwiseAND(bits) == bits
+        places, filled = self.ids.groupBy(word).agg(F.bit_or(bits)).toArrow().columns
+        in_order = np.zeros(words, np.int64)
+        in_order[places.to_numpy()] = filled.to_numpy()
+        spark = self.ids.sparkSession
+        stored = (self._scratch or Scratch(spark)).table(small_table(spark, [(in_order,)], "_bits array<bigint>"))
+        return F.get(stored.scalar(), word.cast("int")).bitwiseAND(bits) == bits

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.money import REPORT_AMOUNT, sum_money
 from tallyhouse.incremental.order_facts import ORDER_FACTS, update_order_facts
 from tallyhouse.models.graph import MODELS, STORED_MODELS, Model, Warehouse, in_waves, tables_behind, tables_read_by
+from tallyhouse.operators.estimates import fits_broadcast
 from tallyhouse.operators.frames import named, union_all
+from tallyhouse.operators.narrowing import IdSet
 from tallyhouse.quality.suite import CHECKS, TEST_REPORT
 from tallyhouse.quality.tally import run_checks
 from tallyhouse.session import run_for_each, run_together
@@ -17,6 +19,8 @@ from tallyhouse.sources.stored import stored_name, stored_sources
 from tallyhouse.storage.scratch import Scratch, materialize
 from tallyhouse.storage.store import Snapshot, Transaction
 
+_LINE_FINANCIALS = MODELS["int_order_item_financials"]
+
 
 def store_model(
     transaction: Transaction, warehouse: Warehouse, model: Model, incremental: bool, lookback: timedelta
@@ -82,12 +86,27 @@ def create_views(snapshot: Snapshot) -> None:
             warehouse[name].createOrReplaceTempView(name)
 
 
+def _line_financials(warehouse: Warehouse, scratch: Scratch) -> DataFrame:
+    """The model of that name, for which only the lines that may have a return are shuffled to meet theirs.
+
+    The others keep their order, so later sums and tests by order id do much of their work before a shuffle.
+    """
+    lines, products, returned = warehouse.get(*_LINE_FINANCIALS.inputs)
+    returned = scratch.measured(returned)
+    if fits_broadcast(returned):
+        return _LINE_FINANCIALS.build(lines, products, returned)
+    likely, others = IdSet(returned.select(_LINE_FINANCIALS.key), scratch).split(lines)
+    parts = (others, products, returned.limit(0)), (likely, products, returned)
+    return union_all(_LINE_FINANCIALS.build(*inputs) for inputs in parts)
+
+
 def _build_and_test(
     spark: SparkSession, warehouse: Warehouse, store: Callable[[Model], None], scratch: Scratch
 ) -> DataFrame:
     """Call `store` on each table once those that it reads are stored, and give the report of all tests."""
 
     def build() -> None:
+        warehouse.use_stored(_LINE_FINANCIALS.name, _line_financials(warehouse, scratch))
         for wave in in_waves(STORED_MODELS, needs=tables_read_by):
             run_for_each(spark, wave, store)
 

@@ -26,6 +26,8 @@ from tallyhouse.storage.scratch import new_output_folder
 _MANIFEST_NAMES = "[0-9]*.json"
 # Changed rows say which upsert they came with, and whether they exist or stand for a deletion.
 _CHANGE_FIELDS = (StructField("_upsert", IntegerType()), StructField("_exists", BooleanType()))
+# Parquet's second page format stores ids as differences and keys without their shared prefixes.
+_ENCODING = {"compression": "zstd", "parquet.writer.version": "v2"}
 
 
 class MissingTableError(LookupError):
@@ -152,7 +154,7 @@ class Transaction(Snapshot):
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = join_path(self.root, *name.split("."), f"v{self.version + 1}-{uuid4().hex[:12]}")
-        rows.write.parquet(folder, partitionBy=partition_by)
+        rows.write.options(**_ENCODING).parquet(folder, partitionBy=partition_by)
         return folder
 
 

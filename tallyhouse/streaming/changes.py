@@ -57,7 +57,7 @@ def _merge(transaction: Transaction, table: SourceTable, batch: DataFrame, scrat
     arrived = scratch.table(last_delivered(batch, table))
     if arrived.isEmpty():
         return arrived
-    stored = scratch.table(IdSet(arrived.select(table.key)).rows_of(transaction.read(current_name(table))))
+    stored = scratch.table(IdSet(arrived.select(table.key), scratch).rows_of(transaction.read(current_name(table))))
     later = (
         arrived.join(stored.selectExpr(table.key, "load_seq as stored_seq"), table.key, "left")
         .where("stored_seq is null or load_seq > stored_seq")
@@ -101,7 +101,7 @@ class Summary(NamedTuple):
     def _apply(self, transaction: Transaction, batch: DataFrame) -> None:
         with Scratch(transaction.spark) as scratch:
             groups = scratch.table(_merge(transaction, self.source, batch, scratch).select(self.group).distinct())
-            members = IdSet(groups).rows_of(transaction.read(current_name(self.source)), self.source.key)
+            members = IdSet(groups, scratch).rows_of(transaction.read(current_name(self.source)), self.source.key)
             transaction.upsert(self.name, self.summarize(members), [self.group], scope=groups)
 
 

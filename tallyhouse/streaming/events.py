@@ -121,7 +121,8 @@ def daily_sales(store: TableStore, orders: DataFrame, at_rest: Sources) -> Flow:
     def apply(transaction: Transaction, batch: DataFrame) -> None:
         with Scratch(store.spark) as scratch:
             sales = scratch.table(staging.orders(batch).where(staging.IS_SALE))
-            facts = scratch.table(core.with_line_totals(sales, IdSet(sales.select("order_id")).rows_of(totals)))
+            sold = IdSet(sales.select("order_id"), scratch)
+            facts = scratch.table(core.with_line_totals(sales, sold.rows_of(totals)))
             new_buyers = _unseen(buyers(facts), transaction.read(DAILY_BUYERS), "order_date")
             newcomers = transaction.append(DAILY_BUYERS, new_buyers).groupBy(*DAY_AND_CHANNEL).count()
             days = marts.daily_sales(facts).join(newcomers, list(DAY_AND_CHANNEL), "left")

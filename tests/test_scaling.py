@@ -18,7 +18,7 @@ from tallyhouse.models.graph import MODELS, Warehouse
 from tallyhouse.operators.estimates import scanned_bytes
 from tallyhouse.operators.joins import thinned
 from tallyhouse.operators.narrowing import IdSet
-from tallyhouse.plans.queries import warehouse_gated_build
+from tallyhouse.plans.queries import warehouse_full_refresh, warehouse_gated_build
 from tallyhouse.quality import queries as quality
 from tallyhouse.quality.suite import checks_matching
 from tallyhouse.quality.tally import run_checks
@@ -207,3 +207,17 @@ def test_orphans_are_found_among_the_rows_of_a_hot_parent(distant_spark, awkward
     expected = [payment["payment_id"] for payment in awkward.export[PAYMENTS] if payment["order_id"] not in orders]
     assert "_piece" in plan_of(orphans)
     assert expected and values_of(orphans, "payment_id") == expected
+
+
+def test_a_build_does_not_shuffle_the_lines_without_returns(spark, shop, store):
+    shop.open()
+    shop.sell(1, "2024-01-05")
+    for key in range(2, 2_001):
+        shop.add(ORDER_ITEMS, key)
+    for key in range(1_001, 2_001):
+        shop.add(RETURNS, key, order_item_id=key)
+    warehouse_full_refresh(with_broadcast_limit(spark, 2_000), shop.write(), store.root)
+
+    lines = store.read("core.fct_order_items")
+    assert_same_rows(lines, defined("fct_order_items", shop.folder))
+    assert [line.order_item_id for line in lines.where("return_event_count = 0").collect()] == list(range(1, 1_001))

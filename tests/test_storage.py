@@ -3,6 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from tallyhouse.operators.estimates import scanned_bytes
 from tallyhouse.operators.frames import small_table
 from tallyhouse.operators.merge import SchemaChangeError
 from tallyhouse.storage.files import Location
@@ -153,3 +154,8 @@ def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(cluster)
+
+
+def test_ascending_ids_take_less_than_a_byte_each(spark, store):
+    ids = store.replace(TABLE, spark.range(10**9, 10**9 + 300_000, 3, 1))
+    assert scanned_bytes(ids) < ids.count() == 100_000
