@@ -112,8 +112,8 @@ def _build_and_test(
 
     # Tests that read nothing but the sources run during the build.
     early = [check for check in CHECKS if not any(map(tables_behind, check.inputs))]
-    _, early_report = run_together(spark, build, lambda: scratch.table(run_checks(early, warehouse)))
-    return early_report.unionByName(run_checks([check for check in CHECKS if check not in early], warehouse))
+    _, early_report = run_together(spark, build, lambda: scratch.table(run_checks(early, warehouse, scratch)))
+    return early_report.unionByName(run_checks([check for check in CHECKS if check not in early], warehouse, scratch))
 
 
 def table_summary(snapshot: Snapshot) -> DataFrame:

@@ -7,16 +7,18 @@ joined, so a hot key costs nothing.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tallyhouse.functions.bitmaps import bit_of, word_of
 from tallyhouse.operators.estimates import same_result
 from tallyhouse.operators.frames import named, small_table, union_all
 from tallyhouse.quality.checks import Check
+from tallyhouse.storage.scratch import Scratch
 
 _CHECK_KEY = ("model", "column_name", "test_name")
 _CHECK_COLUMNS = "model string, column_name string, test_name string, counts string, tally int, member int"
@@ -26,14 +28,23 @@ _FAILURES = """case counts
     when 'repeats' then int(value is not null and seen[0] > 1)
     when 'orphans' then if(value is not null and seen[0] = 0, seen[member], 0)
 end"""
+_SIGHTING_COLUMNS = "tally int, member int, number bigint, text string"
+# A tally with more doubtful words than this has all its values counted, which gives the same failures.
+_BROADCAST_WORDS = 100_000
 
 
-def run_checks(checks: Sequence[Check], relations: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per check, passing ones too, with its number of `failures` and its `status`."""
+def run_checks(
+    checks: Sequence[Check], relations: Mapping[str, DataFrame], scratch: Scratch | None = None
+) -> DataFrame:
+    """One row per check, passing ones too, with its number of `failures` and its `status`.
+
+    With `scratch`, which must outlast the result, ids are first compared as bitmaps, and only those that may fail
+    are read again and counted. That saves most of the shuffle, and suits relations that are cheap to read twice.
+    """
     tallies = _Tallies(checks, relations)
     nothing_found = tallies.checks.selectExpr(*_CHECK_KEY, "0L as failures")
     return (
-        union_all([tallies.failing_values(), nothing_found])
+        union_all([tallies.failing_values(scratch), nothing_found])
         .groupBy(*_CHECK_KEY)
         .agg(*named(failures="sum(failures)", status="if(sum(failures) = 0, 'pass', 'fail')"))
     )
@@ -52,6 +63,10 @@ class _Probe(NamedTuple):
     suspect: str | None = None
 
 
+# Probes by the numbers of their tally and of their member there.
+_Probes = dict[tuple[int, int], _Probe]
+
+
 class _Tallies:
     """What some checks need counted. A tally's first member is a probe; any others refer to it as their parent."""
 
@@ -62,21 +77,60 @@ class _Tallies:
         rows = [(check.model, check.column, check.test, check.counts, *self._place(check)) for check in checks]
         self.checks = small_table(relations[checks[0].model].sparkSession, rows, _CHECK_COLUMNS)
 
-    def failing_values(self) -> DataFrame:
-        by_relation = defaultdict(dict)
-        for tally, members in enumerate(self._members.values()):
-            for member, probe in enumerate(members):
-                by_relation[probe.relation][tally, member] = probe
+    def failing_values(self, scratch: Scratch | None = None) -> DataFrame:
+        sightings = self._screened(scratch) if scratch else self._seen_by(self._probes(range(len(self._members))))
         counters = ", ".join(f"count_if(member = {member})" for member in range(max(map(len, self._members.values()))))
         return (
-            union_all(_sightings(self._relations[name], probes) for name, probes in by_relation.items())
-            .groupBy("tally", "number", "text")
+            sightings.groupBy("tally", "number", "text")
             .agg(*named(seen=f"array({counters})", value="coalesce(text, string(number))"))
             .join(F.broadcast(self.checks), "tally")
             .selectExpr(*_CHECK_KEY, "value", "seen[member] as occurrences", f"{_FAILURES} as failures")
             .where("failures > 0")
         )
 
+    def _screened(self, scratch: Scratch) -> DataFrame:
+        """All sightings but those of ids that surely neither repeat nor lack their parent."""
+        tallies = dict(enumerate(self._members.values()))
+        of_ids = {tally for tally, members in tallies.items() if all(map(self._takes_ids, members))}
+        doubts = scratch.table(_doubtful_words(self._seen_by(self._probes(of_ids))))
+        extent = named(words="count(*)", repeats="bool_or(repeats)", low="min(low)", high="max(high)")
+        doubted = {row.tally: row for row in doubts.groupBy("tally").agg(*extent).collect()}
+        narrowed = [tally for tally, row in doubted.items() if row.words <= _BROADCAST_WORDS]
+
+        probes = self._probes(((tallies.keys() - of_ids) | doubted.keys()) - set(narrowed))
+        for (tally, member), probe in self._probes(narrowed).items():
+            # Where no id repeats, the doubtful ones are those that the parent lacks, so the parent need not be read.
+            if (row := doubted[tally]).repeats or member:
+                probes[tally, member] = probe._replace(suspect=f"{probe.column} between {row.low}L and {row.high}L")
+
+        sightings = self._seen_by(probes)
+        is_narrowed = F.col("tally").isin(narrowed)
+        return (
+            sightings.selectExpr("*", f"{word_of('number')} as word")
+            .join(F.broadcast(doubts.where(is_narrowed)), ["tally", "word"], "left")
+            .where(~is_narrowed | F.expr(f"(bits & {bit_of('number')}) != 0"))
+            .select(*sightings.columns)
+        )
+
+    def _takes_ids(self, probe: _Probe) -> bool:
+        return probe in self._columns and isinstance(self._columns[probe].schema[0].dataType, IntegralType)
+
+    def _probes(self, tallies: Container[int]) -> _Probes:
+        return {
+            (tally, member): probe
+            for tally, members in enumerate(self._members.values())
+            for member, probe in enumerate(members)
+            if tally in tallies
+        }
+
+    def _seen_by(self, probes: _Probes) -> DataFrame:
+        by_relation = defaultdict(dict)
+        for place, probe in probes.items():
+            by_relation[probe.relation][place] = probe
+        if not by_relation:
+            return small_table(self.checks.sparkSession, [], _SIGHTING_COLUMNS)
+        return union_all(_sightings(self._relations[name], own) for name, own in by_relation.items())
+
     def _place(self, check: Check) -> tuple[int, int]:
         """Enter the check's probes, and give the numbers of its tally and of its member there."""
         if check.query:
@@ -104,7 +158,17 @@ class _Tallies:
         return same_result(self._columns[left], self._columns[right])
 
 
-def _sightings(rows: DataFrame, probes: Mapping[tuple[int, int], _Probe]) -> DataFrame:
+def _doubtful_words(sightings: DataFrame) -> DataFrame:
+    """Per tally and word, the `bits` of the ids that the first member lacks, or of all ids if it `repeats` one."""
+    bit = bit_of("number")
+    own, seen = f"bit_or(if(member = 0, {bit}, 0))", f"bit_or({bit})"
+    repeats = f"count_if(member = 0) > bit_count({own})"
+    words = sightings.groupBy("tally", *named(word=word_of("number")))
+    bits = f"if({repeats}, {seen}, {seen} & ~{own})"
+    return words.agg(*named(repeats=repeats, bits=bits, low="min(number)", high="max(number)")).where("bits != 0")
+
+
+def _sightings(rows: DataFrame, probes: _Probes) -> DataFrame:
     """One row per input row and probe that wants it. Ids stay numbers, which are cheaper to group by."""
     numeric = {field.name for field in rows.schema if isinstance(field.dataType, IntegralType)}
     columns = [probe.column for probe in probes.values()]
@@ -118,8 +182,10 @@ def _sightings(rows: DataFrame, probes: Mapping[tuple[int, int], _Probe]) -> Dat
     is_suspect = " or ".join(f"({suspect})" for suspect in suspects if suspect) or "false"
     each_hit = ", ".join(f"if({suspect or 'true'}, {place}, null)" for place, suspect in enumerate(suspects))
     unconditional = ", ".join(str(place) for place, suspect in enumerate(suspects) if not suspect)
+    # This filter reaches the Parquet reader, which skips clean row groups.
+    wanted = rows if unconditional else rows.where(is_suspect)
     return (
-        rows.selectExpr("*", f"explode(if({is_suspect}, array({each_hit}), array({unconditional}))) as _probe")
+        wanted.selectExpr("*", f"explode(if({is_suspect}, array({each_hit}), array({unconditional}))) as _probe")
         .where("_probe is not null")
         .selectExpr(
             per_probe("tally", "int", [tally for tally, _ in probes]),

@@ -2,15 +2,18 @@ from collections import Counter
 from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from tallyhouse.definitions import sql_definition
 from tallyhouse.features.cutoffs import CUTOFF
 from tallyhouse.features.snapshots import AUDIT_DATES
 from tallyhouse.models.graph import MODELS
 from tallyhouse.operators.frames import small_table
-from tallyhouse.quality import business, checks, queries
+from tallyhouse.quality import business, checks, queries, tally
 from tallyhouse.quality.suite import CHECKS, TEST_REPORT
 from tallyhouse.quality.tally import failing_values, run_checks
 from tallyhouse.sources.schema import PAYMENTS
+from tallyhouse.storage.scratch import Scratch
 from tests.comparing import connect, rows_of, values_of
 
 COLUMN_TESTS = {
@@ -109,3 +112,31 @@ def test_a_label_period_may_end_on_the_last_observed_day(spark):
 
     assert values_of(business.open_label_periods(dataset), "customer_id") == [2]
     assert rows_of(business.label_periods_by_cutoff(dataset), "spare_days", "rows_failing") == [(-1, 1), (0, 0)]
+
+
+@pytest.mark.parametrize("broadcast_words", [0, 100])
+def test_ids_compared_as_bitmaps_give_exact_failures(spark, monkeypatch, broadcast_words):
+    monkeypatch.setattr(tally, "_BROADCAST_WORDS", broadcast_words)
+    ids = {
+        "parent": [-(2**63), -1, 0, 63, 64, 2**63 - 1],
+        "child": [-(2**63), -(2**63), -2, -1, 62, 62, 62, 63, 64, 127, 2**63 - 2, None, None],
+    }
+    relations = {name: small_table(spark, zip(values), "id bigint") for name, values in ids.items()}
+    tests = [checks.unique(name, "id") for name in ids]
+    tests += [checks.relationships("child", "id", "parent"), checks.relationships("parent", "id", "child")]
+
+    with Scratch(spark) as scratch:
+        assert rows_of(run_checks(tests, relations, scratch), "model", "test_name", "failures") == [
+            ("child", "relationships", 6),
+            ("child", "unique", 2),
+            ("parent", "relationships", 2),
+            ("parent", "unique", 0),
+        ]
+
+
+def test_ids_that_their_bitmaps_clear_are_not_counted_one_by_one(spark):
+    with Scratch(spark) as scratch:
+        ids = scratch.table(spark.range(1_000))
+        report = run_checks([checks.unique("things", "id")], {"things": ids}, scratch)
+        assert values_of(report, "status") == ["pass"]
+        assert not set(ids.inputFiles()) & set(report.inputFiles())
