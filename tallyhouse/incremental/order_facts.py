@@ -48,17 +48,18 @@ def merge_order_facts(transaction: Transaction, rows: DataFrame) -> DataFrame:
     return transaction.upsert(ORDER_FACTS, rows, ["order_id"])
 
 
-def update_order_facts(transaction: Transaction, sources: Sources, lookback: timedelta = LOOKBACK) -> Increment:
+def update_order_facts(
+    transaction: Transaction, sources: Sources, lookback: timedelta = LOOKBACK, watermark: datetime | None = None
+) -> Increment:
     """Merge in the facts that changed at or after the stored watermark minus `lookback`.
 
     All facts are written if none is stored. Other stored rows stay even if they are outdated or their order
-    has lost its lines; `audits.drift` finds those.
+    has lost its lines; `audits.drift` finds those. A caller that knows the stored `watermark` saves a read of the fact.
     """
-    watermark = None
     if ORDER_FACTS in transaction:
         stored = transaction.read(ORDER_FACTS)
         if ("source_updated_at", "timestamp") not in stored.dtypes:
             require_same_columns(ORDER_FACTS, stored.schema, order_facts_of(sources).schema)
-        watermark = watermark_of(stored)
+        watermark = watermark or watermark_of(stored)
     with Scratch(transaction.spark) as scratch:
         return Increment(watermark, merge_order_facts(transaction, recent_facts(sources, watermark, lookback, scratch)))

@@ -1,15 +1,16 @@
 """One incremental update of the order fact per batch of the feeds."""
 
+from datetime import datetime
 from itertools import islice
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.dates import instant_literal
+from tallyhouse.functions.dates import instant_from_micros
 from tallyhouse.functions.money import REPORT_AMOUNT, sum_money
 from tallyhouse.incremental.order_facts import ORDER_FACTS, Increment, update_order_facts
 from tallyhouse.incremental.scope import FACT_SOURCES
 from tallyhouse.loading.batches import apply_batch, pending_batches, read_log
-from tallyhouse.operators.frames import count_each, named
+from tallyhouse.operators.frames import count_each, named, small_table
 from tallyhouse.sources.schema import Sources
 from tallyhouse.sources.stored import stored_sources
 from tallyhouse.storage.store import TableStore
@@ -32,18 +33,23 @@ def replay_batches(store: TableStore, feeds: Sources, at_most: int | None = None
     Sources, fact and log row are published together, so no batch is applied twice, wherever a run stops.
     """
     pending = pending_batches(feeds, FACT_SOURCES, read_log(store.snapshot(), REPLAY_LOG, _LOG_COLUMNS))
-    taken = list(islice(pending, at_most))
+    taken, watermark = list(islice(pending, at_most)), None
     for batch_no in taken:
         with store.transaction() as transaction:
             apply_batch(transaction, feeds, pending[batch_no], batch_no)
-            increment = update_order_facts(transaction, stored_sources(transaction, FACT_SOURCES))
-            entry = _log_entry(batch_no, sum(pending[batch_no].values()), increment, transaction.read(ORDER_FACTS))
-            transaction.append(REPLAY_LOG, entry)
+            increment = update_order_facts(transaction, stored_sources(transaction, FACT_SOURCES), watermark=watermark)
+            totals, watermark = _measure(increment, transaction.read(ORDER_FACTS))
+            entry = (batch_no, sum(pending[batch_no].values()), increment.watermark, *totals)
+            transaction.append(REPLAY_LOG, small_table(store.spark, [entry], _LOG_COLUMNS))
     return len(pending) - len(taken)
 
 
-def _log_entry(batch_no: int, deliveries: int, increment: Increment, facts: DataFrame) -> DataFrame:
-    totals = named(**{amount: sum_money(amount, REPORT_AMOUNT) for amount in _LOGGED_AMOUNTS})
-    counts = count_each(*totals, rows_selected=increment.rows.select(), rows_after=facts.select(*_LOGGED_AMOUNTS))
-    batch = f"{batch_no} as batch_no", f"{deliveries}L as row_count"
-    return counts.selectExpr(*batch, f"{instant_literal(increment.watermark)} as watermark", "*")
+def _measure(increment: Increment, facts: DataFrame) -> tuple[list, datetime | None]:
+    """The log's counts and sums, and from the same pass over the facts the next batch's watermark."""
+    figures = named(
+        **{amount: sum_money(amount, REPORT_AMOUNT) for amount in _LOGGED_AMOUNTS},
+        latest="unix_micros(max(source_updated_at))",
+    )
+    stored = facts.select(*_LOGGED_AMOUNTS, "source_updated_at")
+    [(*totals, latest)] = count_each(*figures, rows_selected=increment.rows.select(), rows_after=stored).collect()
+    return totals, instant_from_micros(latest)

@@ -31,11 +31,12 @@ def require_same_columns(table: str, stored: StructType, offered: StructType) ->
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """The row with the highest `version` for each key.
 
-    As an aggregate it leaves one row per key and task before the shuffle, however often a key was sent.
+    As an aggregate it leaves one row per key and task before the shuffle, however often a key was sent. Each
+    column has its own aggregate, so Spark neither reads nor shuffles those that go unused. All of them see the rows
+    in the same order, and so break a tie alike.
     """
-    values = ", ".join(column for column in rows.columns if column not in key)
-    latest = rows.groupBy(*key).agg(F.expr(f"max_by(struct({values}), {version}) as _latest"))
-    return latest.selectExpr(*(column if column in key else f"_latest.{column}" for column in rows.columns))
+    values = (F.expr(f"max_by({column}, {version}) as {column}") for column in rows.columns if column not in key)
+    return rows.groupBy(*key).agg(*values).selectExpr(*rows.columns)
 
 
 def overlay(base: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -221,3 +221,13 @@ def test_a_build_does_not_shuffle_the_lines_without_returns(spark, shop, store):
     lines = store.read("core.fct_order_items")
     assert_same_rows(lines, defined("fct_order_items", shop.folder))
     assert [line.order_item_id for line in lines.where("return_event_count = 0").collect()] == list(range(1, 1_001))
+
+
+def test_a_read_of_an_upserted_table_takes_only_its_own_columns_from_the_changes(spark, store):
+    with store.transaction() as transaction:
+        for version in range(3):
+            rows = spark.range(version, 4).selectExpr("id", f"{version} as amount", "'unused' as note")
+            transaction.upsert("core.things", rows, ["id"])
+    amounts = store.read("core.things").select("amount")
+    assert values_of(amounts, "amount") == [0, 1, 2, 2]
+    assert not any("note" in columns for columns in columns_read(amounts))
