@@ -12,6 +12,7 @@ from tallyhouse.functions.dates import date_literal, utc_date
 from tallyhouse.functions.money import MART_AMOUNT, average_amount, from_cents, or_zero, rate
 from tallyhouse.functions.text import composite_key
 from tallyhouse.operators.frames import named, with_columns
+from tallyhouse.operators.partitions import partitioned_by
 
 # The model's inputs, in the order in which they are stored and fitted.
 FEATURES = (
@@ -107,7 +108,7 @@ def scoring_features(
 def _snapshots(schedule: Schedule, customers: DataFrame, entries: DataFrame) -> DataFrame:
     # Spans are sums, so even a reseller brings few rows to this shuffle. It is the last one: everything below
     # groups, orders and joins by customer.
-    activity = _activity(schedule, _spans(schedule, entries).repartition("customer_id"))
+    activity = _activity(schedule, partitioned_by(_spans(schedule, entries), "customer_id"))
     states = history.accumulate(activity, schedule, "customer_id", _LIFETIME_SUMS, _LIFETIME_DATES)
     signups = customers.selectExpr("customer_id", f"{utc_date('created_at')} as signup_date")
     buyers = at_each_cutoff(states.where("orders > 0").join(signups, "customer_id"))

@@ -27,12 +27,12 @@ def training_rows(
 ) -> DataFrame:
     """Keys, `features` as doubles and label of the training dataset, computed once for a job of several passes.
 
-    Each file is ordered by cutoff, so a read of the held-out months skips the others. The rows go to `scratch`;
-    without one they last as long as the application, for a result that still depends on them.
+    The rows are written as they are made: a sort would hold all of a task's customers times cutoffs in memory.
+    They go to `scratch`; without one they last as long as the application, for a result that still depends on them.
     """
     dataset = Warehouse.of_export(spark, data_dir)[TRAINING_DATASET]
     rows = dataset.selectExpr(*ROW_KEY, *(f"double({name}) as {name}" for name in features), LABEL)
-    return (scratch or Scratch(spark)).table(rows.sortWithinPartitions(CUTOFF))
+    return (scratch or Scratch(spark)).table(rows)
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,15 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallyhouse.features import queries as features
+from tallyhouse.features.labels import LABEL
 from tallyhouse.incremental import order_facts
 from tallyhouse.incremental.queries import fct_orders_incremental
 from tallyhouse.incremental.scope import affected_orders, narrowed_to
 from tallyhouse.loading.queries import delta_load
+from tallyhouse.ml import queries as ml
 from tallyhouse.models import queries as models
 from tallyhouse.models.graph import MODELS, Warehouse
+from tallyhouse.operators import partitions
 from tallyhouse.operators.estimates import scanned_bytes
 from tallyhouse.operators.joins import thinned
 from tallyhouse.operators.narrowing import IdSet
@@ -28,6 +31,7 @@ from tallyhouse.storage.scratch import Scratch, materialize
 from tallyhouse.streaming import changes
 from tallyhouse.streaming import queries as streaming
 from tests.comparing import assert_same_rows, defined, rows_of, values_of
+from tests.failures import Stop
 
 
 def plan_of(rows, mode: str = "formatted") -> str:
@@ -231,3 +235,23 @@ def test_a_read_of_an_upserted_table_takes_only_its_own_columns_from_the_changes
     amounts = store.read("core.things").select("amount")
     assert values_of(amounts, "amount") == [0, 1, 2, 2]
     assert not any("note" in columns for columns in columns_read(amounts))
+
+
+def test_more_input_spreads_the_customers_over_more_tasks(spark, awkward, monkeypatch):
+    monkeypatch.setattr(partitions, "_INPUT_BYTES_PER_TASK", 1_000)
+    plan = plan_of(Warehouse.of_export(spark, awkward.folder)["ml_customer_training_dataset"])
+    [tasks] = re.findall(r"hashpartitioning\(customer_id#\w+, (\d+)\), REPARTITION", plan)
+    assert int(tasks) > scanned_bytes(Export(spark, awkward.folder)[ORDER_ITEMS]) // 1_000 > 8
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        ml.approx_feature_medians,
+    ],
+)
+def test_training_rows_are_not_sorted_once_they_are_repeated_over_cutoffs(spark, awkward, query):
+    with patch.object(Scratch, "table", side_effect=Stop) as writing, pytest.raises(Stop):
+        query(spark, awkward.folder)
+    [rows] = [call.args[0] for call in writing.call_args_list if LABEL in call.args[0].columns]
+    assert "Sort" not in plan_of(rows, "simple").partition("Generate")[0]
