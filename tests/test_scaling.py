@@ -251,6 +251,7 @@ def test_more_input_spreads_the_customers_over_more_tasks(spark, awkward, monkey
         ml.feature_ranking_metrics,
         ml.logistic_regression_fit,
         ml.logistic_regression_scores,
+        ml.preprocessing_statistics,
     ],
 )
 def test_training_rows_are_not_sorted_once_they_are_repeated_over_cutoffs(spark, awkward, query):
