@@ -256,6 +256,7 @@ def test_more_input_spreads_the_customers_over_more_tasks(spark, awkward, monkey
         ml.repeat_purchase_training,
         ml.rolling_cutoff_backtest,
         ml.scaled_features,
+        ml.score_current_customers,
     ],
 )
 def test_training_rows_are_not_sorted_once_they_are_repeated_over_cutoffs(spark, awkward, query):
