@@ -9,3 +9,9 @@ def word_of(number: str) -> str:
 def bit_of(number: str) -> str:
     """The number's bit within its word."""
     return f"shiftleft(1L, int({number} & 63))"
+
+
+def numbers_in(word: str, bits: str) -> str:
+    """The numbers that a word's bits stand for, as an array."""
+    places = f"filter(sequence(0, 63), place -> getbit({bits}, place) = 1)"
+    return f"transform({places}, place -> shiftleft({word}, 6) + place)"

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.operators.estimates import fits_broadcast
 from tallyhouse.operators.frames import conformed, named
 from tallyhouse.operators.joins import lookup, thinned
+from tallyhouse.operators.missing import missing_ids
 from tallyhouse.sources.changes import deliveries
 from tallyhouse.sources.schema import Rule, Sources, SourceTable
 from tallyhouse.storage.scratch import Scratch
@@ -67,14 +68,12 @@ class Screening:
         """A non-null `key` must be among the ids of `known`, which has each of them once.
 
         If those are too many to broadcast, the unknown ids are worked out first. They are usually few, so only
-        ids are shuffled, and the rows keep their load order, which lets later runs skip old files.
+        bitmaps of ids are shuffled, and the rows keep their load order, which lets later runs skip old files.
         """
         ids, flag = known.select(key), f"_has_{key}"
         found = f"{key} is not null and {flag} is null"
         if not fits_broadcast(ids):
-            named_ids = self.received.select(key).distinct()
-            unknown = named_ids.join(thinned(ids, named_ids, key), key, "left_anti")
-            ids, found = self._measured(unknown), flag
+            ids, found = self._measured(missing_ids(self.received, ids, key)), flag
         return self._adding(self._looking_up(ids.selectExpr(key, f"true as {flag}"), key), Fault(check, key, found))
 
     def check_parents(self, parents: Sources) -> Self:

@@ -14,11 +14,13 @@ from tallyhouse.incremental import order_facts
 from tallyhouse.incremental.queries import fct_orders_incremental
 from tallyhouse.incremental.scope import affected_orders, narrowed_to
 from tallyhouse.loading.queries import delta_load
+from tallyhouse.loading.screening import Screening, rejected
 from tallyhouse.ml import queries as ml
 from tallyhouse.models import queries as models
 from tallyhouse.models.graph import MODELS, Warehouse
 from tallyhouse.operators import partitions
 from tallyhouse.operators.estimates import scanned_bytes
+from tallyhouse.operators.frames import small_table, union_all
 from tallyhouse.operators.joins import thinned
 from tallyhouse.operators.narrowing import IdSet
 from tallyhouse.plans.queries import warehouse_full_refresh, warehouse_gated_build
@@ -264,3 +266,16 @@ def test_training_rows_are_not_sorted_once_they_are_repeated_over_cutoffs(spark,
         query(spark, awkward.folder)
     [rows] = [call.args[0] for call in writing.call_args_list if LABEL in call.args[0].columns]
     assert "Sort" not in plan_of(rows, "simple").partition("Generate")[0]
+
+
+def test_missing_parents_are_found_without_shuffling_every_id(distant_spark):
+    known = [-(2**63), -1, 0, 63, 64, 2**63 - 1, None]
+    unknown = [-(2**63) + 1, -65, -2, 62, 62, 127, 2**63 - 2]
+    orders = small_table(distant_spark, zip(known), "order_id bigint")
+    payments = small_table(distant_spark, enumerate(known + unknown), "payment_id bigint, order_id bigint")
+    payments = union_all([small_table(distant_spark, [], PAYMENTS.schema), payments])
+
+    with written_plans() as plans:
+        screening = Screening.of_export(PAYMENTS, payments).check_parents({ORDERS: orders})
+    assert values_of(rejected(screening.verdicts()), "order_id") == unknown
+    assert plans and not any("hashpartitioning(order_id" in plan for plan in plans.values())
