@@ -4,8 +4,11 @@ from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType
 
-from tallyhouse.functions.money import REPORT_AMOUNT, sum_money
+from tallyhouse.features.cutoffs import CUTOFF
+from tallyhouse.functions.bitmaps import bit_of, word_of
+from tallyhouse.functions.money import REPORT_AMOUNT, from_cents, or_zero, to_cents
 from tallyhouse.incremental.order_facts import ORDER_FACTS, update_order_facts
 from tallyhouse.models.graph import MODELS, STORED_MODELS, Model, Warehouse, in_waves, tables_behind, tables_read_by
 from tallyhouse.operators.estimates import fits_broadcast
@@ -116,20 +119,37 @@ def _build_and_test(
     return early_report.unionByName(run_checks([check for check in CHECKS if check not in early], warehouse, scratch))
 
 
+def _numbered_key(model: Model, rows: DataFrame) -> tuple[dict[str, str], str]:
+    """SQL for a group and a whole number that together tell a table's keys apart. A null key has a null number."""
+    if isinstance(rows.schema[model.key].dataType, IntegralType):
+        return {}, model.key
+    if model.key == "customer_cutoff_key":
+        month = f"year({CUTOFF}) * 12 + month({CUTOFF})"
+        return dict(customer="customer_id", day=f"day({CUTOFF})"), f"if(customer_id is null, null, {month})"
+    return dict(key=model.key), f"if({model.key} is null, null, 0)"
+
+
 def table_summary(snapshot: Snapshot) -> DataFrame:
-    """Per warehouse table as it is stored: its rows, its different keys and, where it has one, its revenue."""
+    """Per warehouse table as it is stored: its rows, its different keys and, where it has one, its revenue.
+
+    Keys are counted exactly, as bitmaps: neighbouring ids, or a customer's months, are shuffled as one row.
+    """
 
     def measure(model: Model) -> DataFrame:
         rows = snapshot.read(model.table)
         has_revenue = "post_refund_revenue" in rows.columns
-        revenue = sum_money("post_refund_revenue", REPORT_AMOUNT) if has_revenue else f"cast(null as {REPORT_AMOUNT})"
-        return rows.agg(
+        group, number = _numbered_key(model, rows)
+        cents = f"sum({to_cents('post_refund_revenue')})" if has_revenue else "0L"
+        words = rows.groupBy(*named(**group, word=word_of(number))).agg(
+            *named(size="count(*)", bits=f"bit_or({bit_of(number)})", cents=cents)
+        )
+        return words.agg(
             *named(
                 model=f"'{model.name}'",
                 layer=f"'{model.layer}'",
-                row_count="count(*)",
-                distinct_keys=f"count(distinct {model.key})",
-                revenue=revenue,
+                row_count=or_zero("sum(size)"),
+                distinct_keys=or_zero("sum(bit_count(bits))"),
+                revenue=from_cents(or_zero("sum(cents)") if has_revenue else "bigint(null)", REPORT_AMOUNT),
             )
         )
 

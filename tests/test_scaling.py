@@ -3,13 +3,17 @@
 import io
 import re
 from contextlib import contextmanager, redirect_stdout
+from datetime import date
+from types import SimpleNamespace
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallyhouse.features import queries as features
+from tallyhouse.features.cutoffs import CUTOFF
 from tallyhouse.features.labels import LABEL
+from tallyhouse.functions.text import composite_key
 from tallyhouse.incremental import order_facts
 from tallyhouse.incremental.queries import fct_orders_incremental
 from tallyhouse.incremental.scope import affected_orders, narrowed_to
@@ -17,13 +21,14 @@ from tallyhouse.loading.queries import delta_load
 from tallyhouse.loading.screening import Screening, rejected
 from tallyhouse.ml import queries as ml
 from tallyhouse.models import queries as models
-from tallyhouse.models.graph import MODELS, Warehouse
+from tallyhouse.models.graph import MODELS, STORED_MODELS, Warehouse
 from tallyhouse.operators import partitions
 from tallyhouse.operators.estimates import scanned_bytes
 from tallyhouse.operators.frames import small_table, union_all
 from tallyhouse.operators.joins import thinned
 from tallyhouse.operators.narrowing import IdSet
 from tallyhouse.plans.queries import warehouse_full_refresh, warehouse_gated_build
+from tallyhouse.plans.warehouse import table_summary
 from tallyhouse.quality import queries as quality
 from tallyhouse.quality.suite import checks_matching
 from tallyhouse.quality.tally import run_checks
@@ -279,3 +284,23 @@ def test_missing_parents_are_found_without_shuffling_every_id(distant_spark):
         screening = Screening.of_export(PAYMENTS, payments).check_parents({ORDERS: orders})
     assert values_of(rejected(screening.verdicts()), "order_id") == unknown
     assert plans and not any("hashpartitioning(order_id" in plan for plan in plans.values())
+
+
+def test_the_summary_counts_keys_exactly_without_shuffling_each(spark):
+    ids = [-(2**63), -1, -1, 0, 63, 64, 2**63 - 1, None]
+    days = [date(2024, 1, 1), date(2024, 1, 1), date(2024, 1, 2), date(2024, 2, 1), date(2029, 5, 1), None]
+    pairs = [*((1, day) for day in days), (2, days[0]), (None, days[0])]
+    snapshots = small_table(spark, pairs, f"customer_id bigint, {CUTOFF} date")
+    snapshots = snapshots.selectExpr("*", f"{composite_key('customer_id', CUTOFF)} as customer_cutoff_key")
+    tables = {
+        model.table: snapshots if model.layer == "ml" else small_table(spark, zip(ids), f"{model.key} bigint")
+        for model in STORED_MODELS
+    }
+    for name, size in (("core.fct_orders", 8), ("core.fct_order_items", 0)):
+        tables[name] = tables[name].limit(size).selectExpr("*", "1.25 as post_refund_revenue")
+
+    summary = table_summary(SimpleNamespace(read=tables.get))
+    expected = {model.name: (8, 5 if model.layer == "ml" else 6, None) for model in STORED_MODELS}
+    expected |= dict(ml_prediction_cutoffs=(8, 4, None), fct_orders=(8, 6, 10), fct_order_items=(0, 0, 0))
+    assert {row[0]: row[2:] for row in rows_of(summary)} == expected
+    assert not re.search(r"Keys \[1\]: \[(order_id|customer_cutoff_key)#", plan_of(summary))
