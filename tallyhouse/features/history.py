@@ -5,6 +5,9 @@ every later cutoff, it becomes one *entry* whose `since` is the number of the fi
 Entries are summed and accumulated, and only finished rows are repeated over cutoffs, after the last
 shuffle. Shuffles thus grow with the number of events, not with events times cutoffs. Entries hold amounts
 in cents, and nulls in the columns of the other kinds of event.
+
+A task that joins lines or orders holds both sorted sides and the sums that follow, so these joins get more `tasks`
+as the input grows.
 """
 
 from collections.abc import Sequence
@@ -17,6 +20,7 @@ from tallyhouse.functions.money import MART_AMOUNT, ORDER_AMOUNT, from_cents, or
 from tallyhouse.models.staging import HAS_SUCCEEDED, IS_SALE
 from tallyhouse.operators.frames import named, union_all, with_columns
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.partitions import more_partitions, sized_join
 
 SALE_SUMS = ("orders", "units", "net_cents", "discount_cents")
 RETURN_SUMS = ("returned_quantity", "refund_cents")
@@ -51,19 +55,18 @@ def accumulate(
     return with_columns(entries, **states, until=f"lead(since, 1, {schedule.count}) over ({timeline})")
 
 
-def dated_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
+def dated_orders(orders: DataFrame, payments: DataFrame, tasks: int | None = None) -> DataFrame:
     """Every order's customer and dates. Sales have a `paid_date`, the first day that knew a succeeded payment."""
     first_paid = named(paid_date=utc_date(f"min({known_at('attempted_at')})"))
     dates = named(order_date=utc_date("ordered_at"), order_updated_date=utc_date("updated_at"), is_sale=IS_SALE)
-    with_payment = orders.select("order_id", "customer_id", *dates).join(
-        payments.where(HAS_SUCCEEDED).groupBy("order_id").agg(*first_paid), "order_id", "left"
-    )
+    paid = payments.where(HAS_SUCCEEDED).groupBy("order_id").agg(*first_paid)
+    with_payment = sized_join(orders.select("order_id", "customer_id", *dates), paid, ["order_id"], "left", tasks)
     return with_columns(with_payment, paid_date="if(is_sale, paid_date, null)")
 
 
-def paid_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
+def paid_orders(orders: DataFrame, payments: DataFrame, tasks: int | None = None) -> DataFrame:
     """The paid or completed orders that have a succeeded payment."""
-    return dated_orders(orders, payments).where("is_sale and paid_date is not null")
+    return dated_orders(orders, payments, tasks).where("is_sale and paid_date is not null")
 
 
 def _return_entries(schedule: Schedule, returns: DataFrame) -> DataFrame:
@@ -78,7 +81,7 @@ def _return_entries(schedule: Schedule, returns: DataFrame) -> DataFrame:
     )
 
 
-def _sales_and_returns(schedule: Schedule, line_facts: DataFrame, returns: DataFrame) -> DataFrame:
+def _sales_and_returns(schedule: Schedule, line_facts: DataFrame, returns: DataFrame, tasks: int | None) -> DataFrame:
     """Per order with line facts, one entry for the sale and one for each cutoff that learns of its returns.
 
     Lines count with their current values, as the sources keep no earlier ones. Their refunds are taken from
@@ -87,9 +90,8 @@ def _sales_and_returns(schedule: Schedule, line_facts: DataFrame, returns: DataF
     """
     figures = ("since", *RETURN_SUMS, *RETURN_DATES)
     listed = named(returned=f"collect_list(struct({', '.join(figures)}))")
-    lines = line_facts.join(
-        _return_entries(schedule, returns).groupBy("order_item_id").agg(*listed), "order_item_id", "left"
-    )
+    returned = _return_entries(schedule, returns).groupBy("order_item_id").agg(*listed)
+    lines = sized_join(line_facts, returned, ["order_item_id"], "left", tasks)
     # The null entry stands for the line's sale.
     entries = lines.selectExpr("*", "explode(array_prepend(coalesce(returned, array()), null)) as entry")
     sold = dict(units="quantity", net_cents=to_cents("net_sales"), discount_cents=to_cents("discount_amount"))
@@ -121,7 +123,9 @@ def order_entries(
     schedule: Schedule, orders: DataFrame, line_facts: DataFrame, payments: DataFrame, returns: DataFrame
 ) -> DataFrame:
     """The sale and the returns of each paid order. None counts before the cutoff that the order `qualifies_at`."""
-    entries = _sales_and_returns(schedule, line_facts, returns).join(paid_orders(orders, payments), "order_id")
+    tasks = more_partitions(orders, line_facts, payments, returns)
+    events = _sales_and_returns(schedule, line_facts, returns, tasks)
+    entries = sized_join(events, paid_orders(orders, payments, tasks), ["order_id"], "inner", tasks)
     dated = with_columns(entries, qualifies_at=schedule.reaching(_QUALIFIES_ON))
     return with_columns(dated, since="greatest(since, qualifies_at)")
 
@@ -133,8 +137,10 @@ def all_entries(
 
     Attempts count on orders of any status: failures on a cancelled order say something about the customer.
     """
-    events = union_all([_sales_and_returns(schedule, line_facts, returns), _attempts(schedule, payments)])
-    entries = lookup(events, dated_orders(orders, payments), "order_id", spread_by="payment_id", skewed_like=payments)
+    tasks = more_partitions(orders, line_facts, payments, returns)
+    events = union_all([_sales_and_returns(schedule, line_facts, returns, tasks), _attempts(schedule, payments)])
+    dated = dated_orders(orders, payments, tasks)
+    entries = lookup(events, dated, "order_id", spread_by="payment_id", skewed_like=payments, tasks=tasks)
     counted = entries.where("attempt_count is not null or paid_date is not null")
     return _not_before(counted, schedule, f"if(attempt_count is null, {_QUALIFIES_ON}, order_date)")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.estimates import fits_broadcast, scanned_bytes
+from tallyhouse.operators.partitions import sized_join
 
 # The sample that looks for hot keys takes about this many rows per task. Half as many make a key hot.
 _SAMPLED_PER_TASK = 200
@@ -24,6 +25,7 @@ def lookup(
     *,
     spread_by: str,
     skewed_like: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """`rows.join(table, key, how)` for a `table` with one row per key, safe against hot keys in `rows`.
 
@@ -34,19 +36,19 @@ def lookup(
     shuffle with an aggregate before or after it.
 
     Hot keys are found by sampling `rows` or, where those are costly to compute, the input that they have
-    their skew from, given as `skewed_like`.
+    their skew from, given as `skewed_like`. `tasks` replaces the session's number of partitions.
     """
     origin = rows if skewed_like is None else skewed_like
-    hot = [] if fits_broadcast(table) or fits_broadcast(origin) else hot_keys(origin, key)
+    hot = [] if fits_broadcast(table) or fits_broadcast(origin) else hot_keys(origin, key, tasks)
     if not hot:
-        return rows.join(table, key, how)
+        return sized_join(rows, table, [key], how, tasks)
 
-    pieces = _PIECES_PER_TASK * _task_count(rows.sparkSession)
+    pieces = _PIECES_PER_TASK * (tasks or _task_count(rows.sparkSession))
     is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
     own_piece = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(pieces))).otherwise(0)
     every_piece = F.explode(F.sequence(F.lit(0), F.when(is_hot, pieces - 1).otherwise(0)))
     salted = rows.withColumn("_piece", own_piece)
-    return salted.join(table.withColumn("_piece", every_piece), [key, "_piece"], how).drop("_piece")
+    return sized_join(salted, table.withColumn("_piece", every_piece), [key, "_piece"], how, tasks).drop("_piece")
 
 
 def thinned(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -58,9 +60,9 @@ def thinned(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return table.join(keys, key) if fits_broadcast(keys) and not fits_broadcast(table) else table
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
+def hot_keys(rows: DataFrame, key: str, tasks: int | None = None) -> list:
     """The keys that seem to hold half a task's share of the rows or more. A wrong guess only costs balance."""
-    wanted = _SAMPLED_PER_TASK * _task_count(rows.sparkSession)
+    wanted = _SAMPLED_PER_TASK * (tasks or _task_count(rows.sparkSession))
     fraction = wanted / max(wanted, scanned_bytes(rows) / _STORED_BYTES_PER_ROW)
     seen = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
     heaviest = seen.where(f"count * 2 >= {_SAMPLED_PER_TASK}").orderBy(F.desc("count")).limit(_SALTED_KEYS)

@@ -1,17 +1,35 @@
 """Shuffles whose tasks stay the same size as the input grows."""
 
+import math
+
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.estimates import scanned_bytes
+from tallyhouse.operators.estimates import fits_broadcast, scanned_bytes
 
 _INPUT_BYTES_PER_TASK = 16 * 1024**2
 # What Spark assumes for a source that reports no size.
 _UNKNOWN_BYTES = 2**63 - 1
 
 
+def more_partitions(*inputs: DataFrame) -> int | None:
+    """How many partitions the files behind the inputs need; None if the session's are enough."""
+    size = sum(map(scanned_bytes, inputs))
+    needed = math.ceil(size / _INPUT_BYTES_PER_TASK) if size < _UNKNOWN_BYTES else 0
+    return needed if needed > int(inputs[0].sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
 def partitioned_by(rows: DataFrame, key: str) -> DataFrame:
     """`rows.repartition(key)`, with more partitions than the session's if the files behind the rows need them."""
-    size = scanned_bytes(rows)
-    needed = size // _INPUT_BYTES_PER_TASK if size < _UNKNOWN_BYTES else 0
-    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(needed, key) if needed > configured else rows.repartition(key)
+    needed = more_partitions(rows)
+    return rows.repartition(needed, key) if needed else rows.repartition(key)
+
+
+def sized_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, tasks: int | None) -> DataFrame:
+    """`rows.join(table, keys, how)` in that many tasks. With no number, or a table to broadcast, Spark decides.
+
+    Both sides are repartitioned, as Spark would otherwise keep the partitions of one that was summed by these keys.
+    A side that already has these partitions is not shuffled again.
+    """
+    if tasks and not fits_broadcast(table):
+        rows, table = rows.repartition(tasks, *keys), table.repartition(tasks, *keys)
+    return rows.join(table, keys, how)

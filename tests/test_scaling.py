@@ -68,6 +68,13 @@ def columns_read(rows) -> list[set[str]]:
     return [set(re.findall(r"(\w+):", schema)) for schema in re.findall(r"ReadSchema: struct<(.*)>", plan_of(rows))]
 
 
+def widened_shuffles(rows) -> list[str]:
+    """The first key of each shuffle that has more partitions than the session's."""
+    shuffles = re.findall(r"hashpartitioning\((\w+)#.*, (\d+)\), REPARTITION", plan_of(rows))
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return [key for key, tasks in shuffles if int(tasks) > configured]
+
+
 def with_broadcast_limit(spark, limit: int):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", str(limit))
@@ -304,3 +311,28 @@ def test_the_summary_counts_keys_exactly_without_shuffling_each(spark):
     expected |= dict(ml_prediction_cutoffs=(8, 4, None), fct_orders=(8, 6, 10), fct_order_items=(0, 0, 0))
     assert {row[0]: row[2:] for row in rows_of(summary)} == expected
     assert not re.search(r"Keys \[1\]: \[(order_id|customer_cutoff_key)#", plan_of(summary))
+
+
+def test_features_are_the_same_when_their_joins_take_more_tasks(distant_spark, awkward, monkeypatch):
+    size = sum(map(scanned_bytes, Export(distant_spark, awkward.folder).values()))
+    monkeypatch.setattr(partitions, "_INPUT_BYTES_PER_TASK", size // 12)
+    dataset = Warehouse.of_export(distant_spark, awkward.folder)["ml_customer_training_dataset"]
+    orders = features.qualifying_orders_as_of(distant_spark, awkward.folder)
+    for name, rows in (("ml_customer_training_dataset", dataset), ("qualifying_orders_as_of", orders)):
+        assert "order_id" in widened_shuffles(rows)
+        assert_same_rows(rows, defined(name, awkward.folder))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        ml.feature_ranking_metrics,
+    ],
+)
+def test_more_input_spreads_the_joins_behind_the_training_rows(distant_spark, awkward, monkeypatch, query):
+    monkeypatch.setattr(partitions, "_INPUT_BYTES_PER_TASK", 1_000)
+    with patch.object(Scratch, "table", side_effect=Stop) as writing, pytest.raises(Stop):
+        query(distant_spark, awkward.folder)
+    for call in writing.call_args_list:
+        keys = widened_shuffles(call.args[0])
+        assert keys.count("order_item_id") == 2 and keys.count("order_id") >= 3
