@@ -27,6 +27,7 @@ from tallyhouse.operators.estimates import scanned_bytes
 from tallyhouse.operators.frames import small_table, union_all
 from tallyhouse.operators.joins import thinned
 from tallyhouse.operators.narrowing import IdSet
+from tallyhouse.operators.running import running_totals
 from tallyhouse.plans.queries import warehouse_full_refresh, warehouse_gated_build
 from tallyhouse.plans.warehouse import table_summary
 from tallyhouse.quality import queries as quality
@@ -327,6 +328,7 @@ def test_features_are_the_same_when_their_joins_take_more_tasks(distant_spark, a
     "query",
     [
         ml.feature_ranking_metrics,
+        ml.logistic_regression_fit,
     ],
 )
 def test_more_input_spreads_the_joins_behind_the_training_rows(distant_spark, awkward, monkeypatch, query):
@@ -336,3 +338,11 @@ def test_more_input_spreads_the_joins_behind_the_training_rows(distant_spark, aw
     for call in writing.call_args_list:
         keys = widened_shuffles(call.args[0])
         assert keys.count("order_item_id") == 2 and keys.count("order_id") >= 3
+
+
+def test_more_input_cuts_running_totals_into_more_slices(distant_spark, monkeypatch):
+    rows = materialize(distant_spark.range(3_000).selectExpr("id", "1L as size"))
+    monkeypatch.setattr(partitions, "_INPUT_BYTES_PER_TASK", scanned_bytes(rows) // 20)
+    totals = running_totals(rows, [], "id", ["size"])
+    assert len(totals.inputFiles()) >= 20 and widened_shuffles(totals) == ["_slice", "_slice"]
+    assert rows_of(totals) == [(key, 1, key + 1, 3_000) for key in range(3_000)]
