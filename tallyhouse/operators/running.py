@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import named
+from tallyhouse.operators.partitions import more_partitions, sized_join
 from tallyhouse.storage.scratch import Scratch
 
 
@@ -22,15 +23,16 @@ def running_totals(
     Column `order` must not repeat within a group. A window over the group would sort it in one task, so the
     rows are cut into consecutive slices instead; each slice is summed on its own and offset by the slices
     before it. The slices are written down first: their bounds come from a sample, and both uses must see the
-    same. They go to `scratch`; without one they last as long as the application.
+    same. Their number grows with the input. They go to `scratch`; without one they last as long as the application.
     """
-    ranged = rows.repartitionByRange(*groups, F.desc(order) if descending else F.asc(order))
+    keys, tasks = (*groups, F.desc(order) if descending else F.asc(order)), more_partitions(rows)
+    ranged = rows.repartitionByRange(tasks, *keys) if tasks else rows.repartitionByRange(*keys)
     # The constant keeps the struct from being empty when all rows are one group.
     group = f"struct({', '.join(['true', *groups])})"
     sliced = ranged.selectExpr("*", f"struct({group} as owner, spark_partition_id() as place) as _slice")
     sliced = (scratch or Scratch(rows.sparkSession)).table(sliced)
 
-    # These windows see one row per slice, so at most one per shuffle partition.
+    # These windows see one row per slice, so at most one per task.
     slices = "partition by _slice.owner"
     slice_sums = sliced.groupBy("_slice").agg(*named(**{name: f"sum({name})" for name in measures}))
     offsets = slice_sums.selectExpr(
@@ -40,7 +42,7 @@ def running_totals(
     )
 
     in_slice = f"partition by _slice order by {order} {'desc' if descending else 'asc'} rows unbounded preceding"
-    return sliced.join(offsets, "_slice").selectExpr(
+    return sized_join(sliced, offsets, ["_slice"], "inner", tasks).selectExpr(
         *rows.columns,
         *(f"_before_{name} + sum({name}) over ({in_slice}) as running_{name}" for name in measures),
         *(f"total_{name}" for name in measures),
