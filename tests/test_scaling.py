@@ -334,6 +334,7 @@ def test_features_are_the_same_when_their_joins_take_more_tasks(distant_spark, a
         ml.repeat_purchase_lift,
         ml.repeat_purchase_training,
         ml.rolling_cutoff_backtest,
+        ml.scaled_features,
     ],
 )
 def test_more_input_spreads_the_joins_behind_the_training_rows(distant_spark, awkward, monkeypatch, query):
