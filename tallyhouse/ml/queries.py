@@ -30,9 +30,9 @@ def training_rows(
     The rows are written as they are made: a sort would hold all of a task's customers times cutoffs in memory.
     They go to `scratch`; without one they last as long as the application, for a result that still depends on them.
     """
-    dataset = Warehouse.of_export(spark, data_dir)[TRAINING_DATASET]
-    rows = dataset.selectExpr(*ROW_KEY, *(f"double({name}) as {name}" for name in features), LABEL)
-    return (scratch or Scratch(spark)).table(rows)
+    warehouse = Warehouse.of_export(spark, data_dir)
+    rows = warehouse[TRAINING_DATASET].selectExpr(*ROW_KEY, *(f"double({name}) as {name}" for name in features), LABEL)
+    return (scratch or Scratch(spark)).table(rows, warehouse.history_tasks())
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.features import cutoffs, snapshots
 from tallyhouse.models import core, marts, staging
+from tallyhouse.operators.partitions import more_partitions
 from tallyhouse.sources.readers import Export
 from tallyhouse.sources.schema import TABLES, Sources
 
@@ -184,6 +185,10 @@ class Warehouse:
     def get(self, *names: str) -> list[DataFrame]:
         return [self[name] for name in names]
 
+    def history_tasks(self) -> int | None:
+        """How many partitions the sums over the order history need; None if the session's are enough."""
+        return more_partitions(*self.get(*ORDER_HISTORY))
+
     def use_stored(self, name: str, rows: DataFrame, is_current: bool = True) -> None:
         """Have later models and tests read `name` from its written table instead of computing it again.
 

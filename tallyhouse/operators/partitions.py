@@ -1,12 +1,15 @@
 """Shuffles whose tasks stay the same size as the input grows."""
 
 import math
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.estimates import fits_broadcast, scanned_bytes
 
 _INPUT_BYTES_PER_TASK = 16 * 1024**2
+# Adaptive execution would otherwise merge added partitions again.
+_SMALL_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
 # What Spark assumes for a source that reports no size.
 _UNKNOWN_BYTES = 2**63 - 1
 
@@ -33,3 +36,23 @@ def sized_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, tas
     if tasks and not fits_broadcast(table):
         rows, table = rows.repartition(tasks, *keys), table.repartition(tasks, *keys)
     return rows.join(table, keys, how)
+
+
+def sized_shuffles(rows: DataFrame, tasks: int | None) -> DataFrame:
+    """The same rows, to be written or collected with that many shuffle partitions. With no number, the session's.
+
+    Repartitioning before a `groupBy` would send a hot key's rows to one task unsummed, so the number has to be a
+    setting. It is made in a session of its own, as other jobs may be running in the caller's.
+    """
+    if not tasks:
+        return rows
+    spark, view = rows.sparkSession, f"rows_{uuid4().hex}"
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | _SMALL_TASKS | {"spark.sql.shuffle.partitions": tasks}).items():
+        if session.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

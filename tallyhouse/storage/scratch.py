@@ -8,6 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.estimates import fits_broadcast
+from tallyhouse.operators.partitions import sized_shuffles
 from tallyhouse.storage.files import TemporaryFolder, join_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -49,10 +50,10 @@ class Scratch:
     def __exit__(self, *_) -> None:
         self._folder.remove()
 
-    def table(self, rows: DataFrame) -> DataFrame:
-        """Compute `rows` once, and give them as read back."""
+    def table(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+        """Compute `rows` once, and give them as read back. `tasks` replaces the session's number of partitions."""
         path = join_path(self._folder.path, uuid4().hex)
-        rows.write.parquet(path)
+        sized_shuffles(rows, tasks).write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def measured(self, rows: DataFrame) -> DataFrame:

@@ -76,12 +76,24 @@ def widened_shuffles(rows) -> list[str]:
     return [key for key, tasks in shuffles if int(tasks) > configured]
 
 
+def shuffle_sizes(*plans: str) -> list[int]:
+    return [int(tasks) for plan in plans for tasks in re.findall(r"hashpartitioning\(.*, (\d+)\), [A-Z]", plan)]
+
+
 def with_broadcast_limit(spark, limit: int):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", str(limit))
     return session
 
 
+@pytest.fixture
+def large_export(spark, awkward, monkeypatch):
+    """The folder of an export that counts as too large for the session's eight partitions."""
+    size = sum(map(scanned_bytes, Export(spark, awkward.folder).values()))
+    monkeypatch.setattr(partitions, "_INPUT_BYTES_PER_TASK", size // 12)
+    return awkward.folder
+
+
 def test_no_model_needs_a_broadcast_a_cross_join_or_python(distant_spark, awkward):
     warehouse = Warehouse.of_export(distant_spark, awkward.folder)
     histories = (features.qualifying_orders_as_of, features.payment_success_rate_90d, features.repeat_purchase_labels)
@@ -353,3 +365,24 @@ def test_more_input_cuts_running_totals_into_more_slices(distant_spark, monkeypa
     totals = running_totals(rows, [], "id", ["size"])
     assert len(totals.inputFiles()) >= 20 and widened_shuffles(totals) == ["_slice", "_slice"]
     assert rows_of(totals) == [(key, 1, key + 1, 3_000) for key in range(3_000)]
+
+
+def test_more_input_spreads_every_sum_behind_the_training_rows(distant_spark, large_export):
+    with written_plans() as plans:
+        rows = ml.training_rows(distant_spark, large_export)
+    assert min(shuffle_sizes(*plans.values())) > 8
+    assert rows.sparkSession is distant_spark
+    found, expected = rows.toArrow(), defined("ml_customer_training_dataset", large_export)
+    assert_same_rows(found, expected.select(rows.columns).cast(found.schema))
+
+
+def test_sized_shuffles_sum_before_they_move_and_leave_the_callers_session_alone(distant_spark):
+    settings = distant_spark.conf.getAll
+    counts = distant_spark.range(90).selectExpr("id % 3 as key").groupBy("key").count()
+    sized = partitions.sized_shuffles(counts, 20)
+
+    assert rows_of(sized) == [(0, 30), (1, 30), (2, 30)]
+    assert re.search(r"hashpartitioning\(key#\w+, 20\).*\n.*partial_count", plan_of(sized, "simple"))
+    assert sized.sparkSession.conf.get("spark.sql.session.timeZone") == "Pacific/Auckland"
+    assert distant_spark.conf.getAll == settings
+    assert not distant_spark.catalog.listTables("global_temp", "rows_*")
