@@ -10,6 +10,7 @@ from tallyhouse.functions.money import ORDER_AMOUNT, or_zero, sum_money
 from tallyhouse.models.staging import CHANGED_AT, HAS_SUCCEEDED
 from tallyhouse.operators.frames import named
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.partitions import more_partitions
 
 # The amounts of a line or an order. Three of them follow from the four that are summed.
 AMOUNTS = ("gross_amount", "discount_amount", "net_sales", "refund_amount", "post_refund_revenue", "cost", "margin")
@@ -56,7 +57,8 @@ def payments_by_order(payments: DataFrame) -> DataFrame:
 
 def with_product(lines: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
     """The lines whose product exists, with the given columns of that product."""
-    return lookup(lines, products.selectExpr("product_id", *columns), "product_id", spread_by="order_item_id")
+    catalogue = products.selectExpr("product_id", *columns)
+    return lookup(lines, catalogue, "product_id", spread_by="order_item_id", tasks=more_partitions(lines))
 
 
 def with_order(lines: DataFrame, orders: DataFrame, *columns: str) -> DataFrame:

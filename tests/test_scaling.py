@@ -386,3 +386,11 @@ def test_sized_shuffles_sum_before_they_move_and_leave_the_callers_session_alone
     assert sized.sparkSession.conf.get("spark.sql.session.timeZone") == "Pacific/Auckland"
     assert distant_spark.conf.getAll == settings
     assert not distant_spark.catalog.listTables("global_temp", "rows_*")
+
+
+def test_more_lines_meet_their_products_in_more_tasks(distant_spark, awkward, monkeypatch):
+    size = scanned_bytes(Export(distant_spark, awkward.folder)[ORDER_ITEMS])
+    monkeypatch.setattr(partitions, "_INPUT_BYTES_PER_TASK", size // 12)
+    lines = Warehouse.of_export(distant_spark, awkward.folder)["fct_order_items"]
+    assert widened_shuffles(lines) == ["product_id", "product_id"]
+    assert_same_rows(lines, defined("fct_order_items", awkward.folder))
