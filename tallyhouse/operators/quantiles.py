@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Row
+from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import named, stacked
+from tallyhouse.operators.frames import named, stacked, with_columns
 from tallyhouse.operators.running import running_totals
 from tallyhouse.storage.scratch import Scratch
 
@@ -16,19 +17,51 @@ _SKETCH_ACCURACY = 2_000
 # An estimate's rank is off by at most this share of the rows.
 RANK_ERROR = 1 / _POINTS + 1 / _SKETCH_ACCURACY
 
+# Amounts within about 0.4 % of each other share a bin, and all doubles together fill fewer than 400,000 bins.
+_BINS_PER_LOG_UNIT = 256
+_HOLDS_MIDDLE = "below * 2 <= total and (below + count) * 2 >= total"
+
 
 def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The median of each column's non-null values: the mean of the two middle ones for an even count.
 
-    Spark's own `median` gathers all different values of a column in one task's memory.
+    Spark's own `median` gathers all different values of a column in one task's memory. Here a histogram first
+    finds the range that holds the middle, and only the values in it are put in order, however many they are.
     """
-    counts = stacked(rows, columns).where("value is not null").groupBy("place", "value").count()
+    ranges = {columns[middle.place]: middle for middle in _middle_ranges(rows, columns).collect()}
+    mixed = {column: middle for column, middle in ranges.items() if middle.low != middle.high}
+    medians = dict.fromkeys(columns) | {column: middle.low for column, middle in ranges.items()}
+    return medians | _medians_within(rows, mixed) if mixed else medians
+
+
+def _middle_ranges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column, a range from `low` to `high` with its middle values, how many lie `below` it, and the `total`."""
+    # Rounded as a double, so that infinities and NaN keep their place in the order.
+    bins = named(bin=f"rint(signum(value) * log1p(abs(value)) * {_BINS_PER_LOG_UNIT})")
+    values = stacked(rows, columns).where("value is not null")
+    histogram = values.groupBy("place", *bins).agg(*named(count="count(*)", low="min(value)", high="max(value)"))
+    placed = with_columns(
+        histogram,
+        below="sum(count) over (partition by place order by bin) - count",
+        total="sum(count) over (partition by place)",
+    )
+    middle = named(low="min(low)", high="max(high)", below="min(below)", total="max(total)")
+    return placed.where(_HOLDS_MIDDLE).groupBy("place").agg(*middle)
+
+
+def _medians_within(rows: DataFrame, ranges: Mapping[str, Row]) -> dict[str, float]:
+    def of_range(field: str) -> Column:
+        return F.lit([middle[field] for middle in ranges.values()])[F.col("place")]
+
+    columns = list(ranges)
+    values = stacked(rows, columns).where(F.col("value").between(of_range("low"), of_range("high")))
+    counts = values.groupBy("place", "value").count()
     with Scratch(rows.sparkSession) as scratch:
-        middle = running_totals(counts, ["place"], "value", ["count"], scratch=scratch).where(
-            "(running_count - count) * 2 <= total_count and running_count * 2 >= total_count"
+        placed = running_totals(counts, ["place"], "value", ["count"], scratch=scratch).withColumns(
+            {"below": of_range("below") + F.expr("running_count - count"), "total": of_range("total")}
         )
-        medians = dict(middle.groupBy("place").avg("value").collect())
-    return {column: medians.get(place) for place, column in enumerate(columns)}
+        medians = placed.where(_HOLDS_MIDDLE).groupBy("place").avg("value").collect()
+    return {columns[place]: median for place, median in medians}
 
 
 def by_shard(rows: DataFrame, *groups: str) -> GroupedData:

@@ -1,6 +1,8 @@
+import math
 import random
 import statistics
 from itertools import accumulate
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,6 +84,29 @@ def test_medians_are_exact(spark):
     }
 
 
+def test_medians_put_only_the_values_near_the_middle_in_order(spark):
+    rows = spark.range(20_000).selectExpr("id as amount", "-id / 4 as debt", "id % 3 as units")
+    with patch("tallyhouse.operators.quantiles.running_totals", wraps=running_totals) as ordering:
+        assert exact_medians(rows, rows.columns) == {"amount": 9_999.5, "debt": -2_499.875, "units": 1}
+    assert ordering.call_args.args[0].count() < 200
+
+
+def test_medians_are_exact_for_crowded_distant_and_non_finite_values(spark):
+    columns = {
+        "crowded": [1e12 + n for n in range(6)],
+        "tiny": [n * 1e-300 for n in range(-2, 4)],
+        "distant": [-1e300, -7.001, -7.0, 1e9, 1e9 + 1, 1e300],
+        "framed": [-math.inf, 1.0, 2.0, 3.0, math.inf, math.nan],
+        "infinite": [1.0, 2.0, 3.0, math.inf, math.nan, math.nan],
+        "undefined": [1.0, 2.0, 3.0, math.nan, math.nan, math.nan],
+    }
+    rows = small_table(spark, zip(*columns.values()), ", ".join(f"{name} double" for name in columns))
+    medians = exact_medians(rows, list(columns))
+    assert math.isnan(medians.pop("undefined"))
+    assert medians == {name: (values[2] + values[3]) / 2 for name, values in columns.items() if name != "undefined"}
+    assert exact_medians(rows.limit(0), ["tiny"]) == {"tiny": None}
+
+
 def test_quantiles_of_unlike_shards_are_within_the_rank_error(spark):
     parts = [spark.range(0, 90_000, 1, 2), spark.range(90_000, 99_990, 1, 5), spark.range(99_990, 100_000, 1, 200)]
     values = parts[0].union(parts[1]).union(parts[2]).selectExpr("'all' as name", "id")
