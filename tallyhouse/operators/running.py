@@ -9,6 +9,9 @@ from tallyhouse.operators.frames import named
 from tallyhouse.operators.partitions import more_partitions, sized_join
 from tallyhouse.storage.scratch import Scratch
 
+# Hashing gives some tasks several slices, and a task holds its rows twice: sorted, and in the window.
+_SLICES_PER_PARTITION = 4
+
 
 def running_totals(
     rows: DataFrame,
@@ -25,7 +28,8 @@ def running_totals(
     before it. The slices are written down first: their bounds come from a sample, and both uses must see the
     same. Their number grows with the input. They go to `scratch`; without one they last as long as the application.
     """
-    keys, tasks = (*groups, F.desc(order) if descending else F.asc(order)), more_partitions(rows)
+    keys, needed = (*groups, F.desc(order) if descending else F.asc(order)), more_partitions(rows)
+    tasks = needed * _SLICES_PER_PARTITION if needed else None
     ranged = rows.repartitionByRange(tasks, *keys) if tasks else rows.repartitionByRange(*keys)
     # The constant keeps the struct from being empty when all rows are one group.
     group = f"struct({', '.join(['true', *groups])})"
@@ -42,7 +46,9 @@ def running_totals(
     )
 
     in_slice = f"partition by _slice order by {order} {'desc' if descending else 'asc'} rows unbounded preceding"
-    return sized_join(sliced, offsets, ["_slice"], "inner", tasks).selectExpr(
+    # The window needs these tasks even where the offsets are broadcast and the join shuffles nothing.
+    dealt = sliced.repartition(tasks, "_slice") if tasks else sliced
+    return sized_join(dealt, offsets, ["_slice"], "inner", tasks).selectExpr(
         *rows.columns,
         *(f"_before_{name} + sum({name}) over ({in_slice}) as running_{name}" for name in measures),
         *(f"total_{name}" for name in measures),

@@ -2,6 +2,7 @@
 
 import io
 import re
+from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from datetime import date
 from types import SimpleNamespace
@@ -394,3 +395,13 @@ def test_more_lines_meet_their_products_in_more_tasks(distant_spark, awkward, mo
     lines = Warehouse.of_export(distant_spark, awkward.folder)["fct_order_items"]
     assert widened_shuffles(lines) == ["product_id", "product_id"]
     assert_same_rows(lines, defined("fct_order_items", awkward.folder))
+
+
+def test_slices_stay_small_and_spread_when_their_offsets_are_broadcast(spark, monkeypatch):
+    rows = materialize(spark.range(3_000).selectExpr("id", "1L as size"))
+    monkeypatch.setattr(partitions, "_INPUT_BYTES_PER_TASK", scanned_bytes(rows) // 10)
+    totals = running_totals(rows, [], "id", ["size"]).selectExpr("*", "spark_partition_id() as task")
+    assert "BroadcastHashJoin" in plan_of(totals)
+    found = rows_of(totals)
+    assert [row[:-1] for row in found] == [(key, 1, key + 1, 3_000) for key in range(3_000)]
+    assert max(Counter(row[-1] for row in found).values()) < 450
