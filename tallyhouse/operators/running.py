@@ -26,7 +26,8 @@ def running_totals(
     Column `order` must not repeat within a group. A window over the group would sort it in one task, so the
     rows are cut into consecutive slices instead; each slice is summed on its own and offset by the slices
     before it. The slices are written down first: their bounds come from a sample, and both uses must see the
-    same. Their number grows with the input. They go to `scratch`; without one they last as long as the application.
+    same. Their number grows with the input, as does that of the tasks that compute `rows`. They go to `scratch`;
+    without one they last as long as the application.
     """
     keys, needed = (*groups, F.desc(order) if descending else F.asc(order)), more_partitions(rows)
     tasks = needed * _SLICES_PER_PARTITION if needed else None
@@ -34,7 +35,7 @@ def running_totals(
     # The constant keeps the struct from being empty when all rows are one group.
     group = f"struct({', '.join(['true', *groups])})"
     sliced = ranged.selectExpr("*", f"struct({group} as owner, spark_partition_id() as place) as _slice")
-    sliced = (scratch or Scratch(rows.sparkSession)).table(sliced)
+    sliced = (scratch or Scratch(rows.sparkSession)).table(sliced, tasks)
 
     # These windows see one row per slice, so at most one per task.
     slices = "partition by _slice.owner"

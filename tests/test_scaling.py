@@ -21,6 +21,7 @@ from tallyhouse.incremental.scope import affected_orders, narrowed_to
 from tallyhouse.loading.queries import delta_load
 from tallyhouse.loading.screening import Screening, rejected
 from tallyhouse.ml import queries as ml
+from tallyhouse.ml.metrics import evaluate
 from tallyhouse.models import queries as models
 from tallyhouse.models.graph import MODELS, STORED_MODELS, Warehouse
 from tallyhouse.operators import partitions
@@ -405,3 +406,13 @@ def test_slices_stay_small_and_spread_when_their_offsets_are_broadcast(spark, mo
     found = rows_of(totals)
     assert [row[:-1] for row in found] == [(key, 1, key + 1, 3_000) for key in range(3_000)]
     assert max(Counter(row[-1] for row in found).values()) < 450
+
+
+def test_more_scores_are_counted_in_more_tasks(distant_spark, monkeypatch):
+    columns = ("'test' as split", "id / 1000 as probability", f"int(id >= 500) as {LABEL}")
+    scored = materialize(distant_spark.range(1_000).selectExpr(*columns))
+    monkeypatch.setattr(partitions, "_INPUT_BYTES_PER_TASK", scanned_bytes(scored) // 10)
+    with written_plans() as plans:
+        quality = evaluate(scored, ["split"])
+    assert min(shuffle_sizes(*plans.values())) > 8
+    assert rows_of(quality, "row_count", "roc_auc", "pr_auc", "tp", "fp") == [(1_000, 1, 1, 500, 0)]
