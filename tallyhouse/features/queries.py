@@ -8,6 +8,7 @@ from tallyhouse.features import audits, history, labels, snapshots
 from tallyhouse.features.cutoffs import Schedule
 from tallyhouse.models.graph import MODELS, ORDER_HISTORY, TRAINING_DATASET, Warehouse
 from tallyhouse.models.queries import write_model
+from tallyhouse.operators.partitions import sized_shuffles
 from tallyhouse.session import run_together
 from tallyhouse.sources.changes import apply_changes, staged_changes
 from tallyhouse.sources.readers import Export, Feeds
@@ -23,14 +24,20 @@ def ml_prediction_cutoffs(spark: SparkSession, data_dir: str, output_dir: str |
     return write_model(spark, data_dir, output_dir, "ml_prediction_cutoffs")
 
 
+def _write_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> DataFrame:
+    warehouse = Warehouse.of_export(spark, data_dir)
+    rows = sized_shuffles(warehouse[name], warehouse.history_tasks())
+    return TableStore(spark, output_dir).replace(MODELS[name].table, rows)
+
+
 def ml_customer_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the features and audit dates per customer and monthly cutoff."""
-    return write_model(spark, data_dir, output_dir, "ml_customer_features")
+    return _write_snapshots(spark, data_dir, output_dir, "ml_customer_features")
 
 
 def ml_customer_training_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the features with the label for a repeat purchase within 30 days."""
-    return write_model(spark, data_dir, output_dir, TRAINING_DATASET)
+    return _write_snapshots(spark, data_dir, output_dir, TRAINING_DATASET)
 
 
 def current_features(warehouse: Warehouse, scoring_date: date | None = None) -> DataFrame:

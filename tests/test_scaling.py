@@ -416,3 +416,12 @@ def test_more_scores_are_counted_in_more_tasks(distant_spark, monkeypatch):
         quality = evaluate(scored, ["split"])
     assert min(shuffle_sizes(*plans.values())) > 8
     assert rows_of(quality, "row_count", "roc_auc", "pr_auc", "tp", "fp") == [(1_000, 1, 1, 500, 0)]
+
+
+@pytest.mark.parametrize(
+    "query", [ml.scaled_features, features.ml_customer_features, features.ml_customer_training_dataset]
+)
+def test_more_input_spreads_every_sum_behind_scaled_and_unscaled_features(distant_spark, large_export, query):
+    with patch.object(DataFrameWriter, "parquet", side_effect=Stop), written_plans() as plans, pytest.raises(Stop):
+        query(distant_spark, large_export)
+    assert min(shuffle_sizes(*plans.values())) > 8
