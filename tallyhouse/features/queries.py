@@ -49,7 +49,8 @@ def customer_features_for_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, scoring_date: date | None = None
 ) -> DataFrame:
     """Write the features that the model is applied to."""
-    rows = current_features(Warehouse.of_export(spark, data_dir), scoring_date)
+    warehouse = Warehouse.of_export(spark, data_dir)
+    rows = sized_shuffles(current_features(warehouse, scoring_date), warehouse.history_tasks())
     return TableStore(spark, output_dir).replace(SCORING_FEATURES_TABLE, rows)
 
 

@@ -131,11 +131,11 @@ def score_current_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, scoring_date: date | None = None
 ) -> DataFrame:
     """Fit and save the model, then write the scores that the saved model gives every buyer's latest features."""
-    store = TableStore(spark, output_dir)
+    store, warehouse = TableStore(spark, output_dir), Warehouse.of_export(spark, data_dir)
     with Scratch(spark) as scratch:
         features, _ = run_together(
             spark,
-            lambda: scratch.table(current_features(Warehouse.of_export(spark, data_dir), scoring_date)),
+            lambda: scratch.table(current_features(warehouse, scoring_date), warehouse.history_tasks()),
             lambda: logistic_regression_fit(spark, data_dir, store.root),
         )
         with store.transaction() as transaction:

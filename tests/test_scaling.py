@@ -425,3 +425,11 @@ def test_more_input_spreads_every_sum_behind_scaled_and_unscaled_features(distan
     with patch.object(DataFrameWriter, "parquet", side_effect=Stop), written_plans() as plans, pytest.raises(Stop):
         query(distant_spark, large_export)
     assert min(shuffle_sizes(*plans.values())) > 8
+
+
+@pytest.mark.parametrize("query", [ml.score_current_customers, features.customer_features_for_scoring])
+def test_more_input_spreads_every_sum_behind_the_scoring_features(distant_spark, large_export, query):
+    with patch.object(DataFrameWriter, "parquet", side_effect=Stop), written_plans() as plans, pytest.raises(Stop):
+        query(distant_spark, large_export)
+    [plan] = [plan for plan in plans.values() if "scoring_date" in plan]
+    assert min(shuffle_sizes(plan)) > 8
